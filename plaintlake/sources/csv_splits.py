@@ -1,0 +1,104 @@
+"""Finding the records of a large multi-line CSV file with many tasks at once.
+
+Whether a line break ends a record depends on all quotes before it. But a line can only keep, flip or
+fix the state "inside quotes", and the same holds for a whole split. So every split is scanned under
+both possible start states, one summary row per split settles which was right, and the lines are then
+grouped by their record number.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from plaintlake.functions.csv_text import ends_inside_quotes
+from plaintlake.operators.skew import broadcast_if_small
+from plaintlake.session import materialize
+
+_START_STATES = ("closed", "open")
+_SPLIT = ["source_path", "split"]
+
+
+def records_from_lines(text_scan: DataFrame) -> DataFrame:
+    """``source_path``, ``row_num`` from 0 and ``record``, from a text scan that breaks lines at LF."""
+    lines = materialize(_count_records_in_splits(text_scan))
+    splits = materialize(_settle_splits(lines))
+    records_so_far = F.when(F.col("starts_open"), F.col("records_if_open")).otherwise(F.col("records_if_closed"))
+    line_end = F.when(F.col("line_id") == F.col("unended_line_id"), "").otherwise("\n")
+    return (
+        lines.join(broadcast_if_small(splits), _SPLIT)
+        .groupBy("source_path", F.greatest(F.col("records_before") + records_so_far - 1, F.lit(0)).alias("row_num"))
+        .agg(F.collect_list(F.struct("split", "line_id", F.concat("line", line_end).alias("line"))).alias("lines"))
+        .select("source_path", "row_num", F.array_join(F.sort_array("lines")["line"], "").alias("record"))
+    )
+
+
+def _with_quote_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Chain steps that each say whether they end inside quotes (``ends_open_if_<their start state>``).
+
+    Adds ``begins_open_if_<state>``: whether the step begins inside quotes, if the window starts in that state.
+    """
+    if_closed, if_open = F.col("ends_open_if_closed"), F.col("ends_open_if_open")
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.col("_flipped")
+    fixed = F.last(F.when(if_closed == if_open, if_closed != flipped), ignorenulls=True).over(earlier)
+    return (
+        steps.withColumn("_flipped", F.count_if(if_closed & ~if_open).over(earlier) % 2 == 1)
+        .withColumn("_fixed", fixed)
+        .withColumns(
+            {
+                f"begins_open_if_{state}": F.coalesce("_fixed", F.lit(state == "open")) != flipped
+                for state in _START_STATES
+            }
+        )
+        .drop("_flipped", "_fixed")
+    )
+
+
+def _count_records_in_splits(text_scan: DataFrame) -> DataFrame:
+    """Per line and start state of its split: the records begun so far, and whether a quote is still open."""
+    line = F.col("line")
+    lines = text_scan.select(
+        "source_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("value").alias("line"),
+    ).withColumns(
+        {
+            "ends_open_if_closed": line.contains('"') & ends_inside_quotes(line),
+            "ends_open_if_open": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
+        }
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {}
+    for state in _START_STATES:
+        inside = F.col(f"begins_open_if_{state}")
+        running[f"records_if_{state}"] = F.count_if(~inside & ~line.isin("", "\r")).over(so_far)
+        running[f"left_open_if_{state}"] = F.when(inside, F.col("ends_open_if_open")).otherwise(
+            F.col("ends_open_if_closed")
+        )
+    counted = _with_quote_state(lines, in_split).withColumns(running)
+    return counted.select(*_SPLIT, "file_bytes", "line_id", "line", *running)
+
+
+def _settle_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its true start state, the records before it, and its line without a line end, if any."""
+    summaries = lines.groupBy(*_SPLIT, "file_bytes").agg(
+        F.max("line_id").alias("last_line_id"),
+        F.sum(F.octet_length("line") + 1).alias("line_bytes"),
+        *[F.max_by(f"left_open_if_{state}", "line_id").alias(f"ends_open_if_{state}") for state in _START_STATES],
+        *[F.max(f"records_if_{state}").alias(f"records_if_{state}") for state in _START_STATES],
+    )
+    in_file = Window.partitionBy("source_path").orderBy("split")
+    starts_open = F.col("begins_open_if_closed")
+    records = F.when(starts_open, F.col("records_if_open")).otherwise(F.col("records_if_closed"))
+    # The lines overshoot the file by one byte if its last LF is missing. The reader drops a 3-byte mark.
+    unended = (F.col("file_bytes") - F.sum("line_bytes").over(in_file)).isin(-1, 2)
+    return _with_quote_state(summaries, in_file).select(
+        *_SPLIT,
+        starts_open.alias("starts_open"),
+        (F.sum(records).over(in_file) - records).alias("records_before"),
+        F.when(F.lead("split").over(in_file).isNull() & unended, F.col("last_line_id")).alias("unended_line_id"),
+    )
