@@ -44,17 +44,17 @@ class ChunkIndex:
     def rebuild(self, textual: DataFrame | None = None) -> None:
         """Replace the index by one over ``textual``, by default the lake's own narratives."""
         textual = self.lake.silver[TEXTUAL].read() if textual is None else textual
-        self.lake.chunk_index.replace(self._encode(textual, first_id=0), self._settings)
+        self.lake.chunk_index.replace(self.encode(textual, first_id=0), self.settings)
 
     def extend(self, textual: DataFrame | None = None) -> int:
         """Encode and append only those narratives that the index lacks. Returns the first new ``vector_id``."""
-        self._check_settings()
+        self.check_settings()
         textual = self.lake.silver[TEXTUAL].read() if textual is None else textual
         stored = self.read()
         first_id = stored.count()
         indexed = stored.where("chunk_id = 0").select(F.col("doc_id").alias("feedback_key"))
         new = textual.join(indexed, "feedback_key", "left_anti")
-        self.lake.chunk_index.append(self._encode(new, first_id), self._settings)
+        self.lake.chunk_index.append(self.encode(new, first_id), self.settings)
         return first_id
 
     def search(self, requests: DataFrame, k: int = 10, use_filters: bool = False) -> DataFrame:
@@ -63,26 +63,29 @@ class ChunkIndex:
         ``use_filters`` honours whichever of ``company``, ``product``, ``created_from`` and ``created_before``
         the requests have.
         """
-        self._check_settings()
+        self.check_settings()
         questions = encode_questions(requests, self.encoder)
         chunks = self.read().select("doc_id", "chunk_id", *HIT_METADATA, "embedding")
         if not use_filters:
-            return nearest_chunks(chunks, questions, k)
+            return nearest_chunks(chunks, questions, k, already_unit=True)
         unset = {name: F.lit(None).cast(kind) for name, kind in _FILTERS.items() if name not in requests.columns}
         filters = requests.withColumns(unset).select("request_id", *_FILTERS)
-        return filtered_search(chunks, questions.join(filters, "request_id"), k)
+        return filtered_search(chunks, questions.join(filters, "request_id"), k, already_unit=True)
+
+    def encode(self, textual: DataFrame, first_id: int) -> DataFrame:
+        """The index rows of some narratives, numbered from ``first_id``."""
+        chunks = self.chunking.split(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))
+        numbered = number_rows(chunks, [F.desc("created_at"), "doc_id", "chunk_id"], "vector_id", first_id)
+        return embed(use_all_cores(numbered), "chunk_text", self.encoder, self.batch_size)
 
     @property
-    def _settings(self) -> dict:
+    def settings(self) -> dict:
+        """What is noted with the stored rows."""
         return {"encoder": self.encoder.name, "width": self.encoder.width, "chunking": asdict(self.chunking)}
 
-    def _check_settings(self) -> None:
+    def check_settings(self) -> None:
+        """Refuse to mix this encoder or chunking with the one that built the stored index."""
         notes = self.lake.chunk_index.snapshot().notes
-        for name, value in self._settings.items():
+        for name, value in self.settings.items():
             if notes.get(name, value) != value:
                 raise ValueError(f"the index was built with {name} {notes[name]}, not {value}")
-
-    def _encode(self, textual: DataFrame, first_id: int) -> DataFrame:
-        chunks = self.chunking.split(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))
-        numbered = number_rows(chunks, [F.desc("created_at"), "doc_id", "chunk_id"], "vector_id", first_id)
-        return embed(use_all_cores(numbered), "chunk_text", self.encoder, self.batch_size)

@@ -11,7 +11,7 @@ from plaintlake.models.latent_encoder import WORD_VECTORS, LatentEncoder
 from plaintlake.operators import silver
 from plaintlake.operators.skew import use_all_cores
 from plaintlake.plans.index import ChunkIndex
-from plaintlake.queries.inputs import scratch_lake, table, tables
+from plaintlake.queries.inputs import feedback, scratch_lake, table, tables
 from plaintlake.queries.promotion import latest_load_rows
 from plaintlake.retrieval import vectors
 from plaintlake.retrieval.chunking import Chunking
@@ -58,7 +58,8 @@ def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the index, then extend it by the latest load's new narratives: every chunk, old or new."""
     index = ChunkIndex(scratch_lake(spark))
     index.rebuild(table(spark, data_dir, "feedback_textual"))
-    first_new = index.extend(silver.collapse_load(latest_load_rows(spark, data_dir)).where(F.col("kind") == TEXTUAL))
+    inserted = silver.inserted_by(latest_load_rows(spark, data_dir), feedback(spark, data_dir))
+    first_new = index.extend(inserted.where(F.col("kind") == TEXTUAL))
     is_new = (F.col("vector_id") >= first_new).alias("is_new")
     return index.read().select("doc_id", "chunk_id", "vector_id", "chunk_chars", "embedding", is_new)
 

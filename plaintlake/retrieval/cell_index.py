@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from plaintlake.functions.matrices import best_per_row, from_matrix, to_matrix
 from plaintlake.models.kmeans import nearest_centre, nearest_centres, seed_centres
-from plaintlake.retrieval.scoring import keep_best, rank_hits, score_pairs
+from plaintlake.retrieval.scoring import Blocks, Scorer, keep_best, rank_hits
+from plaintlake.retrieval.search import nearest_chunks
 from plaintlake.retrieval.vectors import map_vectors, sample_directions
 from plaintlake.schemas import Schema
 from plaintlake.session import materialize
@@ -70,16 +70,16 @@ class CellIndex:
         wanted = routed.select(F.explode("cells").alias("cell")).agg(F.collect_set("cell")).first()[0]
         near = self.vectors.read(self.vectors.folders({cell // _CELLS_PER_FOLDER for cell in wanted}))
         near = near.where(f"cell IN ({', '.join(map(str, wanted)) or 'NULL'})")
-        hits = materialize(rank_hits(score_pairs(near, routed, keep_best(k), _cell_blocks), k).drop("cell"))
+        hits = materialize(rank_hits(Scorer(keep_best(k), _cell_blocks).pairs(near, routed), k).drop("cell"))
         served = hits.where(F.col("hit_rank") == k).select("request_id")
         short = asked.join(served, "request_id", "left_anti")
         if short.isEmpty():
             return hits
-        everywhere = rank_hits(score_pairs(self.vectors.read(stored.folders).drop("cell"), short, keep_best(k)), k)
+        everywhere = nearest_chunks(self.vectors.read(stored.folders).drop("cell"), short, k)
         return hits.join(served, "request_id", "left_semi").unionByName(everywhere)
 
 
-def _cell_blocks(requests: pa.Table, chunks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+def _cell_blocks(requests: pa.Table, chunks: pa.RecordBatch) -> Blocks:
     """Pair the chunks of each cell with the requests that probe it."""
     probed = requests["cells"].combine_chunks()
     cells, askers = probed.flatten().to_numpy(), probed.value_parent_indices().to_numpy()

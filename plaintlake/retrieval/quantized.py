@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from plaintlake.functions.matrices import from_matrix, to_matrix
 from plaintlake.models.kmeans import nearest_centre, seed_centres
 from plaintlake.models.projection import AXES, Projection
-from plaintlake.retrieval.scoring import keep_best, rank_hits, score_pairs
+from plaintlake.retrieval.scoring import Scorer, keep_best, rank_hits
 from plaintlake.retrieval.vectors import map_vectors, sample_directions
 from plaintlake.schemas import Schema
 from plaintlake.sources.lake import Lake
@@ -76,5 +76,5 @@ class QuantizedIndex:
             return decoded
 
         codes = self.codes.read(stored.folders).withColumnRenamed("code", "embedding")
-        pairs = score_pairs(codes, requests.select("request_id", "embedding"), keep_best(k), decode=decode)
+        pairs = Scorer(keep_best(k), decode=decode).pairs(codes, requests.select("request_id", "embedding"))
         return rank_hits(pairs, k).withColumnRenamed("score", "estimated_score")

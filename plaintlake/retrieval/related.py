@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plaintlake.operators.components import connected_components, smallest_linked
 from plaintlake.operators.skew import with_group_values
 from plaintlake.retrieval.cell_join import CellJoin, first_copies, rank_related
-from plaintlake.retrieval.scoring import keep_best, keep_from, score_pairs
+from plaintlake.retrieval.scoring import Scorer, keep_best, keep_from
 from plaintlake.retrieval.vectors import pool_documents, without_zero_vectors
 from plaintlake.session import materialize
 
@@ -87,7 +87,7 @@ def _as_chunks(documents: DataFrame) -> DataFrame:
 
 
 def _exact_neighbours(asking: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    pairs = score_pairs(_as_chunks(documents), asking.withColumnRenamed("doc_id", "request_id"), keep_best(k + 1))
+    pairs = Scorer(keep_best(k + 1)).pairs(_as_chunks(documents), asking.withColumnRenamed("doc_id", "request_id"))
     others = pairs.where("request_id != doc_id")
     return rank_related(others.selectExpr("request_id AS doc_id", "doc_id AS related_doc_id", "score"), k)
 
@@ -103,5 +103,5 @@ def _fill_up(found: DataFrame, documents: DataFrame, k: int) -> DataFrame:
 
 def _share_of_cut_links(grouped: DataFrame, threshold: float) -> float:
     asking = _checked(grouped).selectExpr("group_key AS request_id", "embedding")
-    links = score_pairs(_as_chunks(grouped), asking, keep_from(threshold)).where("score < 1")
+    links = Scorer(keep_from(threshold)).pairs(_as_chunks(grouped), asking).where("score < 1")
     return links.agg(F.avg((F.col("group_key") != F.col("request_id")).cast("int"))).first()[0] or 0.0

@@ -7,12 +7,14 @@ task scores its own rows with matrix products, and only the pairs worth keeping
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plaintlake.functions.matrices import best_per_row, six_decimals, to_matrix, unit_rows
 from plaintlake.operators.ordering import number_rows, top_per_group
@@ -20,63 +22,66 @@ from plaintlake.session import materialize
 
 # About 30 MB of requests at 384 floats each. More than this are answered page by page.
 REQUEST_PAGE = 20_000
-_REQUESTS_AT_ONCE = 256
+_REQUESTS_AT_ONCE = 128
 
-# From some requests, some chunks in key order and their scores: the mask of the pairs to keep.
 Keep = Callable[[pa.Table, pa.RecordBatch, np.ndarray], np.ndarray]
-# From a page of requests and a batch of chunks: the blocks of rows of each that are to be scored together.
-Blocks = Callable[[pa.Table, pa.RecordBatch], Iterator[tuple[np.ndarray, pa.RecordBatch]]]
+Blocks = Iterator[tuple[np.ndarray, pa.RecordBatch]]
 
 
-def _one_block(requests: pa.Table, chunks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+def _one_block(requests: pa.Table, chunks: pa.RecordBatch) -> Blocks:
     yield np.arange(requests.num_rows), chunks
 
 
-def score_pairs(
-    vectors: DataFrame,
-    requests: DataFrame,
-    keep: Keep,
-    blocks: Blocks = _one_block,
-    decode: Callable[[pa.Array], np.ndarray] = to_matrix,
-    page_rows: int = REQUEST_PAGE,
-) -> DataFrame:
-    """The pairs that ``keep`` picks: the columns of ``vectors`` but ``embedding``, ``request_id`` and ``score``.
+@dataclass(frozen=True)
+class Scorer:
+    """Scores are cosines in double precision at six decimals, and 0 against an all-zero vector.
 
-    The score is the cosine in double precision at six decimals, and 0 against an all-zero vector.
-    Requests without an embedding are skipped.
+    ``keep`` gets some requests, some chunks in key order and their scores, and masks the pairs to emit.
+    ``blocks`` says which requests meet which chunks of a batch; by default all meet all. ``decode`` turns
+    the stored ``embedding`` column into a matrix. With ``already_unit``, vectors are multiplied as stored.
     """
-    requests = requests.where("embedding IS NOT NULL")
-    schema = vectors.drop("embedding").schema.add(requests.schema["request_id"]).add("score", "double")
-
-    def against(page: pa.Table) -> DataFrame:
-        shared = vectors.sparkSession.sparkContext.broadcast(page.combine_chunks())
-        return vectors.mapInArrow(lambda batches: _score(shared.value, batches, keep, blocks, decode), schema)
-
-    first_page = requests.limit(page_rows + 1).toArrow()
-    if first_page.num_rows <= page_rows:
-        return against(first_page)
-    numbered = number_rows(requests, ["request_id"], "_place")
-    pages = (
-        numbered.where(F.col("_place").between(start, start + page_rows - 1)).toArrow()
-        for start in range(0, numbered.count(), page_rows)
-    )
-    return reduce(DataFrame.union, [materialize(against(page)) for page in pages])
-
-
-def _score(
-    requests: pa.Table, batches: Iterator[pa.RecordBatch], keep: Keep, blocks: Blocks, decode: Callable
-) -> Iterator[pa.RecordBatch]:
-    questions = unit_rows(to_matrix(requests["embedding"]))
-    requests = requests.drop_columns("embedding")
-    for batch in batches:
-        for asking, block in blocks(requests, batch.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])):
-            answers, chunks = unit_rows(decode(block["embedding"])), block.drop_columns("embedding")
-            for start in range(0, len(asking), _REQUESTS_AT_ONCE):
-                some = asking[start : start + _REQUESTS_AT_ONCE]
-                scores = six_decimals(questions[some] @ answers.T)
-                rows, columns = np.nonzero(keep(requests.take(some), chunks, scores))
-                ids = requests["request_id"].take(some[rows]).combine_chunks()
-                yield chunks.take(columns).append_column("request_id", ids).append_column("score", scores[rows, columns])
+
+    keep: Keep
+    blocks: Callable[[pa.Table, pa.RecordBatch], Blocks] = _one_block
+    decode: Callable[[pa.Array], np.ndarray] = to_matrix
+    already_unit: bool = False
+
+    def pairs(self, vectors: DataFrame, requests: DataFrame) -> DataFrame:
+        """The kept pairs: the columns of ``vectors`` but ``embedding``, then ``request_id`` and ``score``.
+
+        Requests without an embedding are skipped.
+        """
+        requests = requests.where("embedding IS NOT NULL")
+        schema = StructType([*vectors.drop("embedding").schema, requests.schema["request_id"]]).add("score", "double")
+
+        def against(page: pa.Table) -> DataFrame:
+            shared = vectors.sparkSession.sparkContext.broadcast(page.combine_chunks())
+            return vectors.mapInArrow(lambda batches: self._score(shared.value, batches), schema)
+
+        first_page = requests.limit(REQUEST_PAGE + 1).toArrow()
+        if first_page.num_rows <= REQUEST_PAGE:
+            return against(first_page)
+        numbered = number_rows(requests, ["request_id"], "_place")
+        pages = (
+            numbered.where(F.col("_place").between(start, start + REQUEST_PAGE - 1)).toArrow()
+            for start in range(0, numbered.count(), REQUEST_PAGE)
+        )
+        return reduce(DataFrame.union, [materialize(against(page)) for page in pages])
+
+    def _score(self, requests: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scale = np.asarray if self.already_unit else unit_rows
+        questions, requests = scale(to_matrix(requests["embedding"])), requests.drop_columns("embedding")
+        for batch in batches:
+            in_key_order = batch.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])
+            for asking, block in self.blocks(requests, in_key_order):
+                answers, chunks = scale(self.decode(block["embedding"])), block.drop_columns("embedding")
+                for start in range(0, len(asking), _REQUESTS_AT_ONCE):
+                    some = asking[start : start + _REQUESTS_AT_ONCE]
+                    scores = six_decimals(questions[some] @ answers.T)
+                    rows, columns = np.nonzero(self.keep(requests.take(some), chunks, scores))
+                    kept = chunks.take(columns)
+                    kept = kept.append_column("request_id", requests["request_id"].take(some[rows]).combine_chunks())
+                    yield kept.append_column("score", scores[rows, columns])
 
 
 def keep_best(k: int) -> Keep:

@@ -19,7 +19,7 @@ from plaintlake.functions.times import utc_month
 from plaintlake.operators.skew import broadcast_if_small
 from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import Encoder, embed
-from plaintlake.retrieval.scoring import keep_best, keep_from, rank_hits, score_pairs
+from plaintlake.retrieval.scoring import Scorer, keep_best, keep_from, rank_hits
 from plaintlake.retrieval.vectors import without_zero_vectors
 from plaintlake.session import materialize
 
@@ -30,9 +30,10 @@ def as_documents(silver_rows: DataFrame, columns: Sequence[str | Column]) -> Dat
     return silver_rows.select(F.col("feedback_key").alias("doc_id"), *columns)
 
 
-def nearest_chunks(vectors: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
-    """The exact ``k`` nearest chunks of each request."""
-    return rank_hits(score_pairs(vectors, requests.select("request_id", "embedding"), keep_best(k)), k)
+def nearest_chunks(vectors: DataFrame, requests: DataFrame, k: int = 10, already_unit: bool = False) -> DataFrame:
+    """The exact ``k`` nearest chunks of each request by cosine, or by inner product if ``already_unit``."""
+    scorer = Scorer(keep_best(k), already_unit=already_unit)
+    return rank_hits(scorer.pairs(vectors, requests.select("request_id", "embedding")), k)
 
 
 def look_up(hits: DataFrame, table: DataFrame, on: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -59,10 +60,10 @@ def search_texts(
 ) -> DataFrame:
     """``nearest_chunks`` straight from each document's ``body``, for a search that isn't worth an index."""
     chunks = embed(chunking.split(documents), "chunk_text", encoder)
-    return nearest_chunks(chunks.drop("chunk_text", "chunk_chars", "start_offset"), questions, k)
+    return nearest_chunks(chunks.drop("chunk_text", "chunk_chars", "start_offset"), questions, k, already_unit=True)
 
 
-def filtered_search(vectors: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+def filtered_search(vectors: DataFrame, requests: DataFrame, k: int = 10, already_unit: bool = False) -> DataFrame:
     """The ``k`` nearest chunks among those that pass a request's filters, which apply before ranking.
 
     ``vectors`` also has ``company``, ``product`` and ``created_at``. A request may set ``company``,
@@ -73,7 +74,7 @@ def filtered_search(vectors: DataFrame, requests: DataFrame, k: int = 10) -> Dat
         return best_per_row(np.where(_passes_filters(asking, chunks), scores, -np.inf), k)
 
     requests = requests.select("request_id", "embedding", "company", "product", "created_from", "created_before")
-    return rank_hits(score_pairs(vectors, requests, best_passing), k)
+    return rank_hits(Scorer(best_passing, already_unit=already_unit).pairs(vectors, requests), k)
 
 
 def _passes_filters(requests: pa.Table, chunks: pa.RecordBatch) -> np.ndarray:
@@ -105,7 +106,7 @@ def best_documents(vectors: DataFrame, requests: DataFrame, k: int = 10) -> Data
         np.put_along_axis(kept, first_best, best_per_row(best, k), axis=1)
         return kept
 
-    pairs = score_pairs(_bare(vectors), requests.select("request_id", "embedding"), best_of_best)
+    pairs = Scorer(best_of_best).pairs(_bare(vectors), requests.select("request_id", "embedding"))
     best = pairs.groupBy("request_id", "doc_id").agg(F.max("score").alias("score"), best_chunk("score", "chunk_id"))
     return rank_hits(best, k)
 
@@ -117,7 +118,7 @@ def best_chunk(score: str, chunk_id: str) -> Column:
 
 def matching_documents(vectors: DataFrame, requests: DataFrame, threshold: float) -> DataFrame:
     """Per request and document with chunks that score at least ``threshold``: their number, and the best."""
-    pairs = score_pairs(_bare(vectors), requests.select("request_id", "embedding"), keep_from(threshold))
+    pairs = Scorer(keep_from(threshold)).pairs(_bare(vectors), requests.select("request_id", "embedding"))
     return pairs.groupBy("request_id", "doc_id").agg(
         F.count("*").alias("matching_chunks"),
         F.max("score").alias("best_score"),

@@ -67,5 +67,15 @@ def promote_stream(lake: Lake, bronze: DataFrame, audit: DataFrame, schedule: Sc
 
 
 def index_stream(index: ChunkIndex, textual: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Chunk, encode and index narratives as they arrive. One that is indexed already is passed over."""
-    return schedule.start(textual, lambda batch, _: index.extend(batch.dropDuplicates(["feedback_key"])))
+    """Chunk, encode and index narratives as they arrive.
+
+    The stream must carry silver's inserts, each key once: to keep a batch's cost apart from the size of
+    the index, keys aren't looked up in it as ``ChunkIndex.extend`` does.
+    """
+    index.check_settings()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = index.encode(batch, first_id=index.read().count())
+        schedule.append_once(index.lake.chunk_index, rows, batch_id, index.settings)
+
+    return schedule.start(textual, append)

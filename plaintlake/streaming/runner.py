@@ -47,11 +47,11 @@ class Schedule:
     def branch(self, name: str) -> Schedule:
         return Schedule(f"{self.checkpoint}/{name}", self.every)
 
-    def append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+    def append_once(self, table: Table, rows: DataFrame, batch_id: int, notes: dict | None = None) -> None:
         """Append a micro-batch unless it is a replay. Its number is stored in the same step as its rows."""
         note = f"last batch of {self.checkpoint}"
         if batch_id > table.snapshot().notes.get(note, -1):
-            table.append(rows, {note: batch_id})
+            table.append(rows, {**(notes or {}), note: batch_id})
         else:
             # A stateful stream saves its state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
