@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,24 +34,23 @@ def category(fields: Column, header: str) -> Column:
     return F.coalesce(fields[header], fields[CATEGORIES[header]])
 
 
-def summarize(fields: Column | None = None) -> Column:
-    """Describe a complaint as ``Product=Card, State=MA``; null if it has no category at all.
-
-    The categories come from the map ``fields``, or else from the row's staging columns.
-    """
-    pairs = [
-        F.concat(F.lit(f"{header}="), empty_to_null(F.col(column) if fields is None else category(fields, header)))
-        for header, column in CATEGORIES.items()
-    ]
+def summarize(value_of: Callable[[str], Column]) -> Column:
+    """Describe a complaint as ``Product=Card, State=MA``, from a category per header; null if it has none."""
+    pairs = [F.concat(F.lit(f"{header}="), empty_to_null(value_of(header))) for header in CATEGORIES]
     return empty_to_null(F.concat_ws(", ", *pairs))
 
 
+def keys_for(names: Column) -> Column:
+    """Payload keys for an array of header names. A name that looks like a note gets one more underscore."""
+    like_a_note = rf"\A_*(?:{'|'.join([HAS_TEXT, SYNTHETIC_TEXT, SURPLUS, ROW_NUM])})\z"
+    return F.transform(names, lambda name: F.regexp_replace(name, like_a_note, "_$0"))
+
+
 def pack(fields: Column, notes: Mapping[str, Column]) -> Column:
-    """One flat JSON object with every entry of the map ``fields``, nulls included, and the ``notes``.
+    """One flat JSON object with the ``notes`` that aren't null, and all of the map or struct ``fields``.
 
-    A note that is null is left out. The keys of the notes are reserved: a field of that name gives way.
+    Both must have at least one member.
     """
-    source = F.to_json(F.map_filter(fields, lambda key, _: ~key.isin(*notes)))
     added = F.to_json(F.struct(*[note.alias(key) for key, note in notes.items()]), {"ignoreNullFields": "true"})
-    members = F.concat_ws(",", F.btrim(source, F.lit("{}")), F.btrim(added, F.lit("{}")))
-    return F.concat(F.lit("{"), F.btrim(members, F.lit(",")), F.lit("}"))
+    source = F.to_json(fields, {"ignoreNullFields": "false"})
+    return F.concat(F.regexp_replace(added, r"\}\z", ","), F.substr(source.cast("binary"), F.lit(2)).cast("string"))

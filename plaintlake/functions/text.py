@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space and the four ASCII separator controls.
-_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(value: Column) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.regexp_replace(value, rf"\A[{_WHITE_SPACE}]++|(?<![{_WHITE_SPACE}])[{_WHITE_SPACE}]++\z", "")
+    return F.btrim(value, F.lit(_WHITE_SPACE))
 
 
 def empty_to_null(value: Column) -> Column:
@@ -25,7 +25,7 @@ def is_filled(value: Column) -> Column:
 
 def has_text(value: Column) -> Column:
     """The loader's test for a readable narrative: some character that isn't white space. Never null."""
-    return value.isNotNull() & value.rlike(f"[^{_WHITE_SPACE}]")
+    return value.isNotNull() & (F.ltrim(value, F.lit(_WHITE_SPACE)) != "")
 
 
 def has_narrative(value: Column) -> Column:

@@ -11,51 +11,42 @@ from plaintlake.functions.text import strip
 
 _MICROS_PER_DAY = 86_400_000_000
 
+# The accepted date formats. The first two allow unpadded fields and ignore every letter Z; ISO 8601 does neither.
 _YEAR = r"(?!0000)\d{4}"
-_DATE = rf"{_YEAR}-\d\d?-\d\d?"
-_CLOCK = r"\d\d?:\d\d?:\d\d?"
-_ISO_MINUTE = rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d"
-_ISO_SECOND = rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?"
-_OFFSET = r"[+-]\d\d:\d\d"
-
-# The accepted date formats, each with its rewrite to a full timestamp that names its zone.
-# The everyday ones allow unpadded fields and ignore every letter Z; the ISO 8601 ones do neither.
-_EVERYDAY_FORMATS = (
-    (_DATE, "$0 0:0:0Z"),
-    (rf"{_DATE}(?: {_CLOCK}|T{_CLOCK}(?:\.\d{{1,6}})?)", "$0Z"),
-    (rf"(\d\d?)/(\d\d?)/({_YEAR})", "$3-$1-$2 0:0:0Z"),
-    (rf"(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d?)", "$3-$1-$2 $4:0Z"),
-)
-_ISO_FORMATS = (
-    (rf"({_ISO_MINUTE})Z?", "$1:0Z"),
-    (rf"({_ISO_MINUTE})({_OFFSET})", "$1:0$2"),
-    (rf"({_ISO_SECOND})Z?", "$1Z"),
-    (rf"{_ISO_SECOND}{_OFFSET}", "$0"),
-)
+_YEAR_FIRST = rf"\A{_YEAR}-\d\d?-\d\d?(?: \d\d?:\d\d?:\d\d?|T\d\d?:\d\d?:\d\d?(?:\.\d{{1,6}})?)?\z"
+_MONTH_FIRST = rf"\A(\d\d?)/(\d\d?)/({_YEAR})( \d\d?:\d\d?)?\z"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ISO_8601 = rf"\A({_YEAR}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|{_OFFSET})?\z"
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _spelled_out(value: Column) -> Column:
-    trimmed = strip(value)
-    rewrites = [
-        F.when(text.rlike(rf"\A{pattern}\z"), F.regexp_replace(text, rf"\A{pattern}\z", rewrite))
-        for text, formats in ((F.replace(trimmed, F.lit("Z")), _EVERYDAY_FORMATS), (trimmed, _ISO_FORMATS))
-        for pattern, rewrite in formats
-    ]
-    return F.coalesce(*rewrites)
+def _wall_clock(trimmed: Column) -> Column:
+    """Date and time as written. The patterns guard the cast, which alone would take a bare year or time."""
+    plain = F.replace(trimmed, F.lit("Z"))
+    return (
+        F.when(plain.rlike(_YEAR_FIRST), plain)
+        .when(plain.rlike(_MONTH_FIRST), F.regexp_replace(plain, _MONTH_FIRST, "$3-$1-$2$4"))
+        .when(trimmed.rlike(_ISO_8601), F.regexp_extract(trimmed, _ISO_8601, 1))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def parse_timestamp(value: Column) -> Column:
     """The instant that a date cell names, or null. A value without an offset is UTC."""
-    return _spelled_out(value).try_cast("timestamp")
+    trimmed = strip(value)
+    ending = F.substring(trimmed, -6, 6)
+    offset = F.when(ending.rlike(_OFFSET), ending.cast("interval hour to minute")).otherwise(F.expr("INTERVAL 0 MINUTES"))
+    return F.timestamp_seconds((_wall_clock(trimmed) - F.expr(_EPOCH) - offset).cast("decimal(18,6)"))
 
 
 def parse_calendar_date(value: Column) -> Column:
     """Midnight UTC of the date as written, without its time and offset; null where ``parse_timestamp`` is."""
-    return _midnight(_spelled_out(value).try_cast("timestamp_ntz").cast("date"))
+    return _midnight(_wall_clock(strip(value)).cast("date"))
 
 
 def _midnight(date: Column) -> Column:
@@ -93,5 +84,5 @@ def utc_month_code(column: str) -> Column:
 
 def utc_text(column: str) -> Column:
     """The spelling that content keys hash: ``2024-03-05 07:08:09.25+00``, without trailing fraction zeros."""
-    wall_clock = F.expr(f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+    wall_clock = F.expr(f"timestampadd(MICROSECOND, unix_micros({column}), {_EPOCH})")
     return F.concat(wall_clock.cast("string"), F.lit("+00"))

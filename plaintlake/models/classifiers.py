@@ -36,7 +36,7 @@ def fit_product_model(examples: DataFrame, features: int = 1 << 15) -> PipelineM
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(modelType="complement"),
+        NaiveBayes(modelType="complement", smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_product", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))

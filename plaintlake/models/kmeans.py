@@ -16,6 +16,8 @@ CENTRES = Schema({"cluster_id": "bigint", "cluster_size": "bigint", "anchor": "a
 
 _SEED_SAMPLE = 4096
 _POINTS_AT_ONCE = 2048
+# A squared distance below this is floating-point noise.
+_SAME_DIRECTION = 1e-13
 
 
 def closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -40,13 +42,29 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.n
 
 def seed_centres(sample: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
     """Up to ``count`` centres for a sample in random order, by a few Lloyd steps from its first points."""
-    centres = sample[:count].copy()
-    for _ in range(steps if len(sample) > count else 0):
+    return _settle(sample, sample[:count], steps)
+
+
+def _settle(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
+    centres = centres.copy()
+    for _ in range(steps if len(sample) > len(centres) else 0):
         sums, sizes = _sums_by_label(sample, nearest_centre(sample, centres), len(centres))
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
 
 
+def _spread_out(sample: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """Top ``centres`` up to ``count`` as k-means++ does, as long as a sample point stands apart from them all."""
+    draw = np.random.default_rng(0)
+    while len(centres) < count:
+        gaps = 1 - 2 * closeness(sample, centres).max(axis=1)
+        gaps[gaps < _SAME_DIRECTION] = 0
+        if not gaps.any():
+            break
+        centres = np.vstack([centres, sample[draw.choice(len(sample), p=gaps / gaps.sum())]])
+    return centres
+
+
 def _sums_by_label(points: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     width = points.shape[1]
     sums = np.bincount((labels[:, None] * width + np.arange(width)).ravel(), points.ravel(), count * width)
@@ -70,12 +88,10 @@ class Clusters:
         sample = sample_directions(vectors, max(_SEED_SAMPLE, 16 * count))
         if not len(sample):
             return cls(sample, sample, np.zeros(0, np.int64))
-        anchors = seed_centres(sample, count, steps=20)
+        anchors = _settle(sample, _spread_out(sample, sample[:1], count), steps=20)
         sums, sizes, _ = _lloyd_pass(vectors, anchors, anchors)
         while True:
-            centres = sums / np.maximum(sizes, 1)[:, None]
-            if not sizes.all():
-                centres[sizes == 0] = _outliers(sample, centres[sizes > 0], int((sizes == 0).sum()))
+            centres = _spread_out(sample, sums[sizes > 0] / sizes[sizes > 0, None], len(sizes))
             next_sums, next_sizes, restless = _lloyd_pass(vectors, centres, anchors)
             if sizes.all() and restless <= restless_share * sizes.sum():
                 return cls(anchors, centres, sizes)
@@ -112,8 +128,3 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, former: np.ndarray) ->
 
     totals = sum_over_batches(vectors.select("embedding"), measure)
     return totals[1 + count :].reshape(centres.shape), totals[1 : 1 + count].astype(np.int64), totals[0]
-
-
-def _outliers(sample: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The sample points farthest from every centre, to restart empty clusters from."""
-    return sample[closeness(sample, centres).max(axis=1).argsort()[:count]]

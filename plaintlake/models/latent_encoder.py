@@ -64,7 +64,8 @@ class LatentEncoder:
 
         def encode(texts: list[str]) -> np.ndarray:
             used, matrix = self._tf_idf(texts, places)
-            return matrix @ self.vectors[used]
+            # Nine decimals hide the order of summation, so that equal texts get equal vectors in any batch.
+            return (matrix @ self.vectors[used]).round(9)
 
         return encode
 

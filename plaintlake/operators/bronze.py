@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +38,25 @@ def matching_headers(header: Column, contract: ColumnContract, column: str) -> C
     return F.concat(F.array().cast("array<string>"), *map(named, aliases))
 
 
-def bind_header(header: Column, contract: ColumnContract) -> Column:
-    """A struct that gives, for each column of the contract, the header name that feeds it, or null."""
-    return F.struct(*[F.get(matching_headers(header, contract, name), 0).alias(name) for name in contract.columns])
+def bind_header(contract: ColumnContract) -> dict[str, Column]:
+    """What a load needs to know of a file, as expressions over its ``header``.
+
+    ``binding`` has the place among the distinct names of the cell behind each contract column,
+    ``category_places`` the same for both spellings of each category, and ``payload_keys`` the keys.
+    """
+    header = F.col("header")
+    names = F.array_distinct(header)
+
+    def place(name: Column | str) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
+    bound = [place(F.get(matching_headers(header, contract, column), 0)).alias(column) for column in contract.columns]
+    spellings = F.lit([name for pair in payload.CATEGORIES.items() for name in pair])
+    return {
+        "binding": F.struct(*bound),
+        "category_places": F.transform(spellings, place),
+        "payload_keys": payload.keys_for(names),
+    }
 
 
 def validate_cells(rows: DataFrame, cells: Mapping[str, Column], contract: ColumnContract) -> DataFrame:
@@ -64,9 +80,14 @@ def validate_cells(rows: DataFrame, cells: Mapping[str, Column], contract: Colum
 
 
 def validate_records(records: DataFrame, contract: ColumnContract) -> DataFrame:
-    """``validate_cells`` for records with a map ``fields`` and the ``binding`` of their header."""
-    cells = {column: F.col("fields")[F.col("binding")[column]] for column in contract.columns}
-    return validate_cells(records, cells, contract)
+    """Validate and describe named records that carry the columns of ``bind_header``."""
+
+    def category(header: str) -> Column:
+        first = 2 * list(payload.CATEGORIES).index(header)
+        return F.expr(f"coalesce(get(cells, category_places[{first}]), get(cells, category_places[{first + 1}]))")
+
+    cells = {column: F.get("cells", F.col("binding")[column]) for column in contract.columns}
+    return describe_narrative(validate_cells(records, cells, contract), category)
 
 
 def validate_staged(staged: DataFrame, contract: ColumnContract) -> DataFrame:
@@ -87,10 +108,14 @@ def revalidate_rejects(rejects: DataFrame, contract: ColumnContract) -> DataFram
     return checked.withColumn("synthetic_summary", empty_to_null(fields[payload.SYNTHETIC_TEXT])).drop("fields")
 
 
-def describe_narrative(rows: DataFrame, fields: Column | None = None) -> DataFrame:
+def _staged_category(header: str) -> Column:
+    return F.col(payload.CATEGORIES[header])
+
+
+def describe_narrative(rows: DataFrame, category: Callable[[str], Column] = _staged_category) -> DataFrame:
     """Add ``has_text``, and where it is false a ``synthetic_summary`` of the categories to stand in for it."""
     flagged = rows.withColumn("has_text", has_text(F.col("text")))
-    return flagged.withColumn("synthetic_summary", F.when(~F.col("has_text"), payload.summarize(fields)))
+    return flagged.withColumn("synthetic_summary", F.when(~F.col("has_text"), payload.summarize(category)))
 
 
 def to_landing_rows(validated: DataFrame, load_id: Column, now: datetime) -> DataFrame:
@@ -105,10 +130,9 @@ def to_landing_rows(validated: DataFrame, load_id: Column, now: datetime) -> Dat
         payload.SURPLUS: F.when(F.size("surplus") > 0, F.to_json("surplus")),
         payload.ROW_NUM: F.when(F.col("reason").isNotNull(), F.col("row_num")),
     }
-    packed = describe_narrative(validated, F.col("fields")).withColumns(
-        {"payload": payload.pack(F.col("fields"), notes), "created_at": F.coalesce("created_at", F.lit(now))}
-    )
-    return stamp_lineage(packed, load_id, now).select(*schemas.BRONZE.columns, "reason")
+    packed = validated.withColumn("payload", payload.pack(F.map_from_arrays("payload_keys", "cells"), notes))
+    dated = packed.withColumn("created_at", F.coalesce("created_at", F.lit(now)))
+    return stamp_lineage(dated, load_id, now).select(*schemas.BRONZE.columns, "reason")
 
 
 def route_rows(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +149,7 @@ def stamp_lineage(rows: DataFrame, load_id: Column, now: datetime) -> DataFrame:
 
 def project_staged(staged: DataFrame) -> DataFrame:
     """Add the bronze columns and a payload to staged rows, with no validation and dates cut to midnight."""
-    fields = F.map_from_arrays(F.lit(list(schemas.STAGING_COLUMNS)), F.array(*schemas.STAGING_COLUMNS))
+    fields = F.struct(*schemas.STAGING_COLUMNS)
     columns = {column: empty_to_null(F.col(source)) for column, source in STAGING_SOURCES.items()}
     columns.update(created_at=parse_calendar_date(F.col("date_received")), rating=F.lit(None).cast("double"))
     notes = {payload.HAS_TEXT: F.col("has_text"), payload.SYNTHETIC_TEXT: F.col("synthetic_summary")}

@@ -25,16 +25,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return ranked.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, slices: int | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Number all rows from ``start`` without gaps.
 
     Each slice of a range partitioning is sorted and numbered by its own task, then shifted by the sizes
     of the slices before it. Only those sizes leave the executors.
     """
-    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
-    placed = materialize(ranged.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     slice_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(slice_no).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

@@ -13,7 +13,8 @@ from plaintlake.operators.bronze import matching_headers
 
 def explode_cells(records: DataFrame) -> DataFrame:
     """One row per named record and header name."""
-    return records.select("source_path", "row_num", F.explode("fields").alias("header", "cell"), "cell_count")
+    named = F.inline(F.arrays_zip("names", "cells")).alias("header", "cell")
+    return records.select("source_path", "row_num", named, "cell_count")
 
 
 def header_bindings(files: DataFrame, contract: ColumnContract) -> DataFrame:
@@ -65,7 +66,7 @@ def preview_as_json(records: DataFrame, rows_per_file: int = 20) -> DataFrame:
     members = F.concat_ws(",", empty_to_null(F.btrim(F.to_json(others), F.lit("{}"))), number_members)
     return (
         records.where(F.col("row_num") <= rows_per_file)
-        .select("source_path", "row_num", F.transform_values(fields, lambda _, cell: empty_to_null(cell)).alias("fields"))
+        .withColumn("fields", F.map_from_arrays("names", F.transform("cells", empty_to_null)))
         .join(numeric_columns, "source_path", "left")
         .withColumn("numbers", numbers)
         .select(

@@ -50,9 +50,8 @@ class ChunkIndex:
         """Encode and append only those narratives that the index lacks. Returns the first new ``vector_id``."""
         self.check_settings()
         textual = self.lake.silver[TEXTUAL].read() if textual is None else textual
-        stored = self.read()
-        first_id = stored.count()
-        indexed = stored.where("chunk_id = 0").select(F.col("doc_id").alias("feedback_key"))
+        first_id = self.next_vector_id()
+        indexed = self.read().where("chunk_id = 0").select(F.col("doc_id").alias("feedback_key"))
         new = textual.join(indexed, "feedback_key", "left_anti")
         self.lake.chunk_index.append(self.encode(new, first_id), self.settings)
         return first_id
@@ -72,6 +71,12 @@ class ChunkIndex:
         filters = requests.withColumns(unset).select("request_id", *_FILTERS)
         return filtered_search(chunks, questions.join(filters, "request_id"), k, already_unit=True)
 
+    def next_vector_id(self) -> int:
+        """Ids rise from one addition to the next, so only the latest addition with rows is read."""
+        table = self.lake.chunk_index
+        last_ids = (table.read([folder]).agg(F.max("vector_id")).first()[0] for folder in reversed(table.folders()))
+        return next((last + 1 for last in last_ids if last is not None), 0)
+
     def encode(self, textual: DataFrame, first_id: int) -> DataFrame:
         """The index rows of some narratives, numbered from ``first_id``."""
         chunks = self.chunking.split(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))

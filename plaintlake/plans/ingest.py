@@ -15,9 +15,9 @@ from plaintlake.operators.silver import successful_loads
 from plaintlake.operators.skew import join_lookup, with_group_values
 from plaintlake.plans.audit import LoadRun, abandon
 from plaintlake.schemas import STAGING_COLUMNS
-from plaintlake.session import materialize
+from plaintlake.session import materialize, session_settings
 from plaintlake.sources.archive import file_name
-from plaintlake.sources.csv_files import EMPTY_CHECKSUM, CsvFiles, first_defect
+from plaintlake.sources.csv_files import EMPTY_CHECKSUM, LOAD_SETTINGS, CsvFiles, first_defect
 from plaintlake.sources.lake import Lake
 
 Source = str | CsvFiles
@@ -35,7 +35,7 @@ def load_with_contract(lake: Lake, source: Source, contract: ColumnContract, now
     """
     files = open_source(lake, source)
     sources = files.describe().withColumn("error", F.when(F.isnull("header"), NO_HEADER))
-    with LoadRun(lake, sources, now) as run:
+    with session_settings(lake.spark, LOAD_SETTINGS), LoadRun(lake, sources, now) as run:
         counted = with_load_counts(run.loads, *land_records(lake, files, contract, run))
         read = F.col("bronze_rows") + F.col("reject_rows")
         return run.close(counted.withColumns({"rowcount_in": read, "rowcount_bronze": F.col("bronze_rows")}))
@@ -43,7 +43,7 @@ def load_with_contract(lake: Lake, source: Source, contract: ColumnContract, now
 
 def land_records(lake: Lake, files: CsvFiles, contract: ColumnContract, run: LoadRun) -> tuple[DataFrame, DataFrame]:
     """Parse ``files`` once, append their records to bronze and rejects, and return both parts as stored."""
-    records = files.named_records({"binding": bronze.bind_header(F.col("header"), contract)})
+    records = files.named_records(bronze.bind_header(contract))
     landing = bronze.to_landing_rows(bronze.validate_records(records, contract), run.load_id, run.started_at).persist()
     try:
         accepted, rejected = bronze.route_rows(landing)
@@ -121,8 +121,9 @@ def stage_files(lake: Lake, source: Source) -> DataFrame:
     isn't empty, its ``record_count`` and the ``error`` for which it was refused, or null.
     """
     files = open_source(lake, source)
-    checked = materialize(files.positional_check(len(STAGING_COLUMNS)))
-    lake.staging.replace(_without_refused(files.positional_records(STAGING_COLUMNS), checked))
+    with session_settings(lake.spark, LOAD_SETTINGS):
+        checked = materialize(files.positional_check(len(STAGING_COLUMNS)))
+        lake.staging.replace(_without_refused(files.positional_records(STAGING_COLUMNS), checked))
     return checked
 
 
@@ -132,7 +133,7 @@ def load_bulk(lake: Lake, source: Source, now: datetime | None = None) -> DataFr
     There is no quarantine: a file that staging refuses, or that has a bad date, lands no row at all.
     """
     files = open_source(lake, source)
-    with LoadRun(lake, files.describe(), now) as run:
+    with session_settings(lake.spark, LOAD_SETTINGS), LoadRun(lake, files.describe(), now) as run:
         staged_files = stage_files(lake, files)
         staged = lake.staging.scan()
         dates = staged.groupBy("source_path").agg(first_defect(bronze.bad_staged_date()).alias("bad_date"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from plaintlake.contract import ColumnContract
 from plaintlake.plans.index import ChunkIndex
@@ -15,7 +14,7 @@ from plaintlake.queries.inputs import inbox, scratch_lake, table, tables
 from plaintlake.queries.loading import landed_records
 from plaintlake.session import scratch_folder
 from plaintlake.streaming import loading, monitors
-from plaintlake.streaming.runner import Schedule, replay
+from plaintlake.streaming.runner import Schedule, await_all, replay
 
 BATCHES = 3
 
@@ -24,20 +23,11 @@ def _backfill(spark: SparkSession) -> Schedule:
     return Schedule(scratch_folder(spark, "stream"))
 
 
-def _finish(*queries: StreamingQuery) -> None:
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the inbox under the strict contract: the accepted records."""
     lake, folder = scratch_lake(spark), inbox(spark, data_dir)
     files_per_batch = max(math.ceil(table(spark, data_dir, "complaint_files").count() / BATCHES), 1)
-    _finish(loading.watch_inbox(lake, folder, ColumnContract.bundled("strict"), _backfill(spark), files_per_batch))
+    loading.watch_inbox(lake, folder, ColumnContract.bundled("strict"), _backfill(spark), files_per_batch).awaitTermination()
     refuse_empty_files(lake, folder)
     return landed_records(lake)
 
@@ -46,28 +36,28 @@ def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into empty silver tables: both tables afterwards."""
     lake = scratch_lake(spark)
     bronze, audit = tables(spark, data_dir, "bronze_feedback", "load_audit")
-    _finish(*loading.promote_stream(lake, replay(bronze, BATCHES), audit, _backfill(spark)))
+    await_all(loading.promote_stream(lake, replay(bronze, BATCHES), audit, _backfill(spark)))
     return read_silver(lake)
 
 
 def stream_embed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the narratives into an empty index: every stored chunk."""
     index = ChunkIndex(scratch_lake(spark))
-    _finish(loading.index_stream(index, replay(table(spark, data_dir, "feedback_textual"), BATCHES), _backfill(spark)))
+    loading.index_stream(index, replay(table(spark, data_dir, "feedback_textual"), BATCHES), _backfill(spark)).awaitTermination()
     return index.read().select("doc_id", "chunk_id", "chunk_chars", "created_at", "embedding")
 
 
 def stream_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows: rows and distinct complaints per day and product."""
     counts = monitors.DailyProductCounts(scratch_lake(spark))
-    _finish(*counts.start(replay(table(spark, data_dir, "staged_complaints"), BATCHES), _backfill(spark)))
+    await_all(counts.start(replay(table(spark, data_dir, "staged_complaints"), BATCHES), _backfill(spark)))
     return counts.read()
 
 
 def stream_complaint_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze: the current state of every complaint."""
     status = monitors.ComplaintStatus(scratch_lake(spark))
-    _finish(status.start(replay(table(spark, data_dir, "bronze_feedback").drop("payload"), BATCHES), _backfill(spark)))
+    status.start(replay(table(spark, data_dir, "bronze_feedback").drop("payload"), BATCHES), _backfill(spark)).awaitTermination()
     return status.read()
 
 
@@ -76,7 +66,7 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = monitors.RejectRates(scratch_lake(spark))
     bronze, rejects = tables(spark, data_dir, "bronze_feedback", "bronze_rejects")
     streams = replay(bronze.select("ingested_at"), BATCHES), replay(rejects.select("rejected_at"), BATCHES)
-    _finish(rates.start(*streams, _backfill(spark)))
+    rates.start(*streams, _backfill(spark)).awaitTermination()
     return rates.read()
 
 
@@ -84,6 +74,6 @@ def stream_saved_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the chunk vectors past the saved searches: one alert per search and complaint."""
     monitor = monitors.SavedSearchAlerts(scratch_lake(spark))
     vectors, searches = tables(spark, data_dir, "chunk_vectors", "search_requests")
-    _finish(monitor.start(replay(vectors, BATCHES), searches, _backfill(spark)))
+    monitor.start(replay(vectors, BATCHES), searches, _backfill(spark)).awaitTermination()
     monitor.alerts.compact()
     return monitor.read()

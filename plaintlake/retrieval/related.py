@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plaintlake.operators.components import connected_components, smallest_linked
 from plaintlake.operators.skew import with_group_values
 from plaintlake.retrieval.cell_join import CellJoin, first_copies, rank_related
-from plaintlake.retrieval.scoring import Scorer, keep_best, keep_from
+from plaintlake.retrieval.scoring import Scorer, keep_best
 from plaintlake.retrieval.vectors import pool_documents, without_zero_vectors
 from plaintlake.session import materialize
 
@@ -103,5 +103,6 @@ def _fill_up(found: DataFrame, documents: DataFrame, k: int) -> DataFrame:
 
 def _share_of_cut_links(grouped: DataFrame, threshold: float) -> float:
     asking = _checked(grouped).selectExpr("group_key AS request_id", "embedding")
-    links = Scorer(keep_from(threshold)).pairs(_as_chunks(grouped), asking).where("score < 1")
+    between_non_copies = Scorer(lambda requests, chunks, scores: (scores >= threshold) & (scores < 1))
+    links = between_non_copies.pairs(_as_chunks(grouped), asking)
     return links.agg(F.avg((F.col("group_key") != F.col("request_id")).cast("int"))).first()[0] or 0.0

@@ -27,6 +27,10 @@ from plaintlake.sources.csv_splits import records_from_lines
 WHOLE_FILE_BYTES = 16 << 20
 EMPTY_CHECKSUM = hashlib.sha256().hexdigest()
 
+# Parsing a file costs far more than opening it. At Spark's default of 4 MB per open, every few dozen
+# small files would get a task, and so an output file, of their own.
+LOAD_SETTINGS = {"spark.sql.files.openCostInBytes": str(16 << 10)}
+
 
 class CsvFiles:
     """The files under ``source``: a file, a folder, a glob, or a list of these.
@@ -97,13 +101,13 @@ class CsvFiles:
         ``per_file`` adds expressions over the array ``header``, which are worked out once per file.
         """
         per_file = per_file or {}
-        text = F.col("text")
+        # The outer explode keeps Spark from guarding it with a filter that would cut each file twice more.
         records = (
-            self._small.withColumn("text", csv_text.decode(F.col("content")))
-            .withColumn("head", csv_text.first_record(text))
-            .withColumn("header", csv_text.header_names(F.col("head")))
+            self._small.withColumn("records", csv_text.split_records(csv_text.decode(F.col("content"))))
+            .withColumn("header", csv_text.header_names(F.get("records", 0)))
             .withColumns(per_file)
-            .select("source_path", *per_file, F.posexplode(csv_text.split_records(text)).alias("row_num", "record"))
+            .select("source_path", *per_file, F.posexplode_outer("records").alias("row_num", "record"))
+            .where("row_num IS NOT NULL")
             .withColumn("row_num", F.col("row_num").cast("bigint"))
         )
         if not self._large_count:
@@ -116,27 +120,27 @@ class CsvFiles:
         return records.unionByName(split)
 
     def named_records(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
-        """Data records from ``row_num`` 1, with ``fields``, a map from header name to cell, and ``cell_count``.
+        """Data records from ``row_num`` 1: the file's distinct header ``names``, their ``cells``, and ``cell_count``.
 
         An empty cell is the empty string, one missing from a short record is null, and those beyond the
         header go to the array ``surplus``. Of two columns with the same name, the last counts.
         """
         per_file = per_file or {}
-        header, cells = F.col("header"), F.col("cells")
-        names = F.array_distinct(header)
-        places = F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
-        layout = {"_names": names, "_places": places.cast("array<int>"), "_width": F.size(header)}
-        values = F.transform("_places", lambda place: F.get(cells, place))
+        header, names, written = F.col("header"), F.col("names"), F.col("written")
+        layout = {"names": F.array_distinct(header), "_places": _last_places(header), "_width": F.size(header)}
+        regular = (F.size(written) == F.size(names)) & (F.col("_width") == F.size(names))
+        cells = F.when(regular, written).otherwise(F.transform("_places", lambda place: F.get(written, place)))
         return (
             self.raw_records({**layout, **per_file})
             .where("row_num > 0")
-            .withColumn("cells", F.transform(csv_text.raw_cells(F.col("record")), csv_text.unquote))
+            .withColumn("written", F.transform(csv_text.raw_cells(F.col("record")), csv_text.unquote))
             .select(
                 "source_path",
                 "row_num",
-                F.map_from_arrays("_names", values).alias("fields"),
-                F.size(cells).cast("bigint").alias("cell_count"),
-                F.slice(cells, F.col("_width") + 1, F.size(cells)).alias("surplus"),
+                names,
+                cells.alias("cells"),
+                F.size(written).cast("bigint").alias("cell_count"),
+                F.slice(written, F.col("_width") + 1, F.size(written)).alias("surplus"),
                 *per_file,
             )
         )
@@ -171,13 +175,17 @@ class CsvFiles:
             files = self.spark.read.load(self._paths, file_format, recursiveFileLookup="true", **options)
         return files.withColumn("source_path", F.col("_metadata.file_path"))
 
+    @property
+    def _is_large(self) -> Column:
+        return F.col("_metadata.file_size") > self.whole_file_bytes
+
     @property
     def _small(self) -> DataFrame:
-        return self._files.where(F.col("_metadata.file_size") <= self.whole_file_bytes)
+        return self._files.where(~self._is_large)
 
     @property
     def _large(self) -> DataFrame:
-        return self._files.where(F.col("_metadata.file_size") > self.whole_file_bytes)
+        return self._files.where(self._is_large)
 
     @cached_property
     def _uris(self) -> list[str]:
@@ -189,8 +197,14 @@ class CsvFiles:
 
     @cached_property
     def _split_records(self) -> DataFrame:
-        lines = self._load("text", lineSep="\n")
-        return records_from_lines(lines.where(F.col("_metadata.file_size") > self.whole_file_bytes))
+        return records_from_lines(self._load("text", lineSep="\n").where(self._is_large))
+
+
+def _last_places(header: Column) -> Column:
+    """For each distinct name of a header, its last place, from 0."""
+    return F.transform(
+        F.array_distinct(header), lambda name: (F.size(header) - F.array_position(F.reverse(header), name)).cast("int")
+    )
 
 
 def literal_paths(uris: Sequence[str]) -> list[str]:

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, and a small numbered JSON file then names the folders that are live.
 A job that stops before that step has changed nothing, so it can simply be run again. Nothing is ever
-deleted here: folders that dropped out of the list are left to the site's retention policy.
+deleted here: ``superseded`` lists the folders that the site's retention job may remove.
 A table has one writer at a time.
 """
 
@@ -79,6 +79,18 @@ class Table:
         matches = self.scan(candidates).join(keys, keys.columns, "left_semi").select("_folder").distinct()
         return [row[0] for row in matches.collect()]
 
+    def superseded(self) -> list[str]:
+        """Paths of data folders that aren't live. They can go once no job or reader is at work on the table."""
+        live, stale = set(self.folders()), []
+        live_writes = {name.partition("/")[0] for name in live}
+        for write in filesystem.list_names(self.spark, self.path, "write-*"):
+            if write in live_writes:
+                parts = filesystem.list_names(self.spark, f"{self.path}/{write}", "*=*")
+                stale += [f"{write}/{part}" for part in parts if f"{write}/{part}" not in live]
+            else:
+                stale.append(write)
+        return [f"{self.path}/{name}" for name in stale]
+
     def create(self) -> None:
         """Store an empty table unless there is one, and make it readable by its catalog name."""
         snapshot = self.snapshot()

@@ -75,7 +75,7 @@ def index_stream(index: ChunkIndex, textual: DataFrame, schedule: Schedule) -> S
     index.check_settings()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = index.encode(batch, first_id=index.read().count())
+        rows = index.encode(batch, index.next_vector_id())
         schedule.append_once(index.lake.chunk_index, rows, batch_id, index.settings)
 
     return schedule.start(textual, append)

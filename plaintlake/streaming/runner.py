@@ -92,6 +92,16 @@ class RunningTable:
         return self.table.read(folders).groupBy(*schema.key).agg(*merged, F.max("batch_id").alias("batch_id"))
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries of one job have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Feed a whole table through a streaming job, as a backfill does, in about ``batches`` micro-batches."""
     spark = rows.sparkSession

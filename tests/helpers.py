@@ -1,7 +1,10 @@
 """Reading tables into Python and comparing results."""
 
+import itertools
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -9,6 +12,7 @@ import pyarrow.parquet as pq
 
 from plaintlake.queries.inputs import TABLES
 from plaintlake.session import session_settings
+from plaintlake.sources.table import Table
 
 
 def at(text):
@@ -75,3 +79,23 @@ def _equal(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+class Crash(BaseException):
+    """Stands for the loss of the whole process: no ``except Exception`` block gets to tidy up."""
+
+
+@contextmanager
+def failing_commit(number, failure=Crash, after=False):
+    """Make the ``number``-th table commit from now on fail: when its data is written, or ``after`` it took effect."""
+    commit, seen = Table._commit, itertools.count(1)
+
+    def commit_or_fail(*arguments):
+        if next(seen) != number:
+            return commit(*arguments)
+        if after:
+            commit(*arguments)
+        raise failure("simulated failure")
+
+    with mock.patch.object(Table, "_commit", commit_or_fail):
+        yield
