@@ -12,18 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every quantifier is possessive, so that matching takes linear time and no stack.
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+# Every quantifier is possessive, so that matching takes linear time and no stack. Java and Python read these alike.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?=[^\n]))*+'
-_LINE_ENDS = r"(?:\r?+(?:\n|(?![\s\S])))*+"
+_OPENING_QUOTE, _PLAIN_QUOTE = r'(?<![^,\n])"', r'(?<=[^,\n])"'
+
+LINE_ENDS_PATTERN = r"(?:\r?+(?:\n|(?![\s\S])))*+"
+OPEN_QUOTE_PATTERN = rf'(?:[^"]++|{_OPENING_QUOTE}{_IN_QUOTES}"|{_PLAIN_QUOTE})*+"{_IN_QUOTES}'
 
 # A record carries its line end and the empty lines around it, so a file's records add up to its text.
-RECORD_PATTERN = rf"(?=[\s\S]){_LINE_ENDS}{_CELL}(?:,{_CELL})*+{_LINE_ENDS}"
+RECORD_PATTERN = rf'(?=[\s\S]){LINE_ENDS_PATTERN}(?:[^"\n]++|{_OPENING_QUOTE}{_IN_QUOTES}"?+|")*+{LINE_ENDS_PATTERN}'
 
 
-def decode(content: Column) -> Column:
-    """A file's bytes as UTF-8 text, without a leading byte-order mark."""
-    has_mark = F.substring(content, 1, 3) == F.lit(b"\xef\xbb\xbf")
+def decode(content: Column, starts_file: Column | bool = True) -> Column:
+    """Bytes as UTF-8 text, without the byte-order mark that may start a file."""
+    has_mark = (F.substring(content, 1, 3) == F.lit(BYTE_ORDER_MARK)) & starts_file
     return F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content).cast("string")
 
 
@@ -49,12 +54,12 @@ def unquote(cell: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """The cells of a file's first record, or null if the file has nothing but empty lines."""
-    return F.when(~record.rlike(rf"\A{_LINE_ENDS}\z"), F.transform(raw_cells(record), unquote))
+    return F.when(~record.rlike(rf"\A{LINE_ENDS_PATTERN}\z"), F.transform(raw_cells(record), unquote))
 
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at the beginning of a cell leaves a quote open."""
-    return text.rlike(rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+[,\n])*+"{_IN_QUOTES}\z')
+    return text.rlike(rf"\A{OPEN_QUOTE_PATTERN}\z")
 
 
 def touches_empty_line(record: Column) -> Column:

@@ -80,8 +80,7 @@ def last_not_null(column: str, order: Column) -> Column:
 def collapse_keys(keyed: DataFrame, order: Column, seen_at: Column) -> DataFrame:
     """One silver row per key, as if its rows were merged one by one in ``order``, plus their ``source_rows``.
 
-    It is a single aggregation, so it also runs on a stream, and copies of one complaint shrink before
-    the shuffle.
+    It is a single aggregation, so copies of one complaint shrink before the shuffle.
     """
     merged = (
         keyed.withColumns({"_order": order, "first_seen_at": seen_at})

@@ -64,7 +64,8 @@ def frequent_company_issues(staged: DataFrame, share: float = 0.005, error: floa
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # The combiner fails when it gets no sketch; with a constant group it never runs on nothing.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted})").alias("top"),
         F.sum("rows").alias("total_rows"),
     )

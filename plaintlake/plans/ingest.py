@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ def load_with_contract(lake: Lake, source: Source, contract: ColumnContract, now
 def land_records(lake: Lake, files: CsvFiles, contract: ColumnContract, run: LoadRun) -> tuple[DataFrame, DataFrame]:
     """Parse ``files`` once, append their records to bronze and rejects, and return both parts as stored."""
     records = files.named_records(bronze.bind_header(contract))
-    landing = bronze.to_landing_rows(bronze.validate_records(records, contract), run.load_id, run.started_at).persist()
+    landing = bronze.to_landing_rows(bronze.validate_records(records, contract), run.load_id, run.started_at)
+    landing.persist(StorageLevel.DISK_ONLY)
     try:
         accepted, rejected = bronze.route_rows(landing)
         return lake.bronze.read(lake.bronze.append(accepted)), lake.rejects.read(lake.rejects.append(rejected))

@@ -7,6 +7,7 @@ anywhere is repaired by running it again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from plaintlake.sources.lake import ADOPTED, Lake, created_month, load_bucket
 
 log = logging.getLogger(__name__)
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def read_silver(lake: Lake) -> DataFrame:
     """Both stored silver tables as one."""
@@ -80,8 +83,8 @@ def promote(lake: Lake, loads: DataFrame, bronze: DataFrame) -> DataFrame:
     return report
 
 
-def merge_into_silver(lake: Lake, batch: DataFrame, merge=silver.upsert) -> None:
-    """Merge ``batch``, which has one row per kind and key, into the stored tables with ``merge(old, new)``.
+def merge_into_silver(lake: Lake, batch: DataFrame, merge: Merge = silver.upsert) -> None:
+    """Merge ``batch``, which has one row per kind and key, into the stored tables with ``merge(stored, new)``.
 
     Only folders with a matching key are rewritten, so a late complaint that is new costs an append, not a
     rewrite of its month. Keys are looked up in the batch's months only, except in an adopted table, whose
@@ -91,9 +94,10 @@ def merge_into_silver(lake: Lake, batch: DataFrame, merge=silver.upsert) -> None
 
     def merge_kind(kind: str) -> None:
         table = lake.silver[kind]
-        rows = batch.where(F.col("kind") == kind).select(table.schema.columns)
+        columns = [*table.schema.columns, *[column for column in table.hidden if column in batch.columns]]
+        rows = batch.where(F.col("kind") == kind).select(columns)
         near = None if table.snapshot().notes.get(ADOPTED) else months[kind]
         touched = table.folders_holding(rows.select("feedback_key"), near)
-        table.rewrite(touched, merge(table.read(touched), rows) if touched else rows)
+        table.rewrite(touched, merge(table.scan(touched).select(columns), rows) if touched else rows)
 
     side_by_side(lake.spark, merge_kind, months)

@@ -10,17 +10,18 @@ from plaintlake.contract import ColumnContract
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.plans.ingest import refuse_empty_files
 from plaintlake.plans.promote import read_silver
-from plaintlake.queries.inputs import inbox, scratch_lake, table, tables
+from plaintlake.queries.inputs import inbox, lake_with, scratch_lake, table, tables
 from plaintlake.queries.loading import landed_records
 from plaintlake.session import scratch_folder
 from plaintlake.streaming import loading, monitors
+from plaintlake.streaming.promotion import StreamingPromotion
 from plaintlake.streaming.runner import Schedule, await_all, replay
 
 BATCHES = 3
 
 
 def _backfill(spark: SparkSession) -> Schedule:
-    return Schedule(scratch_folder(spark, "stream"))
+    return Schedule(scratch_folder(spark, "stream"), state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into empty silver tables: both tables afterwards."""
-    lake = scratch_lake(spark)
-    bronze, audit = tables(spark, data_dir, "bronze_feedback", "load_audit")
-    await_all(loading.promote_stream(lake, replay(bronze, BATCHES), audit, _backfill(spark)))
+    lake, bronze = lake_with(spark, data_dir, "load_audit"), table(spark, data_dir, "bronze_feedback")
+    StreamingPromotion(lake).start(replay(bronze, BATCHES), _backfill(spark)).awaitTermination()
     return read_silver(lake)
 
 

@@ -136,6 +136,9 @@ SILVER = {
     ),
 }
 
+# Stored beside the silver columns by the streaming promotion: which deliveries a row's values came from.
+SILVER_ORIGINS = {"origins": "array<struct<ingested_at:timestamp,load_id:string,row_num:bigint>>"}
+
 STORED_COUNTS = Schema(
     {
         "day": "timestamp",

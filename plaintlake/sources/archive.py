@@ -17,11 +17,13 @@ _ESCAPED = "escaped~"
 
 
 def restore_inbox(archive: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to ``folder`` under its ``file_name``, and count the files.
+    """Write each row's ``content`` into the empty ``folder`` under its ``file_name``, and count the files.
 
     Executors write the files. Each appears whole or not at all, so retried tasks and watchers are safe.
     """
     target = filesystem.qualify(archive.sparkSession, folder)
+    if filesystem.list_names(archive.sparkSession, target, "*"):
+        raise FileExistsError(f"{folder} is not empty")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = filesystem.in_task(target)

@@ -1,30 +1,26 @@
 """Delivered CSV files as DataFrames, each file under its own header.
 
-A small file is read whole and cut into records by the task that reads it, with no shuffle. A large file
-is read in splits by many tasks (see ``csv_splits``). Both ways give the same rows.
+A small file is read whole, a large one in pieces by many tasks (see ``large_files``). Either way, the
+task that reads the bytes also cuts them into records, so no content is shuffled. Files are plain UTF-8.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintlake.functions import csv_text
-from plaintlake.operators.skew import join_lookup
-from plaintlake.session import materialize, session_settings
-from plaintlake.sources import filesystem
-from plaintlake.sources.csv_splits import records_from_lines
+from plaintlake.session import session_settings
+from plaintlake.sources import filesystem, large_files
 
-WHOLE_FILE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 EMPTY_CHECKSUM = hashlib.sha256().hexdigest()
 
 # Parsing a file costs far more than opening it. At Spark's default of 4 MB per open, every few dozen
@@ -40,21 +36,17 @@ class CsvFiles:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: str | Sequence[str],
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        missing_ok: bool = False,
+        self, spark: SparkSession, source: str | Sequence[str], piece_bytes: int = PIECE_BYTES, missing_ok: bool = False
     ) -> None:
-        self.spark, self.whole_file_bytes = spark, whole_file_bytes
-        self._paths = [source] if isinstance(source, str) else list(source)
+        self.spark, self.piece_bytes = spark, piece_bytes
         try:
-            self._files = self._load("binaryFile")
+            self._files = self._list([source] if isinstance(source, str) else list(source))
         except AnalysisException as error:
             if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            self._paths = []
-            self._files = self._load("binaryFile")
+            self._files = self._list([])
+        self._small = self._files.where(F.col("file_bytes") <= piece_bytes)
+        self._large = self._files.where(F.col("file_bytes") > piece_bytes).drop("content")
 
     @property
     def is_empty(self) -> bool:
@@ -69,7 +61,7 @@ class CsvFiles:
         uris = files.select("source_path").toArrow().column(0).to_pylist()
         if set(uris) == set(self._uris):
             return self
-        return CsvFiles(self.spark, literal_paths(uris), self.whole_file_bytes)
+        return CsvFiles(self.spark, literal_paths(uris), self.piece_bytes)
 
     def describe(self) -> DataFrame:
         """One row per file, empty ones too: ``source_path``, ``file_bytes``, ``modified_at``, the hex SHA-256
@@ -77,16 +69,11 @@ class CsvFiles:
 
         File content is read only if one of the last two is selected.
         """
-        facts = ["source_path", F.col("length").alias("file_bytes"), F.col("modificationTime").alias("modified_at")]
         head = csv_text.first_record(csv_text.decode(F.col("content")))
-        described = self._small.select(*facts, F.sha2("content", 256).alias("checksum"), head.alias("head"))
+        described = self._small.withColumns({"checksum": F.sha2("content", 256), "head": head}).drop("content")
         if self._large_count:
-            described = described.unionByName(
-                self._large.select(*facts)
-                .repartition(self._large_count)
-                .withColumn("checksum", F.pandas_udf(_checksums, "string")("source_path"))
-                .withColumn("head", F.pandas_udf(_first_records, "string")("source_path"))
-            )
+            one_per_task = self._large.repartition(self._large_count)
+            described = described.unionByName(large_files.with_checksum_and_head(one_per_task))
         return self.paths().join(described, "source_path", "full").select(
             "source_path",
             F.coalesce("file_bytes", F.lit(0)).alias("file_bytes"),
@@ -101,23 +88,19 @@ class CsvFiles:
         ``per_file`` adds expressions over the array ``header``, which are worked out once per file.
         """
         per_file = per_file or {}
+        pieces = self._small.selectExpr("source_path", "0L AS first_row_num", "string(NULL) AS head", "content")
+        if self._large_count:
+            pieces = pieces.unionByName(self._large_pieces)
+        text = csv_text.decode(F.col("content"), starts_file=F.col("first_row_num") == 0)
         # The outer explode keeps Spark from guarding it with a filter that would cut each file twice more.
-        records = (
-            self._small.withColumn("records", csv_text.split_records(csv_text.decode(F.col("content"))))
-            .withColumn("header", csv_text.header_names(F.get("records", 0)))
+        return (
+            pieces.withColumn("records", csv_text.split_records(text))
+            .withColumn("header", csv_text.header_names(F.coalesce("head", F.get("records", 0))))
             .withColumns(per_file)
-            .select("source_path", *per_file, F.posexplode_outer("records").alias("row_num", "record"))
-            .where("row_num IS NOT NULL")
-            .withColumn("row_num", F.col("row_num").cast("bigint"))
+            .select("source_path", "first_row_num", *per_file, F.posexplode_outer("records").alias("place", "record"))
+            .where("place IS NOT NULL")
+            .select("source_path", (F.col("first_row_num") + F.col("place")).alias("row_num"), "record", *per_file)
         )
-        if not self._large_count:
-            return records
-        split = self._split_records
-        if per_file:
-            headers = split.where("row_num = 0").withColumn("header", csv_text.header_names(F.col("record")))
-            headers = materialize(headers.withColumns(per_file).select("source_path", *per_file))
-            split = join_lookup(split, headers, ["source_path"], spread_by="row_num")
-        return records.unionByName(split)
 
     def named_records(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         """Data records from ``row_num`` 1: the file's distinct header ``names``, their ``cells``, and ``cell_count``.
@@ -168,24 +151,17 @@ class CsvFiles:
             .agg(F.max(row_num).alias("record_count"), first_defect(F.col("defect")).alias("error"))
         )
 
-    def _load(self, file_format: str, **options: str) -> DataFrame:
+    def _list(self, paths: list[str]) -> DataFrame:
         # Spark would otherwise start one task per path to look up a long list of files.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            files = self.spark.read.load(self._paths, file_format, recursiveFileLookup="true", **options)
-        return files.withColumn("source_path", F.col("_metadata.file_path"))
-
-    @property
-    def _is_large(self) -> Column:
-        return F.col("_metadata.file_size") > self.whole_file_bytes
-
-    @property
-    def _small(self) -> DataFrame:
-        return self._files.where(~self._is_large)
-
-    @property
-    def _large(self) -> DataFrame:
-        return self._files.where(self._is_large)
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup="true")
+        return files.selectExpr(
+            "_metadata.file_path AS source_path",
+            "_metadata.file_size AS file_bytes",
+            "modificationTime AS modified_at",
+            "content",
+        )
 
     @cached_property
     def _uris(self) -> list[str]:
@@ -196,8 +172,8 @@ class CsvFiles:
         return self._large.count()
 
     @cached_property
-    def _split_records(self) -> DataFrame:
-        return records_from_lines(self._load("text", lineSep="\n").where(self._is_large))
+    def _large_pieces(self) -> DataFrame:
+        return large_files.read_in_pieces(self._large, self.piece_bytes)
 
 
 def _last_places(header: Column) -> Column:
@@ -216,35 +192,3 @@ def first_defect(defect: Column) -> Column:
     """An aggregate that words a file's earliest non-null ``defect``, such as ``record 7: a quote is left open``."""
     first = F.min(F.when(defect.isNotNull(), F.struct("row_num", defect.alias("defect"))))
     return F.concat(F.lit("record "), first["row_num"].cast("string"), F.lit(": "), first["defect"])
-
-
-def _open(uri: str) -> pa.NativeFile:
-    system, path = filesystem.in_task(unquote(uri))
-    return system.open_input_stream(path, compression=None)
-
-
-def _checksums(uris: pd.Series) -> pd.Series:
-    """SHA-256 can't be split, so a large file streams through one task in constant memory."""
-
-    def checksum(uri: str) -> str:
-        with _open(uri) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
-
-    return uris.map(checksum)
-
-
-def _first_records(uris: pd.Series) -> pd.Series:
-    """Read a large file only as far as the end of its header."""
-
-    def first_record(uri: str) -> str:
-        data = b""
-        with _open(uri) as stream:
-            while True:
-                block = stream.read(max(len(data), 1 << 16))
-                data += block
-                text = data.decode("utf-8-sig", errors="replace")
-                found = re.match(csv_text.RECORD_PATTERN, text)
-                if not block or (found and found.end() < len(text)):
-                    return found.group() if found else ""
-
-    return uris.map(first_record)

@@ -41,19 +41,26 @@ class Lake:
         by_month = Partitioning("month", created_month, sort_by=("created_at",))
         self.audit = self._declare("util", "load_audit", schemas.AUDIT)
         self.staging = self._declare("bronze", "staged_complaints", schemas.STAGING, hidden=schemas.STAGING_LINEAGE)
-        self.bronze = self._declare("bronze", "bronze_feedback", schemas.BRONZE, partitioning=by_load)
+        self.bronze = self._declare("bronze", "bronze_feedback", schemas.BRONZE, by_load)
         self.rejects = self._declare("bronze", "bronze_rejects", schemas.REJECTS)
         self.silver = {
-            kind: self._declare("silver", f"feedback_{kind}", schema, partitioning=by_month)
+            kind: self._declare("silver", f"feedback_{kind}", schema, by_month, schemas.SILVER_ORIGINS)
             for kind, schema in schemas.SILVER.items()
         }
         self.stored_counts = Table(spark, f"{self.root}/gold/stored_daily_product_counts", schemas.STORED_COUNTS)
         self.chunk_index = self.artifact("chunk_index", schemas.CHUNK_INDEX)
 
-    def _declare(self, layer: str, name: str, schema: schemas.Schema, **layout) -> Table:
-        table = Table(self.spark, f"{self.root}/{layer}/{name}", schema, catalog_name=self.name(layer, name), **layout)
-        self.tables[layer, name] = table
-        return table
+    def _declare(
+        self,
+        layer: str,
+        name: str,
+        schema: schemas.Schema,
+        partitioning: Partitioning | None = None,
+        hidden: dict[str, str] | None = None,
+    ) -> Table:
+        path = f"{self.root}/{layer}/{name}"
+        self.tables[layer, name] = Table(self.spark, path, schema, partitioning, self.name(layer, name), hidden or {})
+        return self.tables[layer, name]
 
     def name(self, layer: str, table: str) -> str:
         """The name by which SQL reads a table or view."""

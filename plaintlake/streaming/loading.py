@@ -1,23 +1,20 @@
-"""The layers as streams: files into bronze, bronze into silver, and silver into the search index."""
+"""Files into bronze, and narratives into the search index, as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaintlake.contract import ColumnContract
-from plaintlake.operators import silver
-from plaintlake.operators.skew import join_lookup
 from plaintlake.plans import ingest
 from plaintlake.plans.index import ChunkIndex
-from plaintlake.plans.promote import merge_into_silver
-from plaintlake.session import materialize
 from plaintlake.sources.csv_files import CsvFiles, literal_paths
 from plaintlake.sources.lake import Lake
 from plaintlake.streaming.runner import Schedule
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a file stream ignores a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 def watch_inbox(
@@ -29,7 +26,7 @@ def watch_inbox(
     that is replayed after a crash loads just those of its files that hadn't succeeded. Spark's file
     stream passes over files of no bytes; ``ingest.refuse_empty_files`` audits those.
     """
-    reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFileAge", _ANY_AGE)
     arrivals = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -39,33 +36,6 @@ def watch_inbox(
     return schedule.start(arrivals.select("_metadata.file_path"), load)
 
 
-def promote_stream(lake: Lake, bronze: DataFrame, audit: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
-    """Keep both silver tables current from a stream of bronze rows, whatever order they come in.
-
-    Only rows of loads that ``audit`` shows as successful are used, so feed the stream with closed loads.
-    Undated rows go to the quarantine. The merged row of each key is streaming state, and overwrites the
-    stored row: while this job runs, it must be silver's only writer.
-    """
-    loads = silver.successful_loads(audit).select("load_id")
-    rows = join_lookup(bronze, loads, ["load_id"], spread_by="row_num", how="left_semi")
-    order = F.struct("ingested_at", "load_id", "row_num")
-    merged = silver.collapse_keys(silver.split_and_key(rows.where("created_at IS NOT NULL")), order, F.col("ingested_at"))
-    undated = rows.where("created_at IS NULL").selectExpr(
-        "load_id", "payload AS raw_record", "'required_missing:created_at' AS reason", "ingested_at AS rejected_at"
-    )
-
-    def overwrite(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, "feedback_key", "left_anti").unionByName(changed)
-
-    quarantine = schedule.branch("quarantine")
-    return [
-        schedule.branch("silver").start(
-            merged, lambda changed, _: merge_into_silver(lake, materialize(changed), overwrite), "update"
-        ),
-        quarantine.start(undated, lambda batch, batch_id: quarantine.append_once(lake.rejects, batch, batch_id)),
-    ]
-
-
 def index_stream(index: ChunkIndex, textual: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Chunk, encode and index narratives as they arrive.
 

@@ -7,7 +7,7 @@ therefore lives in RocksDB, where it can outgrow the executors' memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,29 +32,38 @@ class Schedule:
     """Where a stream keeps its progress, and how often it looks for input, such as ``"1 minute"``.
 
     Without ``every``, it works through what is there and stops. Started again with the same
-    ``checkpoint``, it goes on where it left off.
+    ``checkpoint``, it goes on where it left off. ``state_partitions`` is fixed at the first start, and
+    defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).foreachBatch(sink)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        with session_settings(stream.sparkSession, _STATE_SETTINGS):
+        sized = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(stream.sparkSession, {**_STATE_SETTINGS, **sized}):
             return writer.start()
 
     def branch(self, name: str) -> Schedule:
-        return Schedule(f"{self.checkpoint}/{name}", self.every)
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+
+    def mark(self, batch_id: int) -> dict:
+        """The note to store in the same step as a micro-batch's rows, by which a replay of it is recognised."""
+        return {self.checkpoint: batch_id}
+
+    def has_stored(self, table: Table, batch_id: int) -> bool:
+        return batch_id <= table.snapshot().notes.get(self.checkpoint, -1)
 
     def append_once(self, table: Table, rows: DataFrame, batch_id: int, notes: dict | None = None) -> None:
-        """Append a micro-batch unless it is a replay. Its number is stored in the same step as its rows."""
-        note = f"last batch of {self.checkpoint}"
-        if batch_id > table.snapshot().notes.get(note, -1):
-            table.append(rows, {**(notes or {}), note: batch_id})
-        else:
+        """Append a micro-batch unless it is a replay."""
+        if self.has_stored(table, batch_id):
             # A stateful stream saves its state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, {**(notes or {}), **self.mark(batch_id)})
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Reading CSV whole and in splits. The garbled files are made up for the tests."""
+"""Reading CSV whole and in pieces. The garbled files are made up for the tests."""
 
 import csv
 import hashlib
@@ -8,7 +8,6 @@ import random
 import pytest
 
 from plaintlake.operators.profiling import preview_as_json
-from plaintlake.session import session_settings
 from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import CsvFiles
 from tests.brute_force import parse_csv
@@ -23,6 +22,7 @@ def garble(draw, pieces=('"', '"', '""', ",", ",", ',"', "\n", "\n", "\r\n", "\r
 def garbled(tmp_path_factory):
     draw, folder = random.Random(7), tmp_path_factory.mktemp("garbled")
     contents = {f"{number} %41+[x].csv": draw.choice(["", "﻿"]) + garble(draw) for number in range(150)}
+    contents["marks.csv"] = "\ufeffa,b\n" * 30
     contents["no quotes.csv"] = "a,b\n" + "1,2\n" * 100
     contents["one long cell.csv"] = 'a,b\n1,"' + "x,y\n\n" * 100 + '"\n3,4'
     for name, content in contents.items():
@@ -30,10 +30,9 @@ def garbled(tmp_path_factory):
     return str(folder), contents
 
 
-@pytest.fixture(params=[1 << 20, 60, 0], ids=["whole", "mixed", "in splits"])
+@pytest.fixture(params=[1 << 20, 37, 2], ids=["whole", "in pieces", "in crumbs"])
 def files(spark, garbled, request):
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.maxPartitionNum": "8"}):
-        yield CsvFiles(spark, garbled[0], whole_file_bytes=request.param)
+    return CsvFiles(spark, garbled[0], piece_bytes=request.param)
 
 
 def test_the_plain_reading_agrees_with_the_standard_library():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plaintlake.operators import components
 from plaintlake.operators.ordering import number_rows, sequence_rows
+from plaintlake.operators.sketches import frequent_company_issues
 from plaintlake.operators.skew import join_lookup, with_group_values
 from tests import brute_force
 from tests.helpers import assert_same_rows, fetch, many_small_tasks
@@ -71,3 +72,10 @@ def test_components_of_long_chains_and_large_stars(spark, monkeypatch):
     found = components.connected_components(spark.createDataFrame(links, "a string, b string"))
     least = brute_force.components(nodes, links)
     assert_same_rows(found, [{"node": node, "component": root} for node, root in least.items() if node != root])
+
+
+def test_frequent_pairs_among_far_more_pairs_than_the_sketch_holds(spark):
+    company = "CASE WHEN id % 1000 < 5 THEN 'on the line' WHEN id % 1000 < 8 THEN 'below' WHEN id % 1000 < 341 THEN 'hot'"
+    staged = spark.range(200_000, numPartitions=3).selectExpr(f"{company} ELSE string(id) END AS company", "'Fee' AS issue")
+    found = {row["company"]: row["estimated_count"] for row in fetch(frequent_company_issues(staged))}
+    assert found == {"on the line": pytest.approx(1000, abs=200), "hot": pytest.approx(66_600, abs=200)}

@@ -1,16 +1,20 @@
 """A stream that dies just after storing a batch replays that batch, and must still end with the same tables."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from plaintlake import ColumnContract
 from plaintlake.operators.silver import successful_loads
+from plaintlake.plans.chains import files_to_silver
 from plaintlake.plans.index import ChunkIndex
-from plaintlake.plans.ingest import refuse_empty_files
+from plaintlake.plans.ingest import refuse_empty_files, resume
 from plaintlake.plans.promote import read_silver
 from plaintlake.queries import indexing_sql, streams_sql
-from plaintlake.queries.inputs import table
+from plaintlake.queries.inputs import table, tables
 from plaintlake.streaming import loading, monitors
+from plaintlake.streaming.promotion import StreamingPromotion
 from plaintlake.streaming.runner import RunningTable, Schedule, await_all, replay
 from tests import awkward_tables
 from tests.deliveries import FILES, deliver
@@ -40,6 +44,7 @@ def test_inbox(lake, inbox, schedule):
     deliver(inbox, {**FILES, "empty.csv": ""})
     run_with_a_crash(start)
     deliver(inbox, {"again.csv": FILES["second.csv"]})
+    os.utime(inbox / "again.csv", (1e9, 1e9))
     await_all(start())
     for _ in range(2):
         refuse_empty_files(lake, str(inbox))
@@ -49,11 +54,35 @@ def test_inbox(lake, inbox, schedule):
     assert errors == ["OSError: simulated failure", "the file has no header record"]
 
 
-def test_promotion(spark, lake, folder, schedule):
-    bronze, audit = replay(table(spark, folder, "bronze_feedback")), table(spark, folder, "load_audit")
-    run_with_a_crash(lambda: loading.promote_stream(lake, bronze, audit, schedule), commit=6)
+@pytest.mark.parametrize("commit", [6, 8])
+def test_promotion(spark, lake, folder, schedule, commit):
+    promotion, bronze = StreamingPromotion(lake), table(spark, folder, "bronze_feedback")
+    lake.audit.append(table(spark, folder, "load_audit"))
+    stream = replay(bronze)
+    run_with_a_crash(lambda: [promotion.start(stream, schedule)], commit)
+    assert_same_rows(read_silver(lake), run_sql(folder, streams_sql.STREAMED_SILVER).to_pylist())
+    assert_same_rows(promotion.undated.read(), bronze.where("created_at IS NULL"))
+
+
+def test_rows_that_arrive_before_their_load_succeeds_wait_for_it(spark, lake, folder, schedule, tmp_path):
+    promotion, bronze, audit = StreamingPromotion(lake), *tables(spark, folder, "bronze_feedback", "load_audit")
+    early = audit.where("load_id != 'load-1'").replace("success", "started", "status")
+    for known, rows in [(early, bronze.where("row_num > 5")), (audit, bronze.where("row_num <= 5"))]:
+        lake.audit.replace(known)
+        rows.write.mode("append").parquet(str(tmp_path / "feed"))
+        promotion.start(spark.readStream.schema(bronze.schema).parquet(str(tmp_path / "feed")), schedule).awaitTermination()
     assert_same_rows(read_silver(lake), run_sql(folder, streams_sql.STREAMED_SILVER).to_pylist())
-    assert lake.rejects.read().count() == table(spark, folder, "bronze_feedback").where("created_at IS NULL").count() > 0
+    assert {row["load_id"] for row in fetch(promotion.waiting.read())} == {"load-5", "load-6", "load-11"}
+
+
+def test_streaming_promotion_builds_on_a_batch_promotion(lake, inbox, schedule):
+    strict = ColumnContract.bundled("strict")
+    files_to_silver(lake, deliver(inbox, {"first.csv": FILES["first.csv"]}), strict)
+    loads = resume(lake, deliver(inbox), strict)
+    later = lake.bronze.read().join(loads, "load_id", "left_semi")
+    StreamingPromotion(lake).start(replay(later, batches=1), schedule).awaitTermination()
+    repeated = read_silver(lake).where("feedback_id = '1'").select("product", "channel")
+    assert fetch(repeated) == [{"product": "Card", "channel": "Phone"}]
 
 
 def test_index(spark, lake, folder, schedule):
