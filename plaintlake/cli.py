@@ -81,7 +81,8 @@ def search(lake: Lake, options: Options) -> DataFrame:
     chunks = _chunk_index(lake, options)
     hits = chunks.search(requests, options.hits, use_filters=True)
     passages = context_passages(hits, lake.silver[TEXTUAL].read(), chunks.chunking)
-    return passages.orderBy("request_id", F.desc("best_score")).select("request_id", "best_score", "feedback_id", "passage")
+    shown = passages.select("request_id", "best_score", "feedback_id", "passage")
+    return shown.orderBy("request_id", F.desc("best_score"))
 
 
 def sql(lake: Lake, options: Options) -> DataFrame:

@@ -47,9 +47,8 @@ def raw_cells(record: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The value of a raw cell. Text after the closing quote is kept as it stands."""
-    pattern = rf'(?s)\A"({_IN_QUOTES})"?+(.*+)'
-    inside = F.replace(F.regexp_extract(cell, pattern, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, pattern, 2))).otherwise(cell)
+    opening_doubled_or_closing = r'(?s)"(?:(?<=\A.)|(")|(.*+))'
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, opening_doubled_or_closing, "$1$2")).otherwise(cell)
 
 
 def header_names(record: Column) -> Column:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
+def sql_string(text: str) -> str:
+    """A SQL literal, for the DDL clauses that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip(value: Column) -> Column:
     """Remove white space of any kind from both ends."""
     return F.btrim(value, F.lit(_WHITE_SPACE))

@@ -39,8 +39,8 @@ def _wall_clock(trimmed: Column) -> Column:
 def parse_timestamp(value: Column) -> Column:
     """The instant that a date cell names, or null. A value without an offset is UTC."""
     trimmed = strip(value)
-    ending = F.substring(trimmed, -6, 6)
-    offset = F.when(ending.rlike(_OFFSET), ending.cast("interval hour to minute")).otherwise(F.expr("INTERVAL 0 MINUTES"))
+    ending, none = F.substring(trimmed, -6, 6), F.expr("INTERVAL 0 MINUTES")
+    offset = F.when(ending.rlike(_OFFSET), ending.cast("interval hour to minute")).otherwise(none)
     return F.timestamp_seconds((_wall_clock(trimmed) - F.expr(_EPOCH) - offset).cast("decimal(18,6)"))
 
 

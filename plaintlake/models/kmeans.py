@@ -12,7 +12,9 @@ from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_no
 from plaintlake.retrieval.vectors import map_vectors, sample_directions, sum_over_batches
 from plaintlake.schemas import Schema
 
-CENTRES = Schema({"cluster_id": "bigint", "cluster_size": "bigint", "anchor": "array<double>", "centre": "array<double>"})
+CENTRES = Schema(
+    {"cluster_id": "bigint", "cluster_size": "bigint", "anchor": "array<double>", "centre": "array<double>"}
+)
 
 _SEED_SAMPLE = 4096
 _POINTS_AT_ONCE = 2048
@@ -98,7 +100,7 @@ class Clusters:
             anchors, sums, sizes = centres, next_sums, next_sizes
 
     def assign(self, vectors: DataFrame) -> DataFrame:
-        """Swap each non-zero ``embedding`` for ``cluster_id``, ``cluster_size`` and its ``distance`` from the centre."""
+        """Swap each non-zero ``embedding`` for ``cluster_id``, ``cluster_size`` and ``distance`` from the centre."""
 
         def place(units: np.ndarray) -> list:
             labels = nearest_centre(units, self.anchors)

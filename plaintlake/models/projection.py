@@ -8,12 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_norms, to_matrix
-from plaintlake.retrieval.vectors import map_vectors, sum_over_batches
-from plaintlake.schemas import Schema
-
-# Axis 0 is the mean; the directions follow in order of falling spread.
-AXES = Schema({"axis": "bigint", "vector": "array<double>"})
+from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_norms
+from plaintlake.retrieval.vectors import map_vectors, matrix_from_rows, matrix_to_rows, sum_over_batches
 
 
 @dataclass(frozen=True)
@@ -50,7 +46,7 @@ class Projection:
         return coordinates @ self.directions + self.mean
 
     def apply(self, vectors: DataFrame) -> DataFrame:
-        """Swap each non-zero ``embedding`` for its coordinates ``reduced``, and the length ``residual`` that is lost."""
+        """Swap each non-zero ``embedding`` for its coordinates ``reduced``, and the lost length ``residual``."""
 
         def project(units: np.ndarray) -> list:
             reduced = self.coordinates(units)
@@ -59,10 +55,10 @@ class Projection:
         return map_vectors(vectors, project, "reduced array<float>, residual double", skip_zero=True)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
-        axes = np.vstack([self.mean, self.directions])
-        return spark.createDataFrame(pa.table([np.arange(len(axes)), from_matrix(axes, np.float64)], AXES.columns))
+        """Row 0 is the mean; the directions follow in order of falling spread."""
+        return matrix_to_rows(spark, np.vstack([self.mean, self.directions]))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Projection:
-        axes = to_matrix(rows.toArrow().sort_by("axis")["vector"])
+        axes = matrix_from_rows(rows)
         return cls(axes[0], axes[1:])

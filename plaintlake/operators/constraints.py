@@ -19,7 +19,7 @@ def count_violations(rows: DataFrame, schema: Schema) -> DataFrame:
         counts[f"allowed:{column}"] = F.count_if(~F.col(column).isin(*values))
     if schema.key:
         counts[f"unique:{','.join(schema.key)}"] = F.count("*") - F.count_distinct(F.struct(*schema.key))
-    rules = F.map_from_arrays(F.lit(list(counts)).cast("array<string>"), F.array(*counts.values()).cast("array<bigint>"))
+    rules = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).cast("map<string,bigint>")
     return rows.agg(rules.alias("rules")).select(F.explode("rules").alias("rule", "violations"))
 
 

@@ -17,7 +17,9 @@ from plaintlake.session import materialize
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    """The ``row_count`` of each table by ``table_name``."""
+    row_count = F.count("*").alias("row_count")
+    counts = [rows.agg(F.lit(name).alias("table_name"), row_count) for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -58,9 +60,9 @@ def reconcile(audit: DataFrame, bronze: DataFrame, rejects: DataFrame) -> DataFr
         .when(stored == 0, "gone")
         .otherwise("mismatch")
     )
-    return with_load_counts(audit, bronze, rejects, "full").select(
-        "load_id", "status", "bronze_rows", "reject_rows", unexplained.alias("unexplained_rows"), verdict.alias("verdict")
-    )
+    loads = with_load_counts(audit, bronze, rejects, "full")
+    compared = loads.withColumns({"unexplained_rows": unexplained, "verdict": verdict})
+    return compared.select("load_id", "status", "bronze_rows", "reject_rows", "unexplained_rows", "verdict")
 
 
 def reject_reasons(rejects: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintlake.contract import ColumnContract
@@ -48,6 +48,23 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     )
 
 
+def as_table(records: DataFrame, infer_types: bool = False, max_columns: int = 10_000) -> DataFrame:
+    """Named records with one column per header name, in name order; null where a file lacks the column.
+
+    With ``infer_types``, empty cells become null and a column that is numeric in all files gets that type.
+    """
+    ranks = explode_cells(records).groupBy("header").agg(F.max(cell_type_rank(F.col("cell"))))
+    found = ranks.limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise ValueError(f"the files have more than {max_columns} different column names")
+
+    def column(name: str, rank: int | None) -> Column:
+        cell = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+        return (empty_to_null(cell).cast(CELL_TYPES[-1 if rank is None else rank]) if infer_types else cell).alias(name)
+
+    return records.select("source_path", "row_num", *[column(name, rank) for name, rank in sorted(found)])
+
+
 def preview_as_json(records: DataFrame, rows_per_file: int = 20) -> DataFrame:
     """The first records of every file as JSON objects, typed by all of the file's records."""
     numeric_columns = (
@@ -59,10 +76,7 @@ def preview_as_json(records: DataFrame, rows_per_file: int = 20) -> DataFrame:
     fields = F.col("fields")
     numbers = F.map_filter(fields, lambda name, cell: cell.isNotNull() & F.array_contains("numeric", name))
     others = F.map_filter(fields, lambda name, _: ~F.map_contains_key("numbers", name))
-    number_members = F.transform(
-        F.map_entries("numbers"),
-        lambda entry: F.concat(F.btrim(F.to_json(F.array(entry.key)), F.lit("[]")), F.lit(":"), json_number(entry.value)),
-    )
+    number_members = F.transform(F.map_entries("numbers"), _number_member)
     members = F.concat_ws(",", empty_to_null(F.btrim(F.to_json(others), F.lit("{}"))), number_members)
     return (
         records.where(F.col("row_num") <= rows_per_file)
@@ -78,3 +92,8 @@ def preview_as_json(records: DataFrame, rows_per_file: int = 20) -> DataFrame:
             (F.size(fields) - F.size(F.array_compact(F.map_values(fields)))).cast("bigint").alias("null_count"),
         )
     )
+
+
+def _number_member(entry: Column) -> Column:
+    quoted_key = F.btrim(F.to_json(F.array(entry.key)), F.lit("[]"))
+    return F.concat(quoted_key, F.lit(":"), json_number(entry.value))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plaintlake import schemas
 from plaintlake.functions.text import fingerprint, has_narrative, is_filled
-from plaintlake.functions.times import utc_day, utc_day_number, utc_month
+from plaintlake.functions.times import utc_day_number, utc_month
 from plaintlake.operators.ordering import number_rows, top_per_group
 
 

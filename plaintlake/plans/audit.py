@@ -31,7 +31,7 @@ class LoadRun:
 
     @property
     def load_id(self) -> Column:
-        """The UUID of the load of a row's ``source_path``. Tasks derive it, so it needs no join and survives retries."""
+        """The load's UUID for a row's ``source_path``. Tasks derive it, alike on every retry and with no join."""
         digest = F.sha2(F.concat(F.lit(self._run_id), "source_path"), 256)
         return F.regexp_replace(digest, "^(.{4})(.{3})(.{3})(.{12}).*", f"{self._run_id[:8]}-$1-4$2-8$3-$4")
 
@@ -41,7 +41,8 @@ class LoadRun:
         return self._audit.read(self._folders)
 
     def open(self) -> LoadRun:
-        unset = {name: F.lit(None).cast(kind) for name, kind in AUDIT.types.items() if name not in self._sources.columns}
+        given = self._sources.columns
+        unset = {name: F.lit(None).cast(kind) for name, kind in AUDIT.types.items() if name not in given}
         refused = F.col("error").isNotNull()
         opened = {
             "load_id": self.load_id,

@@ -41,20 +41,24 @@ class ChunkIndex:
     def metadata(self) -> DataFrame:
         return self.read().select(CHUNK_METADATA.columns)
 
+    def size(self) -> int:
+        return self.lake.chunk_index.snapshot().notes.get("vectors", 0)
+
     def rebuild(self, textual: DataFrame | None = None) -> None:
         """Replace the index by one over ``textual``, by default the lake's own narratives."""
-        textual = self.lake.silver[TEXTUAL].read() if textual is None else textual
-        self.lake.chunk_index.replace(self.encode(textual, first_id=0), self.settings)
-
-    def extend(self, textual: DataFrame | None = None) -> int:
-        """Encode and append only those narratives that the index lacks. Returns the first new ``vector_id``."""
-        self.check_settings()
-        textual = self.lake.silver[TEXTUAL].read() if textual is None else textual
-        first_id = self.next_vector_id()
+        rows, notes = self._encode(self._narratives(textual), first_id=0)
+        self.lake.chunk_index.replace(rows, notes)
+
+    def extend(self, textual: DataFrame | None = None) -> None:
+        """Encode and add only those narratives that the index lacks."""
         indexed = self.read().where("chunk_id = 0").select(F.col("doc_id").alias("feedback_key"))
-        new = textual.join(indexed, "feedback_key", "left_anti")
-        self.lake.chunk_index.append(self.encode(new, first_id), self.settings)
-        return first_id
+        self.append(self._narratives(textual).join(indexed, "feedback_key", "left_anti"))
+
+    def append(self, textual: DataFrame, notes: dict | None = None) -> None:
+        """Encode and add narratives that are known to be new, storing ``notes`` in the same step."""
+        self._check_settings()
+        rows, own_notes = self._encode(textual, first_id=self.size())
+        self.lake.chunk_index.append(rows, {**own_notes, **(notes or {})})
 
     def search(self, requests: DataFrame, k: int = 10, use_filters: bool = False) -> DataFrame:
         """The ``k`` best chunks, with their metadata, for each ``request_id`` and ``query_text``.
@@ -62,7 +66,7 @@ class ChunkIndex:
         ``use_filters`` honours whichever of ``company``, ``product``, ``created_from`` and ``created_before``
         the requests have.
         """
-        self.check_settings()
+        self._check_settings()
         questions = encode_questions(requests, self.encoder)
         chunks = self.read().select("doc_id", "chunk_id", *HIT_METADATA, "embedding")
         if not use_filters:
@@ -71,26 +75,27 @@ class ChunkIndex:
         filters = requests.withColumns(unset).select("request_id", *_FILTERS)
         return filtered_search(chunks, questions.join(filters, "request_id"), k, already_unit=True)
 
-    def next_vector_id(self) -> int:
-        """Ids rise from one addition to the next, so only the latest addition with rows is read."""
-        table = self.lake.chunk_index
-        last_ids = (table.read([folder]).agg(F.max("vector_id")).first()[0] for folder in reversed(table.folders()))
-        return next((last + 1 for last in last_ids if last is not None), 0)
+    def _narratives(self, textual: DataFrame | None) -> DataFrame:
+        return self.lake.silver[TEXTUAL].read() if textual is None else textual
 
-    def encode(self, textual: DataFrame, first_id: int) -> DataFrame:
-        """The index rows of some narratives, numbered from ``first_id``."""
+    def _encode(self, textual: DataFrame, first_id: int) -> tuple[DataFrame, dict]:
+        """The index rows of some narratives, and the notes to store with them.
+
+        Chunks are numbered before they are encoded. That shuffle moves text rather than the larger vectors,
+        and spreads a very long narrative over several tasks.
+        """
         chunks = self.chunking.split(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))
         numbered = number_rows(chunks, [F.desc("created_at"), "doc_id", "chunk_id"], "vector_id", first_id)
-        return embed(use_all_cores(numbered), "chunk_text", self.encoder, self.batch_size)
+        rows = embed(use_all_cores(numbered), "chunk_text", self.encoder, self.batch_size)
+        return rows, {**self._settings, "vectors": first_id + numbered.count()}
 
     @property
-    def settings(self) -> dict:
-        """What is noted with the stored rows."""
+    def _settings(self) -> dict:
         return {"encoder": self.encoder.name, "width": self.encoder.width, "chunking": asdict(self.chunking)}
 
-    def check_settings(self) -> None:
+    def _check_settings(self) -> None:
         """Refuse to mix this encoder or chunking with the one that built the stored index."""
         notes = self.lake.chunk_index.snapshot().notes
-        for name, value in self.settings.items():
+        for name, value in self._settings.items():
             if notes.get(name, value) != value:
                 raise ValueError(f"the index was built with {name} {notes[name]}, not {value}")

@@ -18,12 +18,19 @@ from plaintlake.plans.audit import LoadRun, abandon
 from plaintlake.schemas import STAGING_COLUMNS
 from plaintlake.session import materialize, session_settings
 from plaintlake.sources.archive import file_name
-from plaintlake.sources.csv_files import EMPTY_CHECKSUM, LOAD_SETTINGS, CsvFiles, first_defect
+from plaintlake.sources.csv_files import EMPTY_CHECKSUM, CsvFiles, first_defect
 from plaintlake.sources.lake import Lake
 
 Source = str | CsvFiles
 NO_HEADER = "the file has no header record"
 
+_LOAD_SETTINGS = {
+    # At the default of 4 MB, every few dozen small files would get a task and an output file of their own.
+    "spark.sql.files.openCostInBytes": str(8 << 10),
+    # Validation generates long methods, and the JVM leaves those above this size uncompiled.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def open_source(lake: Lake, source: Source) -> CsvFiles:
     return source if isinstance(source, CsvFiles) else CsvFiles(lake.spark, str(source))
@@ -36,7 +43,7 @@ def load_with_contract(lake: Lake, source: Source, contract: ColumnContract, now
     """
     files = open_source(lake, source)
     sources = files.describe().withColumn("error", F.when(F.isnull("header"), NO_HEADER))
-    with session_settings(lake.spark, LOAD_SETTINGS), LoadRun(lake, sources, now) as run:
+    with session_settings(lake.spark, _LOAD_SETTINGS), LoadRun(lake, sources, now) as run:
         counted = with_load_counts(run.loads, *land_records(lake, files, contract, run))
         read = F.col("bronze_rows") + F.col("reject_rows")
         return run.close(counted.withColumns({"rowcount_in": read, "rowcount_bronze": F.col("bronze_rows")}))
@@ -68,9 +75,9 @@ def resume(lake: Lake, source: Source, contract: ColumnContract, now: datetime |
     partial rows from promotion. Only one run at a time may work on a source.
     """
     files = open_source(lake, source)
-    if lake.audit.folders():
-        paths = files.paths()
-        earlier = lake.audit.read().join(paths, "source_path", "left_semi")
+    paths = files.paths()
+    earlier = lake.audit.read().join(paths, "source_path", "left_semi")
+    if lake.audit.folders() and not earlier.isEmpty():
         abandon(lake, earlier, now or utc_now())
         files = files.only(paths.join(successful_loads(earlier), "source_path", "left_anti"))
     return lake.audit.read([]) if files.is_empty else load_with_contract(lake, files, contract, now)
@@ -123,7 +130,7 @@ def stage_files(lake: Lake, source: Source) -> DataFrame:
     isn't empty, its ``record_count`` and the ``error`` for which it was refused, or null.
     """
     files = open_source(lake, source)
-    with session_settings(lake.spark, LOAD_SETTINGS):
+    with session_settings(lake.spark, _LOAD_SETTINGS):
         checked = materialize(files.positional_check(len(STAGING_COLUMNS)))
         lake.staging.replace(_without_refused(files.positional_records(STAGING_COLUMNS), checked))
     return checked
@@ -135,7 +142,7 @@ def load_bulk(lake: Lake, source: Source, now: datetime | None = None) -> DataFr
     There is no quarantine: a file that staging refuses, or that has a bad date, lands no row at all.
     """
     files = open_source(lake, source)
-    with session_settings(lake.spark, LOAD_SETTINGS), LoadRun(lake, files.describe(), now) as run:
+    with session_settings(lake.spark, _LOAD_SETTINGS), LoadRun(lake, files.describe(), now) as run:
         staged_files = stage_files(lake, files)
         staged = lake.staging.scan()
         dates = staged.groupBy("source_path").agg(first_defect(bronze.bad_staged_date()).alias("bad_date"))

@@ -19,6 +19,7 @@ from plaintlake.operators.skew import join_lookup
 from plaintlake.plans.audit import LoadRun, abandon
 from plaintlake.schemas import ERROR
 from plaintlake.session import materialize, side_by_side
+from plaintlake.sources import filesystem
 from plaintlake.sources.lake import ADOPTED, Lake
 from plaintlake.sources.table import Table
 
@@ -47,11 +48,13 @@ def describe_columns(lake: Lake) -> DataFrame:
             for place, (column, kind) in enumerate(stored.dtypes, 1)
         )
         counted = stored.selectExpr(f"array({columns}) AS columns")
-        described.append(counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline("columns")))
+        described.append(counted.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "inline(columns)"))
     return reduce(DataFrame.unionByName, described)
 
 
-def clean_up_failed_loads(lake: Lake, now: datetime | None = None, patience: timedelta = timedelta(hours=24)) -> DataFrame:
+def clean_up_failed_loads(
+    lake: Lake, now: datetime | None = None, patience: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """Fail loads that have been running for longer than ``patience``, then drop the rows of all failed loads.
 
     Returns, per load, its audit state afterwards and how many bronze and reject rows went and stayed.
@@ -83,8 +86,7 @@ def clean_up_failed_loads(lake: Lake, now: datetime | None = None, patience: tim
 
 
 def _drop_loads(table: Table, spread_by: str, loads: DataFrame) -> None:
-    present = table.scan().select("_folder", "load_id").distinct()
-    folders = [row[0] for row in present.join(loads, "load_id").select("_folder").distinct().collect()]
+    folders = table.folders_holding(loads)
     if folders:
         table.rewrite(folders, join_lookup(table.read(folders), loads, ["load_id"], spread_by, "left_anti"))
 
@@ -121,11 +123,12 @@ def replay_rejects(lake: Lake, contract: ColumnContract, now: datetime | None =
     return checked
 
 
-def compact(table: Table) -> None:
-    """Rewrite the partitions of a table that many small writes have scattered over several folders."""
+def compact(table: Table, small_bytes: int = 1 << 30) -> None:
+    """Merge the small folders that many writes have left in a partition. Large folders aren't touched."""
     by_partition: dict[str, list[str]] = {}
     for folder in table.folders():
-        by_partition.setdefault(folder.partition("/")[2], []).append(folder)
+        if filesystem.folder_bytes(table.spark, f"{table.path}/{folder}") < small_bytes:
+            by_partition.setdefault(folder.partition("/")[2], []).append(folder)
     scattered = [folder for folders in by_partition.values() if len(folders) > 1 for folder in folders]
     if scattered:
         table.rewrite(scattered, table.scan(scattered))

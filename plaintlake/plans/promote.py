@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from plaintlake.functions.times import utc_now
 from plaintlake.operators import silver
+from plaintlake.operators.constraints import enforce
 from plaintlake.operators.skew import join_lookup
 from plaintlake.plans.audit import update_loads
-from plaintlake.schemas import NONTEXTUAL, TEXTUAL
+from plaintlake.schemas import NONTEXTUAL, TEXTUAL, Schema
 from plaintlake.session import materialize, side_by_side
 from plaintlake.sources.lake import ADOPTED, Lake, created_month, load_bucket
 
@@ -37,15 +38,23 @@ def bronze_near(lake: Lake, loads: DataFrame) -> DataFrame:
     return lake.bronze.read(lake.bronze.folders(buckets))
 
 
-def promote_load(lake: Lake, load_id: str | None = None, now: datetime | None = None) -> DataFrame:
-    """Merge one successful load, by default the latest, as seen at ``now``. Returns the report of ``promote``."""
+def promote_load(
+    lake: Lake, load_id: str | None = None, now: datetime | None = None, refuse_repeats: bool = False
+) -> DataFrame:
+    """Merge one successful load, by default the latest, as seen at ``now``. Returns the report of ``promote``.
+
+    With ``refuse_repeats``, a key that the load holds twice raises ``ConstraintViolation`` instead of merging.
+    """
     audit = lake.audit.read()
     chosen = F.col("load_id") == (load_id if load_id is not None else silver.latest_successful_load(audit))
     load = silver.successful_loads(audit).where(chosen)
     if load_id is not None and load.isEmpty():
         raise ValueError(f"{load_id} is not a successful load")
     load = load.select("load_id", F.lit(0).alias("turn"), F.lit(now or utc_now()).alias("seen_at"))
-    return promote(lake, load, bronze_near(lake, load).where(chosen))
+    rows = bronze_near(lake, load).where(chosen)
+    if refuse_repeats:
+        enforce(silver.split_and_key(rows), Schema({}, key=tuple(silver.KEY)))
+    return promote(lake, load, rows)
 
 
 def promote_backlog(lake: Lake, skip_promoted: bool = False) -> DataFrame:

@@ -59,7 +59,8 @@ def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = ChunkIndex(scratch_lake(spark))
     index.rebuild(table(spark, data_dir, "feedback_textual"))
     inserted = silver.inserted_by(latest_load_rows(spark, data_dir), feedback(spark, data_dir))
-    first_new = index.extend(inserted.where(F.col("kind") == TEXTUAL))
+    first_new = index.size()
+    index.extend(inserted.where(F.col("kind") == TEXTUAL))
     is_new = (F.col("vector_id") >= first_new).alias("is_new")
     return index.read().select("doc_id", "chunk_id", "vector_id", "chunk_chars", "embedding", is_new)
 

@@ -12,10 +12,11 @@ from plaintlake.functions.times import parse_timestamp
 from plaintlake.models import classifiers, themes
 from plaintlake.models.kmeans import CENTRES, Clusters
 from plaintlake.models.latent_encoder import WORD_VECTORS, LatentEncoder
-from plaintlake.models.projection import AXES, Projection
+from plaintlake.models.projection import Projection
 from plaintlake.operators.skew import use_all_cores
 from plaintlake.queries.inputs import scratch_lake, table, tables
 from plaintlake.retrieval.encoders import embed
+from plaintlake.retrieval.vectors import MATRIX
 from plaintlake.session import scratch_folder
 
 # Both classifiers learn from the past and are applied to what came after.
@@ -27,7 +28,7 @@ def reduce_vector_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-zero chunk vector in the 32 directions that keep the most spread."""
     vectors = table(spark, data_dir, "chunk_vectors")
     projection = Projection.fit(vectors, 32)
-    scratch_lake(spark).artifact("projection", AXES).replace(projection.to_rows(spark))
+    scratch_lake(spark).artifact("projection", MATRIX).replace(projection.to_rows(spark))
     return projection.apply(vectors)
 
 

@@ -85,7 +85,8 @@ def ingest_new_files_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, SHA-256 and number of header columns of each delivered file, without loading it."""
     files = CsvFiles(spark, inbox(spark, data_dir)).describe()
-    return files.select(file_name(), "file_bytes", "checksum", F.array_size("header").cast("bigint").alias("column_count"))
+    column_count = F.array_size("header").cast("bigint").alias("column_count")
+    return files.select(file_name(), "file_bytes", "checksum", column_count)
 
 
 def read_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def resolve_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every delivery, judged by all of its records."""
+    """The type of every column of every delivery, inferred from all of its records."""
     return _by_file_name(profiling.infer_column_types(CsvFiles(spark, inbox(spark, data_dir)).named_records()))
 
 

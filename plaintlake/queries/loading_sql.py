@@ -12,11 +12,13 @@ VALIDATED_STAGING = rf"""
            CASE WHEN NOT has_text THEN nullif(concat_ws(', ',
                'Product=' || nullif(product, ''), 'Sub-product=' || nullif(sub_product, ''),
                'Issue=' || nullif(issue, ''), 'Sub-issue=' || nullif(sub_issue, ''), 'Company=' || nullif(company, ''),
-               'State=' || nullif(state, ''), 'Submitted via=' || nullif(submitted_via, '')), '') END AS synthetic_summary,
+               'State=' || nullif(state, ''), 'Submitted via=' || nullif(submitted_via, '')
+           ), '') END AS synthetic_summary,
            nullif(concat_ws(',',
                CASE WHEN undated AND date_received IS NOT NULL THEN 'created_at_parse_fail' END,
                CASE WHEN undated THEN 'required_missing:created_at' END,
-               CASE WHEN coalesce(consumer_complaint_narrative, '') = '' THEN 'required_missing:text' END), '') AS reason
+               CASE WHEN coalesce(consumer_complaint_narrative, '') = '' THEN 'required_missing:text' END
+           ), '') AS reason
     FROM (SELECT *, {instant("date_received")} IS NULL AS undated FROM staged_complaints)
 """
 

@@ -68,7 +68,8 @@ LINKED_CASES = """
         SELECT a.feedback_key AS here, b.feedback_key AS there
         FROM feedback_textual a JOIN feedback_textual b USING (feedback_id)
         UNION
-        SELECT a.feedback_key, b.feedback_key FROM feedback_textual a JOIN feedback_textual b USING (text, user_id, company)
+        SELECT a.feedback_key, b.feedback_key
+        FROM feedback_textual a JOIN feedback_textual b USING (text, user_id, company)
     ), reach AS (
         SELECT feedback_key, feedback_key AS reached FROM feedback_textual
         UNION

@@ -20,8 +20,8 @@ def publish_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the deliveries through bronze and silver to the daily product counts."""
-    arrivals = table(spark, data_dir, "complaint_files")
-    return chains.files_to_gold(scratch_lake(spark), inbox(spark, data_dir), ColumnContract.bundled("lenient"), arrivals)
+    contract, arrivals = ColumnContract.bundled("lenient"), table(spark, data_dir, "complaint_files")
+    return chains.files_to_gold(scratch_lake(spark), inbox(spark, data_dir), contract, arrivals)
 
 
 def silver_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

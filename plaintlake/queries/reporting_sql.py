@@ -36,10 +36,11 @@ VIEW_SIZES = " UNION ALL ".join(
 REFRESHED_COUNTS = f"""
     WITH inserted AS (
         SELECT created_at, product FROM ({KEYED_BRONZE}) ANTI JOIN ({ALL_FEEDBACK}) USING (kind, feedback_key)
-        WHERE load_id IN ({LATEST_LOAD}) QUALIFY row_number() OVER (PARTITION BY kind, feedback_key ORDER BY row_num) = 1
+        WHERE load_id IN ({LATEST_LOAD})
+        QUALIFY row_number() OVER (PARTITION BY kind, feedback_key ORDER BY row_num) = 1
     )
-    SELECT {_DAY} AS "day", product, count(*) FILTER (NOT added) AS count_before, count(*) FILTER (added) AS added_count,
-           count(*) AS feedback_count
+    SELECT {_DAY} AS "day", product, count(*) FILTER (NOT added) AS count_before,
+           count(*) FILTER (added) AS added_count, count(*) AS feedback_count
     FROM (SELECT created_at, product, false AS added FROM ({ALL_FEEDBACK}) UNION ALL SELECT *, true FROM inserted)
     GROUP BY ALL
 """
@@ -56,8 +57,8 @@ COMPANY_SCORECARD = """
 """
 
 PRODUCT_ISSUE_ROLLUP = f"""
-    SELECT (3 - grouping(month_start) - grouping(product) - grouping(issue))::BIGINT AS depth, month_start, product, issue,
-           count(*) AS feedback_count, count(*) FILTER (kind = 'textual') AS textual_count,
+    SELECT (3 - grouping(month_start) - grouping(product) - grouping(issue))::BIGINT AS depth,
+           month_start, product, issue, count(*) AS feedback_count, count(*) FILTER (kind = 'textual') AS textual_count,
            count(DISTINCT feedback_id) AS complaint_count
     FROM (SELECT *, {utc("month", "created_at")} AS month_start FROM ({ALL_FEEDBACK}))
     GROUP BY ROLLUP (month_start, product, issue) HAVING count(*) > 0

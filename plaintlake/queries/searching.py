@@ -36,7 +36,8 @@ def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = search.encode_questions(table(spark, data_dir, "search_requests"), encoder)
 
     def hits(kind: str, body: str) -> DataFrame:
-        documents = search.as_documents(table(spark, data_dir, f"feedback_{kind}"), ["feedback_id", F.col(body).alias("body")])
+        rows = table(spark, data_dir, f"feedback_{kind}")
+        documents = search.as_documents(rows, ["feedback_id", F.col(body).alias("body")])
         return search.search_texts(use_all_cores(documents), questions, encoder, k=5).withColumn("kind", F.lit(kind))
 
     both = hits(TEXTUAL, "text").union(hits(NONTEXTUAL, "synthetic_summary"))

@@ -13,7 +13,8 @@ NEAREST_FILTERED_CHUNKS = f"""
     SELECT request_id, {_HIT_RANK}, doc_id, chunk_id, score, created_at, t.company, t.product
     FROM ({SCORES}) JOIN feedback_textual t ON feedback_key = doc_id JOIN search_requests r USING (request_id)
     WHERE (r.company IS NULL OR r.company = t.company) AND (r.product IS NULL OR r.product = t.product)
-      AND (created_from IS NULL OR created_at >= created_from) AND (created_before IS NULL OR created_at < created_before)
+      AND (created_from IS NULL OR created_at >= created_from)
+      AND (created_before IS NULL OR created_at < created_before)
     QUALIFY hit_rank <= 10
 """
 
@@ -24,8 +25,9 @@ BEST_COMPLAINTS = f"""
 """
 
 CONTEXT_PASSAGES = f"""
-    SELECT request_id, doc_id, min(chunk_id) AS first_chunk_id, max(chunk_id) AS last_chunk_id, max(score) AS best_score,
-           feedback_id, substr(text, 680 * first_chunk_id + 1, 680 * (last_chunk_id - first_chunk_id) + 800) AS passage
+    SELECT request_id, doc_id, min(chunk_id) AS first_chunk_id, max(chunk_id) AS last_chunk_id,
+           max(score) AS best_score, feedback_id,
+           substr(text, 680 * first_chunk_id + 1, 680 * (last_chunk_id - first_chunk_id) + 800) AS passage
     FROM (SELECT h.*, text, chunk_id - row_number() OVER (PARTITION BY request_id, doc_id ORDER BY chunk_id) AS run
           FROM ({NEAREST_CHUNKS}) h JOIN feedback_textual ON feedback_key = doc_id
           WHERE (chunk_id = 0 AND text <> '') OR (chunk_id > 0 AND length(text) > 680 * chunk_id + 120))

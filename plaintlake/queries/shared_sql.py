@@ -15,14 +15,16 @@ def stripped(column: str) -> str:
 def instant(column: str) -> str:
     value = stripped(column)
     plain = f"replace({value}, 'Z', '')"
-    hour, sixty = r"([01]?\d|2[0-3])", r"[0-5]?\d"
+    minute, second = r"([01]?\d|2[0-3]):[0-5]?\d", r":[0-5]?\d"
+    year_first = rf"\d{{4}}-\d\d?-\d\d?( {minute}{second}|T{minute}{second}(\.\d{{1,6}})?)?"
+    month_first = rf"\d\d?/\d\d?/\d{{4}}( {minute})?"
+    iso = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?"
     return rf"""CASE
         WHEN regexp_matches({plain}, '^0000|/0000') THEN NULL
-        WHEN regexp_full_match({plain}, '\d{{4}}-\d\d?-\d\d?( {hour}:{sixty}:{sixty}|T{hour}:{sixty}:{sixty}(\.\d{{1,6}})?)?')
-          OR regexp_full_match({plain}, '\d\d?/\d\d?/\d{{4}}( {hour}:{sixty})?')
+        WHEN regexp_full_match({plain}, '{year_first}|{month_first}')
         THEN try_strptime(replace({plain}, 'T', ' '),
             ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f', '%m/%d/%Y', '%m/%d/%Y %H:%M']) AT TIME ZONE 'UTC'
-        WHEN regexp_full_match({value}, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?')
+        WHEN regexp_full_match({value}, '{iso}')
         THEN try_cast(left({value}, 16)
             || coalesce(nullif(regexp_extract({value}, '^.{{16}}(:[\d.]+)', 1), ''), ':00')
             || coalesce(nullif(regexp_extract({value}, '[+-]\d\d:\d\d$'), ''), '+00') AS TIMESTAMPTZ)
@@ -58,7 +60,8 @@ KEYED_BRONZE = """
            sha256(if(narrated, concat(text, '|', moment, '|', user_id, '|', feedback_id, '|', firm),
                                concat(moment, '|', user_id, '|', feedback_id, '|', firm, '|', line))) AS feedback_key,
            coalesce(line, payload ->> '/Sub-product', payload ->> '/sub_product') AS product,
-           coalesce(payload ->> '/Issue', payload ->> '/issue', payload ->> '/Sub-issue', payload ->> '/sub_issue') AS issue,
+           coalesce(payload ->> '/Issue', payload ->> '/issue',
+                    payload ->> '/Sub-issue', payload ->> '/sub_issue') AS issue,
            if(narrated, rating, NULL) AS rating,
            if(narrated, text, NULL) AS text,
            if(narrated, NULL, payload ->> '/_synthetic_text') AS synthetic_summary
@@ -94,8 +97,8 @@ def merged_in_order(steps: str, order: str) -> str:
         return ", ".join(f"last({name} ORDER BY {order}) FILTER ({name} IS NOT NULL) AS {name}" for name in columns)
 
     return f"""
-        SELECT kind, feedback_key, {first("feedback_id", "created_at", "user_id")}, {newest("channel", "rating", "text")},
-               {first("company", "product", "issue")}, {newest("synthetic_summary")}, {first("first_seen_at")},
-               {newest("last_seen_at")}, {first("load_id")}
+        SELECT kind, feedback_key, {first("feedback_id", "created_at", "user_id")},
+               {newest("channel", "rating", "text")}, {first("company", "product", "issue")},
+               {newest("synthetic_summary")}, {first("first_seen_at")}, {newest("last_seen_at")}, {first("load_id")}
         FROM ({steps}) GROUP BY kind, feedback_key
     """

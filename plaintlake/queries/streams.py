@@ -26,9 +26,9 @@ def _backfill(spark: SparkSession) -> Schedule:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the inbox under the strict contract: the accepted records."""
-    lake, folder = scratch_lake(spark), inbox(spark, data_dir)
+    lake, folder, contract = scratch_lake(spark), inbox(spark, data_dir), ColumnContract.bundled("strict")
     files_per_batch = max(math.ceil(table(spark, data_dir, "complaint_files").count() / BATCHES), 1)
-    loading.watch_inbox(lake, folder, ColumnContract.bundled("strict"), _backfill(spark), files_per_batch).awaitTermination()
+    loading.watch_inbox(lake, folder, contract, _backfill(spark), files_per_batch).awaitTermination()
     refuse_empty_files(lake, folder)
     return landed_records(lake)
 
@@ -42,8 +42,8 @@ def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_embed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the narratives into an empty index: every stored chunk."""
-    index = ChunkIndex(scratch_lake(spark))
-    loading.index_stream(index, replay(table(spark, data_dir, "feedback_textual"), BATCHES), _backfill(spark)).awaitTermination()
+    index, textual = ChunkIndex(scratch_lake(spark)), table(spark, data_dir, "feedback_textual")
+    loading.index_stream(index, replay(textual, BATCHES), _backfill(spark)).awaitTermination()
     return index.read().select("doc_id", "chunk_id", "chunk_chars", "created_at", "embedding")
 
 
@@ -56,8 +56,8 @@ def stream_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_complaint_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze: the current state of every complaint."""
-    status = monitors.ComplaintStatus(scratch_lake(spark))
-    status.start(replay(table(spark, data_dir, "bronze_feedback").drop("payload"), BATCHES), _backfill(spark)).awaitTermination()
+    status, bronze = monitors.ComplaintStatus(scratch_lake(spark)), table(spark, data_dir, "bronze_feedback")
+    status.start(replay(bronze.drop("payload"), BATCHES), _backfill(spark)).awaitTermination()
     return status.read()
 
 

@@ -19,7 +19,8 @@ STAGED_DAILY_COUNTS = f"""
 """
 
 COMPLAINT_STATUS = """
-    SELECT feedback_id, count(*) AS deliveries, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+    SELECT feedback_id, count(*) AS deliveries,
+           min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
            arg_max(load_id, turn) AS last_load_id, arg_max(channel, turn) AS channel, arg_max(rating, turn) AS rating,
            min(ingested_at) FILTER (trim(text, ' ') <> '') AS narrative_since
     FROM (SELECT *, row_number() OVER (ORDER BY ingested_at, load_id, row_num) AS turn FROM bronze_feedback)
@@ -32,7 +33,8 @@ REJECT_RATES = """
         UNION ALL SELECT rejected_at, true FROM bronze_rejects
     )
     SELECT to_timestamp(quarter_day * 21600) AS window_start, count(*) FILTER (NOT rejected) AS accepted_rows,
-           count(*) FILTER (rejected) AS rejected_rows, rejected_rows / count(*) AS reject_rate, reject_rate > 0.3 AS is_alert
+           count(*) FILTER (rejected) AS rejected_rows,
+           rejected_rows / count(*) AS reject_rate, reject_rate > 0.3 AS is_alert
     FROM (SELECT floor(epoch(moment) / 21600) - unnest([0, 1, 2, 3]) AS quarter_day, rejected FROM records)
     GROUP BY quarter_day
 """

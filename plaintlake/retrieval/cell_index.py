@@ -10,20 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintlake.functions.matrices import best_per_row, from_matrix, to_matrix
+from plaintlake.functions.matrices import best_per_row, from_matrix
 from plaintlake.models.kmeans import nearest_centre, nearest_centres, seed_centres
 from plaintlake.retrieval.scoring import Blocks, Scorer, keep_best, rank_hits
 from plaintlake.retrieval.search import nearest_chunks
-from plaintlake.retrieval.vectors import map_vectors, sample_directions
+from plaintlake.retrieval.vectors import MATRIX, map_vectors, matrix_from_rows, matrix_to_rows, sample_directions
 from plaintlake.schemas import Schema
 from plaintlake.session import materialize
 from plaintlake.sources.lake import Lake
 from plaintlake.sources.table import Partitioning
 
 CELL_VECTORS = Schema({"doc_id": "string", "chunk_id": "bigint", "embedding": "array<float>", "cell": "bigint"})
-CELL_CENTRES = Schema({"cell": "bigint", "centre": "array<float>"})
 
-# The centres go to every task, and the sample that they are learned from is fetched: 6 MB and 100 MB at most.
+# At 384 values, the centres that go to every task stay under 13 MB, and their training sample under 210 MB.
 MAX_CENTRES = 4096
 SAMPLE_PER_CENTRE = 16
 
@@ -50,16 +49,15 @@ class CellIndex:
         def home(units: np.ndarray) -> list:
             return [nearest_centre(units.astype(np.float32), centres) if len(centres) else np.zeros(len(units), int)]
 
-        centre_rows = pa.table([np.arange(len(centres)), from_matrix(centres)], CELL_CENTRES.columns)
-        notes = {"probes": probes, "centres": self.vectors.attach(vectors.sparkSession.createDataFrame(centre_rows))}
+        notes = {"probes": probes, "centres": self.vectors.attach(matrix_to_rows(vectors.sparkSession, centres))}
         homed = map_vectors(vectors.select("doc_id", "chunk_id", "embedding"), home, "cell bigint", keep=True)
         self.vectors.replace(homed, notes)
 
     def search(self, requests: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
         """Each request's ``k`` best chunks in its nearest cells; in all cells if those hold fewer than ``k``."""
         stored = self.vectors.snapshot()
-        centres = self.vectors.attachment(stored.notes["centres"], CELL_CENTRES).toArrow().sort_by("cell")
-        centres, probes = to_matrix(centres["centre"]), probes or stored.notes["probes"]
+        centres = matrix_from_rows(self.vectors.attachment(stored.notes["centres"], MATRIX))
+        probes = probes or stored.notes["probes"]
 
         def route(units: np.ndarray) -> list:
             cells = nearest_centres(units, centres, probes) if len(centres) else np.zeros((len(units), 1))

@@ -34,7 +34,8 @@ class Chunking:
 
     def span(self, text: Column, first: Column, last: Column) -> Column:
         """The text from the start of chunk ``first`` to the end of chunk ``last``."""
-        return text.substr((first * self.stride + 1).cast("int"), ((last - first) * self.stride + self.size).cast("int"))
+        start, length = first * self.stride + 1, (last - first) * self.stride + self.size
+        return text.substr(start.cast("int"), length.cast("int"))
 
     def split(self, documents: DataFrame, text: str = "body") -> DataFrame:
         """One row per chunk, with ``chunk_id``, ``start_offset``, ``chunk_chars`` and ``chunk_text`` for ``text``."""

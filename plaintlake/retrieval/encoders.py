@@ -60,7 +60,8 @@ def tokenize(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     pieces = pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
     is_word = pc.not_equal(pieces.values, "")
     words = pieces.values.filter(is_word).dictionary_encode()
-    return pieces.value_parent_indices().filter(is_word).to_numpy(), words.indices.to_numpy(), words.dictionary.to_pylist()
+    text_numbers = pieces.value_parent_indices().filter(is_word)
+    return text_numbers.to_numpy(), words.indices.to_numpy(), words.dictionary.to_pylist()
 
 
 @dataclass(frozen=True)

@@ -6,75 +6,84 @@ out in turn, so that every byte has to describe a similar share of the spread (G
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plaintlake.functions.matrices import from_matrix, to_matrix
 from plaintlake.models.kmeans import nearest_centre, seed_centres
-from plaintlake.models.projection import AXES, Projection
+from plaintlake.models.projection import Projection
 from plaintlake.retrieval.scoring import Scorer, keep_best, rank_hits
-from plaintlake.retrieval.vectors import map_vectors, sample_directions
+from plaintlake.retrieval.vectors import MATRIX, map_vectors, matrix_from_rows, matrix_to_rows, sample_directions
 from plaintlake.schemas import Schema
 from plaintlake.sources.lake import Lake
 
 CODES = Schema({"doc_id": "string", "chunk_id": "bigint", "code": "binary"})
-CODEBOOK = Schema({"word": "bigint", "coordinates": "array<float>"})
 
 _TRAINING_SAMPLE = 4096
 _WORDS = 256
 
 
+@dataclass(frozen=True)
+class Quantizer:
+    """Row w of ``codebook`` holds word w of every byte. Byte b owns the axes b, b + ``code_bytes``, and so on."""
+
+    rotation: Projection
+    codebook: np.ndarray
+    code_bytes: int
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, code_bytes: int) -> Quantizer:
+        """Learn the rotation from all vectors, and the words from a sample."""
+        rotation, sample = Projection.fit(vectors), sample_directions(vectors, _TRAINING_SAMPLE)
+        width = len(rotation.mean)
+        code_bytes = min(code_bytes, width)
+        rotated = rotation.coordinates(sample if len(sample) else np.zeros((1, width))).astype(np.float32)
+        codebook = rotated[:_WORDS].copy()
+        for byte in range(code_bytes):
+            codebook[:, byte::code_bytes] = seed_centres(rotated[:, byte::code_bytes].copy(), _WORDS, steps=5)
+        return cls(rotation, codebook, code_bytes)
+
+    def encode(self, units: np.ndarray) -> pa.Array:
+        """One code per unit vector, and null for an all-zero one."""
+        rotated = self.rotation.coordinates(units).astype(np.float32)
+        parts = [slice(byte, None, self.code_bytes) for byte in range(self.code_bytes)]
+        words = [nearest_centre(rotated[:, part].copy(), self.codebook[:, part].copy()) for part in parts]
+        codes = np.stack(words, axis=1).astype(np.uint8)
+        return pa.array([code.tobytes() for code in codes], pa.binary(), mask=~units.any(axis=1))
+
+    def decode(self, codes: pa.Array) -> np.ndarray:
+        axes = np.arange(self.codebook.shape[1])
+        words = np.frombuffer(b"".join(codes.drop_null().to_pylist()), np.uint8).reshape(-1, self.code_bytes)
+        decoded = np.zeros((len(codes), len(axes)))
+        present = codes.is_valid().to_numpy(zero_copy_only=False)
+        decoded[present] = self.rotation.restore(self.codebook[words[:, axes % self.code_bytes], axes])
+        return decoded
+
+
 class QuantizedIndex:
-    """Compressed chunk vectors in a lake. An all-zero vector has no code and scores 0."""
+    """Compressed chunk vectors in a lake, stored in one step with the quantizer that reads them."""
 
     def __init__(self, lake: Lake, name: str = "quantized_index") -> None:
         self.codes = lake.artifact(name, CODES)
 
     def build(self, vectors: DataFrame, code_bytes: int = 96) -> None:
-        """Learn a codebook and replace the stored codes by those of all ``vectors``."""
-        spark = vectors.sparkSession
-        rotation = Projection.fit(vectors)
-        sample = sample_directions(vectors, _TRAINING_SAMPLE)
-        code_bytes = min(code_bytes, len(rotation.mean))
-        # Row w holds word w of every byte: byte b owns the coordinates b, b + code_bytes, and so on.
-        codebook = np.zeros((max(min(_WORDS, len(sample)), 1), len(rotation.mean)), np.float32)
-        if len(sample):
-            rotated = rotation.coordinates(sample).astype(np.float32)
-            for byte in range(code_bytes):
-                codebook[:, byte::code_bytes] = seed_centres(rotated[:, byte::code_bytes].copy(), _WORDS, steps=5)
-
-        def compress(units: np.ndarray) -> list:
-            rotated = rotation.coordinates(units).astype(np.float32)
-            codes = np.empty((len(units), code_bytes), np.uint8)
-            for byte in range(code_bytes):
-                codes[:, byte] = nearest_centre(rotated[:, byte::code_bytes].copy(), codebook[:, byte::code_bytes].copy())
-            return [pa.array([code.tobytes() for code in codes], pa.binary(), mask=~units.any(axis=1))]
-
+        """Learn a quantizer and replace the stored codes by those of all ``vectors``."""
+        spark, vectors = vectors.sparkSession, vectors.select("doc_id", "chunk_id", "embedding")
+        quantizer = Quantizer.fit(vectors, code_bytes)
         notes = {
-            "rotation": self.codes.attach(rotation.to_rows(spark)),
-            "codebook": self.codes.attach(
-                spark.createDataFrame(pa.table([np.arange(len(codebook)), from_matrix(codebook)], CODEBOOK.columns))
-            ),
+            "rotation": self.codes.attach(quantizer.rotation.to_rows(spark)),
+            "codebook": self.codes.attach(matrix_to_rows(spark, quantizer.codebook)),
+            "code_bytes": quantizer.code_bytes,
         }
-        self.codes.replace(map_vectors(vectors.select("doc_id", "chunk_id", "embedding"), compress, "code binary"), notes)
+        self.codes.replace(map_vectors(vectors, lambda units: [quantizer.encode(units)], "code binary"), notes)
 
     def search(self, requests: DataFrame, k: int = 10) -> DataFrame:
         """Each request's ``k`` best chunks by ``estimated_score``, the cosine with the decoded vector."""
         stored = self.codes.snapshot()
-        rotation = Projection.from_rows(self.codes.attachment(stored.notes["rotation"], AXES))
-        codebook = self.codes.attachment(stored.notes["codebook"], CODEBOOK).toArrow().sort_by("word")
-        codebook = to_matrix(codebook["coordinates"])
-
-        def decode(codes: pa.Array) -> np.ndarray:
-            present, axes = codes.drop_null(), np.arange(codebook.shape[1])
-            decoded = np.zeros((len(codes), len(axes)))
-            if len(present):
-                words = np.frombuffer(b"".join(present.to_pylist()), np.uint8).reshape(len(present), -1)
-                coordinates = codebook[words[:, axes % words.shape[1]], axes]
-                decoded[codes.is_valid().to_numpy(zero_copy_only=False)] = rotation.restore(coordinates)
-            return decoded
-
+        rotation, codebook = (self.codes.attachment(stored.notes[name], MATRIX) for name in ("rotation", "codebook"))
+        quantizer = Quantizer(Projection.from_rows(rotation), matrix_from_rows(codebook), stored.notes["code_bytes"])
         codes = self.codes.read(stored.folders).withColumnRenamed("code", "embedding")
-        pairs = Scorer(keep_best(k), decode=decode).pairs(codes, requests.select("request_id", "embedding"))
+        pairs = Scorer(keep_best(k), decode=quantizer.decode).pairs(codes, requests.select("request_id", "embedding"))
         return rank_hits(pairs, k).withColumnRenamed("score", "estimated_score")

@@ -142,13 +142,14 @@ def context_passages(hits: DataFrame, textual: DataFrame, chunking: Chunking = C
 
     Hits on a document or chunk that silver doesn't have are dropped.
     """
-    with_text = look_up(hits.select("request_id", "doc_id", "chunk_id", "score"), as_documents(textual, ["feedback_id", "text"]))
+    hits = hits.select("request_id", "doc_id", "chunk_id", "score")
+    with_text = look_up(hits, as_documents(textual, ["feedback_id", "text"]))
     text, chunk_id = F.col("text"), F.col("chunk_id")
     pieces = with_text.where((chunk_id >= 0) & (chunk_id < chunking.count(text)))
     run = chunk_id - F.row_number().over(Window.partitionBy("request_id", "doc_id").orderBy(chunk_id))
     in_order = F.sort_array(F.collect_list(F.struct(chunk_id, text)))["text"]
-    past_overlap = F.lit(chunking.overlap + 1)
-    once = F.transform(in_order, lambda piece, place: F.when(place == 0, piece).otherwise(F.substr(piece, past_overlap)))
+    past_overlap = chunking.overlap + 1
+    once = F.transform(in_order, lambda piece, place: F.substr(piece, F.when(place == 0, 1).otherwise(past_overlap)))
     return (
         pieces.withColumn("text", chunking.span(text, chunk_id, chunk_id))
         .withColumn("run", run)
@@ -183,7 +184,8 @@ def diversified_search(vectors: DataFrame, requests: DataFrame, k: int = 10, can
             picks.append(int(merit.argmax()))
             redundancies.append(redundancy[picks[-1]])
         picked = group.select(["request_id", "doc_id", "chunk_id", "score"]).take(picks)
-        return picked.add_column(1, "hit_rank", [np.arange(1, len(picks) + 1)]).append_column("redundancy", [redundancies])
+        ranked = picked.add_column(1, "hit_rank", [np.arange(1, len(picks) + 1)])
+        return ranked.append_column("redundancy", [redundancies])
 
     vectors = _bare(vectors)
     shortlist = look_up(nearest_chunks(vectors, requests, candidates), vectors, on=("doc_id", "chunk_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,9 +16,18 @@ from plaintlake.retrieval.chunking import Chunking
 from plaintlake.schemas import Schema
 
 UNIT_VECTORS = Schema({"doc_id": "string", "chunk_id": "bigint", "norm": "double", "embedding": "array<float>"})
+MATRIX = Schema({"row_no": "bigint", "vector": "array<double>"})
 
-# No more than this many partial sums are ever fetched from the executors.
-_PARTIAL_SUMS = 16
+_SEGMENT_VALUES = 2048
+
+
+def matrix_to_rows(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    """A model's matrix as a small table, for storing."""
+    return spark.createDataFrame(pa.table([np.arange(len(matrix)), from_matrix(matrix, np.float64)], MATRIX.columns))
+
+
+def matrix_from_rows(rows: DataFrame) -> np.ndarray:
+    return to_matrix(rows.toArrow().sort_by("row_no")["vector"])
 
 
 def map_vectors(
@@ -78,7 +88,8 @@ def _sum_runs(batches: Iterator[pa.RecordBatch], before: Callable, after: Callab
     """Add up neighbouring rows of one document. The last sum of a batch waits for the next batch."""
 
     def finished(ids: pa.Array, counts: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": ids, "chunk_count": counts, "embedding": from_matrix(after(sums), np.float64)})
+        embeddings = from_matrix(after(sums), np.float64)
+        return pa.record_batch({"doc_id": ids, "chunk_count": counts, "embedding": embeddings})
 
     waiting = None
     for batch in batches:
@@ -112,24 +123,30 @@ def sample_directions(vectors: DataFrame, size: int) -> np.ndarray:
 
 
 def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
-    """Add up ``measure(batch)``, a flat array of fixed size, over a whole table. None if it is empty."""
+    """Add up ``measure(batch)``, a flat array of fixed size, over a whole table. None if it is empty.
 
-    def add_up(part_of: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(map(part_of, batches))
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
+    Each task's sum is shuffled in segments, so many tasks share the merging and only the total is fetched.
+    """
+
+    def as_rows(segments: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if segments:
+            yield pa.record_batch({"start": list(segments), "values": [part.tobytes() for part in segments.values()]})
 
-        return add
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.asarray(sum(map(measure, batches)), np.float64)
+        starts = range(0, len(total) if total.ndim else 0, _SEGMENT_VALUES)
+        return as_rows({start: total[start : start + _SEGMENT_VALUES] for start in starts})
 
-    def unpack(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return sum(np.frombuffer(total.as_buffer()) for total in partials["total"])
+    def per_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
+                totals[start] += np.frombuffer(values.as_buffer())
+        return as_rows(totals)
 
-    partial = rows.mapInArrow(add_up(measure), "total binary")
-    if rows.rdd.getNumPartitions() > _PARTIAL_SUMS:
-        partial = partial.repartition(_PARTIAL_SUMS).mapInArrow(add_up(unpack), "total binary")
-    fetched = partial.toArrow()
-    return unpack(fetched) if fetched.num_rows else None
+    schema = "start bigint, values binary"
+    merged = rows.mapInArrow(per_task, schema).repartition("start").mapInArrow(per_segment, schema).toArrow()
+    return np.frombuffer(b"".join(merged.sort_by("start")["values"].to_pylist())) if merged.num_rows else None
 
 
 def coverage(textual: DataFrame, vectors: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

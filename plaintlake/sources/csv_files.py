@@ -23,10 +23,6 @@ from plaintlake.sources import filesystem, large_files
 PIECE_BYTES = 4 << 20
 EMPTY_CHECKSUM = hashlib.sha256().hexdigest()
 
-# Parsing a file costs far more than opening it. At Spark's default of 4 MB per open, every few dozen
-# small files would get a task, and so an output file, of their own.
-LOAD_SETTINGS = {"spark.sql.files.openCostInBytes": str(16 << 10)}
-
 
 class CsvFiles:
     """The files under ``source``: a file, a folder, a glob, or a list of these.

@@ -40,6 +40,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in system.globStatus(location) or ()]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The text of the small file in ``folder`` that matches ``pattern`` and sorts last, if there is one."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")

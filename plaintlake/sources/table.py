@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaintlake.functions.text import sql_string
 from plaintlake.schemas import Schema
 from plaintlake.sources import filesystem
 
@@ -76,7 +77,10 @@ class Table:
         candidates = self.folders(partitions)
         if not candidates:
             return []
-        matches = self.scan(candidates).join(keys, keys.columns, "left_semi").select("_folder").distinct()
+        held = self.scan(candidates).select("_folder", *keys.columns)
+        if set(keys.columns) != set(self.schema.key):
+            held = held.distinct()
+        matches = held.join(keys, keys.columns, "left_semi").select("_folder").distinct()
         return [row[0] for row in matches.collect()]
 
     def superseded(self) -> list[str]:
@@ -157,5 +161,5 @@ class Table:
         else:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.types.items())
             query = f"SELECT {nulls} WHERE false"
-        owner = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} COMMENT '{owner}' AS {query}")
+        # The comment says whose name this is, should another lake use the same namespaces.
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} COMMENT {sql_string(self.path)} AS {query}")

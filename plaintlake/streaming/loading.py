@@ -42,10 +42,9 @@ def index_stream(index: ChunkIndex, textual: DataFrame, schedule: Schedule) -> S
     The stream must carry silver's inserts, each key once: to keep a batch's cost apart from the size of
     the index, keys aren't looked up in it as ``ChunkIndex.extend`` does.
     """
-    index.check_settings()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = index.encode(batch, index.next_vector_id())
-        schedule.append_once(index.lake.chunk_index, rows, batch_id, index.settings)
+        if not schedule.has_stored(index.lake.chunk_index, batch_id):
+            index.append(batch, schedule.mark(batch_id))
 
     return schedule.start(textual, append)

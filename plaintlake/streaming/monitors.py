@@ -25,7 +25,9 @@ def _running_schema(keys: dict[str, str], values: dict[str, str]) -> Schema:
 class DailyProductCounts:
     """Staged rows and distinct complaints per UTC day and product. Rows without a valid date are set aside."""
 
-    SCHEMA = _running_schema({"day": "timestamp", "product": "string"}, {"row_count": "bigint", "complaint_count": "bigint"})
+    SCHEMA = _running_schema(
+        {"day": "timestamp", "product": "string"}, {"row_count": "bigint", "complaint_count": "bigint"}
+    )
 
     def __init__(self, lake: Lake) -> None:
         self.counts = RunningTable(lake.artifact("running_daily_product_counts", self.SCHEMA))
@@ -33,7 +35,8 @@ class DailyProductCounts:
 
     def start(self, staged: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         parsed = staged.withColumn("created_at", parse_timestamp(F.col("date_received")))
-        dated = parsed.where("created_at IS NOT NULL").select(utc_day("created_at").alias("day"), "product", "complaint_id")
+        day = utc_day("created_at").alias("day")
+        dated = parsed.where("created_at IS NOT NULL").select(day, "product", "complaint_id")
         numbered = is_filled(F.col("complaint_id"))
         # State has one entry per complaint, not one set per day and product, so a busy day spreads out.
         first_sights = dated.where(numbered).dropDuplicates().select("day", "product", F.lit(0), F.lit(1))
@@ -104,8 +107,8 @@ class RejectRates:
         self.length, self.slide = length, slide
 
     def start(self, bronze: DataFrame, rejects: DataFrame, schedule: Schedule) -> StreamingQuery:
-        records = bronze.selectExpr("ingested_at AS at", "true AS accepted").union(rejects.selectExpr("rejected_at", "false"))
-        accepted = F.col("accepted")
+        landed = bronze.selectExpr("ingested_at AS at", "true AS accepted")
+        records, accepted = landed.union(rejects.selectExpr("rejected_at", "false")), F.col("accepted")
         counts = records.groupBy(F.window("at", self.length, self.slide)).agg(
             F.count_if(accepted).alias("accepted_rows"), F.count_if(~accepted).alias("rejected_rows")
         )

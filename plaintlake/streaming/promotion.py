@@ -70,7 +70,8 @@ def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def _fold(rows: DataFrame) -> DataFrame:
     inserted_by, *refreshed_by = [F.col("origins")[place] for place in range(1 + len(REFRESHED))]
-    newest = [F.max_by(name, origin).alias(name) for name, origin in zip(REFRESHED, refreshed_by) if name in rows.columns]
+    origin_of = dict(zip(REFRESHED, refreshed_by))
+    newest = [F.max_by(column, origin_of[column]).alias(column) for column in REFRESHED if column in rows.columns]
     folded = rows.groupBy(*[column for column in KEY if column in rows.columns]).agg(
         F.min_by(F.struct(*KEPT), inserted_by).alias("first"),
         *newest,

@@ -57,13 +57,13 @@ class Schedule:
     def has_stored(self, table: Table, batch_id: int) -> bool:
         return batch_id <= table.snapshot().notes.get(self.checkpoint, -1)
 
-    def append_once(self, table: Table, rows: DataFrame, batch_id: int, notes: dict | None = None) -> None:
+    def append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch unless it is a replay."""
         if self.has_stored(table, batch_id):
             # A stateful stream saves its state only if the batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            table.append(rows, {**(notes or {}), **self.mark(batch_id)})
+            table.append(rows, self.mark(batch_id))
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,7 @@ class RunningTable:
 
     Each batch appends its rows with their ``batch_id``. ``merge`` folds the rows of a key into one, by
     default by taking the latest. That happens on reading, and for good every ``compact_every`` batches.
+    A table belongs to one checkpoint: to start a stream afresh, give it a new table too.
     """
 
     table: Table

@@ -17,7 +17,7 @@ DATES = [
     *["2024-03-05", "2024-3-5", " 2024-11-03\u00a0", "3/10/2024 2:30", "12/31/1969", "2024-03-05Z", "2024-10-02"] * 3,
     *["2024-03-05T07:08:09.25Z", "2024-03-05 23:30-05:00", "2024-03-01T00:10:00.1234567+02:00", "2024-11-03 4:0:0"],
 ]
-BAD_DATES = ["", " ", "2024-02-30", "3/5/24", "2024", "07:08:09", "2024-03-05 junk", "2024-03-05 24:00:00", "0000-01-01"]
+BAD_DATES = ["", " ", "2024-02-30", "3/5/24", "2024", "07:08:09", "2024-03-05 junk", "2024-03-05 24:00:00", "0000-1-1"]
 TEXTS = [
     *["", "   ", "\t", "\u00a0\x1c", "\n", "?!", "Charged twice", "charged TWICE", 'He said "no", twice\r\nand left\\'],
     *["a|b", "Straße İstanbul ΟΔΟΣ x² snake_case", "fee " * 200, "fee " * 200 + "!", "😀 late fee é" * 190],
@@ -108,9 +108,11 @@ def _cell(draw, name, dates=DATES + BAD_DATES):
 
 
 def _files(draw):
+    def spell(cell):
+        return '"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\n') or draw.random() < 0.2 else cell
+
     def line(cells):
-        must_quote = [any(mark in cell for mark in ',"\n') or draw.random() < 0.2 for cell in cells]
-        return ",".join('"' + cell.replace('"', '""') + '"' if quote else cell for cell, quote in zip(cells, must_quote))
+        return ",".join(map(spell, cells))
 
     contents = dict(BROKEN_FILES)
     for number in range(18):

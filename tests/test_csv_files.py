@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from plaintlake.operators.profiling import preview_as_json
+from plaintlake.operators.profiling import as_table, preview_as_json
 from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import CsvFiles
 from tests.brute_force import parse_csv
@@ -21,7 +21,7 @@ def garble(draw, pieces=('"', '"', '""', ",", ",", ',"', "\n", "\n", "\r\n", "\r
 @pytest.fixture(scope="module")
 def garbled(tmp_path_factory):
     draw, folder = random.Random(7), tmp_path_factory.mktemp("garbled")
-    contents = {f"{number} %41+[x].csv": draw.choice(["", "﻿"]) + garble(draw) for number in range(150)}
+    contents = {f"{number} %41+[x].csv": draw.choice(["", "\ufeff"]) + garble(draw) for number in range(150)}
     contents["marks.csv"] = "\ufeffa,b\n" * 30
     contents["no quotes.csv"] = "a,b\n" + "1,2\n" * 100
     contents["one long cell.csv"] = 'a,b\n1,"' + "x,y\n\n" * 100 + '"\n3,4'
@@ -77,6 +77,16 @@ def test_a_huge_cell_with_many_quotes_needs_no_stack(spark, inbox):
     assert CsvFiles(spark, str(inbox)).named_records().first().cells == ['say "no"\n' * 200_000]
 
 
+def test_files_of_different_layouts_as_one_table(spark, inbox):
+    (inbox / "a.csv").write_text("n,x.y,word\n+01, 2 ,\n")
+    (inbox / "b.csv").write_text("x.y,n\n.5,\n")
+    records = CsvFiles(spark, str(inbox)).named_records()
+    as_text, typed = (as_table(records, infer).orderBy("source_path").drop("source_path") for infer in (False, True))
+    assert as_text.collect() == [(1, "+01", "", " 2 "), (1, "", None, ".5")]
+    assert typed.collect() == [(1, 1, None, 2.0), (1, None, None, 0.5)]
+    assert typed.dtypes[1:] == [("n", "bigint"), ("word", "string"), ("x.y", "double")]
+
+
 def test_a_missing_path_previews_as_empty_only_on_request(spark, inbox):
     assert preview_as_json(CsvFiles(spark, f"{inbox}/gone", missing_ok=True).named_records()).isEmpty()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

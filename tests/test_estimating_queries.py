@@ -37,8 +37,9 @@ def test_approx_distinct_complainants(spark, data_dir):
         FROM (SELECT *, {utc("month", "created_at")} AS month_start FROM ({ALL_FEEDBACK}))
         GROUP BY product, ROLLUP (month_start)
     """
-    exact, rows = run_sql(data_dir, statement).to_pylist(), fetch(reporting.approx_distinct_complainants(spark, data_dir))
-    assert_same_rows(pick(rows, "product month_start feedback_count"), pick(exact, "product month_start feedback_count"))
+    exact, columns = run_sql(data_dir, statement).to_pylist(), "product month_start feedback_count"
+    rows = fetch(reporting.approx_distinct_complainants(spark, data_dir))
+    assert_same_rows(pick(rows, columns), pick(exact, columns))
     users = {(row["product"], row["month_start"]): row["users"] for row in exact}
     assert all(row["distinct_users"] == pytest.approx(users[row["product"], row["month_start"]], 0.04) for row in rows)
 
@@ -66,7 +67,8 @@ def test_approx_frequent_company_issues(spark, data_dir):
     found = {(row["company"], row["issue"]): row["estimated_count"] for row in rows}
     assert len(found) == len(rows) and all(row["total_rows"] == total for row in rows)
     assert {pair for pair, count in exact.items() if 200 * count >= total} <= set(found)
-    assert all(exact[pair] >= 0.004 * total and abs(count - exact[pair]) <= 0.001 * total for pair, count in found.items())
+    assert all(exact[pair] >= 0.004 * total for pair in found)
+    assert all(abs(count - exact[pair]) <= 0.001 * total for pair, count in found.items())
 
 
 def test_reduce_vector_width(spark, data_dir, nonzero_vectors):
@@ -102,16 +104,16 @@ def test_fit_narrative_encoder(spark, data_dir, textual):
     assert np.allclose(learned, units(rows, width=64), atol=1e-6)
     assert_equal_inputs_agree([row["text"].lower() for row in textual], pick(rows, "embedding"))
 
-    judged = [no for no, row in enumerate(textual) if row["product"] and any(map(str.isalnum, row["text"]))]
-    texts, products = (np.unique([hash(textual[no][name]) for no in judged], return_inverse=True)[1] for name in ("text", "product"))
+    scored = [no for no, row in enumerate(textual) if row["product"] and any(map(str.isalnum, row["text"]))]
+    texts, products = (np.array([hash(textual[no][name]) for no in scored]) for name in ("text", "product"))
 
     def same_product_share(matrix):
         scores = np.where(texts[:, None] == texts, -2, matrix @ matrix.T)
         return (products[scores.argmax(axis=1)] == products).mean()
 
-    if len(judged) >= 300:
-        hashed = np.array([brute_force.hash_encode(textual[no]["text"]) for no in judged])
-        assert same_product_share(learned[judged]) >= same_product_share(hashed)
+    if len(scored) >= 300:
+        hashed = np.array([brute_force.hash_encode(textual[no]["text"]) for no in scored])
+        assert same_product_share(learned[scored]) >= same_product_share(hashed)
 
 
 def test_classify_product_from_narrative(spark, data_dir, textual):
@@ -122,10 +124,10 @@ def test_classify_product_from_narrative(spark, data_dir, textual):
     assert pick(rows, "feedback_key product") == pick(others, "feedback_key product")
     assert all(row["predicted_product"] in seen and 0 <= row["confidence"] <= 1 for row in rows)
     assert_equal_inputs_agree(pick(others, "text"), pick(rows, "predicted_product confidence"))
-    judged = [row for row in rows if row["product"]]
-    if seen.total() >= 200 and len(judged) >= 50:
-        always_commonest = np.mean([row["product"] == seen.most_common(1)[0][0] for row in judged])
-        assert np.mean([row["product"] == row["predicted_product"] for row in judged]) >= always_commonest + 0.2
+    scored = [row for row in rows if row["product"]]
+    if seen.total() >= 200 and len(scored) >= 50:
+        always_commonest = np.mean([row["product"] == seen.most_common(1)[0][0] for row in scored])
+        assert np.mean([row["product"] == row["predicted_product"] for row in scored]) >= always_commonest + 0.2
 
 
 def test_predict_disputes(spark, data_dir):
@@ -137,7 +139,10 @@ def test_predict_disputes(spark, data_dir):
     columns = "complaint_id date_received consumer_disputed"
     assert_same_rows(pick(rows, columns), pick([row for row in staged if not trains(row)], columns))
     assert all(0 <= row["dispute_probability"] <= 1 for row in rows)
-    yes, no = (np.sort([row["dispute_probability"] for row in rows if row["consumer_disputed"] == label]) for label in ("Yes", "No"))
+    yes, no = (
+        np.sort([row["dispute_probability"] for row in rows if row["consumer_disputed"] == label])
+        for label in ("Yes", "No")
+    )
     if len(staged) - len(rows) >= 1000 and min(len(yes), len(no)) >= 100:
         area = (np.searchsorted(no, yes, "left") + np.searchsorted(no, yes, "right")).mean() / (2 * len(no))
         assert area >= 0.65
@@ -152,4 +157,5 @@ def test_describe_complaint_themes(spark, data_dir, textual):
     assert sum(theme["share_trend"] for theme in themes) == pytest.approx(0, abs=1e-9)
     for theme in themes:
         assert theme["typical_text"] == texts[theme["typical_doc_ids"].split(", ")[0]]
-        assert sum(int(month.split("=")[1]) for month in theme["monthly_counts"].split(", ")) == theme["complaint_count"]
+        months = theme["monthly_counts"].split(", ")
+        assert sum(int(month.split("=")[1]) for month in months) == theme["complaint_count"]

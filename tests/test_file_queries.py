@@ -124,12 +124,13 @@ def test_infer_csv_column_types(spark, data_dir, files):
 
 
 def test_preview_files_as_json(spark, data_dir, files):
-    expected = {}
+    expected, readers = {}, {"bigint": int, "double": float, "string": str}
     for file in files:
         parsed = parse_csv(file["content"])
-        read = {name: {"bigint": int, "double": float, "string": str}[kind] for name, kind, _, _ in column_types(parsed)}
+        read = {name: readers[kind] for name, kind, _, _ in column_types(parsed)}
         for row_num, fields, _ in list(parsed.named())[:20]:
-            expected[file["file_name"], row_num] = {name: read[name](cell) if cell else None for name, cell in fields.items()}
+            typed = {name: read[name](cell) if cell else None for name, cell in fields.items()}
+            expected[file["file_name"], row_num] = typed
     rows = fetch(loading.preview_files_as_json(spark, data_dir))
     assert sorted((row["file_name"], row["row_num"]) for row in rows) == sorted(expected)
     for row in rows:
@@ -161,8 +162,8 @@ def test_audit_file_loads(spark, data_dir, files):
     expected = []
     for file in files:
         read, landed = len(list(brute_force.load([file], STRICT))), len(accepted([file]))
-        counts = {"status": "success", "rowcount_in": read, "rowcount_bronze": landed, "rowcount_rejected": read - landed}
-        outcome = counts if parse_csv(file["content"]).header else {"status": "error"}
+        counts = {"rowcount_in": read, "rowcount_bronze": landed, "rowcount_rejected": read - landed}
+        outcome = {"status": "success", **counts} if parse_csv(file["content"]).header else {"status": "error"}
         expected.append({**file, "checksum": checksum(file), **outcome})
     rows = fetch(loading.audit_file_loads(spark, data_dir))
     columns = "file_name checksum status rowcount_in rowcount_bronze rowcount_rejected"
@@ -172,7 +173,8 @@ def test_audit_file_loads(spark, data_dir, files):
 
 
 def test_ingest_new_files_only(spark, data_dir, files):
-    verdicts = {row["checksum"]: "already_loaded" for row in stored(data_dir, "load_audit") if row["status"] == "success"}
+    audit = stored(data_dir, "load_audit")
+    verdicts = {row["checksum"]: "already_loaded" for row in audit if row["status"] == "success"}
     expected = []
     for file in files:
         decision = verdicts.get(checksum(file), "new")
@@ -217,7 +219,8 @@ def test_run_files_to_gold(spark, data_dir, files):
         product = brute_force.first_present(record["fields"], "Product", "product", "Sub-product", "sub_product")
         counts.setdefault((day, product), Counter(textual_count=0, nontextual_count=0))[f"{record['kind']}_count"] += 1
     expected = [
-        {"day": day, "product": product, **kinds, "feedback_count": kinds.total()} for (day, product), kinds in counts.items()
+        {"day": day, "product": product, **kinds, "feedback_count": kinds.total()}
+        for (day, product), kinds in counts.items()
     ]
     assert_same_rows(reporting.run_files_to_gold(spark, data_dir), expected)
 

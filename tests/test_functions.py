@@ -1,4 +1,4 @@
-"""Column expressions on hand-picked and generated values."""
+"""Column expressions on hand-picked and generated values, all made up for the tests."""
 
 import json
 import math
@@ -26,7 +26,7 @@ def test_accepted_date_formats(spark):
     cases = {
         "2024-03-05 07:08:09": "2024-03-05 07:08:09",
         "2024-03-05T07:08:09Z": "2024-03-05 07:08:09",
-        "\t2024-3-5 ": "2024-03-05",
+        "\t2024-3-5\u00a0": "2024-03-05",
         "03/05/2024": "2024-03-05",
         "3/5/2024 7:8": "2024-03-05 07:08",
         "2024-03-05 07:08": "2024-03-05 07:08",
@@ -44,7 +44,8 @@ def test_accepted_date_formats(spark):
 def test_anything_else_is_no_date(spark):
     cases = [None, "", "2024", "2024-03", "07:08:09", "3/5/24", "2024-02-30", "13/1/2024", "20240305", "2024-W10-2"]
     cases += ["2024-03-05 junk", "2024-3-5 7:08", "2024-03-05 07:08:60", "2024-03-05T24:00", "2024-03-05+02:00", "now"]
-    assert set(evaluate(spark, times.parse_timestamp, cases) + evaluate(spark, times.parse_calendar_date, cases)) == {None}
+    for parse in (times.parse_timestamp, times.parse_calendar_date):
+        assert set(evaluate(spark, parse, cases)) == {None}
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -80,7 +81,7 @@ def test_json_numbers_keep_their_value(spark):
 
 
 def test_the_two_tests_for_text_differ_on_other_white_space(spark):
-    values = [None, "", "   ", "\t", " \x1f　", " a ", "​"]
+    values = [None, "", "   ", "\t", "\u00a0\x1f\u3000", " a ", "\u200b"]
     assert evaluate(spark, text.has_text, values) == [False, False, False, False, False, True, True]
     assert evaluate(spark, text.has_narrative, values) == [False, False, False, True, True, True, True]
 

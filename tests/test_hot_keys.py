@@ -39,9 +39,8 @@ def test_number_rows(skewed):
 
 def test_sequence_rows_stitches_a_key_that_spans_slices(skewed):
     plain, carried = Window.partitionBy("key").orderBy("value", "id"), F.struct("id")
-    expected = skewed.withColumns(
-        {"n": F.row_number().over(plain), "previous": F.lag(carried).over(plain), "following": F.lead(carried).over(plain)}
-    )
+    functions = {"n": F.row_number(), "previous": F.lag(carried), "following": F.lead(carried)}
+    expected = skewed.withColumns({name: function.over(plain) for name, function in functions.items()})
     sequenced = sequence_rows(skewed, "key", ["value", "id"], "n", carry=["id"])
     flat = ["id", "key", "value", "n", "previous.id AS before", "following.id AS after"]
     assert_same_rows(sequenced.selectExpr(flat), expected.selectExpr(flat))
@@ -50,7 +49,7 @@ def test_sequence_rows_stitches_a_key_that_spans_slices(skewed):
 
 def test_group_values_equal_a_window_but_spread_the_hot_key(skewed):
     with_totals = with_group_values(skewed, ["key"], [F.sum("value").alias("total")], spread_by="id")
-    assert_same_rows(with_totals, skewed.select("key", "id", "value", F.expr("sum(value) OVER (PARTITION BY key) total")))
+    assert_same_rows(with_totals, skewed.selectExpr("key", "id", "value", "sum(value) OVER (PARTITION BY key) total"))
     assert busiest_task_share(with_totals) < 0.2
 
 
@@ -75,7 +74,8 @@ def test_components_of_long_chains_and_large_stars(spark, monkeypatch):
 
 
 def test_frequent_pairs_among_far_more_pairs_than_the_sketch_holds(spark):
-    company = "CASE WHEN id % 1000 < 5 THEN 'on the line' WHEN id % 1000 < 8 THEN 'below' WHEN id % 1000 < 341 THEN 'hot'"
-    staged = spark.range(200_000, numPartitions=3).selectExpr(f"{company} ELSE string(id) END AS company", "'Fee' AS issue")
+    slot = F.col("id") % 1000
+    company = F.when(slot < 5, "on the line").when(slot < 8, "below").when(slot < 341, "hot").otherwise(F.hex("id"))
+    staged = spark.range(200_000, numPartitions=3).select(company.alias("company"), F.lit("Fee").alias("issue"))
     found = {row["company"]: row["estimated_count"] for row in fetch(frequent_company_issues(staged))}
     assert found == {"on the line": pytest.approx(1000, abs=200), "hot": pytest.approx(66_600, abs=200)}

@@ -1,4 +1,7 @@
-"""What the batch jobs store, and that running them again, also after a crash, loses and doubles nothing."""
+"""What the batch jobs store, and that running them again, also after a crash, loses and doubles nothing.
+
+The complaints are made up for the tests.
+"""
 
 import json
 from collections import Counter
@@ -7,6 +10,8 @@ import pytest
 
 from plaintlake import ColumnContract, schemas
 from plaintlake.operators import gold, load_checks, silver
+from plaintlake.operators.bronze import STAGING_SOURCES
+from plaintlake.operators.constraints import ConstraintViolation
 from plaintlake.plans import chains, ingest, maintenance, promote, publish
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.retrieval.chunking import Chunking
@@ -31,11 +36,11 @@ def add_load(lake, load_id, started_at, rows, status="success"):
     """Store a load of narratives, each given as text, channel, rating and issue."""
     shared = {"load_id": load_id, "ingested_at": started_at, "created_at": at("2024-03-05")}
     bronze = [
-        {**shared, "row_num": no, "text": text, "channel": channel, "rating": rating, "payload": json.dumps({"Issue": issue})}
+        dict(shared, row_num=no, text=text, channel=channel, rating=rating, payload=json.dumps({"Issue": issue}))
         for no, (text, channel, rating, issue) in enumerate(rows)
     ]
     lake.bronze.append(frame(lake.spark, schemas.BRONZE, bronze))
-    lake.audit.append(frame(lake.spark, schemas.AUDIT, [{"load_id": load_id, "started_at": started_at, "status": status}]))
+    lake.audit.append(frame(lake.spark, schemas.AUDIT, [dict(shared, started_at=started_at, status=status)]))
 
 
 def test_a_load_keeps_every_cell_and_its_lineage(lake, inbox):
@@ -76,7 +81,7 @@ def test_a_contract_file_can_validate_columns_that_bronze_lacks(lake, inbox, tmp
 def test_a_load_that_raises_is_closed_as_failed(lake, inbox):
     with failing_commit(3, OSError), pytest.raises(OSError):
         ingest.load_with_contract(lake, deliver(inbox), STRICT)
-    assert pick(fetch(lake.audit.read()), "status error") == [{"status": "error", "error": "OSError: simulated failure"}] * 2
+    assert lake.audit.read().select("status", "error").collect() == [("error", "OSError: simulated failure")] * 2
     assert not lake.bronze.read().isEmpty() and promote.promote_backlog(lake).isEmpty()
     assert sum(row["bronze_removed"] for row in fetch(maintenance.clean_up_failed_loads(lake))) == 4
     assert sum(row["bronze_removed"] for row in fetch(maintenance.clean_up_failed_loads(lake))) == 0
@@ -119,7 +124,7 @@ def test_both_loaders_lead_to_the_same_silver_rows(lake, inbox):
     header = ",".join(schemas.STAGING_COLUMNS)
     records = ["2024-03-05,Card,,Fee,,Charged twice,,Acme,,02139,,,Web,,,,,1", "3/6/2024,Loan,,,,,,Bolt,,,,,Fax,,,,,2"]
     folder = deliver(inbox, {"bulk.csv": "\n".join([header, *records])})
-    aliases = {column: (source,) for column, source in ingest.bronze.STAGING_SOURCES.items()}
+    aliases = {column: (source,) for column, source in STAGING_SOURCES.items()}
     ingest.load_bulk(lake, folder)
     ingest.load_bulk(lake, folder)
     ingest.load_with_contract(lake, folder, ColumnContract(aliases))
@@ -166,7 +171,10 @@ def test_a_load_with_an_undated_row_is_refused_and_reported(spark, lake):
     add_load(lake, "good", FIRST, [("a", "Web", None, None), ("a", "Fax", None, None)])
     add_load(lake, "bad", SECOND, [("b", "Web", None, None)])
     lake.bronze.append(frame(spark, schemas.BRONZE, [{"load_id": "bad", "row_num": 9, "payload": "{}"}]))
-    assert fetch(promote.promote_load(lake)) == [{"load_id": "bad", "bronze_rows": 2, "undated_rows": 1, "promoted": False}]
+    report = fetch(promote.promote_load(lake))
+    assert report == [{"load_id": "bad", "bronze_rows": 2, "undated_rows": 1, "promoted": False}]
+    with pytest.raises(ConstraintViolation):
+        promote.promote_load(lake, "good", refuse_repeats=True)
     assert promote.read_silver(lake).isEmpty()
     promote.promote_backlog(lake)
     once = fetch(promote.read_silver(lake))
@@ -184,7 +192,8 @@ def test_refreshed_counts_equal_a_recount_and_take_a_load_once(lake):
         publish.refresh_counts(lake.stored_counts, lake.bronze.read(), "L2", promote.read_silver(lake))
     promote.promote_load(lake)
     recount = gold.daily_product_counts(*[table.read() for table in lake.silver.values()])
-    assert_same_rows(*[rows.select("day", "product", "feedback_count") for rows in (lake.stored_counts.read(), recount)])
+    columns = ["day", "product", "feedback_count"]
+    assert_same_rows(lake.stored_counts.read().select(columns), recount.select(columns))
 
 
 @pytest.mark.parametrize("commit", [3, 4])
@@ -195,14 +204,17 @@ def test_a_replay_recovers_each_record_once_even_after_a_crash(lake, inbox, comm
     for _ in range(2):
         maintenance.replay_rejects(lake, LENIENT)
         assert numbers(counted_rows(lake)) == ["1", "1", "3", "4", "5"]
-        assert [row["reason"] for row in fetch(lake.rejects.read())] == ["created_at_parse_fail,required_missing:created_at"]
+        reasons = [row["reason"] for row in fetch(lake.rejects.read())]
+        assert reasons == ["created_at_parse_fail,required_missing:created_at"]
 
 
 def test_the_index_grows_only_by_new_documents_and_guards_its_settings(spark, lake):
     index = ChunkIndex(lake, HashingEncoder(16), Chunking(5, 1))
     rows = [{"feedback_key": key, "created_at": FIRST, "text": "one two 3"} for key in "ab"]
     index.rebuild(frame(spark, schemas.SILVER["textual"], rows[1:]))
-    assert [index.extend(frame(spark, schemas.SILVER["textual"], rows)) for _ in range(3)] == [2, 4, 4]
+    for _ in range(2):
+        index.extend(frame(spark, schemas.SILVER["textual"], rows))
+        assert index.size() == 4
     assert [row["doc_id"] for row in fetch(index.vectors().orderBy("vector_id"))] == ["b", "b", "a", "a"]
     assert len(index.metadata().columns) == 8
     with pytest.raises(ValueError, match="built with width 16"):

@@ -1,4 +1,7 @@
-"""Stored models give the results of fresh ones, and learning copes with too little data."""
+"""Stored models give the results of fresh ones, and learning copes with too little data.
+
+The narratives are made up for the tests.
+"""
 
 import numpy as np
 import pytest
@@ -8,10 +11,11 @@ from plaintlake import schemas
 from plaintlake.models import classifiers
 from plaintlake.models.kmeans import CENTRES, Clusters
 from plaintlake.models.latent_encoder import WORD_VECTORS, LatentEncoder
-from plaintlake.models.projection import AXES, Projection
+from plaintlake.models.projection import Projection
 from plaintlake.models.themes import describe_themes
 from plaintlake.queries.inputs import table
 from plaintlake.retrieval.encoders import embed
+from plaintlake.retrieval.vectors import MATRIX
 from tests.helpers import assert_same_rows, at, fetch, frame
 
 
@@ -30,7 +34,7 @@ def test_stored_clusters_and_projections_apply_alike(spark, lake, sample_dir):
     vectors = table(spark, sample_dir, "chunk_vectors")
     clusters, projection = Clusters.fit(vectors, 5), Projection.fit(vectors.repartition(40), 4)
     assert_same_rows(through_storage(lake, clusters, CENTRES).assign(vectors), clusters.assign(vectors))
-    assert_same_rows(through_storage(lake, projection, AXES).apply(vectors), projection.apply(vectors))
+    assert_same_rows(through_storage(lake, projection, MATRIX).apply(vectors), projection.apply(vectors))
     assert np.allclose(projection.mean, Projection.fit(vectors, 4).mean)
 
 
@@ -44,13 +48,14 @@ def test_a_learned_encoder_relates_words_that_occur_together(spark, lake):
     encoder = LatentEncoder.fit(spark.createDataFrame([(text,) for text in texts], "text string"), width=2)
     stored = through_storage(lake, encoder, WORD_VECTORS)
     questions = spark.createDataFrame([("MORTGAGE",), ("escrow",), ("swipe",), ("unknown",), (None,)], "text string")
-    mortgage, escrow, swipe, unknown, null = np.array([row["embedding"] for row in fetch(embed(questions, "text", stored))])
+    encoded = fetch(embed(questions, "text", stored))
+    mortgage, escrow, swipe, unknown, null = np.array([row["embedding"] for row in encoded])
     assert stored.name == encoder.name
     assert mortgage @ escrow > 0.99 and abs(mortgage @ swipe) < 0.01 and not unknown.any() and not null.any()
 
 
 def test_a_saved_product_model_works_on_raw_rows(spark, tmp_path):
-    examples = spark.createDataFrame([("late escrow", "Loan"), ("card limit", "Card"), ("", "")], "text string, product string")
+    examples = spark.createDataFrame([("late escrow", "Loan"), ("card limit", "Card"), ("", "")], ["text", "product"])
     classifiers.fit_product_model(examples).save(str(tmp_path / "model"))
     rows = spark.createDataFrame([("my CARD",), ("escrow!",)], "text string")
     predicted = fetch(classifiers.predict_products(PipelineModel.load(str(tmp_path / "model")), rows))
@@ -73,7 +78,7 @@ def test_the_dispute_model_with_one_label_or_none(spark, label, expected):
 
 def test_themes_are_told_by_their_own_words_and_trends(spark):
     topics = {"the escrow was late": ("Loan", [1, 0], [1, 1, 1, 2]), "the card was late": ("Card", [0, 1], [2, 3, 3])}
-    complaints = [(text, product, vector, month) for text, (product, vector, months) in topics.items() for month in months]
+    complaints = [(text, *topic, month) for text, (*topic, months) in topics.items() for month in months]
     rows = [
         {"feedback_key": str(number), "text": text, "product": product, "created_at": at(f"2024-0{month}-01")}
         for number, (text, product, _, month) in enumerate(complaints)

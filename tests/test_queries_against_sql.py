@@ -71,7 +71,7 @@ STATED = {
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, data_dir, query):
     actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, STATED[query])
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -19,12 +19,15 @@ def varint(number):
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
 
+def field(tag, value):
+    if isinstance(value, int):
+        return varint(tag << 3) + varint(value)
+    return varint(tag << 3 | 2) + varint(len(value)) + value
+
+
 def message(*fields):
     """Protocol buffer bytes for pairs of field number and integer or bytes."""
-    return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
-        for tag, value in fields
-    )
+    return b"".join(field(tag, value) for tag, value in fields)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +38,8 @@ def model_folder(tmp_path_factory):
     float32, int64, size = 1, 7, len(WORDS)
     weights = message((1, size), (1, size), (2, float32), (8, b"weights"), (9, np.eye(size, dtype="<f4").tobytes()))
     look_up = message((1, b"weights"), (1, b"input_ids"), (2, b"tokens"), (4, b"Gather"))
-    graph = message((1, look_up), (2, b"g"), (5, weights), (11, port(b"input_ids", int64)), (12, port(b"tokens", float32)))
+    ports = (11, port(b"input_ids", int64)), (12, port(b"tokens", float32))
+    graph = message((1, look_up), (2, b"look-up"), (5, weights), *ports)
     folder = tmp_path_factory.mktemp("model")
     (folder / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
 

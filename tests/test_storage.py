@@ -71,7 +71,7 @@ def test_compaction_rewrites_only_scattered_partitions(spark, lake):
 def test_rows_that_break_a_rule_are_counted_and_not_adopted(spark, lake):
     load = {"load_id": "a", "source_path": "x", "started_at": at("2024-01-01"), "status": "success"}
     audit = frame(spark, schemas.AUDIT, [load, {**load, "status": "done"}, {**load, "status": None}])
-    broken = {row["rule"]: row["violations"] for row in fetch(count_violations(audit, schemas.AUDIT)) if row["violations"]}
+    broken = dict(count_violations(audit, schemas.AUDIT).where("violations > 0").collect())
     assert broken == {"not_null:status": 1, "allowed:status": 1, "unique:load_id": 2}
     with pytest.raises(ConstraintViolation):
         maintenance.adopt_tables(lake, {"staged_complaints": frame(spark, schemas.STAGING, [{}]), "load_audit": audit})

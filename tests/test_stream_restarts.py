@@ -66,11 +66,12 @@ def test_promotion(spark, lake, folder, schedule, commit):
 
 def test_rows_that_arrive_before_their_load_succeeds_wait_for_it(spark, lake, folder, schedule, tmp_path):
     promotion, bronze, audit = StreamingPromotion(lake), *tables(spark, folder, "bronze_feedback", "load_audit")
+    feed = str(tmp_path / "feed")
     early = audit.where("load_id != 'load-1'").replace("success", "started", "status")
     for known, rows in [(early, bronze.where("row_num > 5")), (audit, bronze.where("row_num <= 5"))]:
         lake.audit.replace(known)
-        rows.write.mode("append").parquet(str(tmp_path / "feed"))
-        promotion.start(spark.readStream.schema(bronze.schema).parquet(str(tmp_path / "feed")), schedule).awaitTermination()
+        rows.write.mode("append").parquet(feed)
+        promotion.start(spark.readStream.schema(bronze.schema).parquet(feed), schedule).awaitTermination()
     assert_same_rows(read_silver(lake), run_sql(folder, streams_sql.STREAMED_SILVER).to_pylist())
     assert {row["load_id"] for row in fetch(promotion.waiting.read())} == {"load-5", "load-6", "load-11"}
 

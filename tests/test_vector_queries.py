@@ -73,7 +73,7 @@ def test_embedding_without_a_pretrained_model_covers_every_chunk(spark, data_dir
 
 
 def test_normalize_vectors(spark, data_dir, vectors):
-    expected = [{**row, "norm": np.linalg.norm(row["embedding"]), "embedding": unit(row["embedding"])} for row in vectors]
+    expected = [dict(row, norm=np.linalg.norm(row["embedding"]), embedding=unit(row["embedding"])) for row in vectors]
     assert_same_rows(indexing.normalize_vectors(spark, data_dir), pick(expected, "doc_id chunk_id norm embedding"))
 
 
@@ -87,10 +87,10 @@ def test_pool_document_vectors(spark, data_dir, vectors):
 
 
 def test_search_by_text(spark, data_dir):
-    expected = []
+    expected, requests = [], stored(data_dir, "search_requests")
     for kind, body in [("textual", "text"), ("nontextual", "synthetic_summary")]:
         chunks = brute_force.encoded_chunks(stored(data_dir, f"feedback_{kind}"), body)
-        expected += [{**hit, "kind": kind} for hit in brute_force.text_hits(stored(data_dir, "search_requests"), chunks, 5)]
+        expected += [{**hit, "kind": kind} for hit in brute_force.text_hits(requests, chunks, 5)]
     columns = "request_id kind hit_rank doc_id chunk_id score feedback_id"
     assert_same_rows(searching.search_by_text(spark, data_dir), pick(expected, columns))
 
