@@ -11,7 +11,7 @@ from plaintlake.functions.text import is_filled, words
 from plaintlake.functions.times import utc_date, utc_month
 from plaintlake.models.kmeans import Clusters
 from plaintlake.operators.ordering import top_per_group
-from plaintlake.retrieval.search import as_documents
+from plaintlake.retrieval.search import as_documents, look_up
 from plaintlake.retrieval.vectors import pool_documents
 from plaintlake.session import materialize
 
@@ -24,18 +24,16 @@ def describe_themes(
     A theme is described by its size, leading product, telling words, the complaints nearest to its
     centre, its monthly counts, and ``share_trend``: the change per month in its share of all complaints.
     """
-    documents = as_documents(textual, ["created_at", "product", "text"])
-    pooled = pool_documents(vectors).selectExpr("doc_id", "CAST(embedding AS array<float>)")
-    pooled = materialize(pooled.join(documents, "doc_id", "left_semi"))
-    clusters = Clusters.fit(pooled, themes)
-    total = int(clusters.sizes.sum())
-    placed = clusters.assign(pooled).toDF("doc_id", "theme_id", "complaint_count", "distance")
-    members = materialize(placed.join(documents, "doc_id"))
+    pooled = materialize(pool_documents(vectors).selectExpr("doc_id", "CAST(embedding AS array<float>)"))
+    placed = Clusters.fit(pooled, themes).assign(pooled).selectExpr("doc_id", "cluster_id AS theme_id", "distance")
+    members = materialize(placed.join(as_documents(textual, ["created_at", "product"]), "doc_id"))
+    texts, total = as_documents(textual, ["text"]), members.count()
+    trends = materialize(_trends(members))
     parts = [
-        _trends(members),
+        trends,
         _leading_products(members),
-        _telling_words(members, total, word_count),
-        _typical_complaints(members, example_count),
+        _telling_words(members.join(texts, "doc_id"), trends, total, word_count),
+        _typical_complaints(members, texts, example_count),
     ]
     return reduce(lambda left, right: left.join(right, "theme_id", "left"), parts).select(
         "theme_id",
@@ -62,22 +60,24 @@ def _leading_products(members: DataFrame) -> DataFrame:
     return counts.groupBy("theme_id").agg(leader.alias("leading_product"))
 
 
-def _telling_words(members: DataFrame, total: int, count: int) -> DataFrame:
+def _telling_words(members: DataFrame, sizes: DataFrame, total: int, count: int) -> DataFrame:
     """The words that many of a theme's complaints use and few others do, by their pointwise divergence."""
     uses = (
-        members.select("theme_id", "complaint_count", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-        .groupBy("theme_id", "complaint_count", "word")
+        members.select("theme_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        .groupBy("theme_id", "word")
         .agg(F.count("*").alias("uses"))
     )
     everywhere = uses.groupBy("word").agg(F.sum("uses").alias("all_uses"))
     share = F.col("uses") / F.col("complaint_count")
-    scored = uses.join(everywhere, "word").withColumn("merit", share * F.log(share * total / F.col("all_uses")))
+    merit = share * F.log(share * total / F.col("all_uses"))
+    # ``sizes`` has one row per theme.
+    scored = uses.join(everywhere, "word").join(F.broadcast(sizes), "theme_id").withColumn("merit", merit)
     best = top_per_group(scored, ["theme_id"], [F.desc("merit"), "word"], count, "place")
     return best.groupBy("theme_id").agg(_listed("word", "place").alias("telling_words"))
 
 
-def _typical_complaints(members: DataFrame, count: int) -> DataFrame:
-    central = top_per_group(members, ["theme_id"], ["distance", "doc_id"], count, "place")
+def _typical_complaints(members: DataFrame, texts: DataFrame, count: int) -> DataFrame:
+    central = look_up(top_per_group(members, ["theme_id"], ["distance", "doc_id"], count, "place"), texts)
     return central.groupBy("theme_id").agg(
         _listed("doc_id", "place").alias("typical_doc_ids"), F.min_by("text", "place").alias("typical_text")
     )

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,8 +104,12 @@ def _sum_runs(batches: Iterator[pa.RecordBatch], before: Callable, after: Callab
         yield finished(*waiting)
 
 
+def _has_direction() -> Column:
+    return F.exists("embedding", lambda value: value != 0)
+
+
 def without_zero_vectors(vectors: DataFrame) -> DataFrame:
-    return vectors.where("exists(embedding, value -> value != 0)")
+    return vectors.where(_has_direction())
 
 
 def sample_directions(vectors: DataFrame, size: int) -> np.ndarray:
@@ -151,38 +155,29 @@ def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.nda
 
 def coverage(textual: DataFrame, vectors: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per document: the chunks that its text should have against the vectors that are stored, with a ``verdict``."""
-    expected = textual.select(F.col("feedback_key").alias("doc_id"), chunking.count(F.col("text")).alias("expected"))
-    # Chunk ids travel in blocks of at most 1024, so even a huge document is a few rows in the join.
-    blocks = vectors.groupBy("doc_id", F.shiftright("chunk_id", 10)).agg(
-        F.collect_list("chunk_id").alias("ids"),
-        F.count_if(F.forall("embedding", lambda value: value == 0)).alias("zeros"),
-    )
-    in_range = F.filter("ids", lambda chunk_id: (chunk_id >= 0) & (chunk_id < F.col("expected")))
-    counted = (
-        blocks.join(expected, "doc_id", "full")
-        .groupBy("doc_id")
-        .agg(
-            F.max("expected").isNull().alias("orphan"),
-            F.max("expected").alias("expected_chunks"),
-            F.sum(F.array_size("ids")).alias("stored_chunks"),
-            F.sum(F.array_size(in_range)).alias("matching"),
-            F.sum("zeros").alias("zero_vectors"),
-        )
-        .fillna(0)
-    )
-    missing, surplus = F.col("expected_chunks") - F.col("matching"), F.col("stored_chunks") - F.col("matching")
+    # An empty text gets one row without a chunk id, so that its document is still known to silver.
+    count = chunking.count(F.col("text"))
+    chunk_ids = F.when(count > 0, F.sequence(F.lit(0), count - 1))
+    expected = textual.select(F.col("feedback_key").alias("doc_id"), F.explode_outer(chunk_ids).alias("chunk_id"))
+    expected = expected.withColumn("due", F.isnotnull("chunk_id"))
+    stored = vectors.select("doc_id", "chunk_id", (~_has_direction()).alias("is_zero"))
+    is_due, is_stored = F.col("due").eqNullSafe(True), F.isnotnull("is_zero")
+    missing, surplus = F.count_if(is_due & ~is_stored), F.count_if(is_stored & ~is_due)
     verdict = (
-        F.when(F.col("orphan"), "orphan")
+        F.when(F.count("due") == 0, "orphan")
         .when(missing + surplus == 0, "complete")
-        .when(F.col("stored_chunks") == 0, "unindexed")
+        .when(F.count_if(is_stored) == 0, "unindexed")
         .otherwise("stale")
     )
-    return counted.select(
-        "doc_id",
-        "expected_chunks",
-        "stored_chunks",
-        missing.alias("missing_chunks"),
-        surplus.alias("surplus_chunks"),
-        "zero_vectors",
-        verdict.alias("verdict"),
+    return (
+        expected.join(stored, ["doc_id", "chunk_id"], "full")
+        .groupBy("doc_id")
+        .agg(
+            F.count_if(is_due).alias("expected_chunks"),
+            F.count_if(is_stored).alias("stored_chunks"),
+            missing.alias("missing_chunks"),
+            surplus.alias("surplus_chunks"),
+            F.count_if("is_zero").alias("zero_vectors"),
+            verdict.alias("verdict"),
+        )
     )

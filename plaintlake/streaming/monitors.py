@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaintlake.functions.text import has_narrative, is_filled
+from plaintlake.functions.text import empty_to_null, has_narrative
 from plaintlake.functions.times import parse_timestamp, utc_day
 from plaintlake.operators.silver import last_not_null
 from plaintlake.retrieval.search import best_chunk, matching_documents
@@ -23,37 +23,66 @@ def _running_schema(keys: dict[str, str], values: dict[str, str]) -> Schema:
 
 
 class DailyProductCounts:
-    """Staged rows and distinct complaints per UTC day and product. Rows without a valid date are set aside."""
+    """Staged rows and distinct complaints per UTC day and product. Rows without a valid date are set aside.
+
+    A row without a complaint number counts as a complaint of its own. The state has one entry per complaint
+    rather than one set per day, so a busy day spreads out, and copies of a row combine before the shuffle.
+    """
 
     SCHEMA = _running_schema(
-        {"day": "timestamp", "product": "string"}, {"row_count": "bigint", "complaint_count": "bigint"}
+        {"day": "timestamp", "product": "string"},
+        {"row_count": "bigint", "unnumbered_rows": "bigint", "numbers": "bigint"},
     )
 
     def __init__(self, lake: Lake) -> None:
-        self.counts = RunningTable(lake.artifact("running_daily_product_counts", self.SCHEMA))
+        self.counts = RunningTable(lake.artifact("running_daily_product_counts", self.SCHEMA), self._merge)
         self.undated = lake.artifact("undated_complaints", STAGING)
 
     def start(self, staged: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
         parsed = staged.withColumn("created_at", parse_timestamp(F.col("date_received")))
-        day = utc_day("created_at").alias("day")
-        dated = parsed.where("created_at IS NOT NULL").select(day, "product", "complaint_id")
-        numbered = is_filled(F.col("complaint_id"))
-        # State has one entry per complaint, not one set per day and product, so a busy day spreads out.
-        first_sights = dated.where(numbered).dropDuplicates().select("day", "product", F.lit(0), F.lit(1))
-        rows = dated.select("day", "product", F.lit(1).alias("rows"), (~numbered).cast("int").alias("complaints"))
-        counts = rows.union(first_sights).groupBy("day", "product")
-        counts = counts.agg(F.sum("rows").alias("row_count"), F.sum("complaints").alias("complaint_count"))
-        quarantine = schedule.branch("quarantine")
+        counting, quarantine = schedule.branch("counts"), schedule.branch("quarantine")
+
+        def store_counts(entries: DataFrame, batch_id: int) -> None:
+            self.counts.add(counting, entries.groupBy("day", "product").agg(*self._merge()), batch_id)
+
+        def store_undated(rows: DataFrame, batch_id: int) -> None:
+            quarantine.append_once(self.undated, rows, batch_id)
+
         return [
-            self.counts.follow(counts, schedule.branch("counts")),
-            quarantine.start(
-                parsed.where("created_at IS NULL"),
-                lambda batch, batch_id: quarantine.append_once(self.undated, batch, batch_id),
-            ),
+            counting.start(self._entries(parsed.where("created_at IS NOT NULL")), store_counts, "update"),
+            quarantine.start(parsed.where("created_at IS NULL"), store_undated),
         ]
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        complaint_count = (F.col("numbers") + F.col("unnumbered_rows")).alias("complaint_count")
+        return self.counts.read().select("day", "product", "row_count", complaint_count)
+
+    @staticmethod
+    def _entries(dated: DataFrame) -> DataFrame:
+        """Each row feeds the running totals of its day and product (number null), and the entry of its number.
+
+        An entry counts as one of the ``numbers`` only in the batch that first sees it.
+        """
+        number = empty_to_null(F.col("complaint_id"))
+        entries = dated.select(
+            utc_day("created_at").alias("day"),
+            "product",
+            F.explode(F.array_distinct(F.array(F.lit(None), number))).alias("number"),
+            number.isNull().alias("unnumbered"),
+            F.current_timestamp().alias("batch_time"),
+        )
+        is_new = F.isnotnull("number") & (F.min("batch_time") == F.max("batch_time"))
+        return entries.groupBy("day", "product", "number").agg(
+            F.count("*").alias("row_count"),
+            F.count_if("unnumbered").alias("unnumbered_rows"),
+            is_new.cast("bigint").alias("numbers"),
+        )
+
+    @staticmethod
+    def _merge() -> list[Column]:
+        """Running totals only grow and cover every entry, so the greatest is the current one."""
+        totals = [F.max(column).alias(column) for column in ("row_count", "unnumbered_rows")]
+        return [*totals, F.sum("numbers").alias("numbers")]
 
 
 class ComplaintStatus:

@@ -76,7 +76,7 @@ def _sort_key(row):
 def _equal(got, wanted):
     if isinstance(got, list):
         return len(got) == len(wanted) and np.allclose(got, wanted, rtol=0, atol=2e-7)
-    if isinstance(got, float) and wanted is not None:
+    if None not in (got, wanted) and (isinstance(got, float) or isinstance(wanted, float)):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
 
