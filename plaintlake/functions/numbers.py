@@ -26,7 +26,11 @@ def parse_float(trimmed: Column) -> Column:
 def cell_type_rank(cell: Column) -> Column:
     """The place in ``CELL_TYPES`` of the narrowest type that holds the cell; null if it is empty or missing."""
     trimmed = F.trim(cell)
-    rank = F.when(trimmed.rlike(r"\A[+-]?\d{1,18}\z"), 0).when(trimmed.rlike(_decimal_pattern(r"\d++")), 1)
+    rank = (
+        F.when(~F.contains(F.lit("+-.0123456789"), F.substring(trimmed, 1, 1)), 2)
+        .when(trimmed.rlike(r"\A[+-]?\d{1,18}\z"), 0)
+        .when(trimmed.rlike(_decimal_pattern(r"\d++")), 1)
+    )
     return F.when(cell != "", rank.otherwise(2))
 
 

@@ -39,8 +39,8 @@ def has_narrative(value: Column) -> Column:
 
 
 def words(value: Column) -> Column:
-    """The maximal runs of letters and numbers in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(value), F.lit(r"[\p{L}\p{N}]++"), 0)
+    """The lower-cased runs of three or more letters."""
+    return F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}{3,}+"), 0)
 
 
 def fingerprint(*values: Column | str) -> Column:

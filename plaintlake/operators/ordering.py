@@ -26,12 +26,20 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Number all rows from ``start`` without gaps.
+    """Number all rows in ``order`` from ``start``, without gaps."""
+    return number_sorted(sort_in_slices(rows, order), name, start)
 
-    Each slice of a range partitioning is sorted and numbered by its own task, then shifted by the sizes
-    of the slices before it. Only those sizes leave the executors.
+
+def sort_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def number_sorted(in_order: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number rows that come from ``sort_in_slices`` with no shuffle in between.
+
+    Each slice is numbered by its own task, then shifted by the sizes of the slices before it. Only those
+    sizes leave the executors.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     slice_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(slice_no).count().collect())

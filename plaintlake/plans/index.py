@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintlake.operators.gold import retrieval_source
-from plaintlake.operators.ordering import number_rows
+from plaintlake.operators.ordering import number_sorted, sort_in_slices
 from plaintlake.operators.skew import use_all_cores
 from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import Encoder, HashingEncoder, embed
@@ -81,11 +81,12 @@ class ChunkIndex:
     def _encode(self, textual: DataFrame, first_id: int) -> tuple[DataFrame, dict]:
         """The index rows of some narratives, and the notes to store with them.
 
-        Chunks are numbered before they are encoded. That shuffle moves text rather than the larger vectors,
-        and spreads a very long narrative over several tasks.
+        Chunks are numbered before they are encoded, so the one shuffle moves text rather than the larger
+        vectors. It moves sections, which spreads a very long narrative over several tasks.
         """
-        chunks = self.chunking.split(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))
-        numbered = number_rows(chunks, [F.desc("created_at"), "doc_id", "chunk_id"], "vector_id", first_id)
+        sections = self.chunking.sections(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))
+        in_order = sort_in_slices(sections, [F.desc("created_at"), "doc_id", "first_chunk_id"])
+        numbered = number_sorted(self.chunking.chunks_of(in_order), "vector_id", first_id)
         rows = embed(use_all_cores(numbered), "chunk_text", self.encoder, self.batch_size)
         return rows, {**self._settings, "vectors": first_id + numbered.count()}
 

@@ -29,8 +29,7 @@ class Chunking:
 
     def count(self, text: Column) -> Column:
         """How many chunks a text has: none if it is null or empty."""
-        chunks = F.greatest(F.lit(1), F.ceil((F.length(text) - self.overlap) / self.stride))
-        return F.when(text != "", chunks).otherwise(0).cast("bigint")
+        return F.when(text != "", self._count_for(F.length(text))).otherwise(0)
 
     def span(self, text: Column, first: Column, last: Column) -> Column:
         """The text from the start of chunk ``first`` to the end of chunk ``last``."""
@@ -39,22 +38,33 @@ class Chunking:
 
     def split(self, documents: DataFrame, text: str = "body") -> DataFrame:
         """One row per chunk, with ``chunk_id``, ``start_offset``, ``chunk_chars`` and ``chunk_text`` for ``text``."""
-        kept = [column for column in documents.columns if column != text]
-        sections = self._pieces(F.col(text), _SECTION_CHUNKS)
-        chunk_id = F.col("section_no").cast("bigint") * _SECTION_CHUNKS + F.col("place")
+        return self.chunks_of(self.sections(documents, text))
+
+    def sections(self, documents: DataFrame, text: str = "body") -> DataFrame:
+        """Swap ``text`` for rows of bounded size: ``section``, a run of whole chunks, and its ``first_chunk_id``."""
+        whole, kept = F.col(text), [column for column in documents.columns if column != text]
+        firsts = F.sequence(F.lit(0), self.count(whole) - 1, F.lit(_SECTION_CHUNKS))
+        cut = F.transform(firsts, lambda first: self.span(whole, first, first + (_SECTION_CHUNKS - 1)))
+        sections = F.when(F.octet_length(whole) <= _SECTION_CHUNKS * self.stride, F.array(whole)).otherwise(cut)
+        numbered = documents.where(whole != "").select(*kept, F.posexplode(sections).alias("first_chunk_id", "section"))
+        return numbered.withColumn("first_chunk_id", F.col("first_chunk_id").cast("bigint") * _SECTION_CHUNKS)
+
+    def chunks_of(self, sections: DataFrame) -> DataFrame:
+        """The chunks of ``sections``, in their order."""
+        section, place = F.col("section"), F.col("place")
+        kept = [column for column in sections.columns if column not in ("first_chunk_id", "section")]
+        chunk_id = F.col("first_chunk_id") + place
         return (
-            documents.where(F.col(text) != "")
-            .select(*kept, F.posexplode(sections).alias("section_no", "section"))
-            .select(*kept, "section_no", F.posexplode(self._pieces(F.col("section"), 1)).alias("place", "chunk_text"))
+            sections.withColumn("section_chars", F.length(section))
+            .withColumn("place", F.explode(F.sequence(F.lit(0), self._count_for(F.col("section_chars")) - 1)))
             .select(
                 *kept,
                 chunk_id.alias("chunk_id"),
                 (chunk_id * self.stride).alias("start_offset"),
-                F.length("chunk_text").cast("bigint").alias("chunk_chars"),
-                "chunk_text",
+                F.least(F.col("section_chars") - place * self.stride, F.lit(self.size)).alias("chunk_chars"),
+                self.span(section, place, place).alias("chunk_text"),
             )
         )
 
-    def _pieces(self, text: Column, chunks_each: int) -> Column:
-        firsts = F.sequence(F.lit(0).cast("bigint"), self.count(text) - 1, F.lit(chunks_each).cast("bigint"))
-        return F.transform(firsts, lambda first: self.span(text, first, first + (chunks_each - 1)))
+    def _count_for(self, chars: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil((chars - self.overlap) / self.stride))

@@ -78,9 +78,9 @@ class HashingEncoder:
         def encode(texts: list[str]) -> np.ndarray:
             text_no, word_no, words = tokenize(texts)
             digests = b"".join(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4] for word in words)
-            hashes = np.frombuffer(digests, ">u4").astype(np.int64)[word_no]
-            signs = np.where(hashes >> 31, -1.0, 1.0)
-            sums = np.bincount(text_no * self.width + hashes % self.width, signs, len(texts) * self.width)
+            hashes = np.frombuffer(digests, ">u4").astype(np.int64)
+            positions, signs = hashes % self.width, np.where(hashes >> 31, -1.0, 1.0)
+            sums = np.bincount(text_no * self.width + positions[word_no], signs[word_no], len(texts) * self.width)
             return sums.reshape(len(texts), self.width)
 
         return encode
