@@ -1,8 +1,14 @@
-"""Loading delivered CSV files into bronze. Each file is one audited load; a run loads them all at once."""
+"""Loading delivered CSV files into bronze. Each file is one audited load.
+
+Many files are loaded by one set of Spark jobs, a run. A very large source takes several runs, so that a
+crash costs only the last of them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -41,8 +47,24 @@ def load_with_contract(lake: Lake, source: Source, contract: ColumnContract, now
 
     Records that keep the contract are appended to bronze, the others to the quarantine with their reasons.
     """
-    files = open_source(lake, source)
-    sources = files.describe().withColumn("error", F.when(F.isnull("header"), NO_HEADER))
+    return _load_runs(lake, open_source(lake, source).in_runs(), contract, now)
+
+
+def _load_runs(
+    lake: Lake,
+    runs: Iterable[CsvFiles],
+    contract: ColumnContract,
+    now: datetime | None,
+    describe: Callable[[CsvFiles], DataFrame] = CsvFiles.describe,
+) -> DataFrame:
+    loads = [_load_run(lake, files, describe(files), contract, now) for files in runs]
+    return reduce(DataFrame.union, loads or [lake.audit.read([])])
+
+
+def _load_run(
+    lake: Lake, files: CsvFiles, described: DataFrame, contract: ColumnContract, now: datetime | None
+) -> DataFrame:
+    sources = described.withColumn("error", F.when(F.isnull("header"), NO_HEADER))
     with session_settings(lake.spark, _LOAD_SETTINGS), LoadRun(lake, sources, now) as run:
         counted = with_load_counts(run.loads, *land_records(lake, files, contract, run))
         read = F.col("bronze_rows") + F.col("reject_rows")
@@ -75,12 +97,11 @@ def resume(lake: Lake, source: Source, contract: ColumnContract, now: datetime |
     partial rows from promotion. Only one run at a time may work on a source.
     """
     files = open_source(lake, source)
-    paths = files.paths()
-    earlier = lake.audit.read().join(paths, "source_path", "left_semi")
-    if lake.audit.folders() and not earlier.isEmpty():
+    earlier, unloaded = lake.audit.read().join(files.paths(), "source_path", "left_semi"), None
+    if not earlier.isEmpty():
         abandon(lake, earlier, now or utc_now())
-        files = files.only(paths.join(successful_loads(earlier), "source_path", "left_anti"))
-    return lake.audit.read([]) if files.is_empty else load_with_contract(lake, files, contract, now)
+        unloaded = files.paths().join(successful_loads(earlier), "source_path", "left_anti")
+    return _load_runs(lake, files.in_runs(unloaded), contract, now)
 
 
 def with_arrival_order(files: DataFrame, arrivals: DataFrame | None) -> DataFrame:
@@ -106,7 +127,7 @@ def load_new_files(
     """
     files = open_source(lake, source)
     described = with_arrival_order(files.describe(), arrivals)
-    described = materialize(described.select("source_path", "file_name", "checksum", "arrival"))
+    described = materialize(described.select("source_path", "file_name", "checksum", "header", "arrival"))
     known = successful_loads(lake.audit.read()).select("checksum").dropna()
     decision = (
         F.when(F.col("known"), "already_loaded").when(F.col("arrival") != F.col("first"), "duplicate").otherwise("new")
@@ -115,12 +136,15 @@ def load_new_files(
     decided = materialize(
         with_group_values(described.unionByName(known, True), ["checksum"], per_content, spread_by="source_path")
         .where("source_path IS NOT NULL")
-        .select("source_path", "file_name", "checksum", decision.alias("decision"))
+        .select("source_path", "file_name", "checksum", "header", decision.alias("decision"))
     )
-    new_files = files.only(decided.where("decision = 'new'"))
-    loads = lake.audit.read([]) if new_files.is_empty else load_with_contract(lake, new_files, contract, now)
+
+    def already_described(run: CsvFiles) -> DataFrame:
+        return decided.join(run.paths(), "source_path", "left_semi")
+
+    loads = _load_runs(lake, files.in_runs(decided.where("decision = 'new'")), contract, now, already_described)
     landed = loads.select("source_path", F.col("rowcount_bronze").alias("bronze_rows"))
-    return decided.join(landed, "source_path", "left").fillna(0, ["bronze_rows"])
+    return decided.drop("header").join(landed, "source_path", "left").fillna(0, ["bronze_rows"])
 
 
 def stage_files(lake: Lake, source: Source) -> DataFrame:

@@ -7,8 +7,9 @@ task that reads the bytes also cuts them into records, so no content is shuffled
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintlake.functions import csv_text
-from plaintlake.session import session_settings
+from plaintlake.session import materialize, session_settings
 from plaintlake.sources import filesystem, large_files
 
 PIECE_BYTES = 4 << 20
+FILES_PER_RUN = 50_000
 EMPTY_CHECKSUM = hashlib.sha256().hexdigest()
 
 
@@ -42,22 +44,16 @@ class CsvFiles:
                 raise
             self._files = self._list([])
         self._small = self._files.where(F.col("file_bytes") <= piece_bytes)
-        self._large = self._files.where(F.col("file_bytes") > piece_bytes).drop("content")
-
-    @property
-    def is_empty(self) -> bool:
-        return not self._uris
 
     def paths(self) -> DataFrame:
         """The ``source_path`` of every file. It comes from Spark's listing, since a scan skips files of no bytes."""
         return self.spark.createDataFrame(pa.table({"source_path": pa.array(self._uris, pa.string())}))
 
-    def only(self, files: DataFrame) -> CsvFiles:
-        """Those files that a ``source_path`` column names. Spark plans a scan from names, so they are fetched."""
-        uris = files.select("source_path").toArrow().column(0).to_pylist()
-        if set(uris) == set(self._uris):
-            return self
-        return CsvFiles(self.spark, literal_paths(uris), self.piece_bytes)
+    def in_runs(self, wanted: DataFrame | None = None) -> Iterator[CsvFiles]:
+        """All files, or those that a ``source_path`` column names, as sources of up to ``FILES_PER_RUN`` files."""
+        names = self._uris if wanted is None else (row[0] for row in wanted.select("source_path").toLocalIterator())
+        for uris in batched(names, FILES_PER_RUN):
+            yield self if len(uris) == len(self._uris) else CsvFiles(self.spark, literal_paths(uris), self.piece_bytes)
 
     def describe(self) -> DataFrame:
         """One row per file, empty ones too: ``source_path``, ``file_bytes``, ``modified_at``, the hex SHA-256
@@ -67,8 +63,8 @@ class CsvFiles:
         """
         head = csv_text.first_record(csv_text.decode(F.col("content")))
         described = self._small.withColumns({"checksum": F.sha2("content", 256), "head": head}).drop("content")
-        if self._large_count:
-            one_per_task = self._large.repartition(self._large_count)
+        if self._large is not None:
+            one_per_task = self._large.repartition(self._large.count())
             described = described.unionByName(large_files.with_checksum_and_head(one_per_task))
         return self.paths().join(described, "source_path", "full").select(
             "source_path",
@@ -85,7 +81,7 @@ class CsvFiles:
         """
         per_file = per_file or {}
         pieces = self._small.selectExpr("source_path", "0L AS first_row_num", "string(NULL) AS head", "content")
-        if self._large_count:
+        if self._large is not None:
             pieces = pieces.unionByName(self._large_pieces)
         text = csv_text.decode(F.col("content"), starts_file=F.col("first_row_num") == 0)
         # The outer explode keeps Spark from guarding it with a filter that would cut each file twice more.
@@ -164,8 +160,10 @@ class CsvFiles:
         return [uri.replace(":///", ":/", 1) for uri in self._files.inputFiles()]
 
     @cached_property
-    def _large_count(self) -> int:
-        return self._large.count()
+    def _large(self) -> DataFrame | None:
+        """Name, size and time of the large files, if any. Their scan would have a task per 128 MB, even for names."""
+        large = self._files.where(F.col("file_bytes") > self.piece_bytes).drop("content")
+        return None if large.isEmpty() else materialize(large.coalesce(self.spark.sparkContext.defaultParallelism))
 
     @cached_property
     def _large_pieces(self) -> DataFrame:

@@ -67,7 +67,10 @@ class Table:
     def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
         """As ``read``, plus the hidden columns and each row's ``_folder``."""
         folders = self.folders() if folders is None else folders
-        reader = self.spark.read.schema(Schema({**self.schema.types, **self.hidden}).ddl)
+        types = {**self.schema.types, **self.hidden}
+        if not folders:
+            return self.spark.sql(_no_rows({**types, "_folder": "string"}))
+        reader = self.spark.read.schema(Schema(types).ddl)
         rows = reader.parquet(*[filesystem.escape_glob(f"{self.path}/{name}") for name in folders])
         folder = F.regexp_extract("_metadata.file_path", r"/(write-\w+(?:/\w+=-?\d+)?)/[^/]+$", 1)
         return rows.withColumn("_folder", folder)
@@ -84,7 +87,10 @@ class Table:
         return [row[0] for row in matches.collect()]
 
     def superseded(self) -> list[str]:
-        """Paths of data folders that aren't live. They can go once no job or reader is at work on the table."""
+        """Paths of data folders that aren't live.
+
+        They can go, with all version files but the last, once no job or reader is at work on the table.
+        """
         live, stale = set(self.folders()), []
         live_writes = {name.partition("/")[0] for name in live}
         for write in filesystem.list_names(self.spark, self.path, "write-*"):
@@ -159,7 +165,10 @@ class Table:
             pattern = f"{filesystem.escape_glob(self.path)}/{{{','.join(folders)}}}".replace("`", "``")
             query = f"SELECT {', '.join(self.schema.columns)} FROM parquet.`{pattern}`"
         else:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.types.items())
-            query = f"SELECT {nulls} WHERE false"
+            query = _no_rows(self.schema.types)
         # The comment says whose name this is, should another lake use the same namespaces.
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} COMMENT {sql_string(self.path)} AS {query}")
+
+
+def _no_rows(types: Mapping[str, str]) -> str:
+    return "SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items()) + " WHERE false"

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from plaintlake.operators.profiling import as_table, preview_as_json
+from plaintlake.sources import csv_files
 from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import CsvFiles
 from tests.brute_force import parse_csv
@@ -66,10 +67,13 @@ def test_fitness_for_reading_by_position(files, garbled):
     assert_same_rows(refused, [{"file_name": name} for name, text in garbled[1].items() if not parse_csv(text).fits(2)])
 
 
-def test_a_subset_of_files_can_be_reopened_whatever_their_names(spark, garbled):
+def test_a_subset_of_files_can_be_reopened_whatever_their_names(spark, garbled, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_PER_RUN", 25)
     files = CsvFiles(spark, garbled[0])
     wanted = files.paths().where(file_name().startswith("1"))
-    assert_same_rows(files.only(wanted).paths(), wanted)
+    runs = [fetch(run.paths()) for run in files.in_runs(wanted)]
+    assert [len(run) for run in runs] == [25, 25, 11]
+    assert_same_rows(sum(runs, []), wanted)
 
 
 def test_a_huge_cell_with_many_quotes_needs_no_stack(spark, inbox):

@@ -16,6 +16,7 @@ from plaintlake.plans import chains, ingest, maintenance, promote, publish
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import HashingEncoder
+from plaintlake.sources import csv_files
 from tests.brute_force import pick
 from tests.deliveries import FILES, HEADER, deliver
 from tests.helpers import Crash, assert_same_rows, at, failing_commit, fetch, frame
@@ -113,6 +114,17 @@ def test_the_chain_to_gold_takes_up_new_files_only(lake, inbox):
     assert silver.successful_loads(lake.audit.read()).count() == 2
 
 
+def test_a_crash_costs_only_the_last_run(lake, inbox, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_PER_RUN", 1)
+    in_pieces = csv_files.CsvFiles(lake.spark, deliver(inbox), piece_bytes=50)
+    with failing_commit(7), pytest.raises(Crash):
+        ingest.load_with_contract(lake, in_pieces, STRICT)
+    assert ingest.resume(lake, in_pieces, STRICT).count() == 1
+    assert numbers(counted_rows(lake)) == ["1", "1", "4", "5"]
+    attempts = load_checks.load_attempts(lake.audit.read(), lake.bronze.read(), lake.rejects.read())
+    assert sorted(attempts.select("attempts", "success_loads", "bronze_rows").collect()) == [(1, 1, 2), (2, 1, 2)]
+
+
 def test_no_content_lands_twice(lake, inbox):
     folder = deliver(inbox, {**FILES, "third.csv": FILES["first.csv"]})
     for expected in ({"new": 2, "duplicate": 1}, {"already_loaded": 3}):
