@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def sql_string(text: str) -> str:
-    """A SQL literal, for the DDL clauses that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def strip(value: Column) -> Column:
     """Remove white space of any kind from both ends."""
     return F.btrim(value, F.lit(_WHITE_SPACE))
@@ -30,7 +25,7 @@ def is_filled(value: Column) -> Column:
 
 def has_text(value: Column) -> Column:
     """The loader's test for a readable narrative: some character that isn't white space. Never null."""
-    return value.isNotNull() & (F.ltrim(value, F.lit(_WHITE_SPACE)) != "")
+    return value.isNotNull() & value.rlike(r"[^\p{IsWhite_Space}\x1c-\x1f]")
 
 
 def has_narrative(value: Column) -> Column:

@@ -118,8 +118,8 @@ def describe_narrative(rows: DataFrame, category: Callable[[str], Column] = _sta
     return flagged.withColumn("synthetic_summary", F.when(~F.col("has_text"), payload.summarize(category)))
 
 
-def to_landing_rows(validated: DataFrame, load_id: Column, now: datetime) -> DataFrame:
-    """Give validated records their payload and lineage: the bronze columns plus ``reason``.
+def route_records(validated: DataFrame, load_id: Column, now: datetime) -> tuple[DataFrame, DataFrame]:
+    """Split validated records into bronze rows and rejects, both with their payload and lineage.
 
     An accepted record without a date is dated ``now``. The quarantine has no column for the record's
     place in its file, so a reject carries it in the payload.
@@ -130,17 +130,16 @@ def to_landing_rows(validated: DataFrame, load_id: Column, now: datetime) -> Dat
         payload.SURPLUS: F.when(F.size("surplus") > 0, F.to_json("surplus")),
         payload.ROW_NUM: F.when(F.col("reason").isNotNull(), F.col("row_num")),
     }
-    packed = validated.withColumn("payload", payload.pack(F.map_from_arrays("payload_keys", "cells"), notes))
-    dated = packed.withColumn("created_at", F.coalesce("created_at", F.lit(now)))
-    return stamp_lineage(dated, load_id, now).select(*schemas.BRONZE.columns, "reason")
-
-
-def route_rows(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landing rows into bronze rows and rejects."""
-    rejected = landing.where("reason IS NOT NULL").select(
-        "load_id", F.col("payload").alias("raw_record"), "reason", F.col("ingested_at").alias("rejected_at")
+    # No filter is pushed through an explode. Pushed down, these two would parse a record once per rule.
+    settled = validated.withColumn("reason", F.explode(F.array("reason")))
+    packed = settled.withColumn("payload", payload.pack(F.map_from_arrays("payload_keys", "cells"), notes))
+    stamped = stamp_lineage(packed, load_id, now)
+    accepted = stamped.where("reason IS NULL").withColumn("created_at", F.coalesce("created_at", F.lit(now)))
+    rejected = stamped.where("reason IS NOT NULL")
+    return (
+        accepted.select(schemas.BRONZE.columns),
+        rejected.selectExpr("load_id", "payload AS raw_record", "reason", "ingested_at AS rejected_at"),
     )
-    return landing.where("reason IS NULL").drop("reason"), rejected
 
 
 def stamp_lineage(rows: DataFrame, load_id: Column, now: datetime) -> DataFrame:

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,11 @@ from plaintlake.operators.silver import successful_loads
 from plaintlake.operators.skew import join_lookup, with_group_values
 from plaintlake.plans.audit import LoadRun, abandon
 from plaintlake.schemas import STAGING_COLUMNS
-from plaintlake.session import materialize, session_settings
+from plaintlake.session import materialize, session_settings, side_by_side
 from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import EMPTY_CHECKSUM, CsvFiles, first_defect
 from plaintlake.sources.lake import Lake
+from plaintlake.sources.table import Table
 
 Source = str | CsvFiles
 NO_HEADER = "the file has no header record"
@@ -35,6 +35,8 @@ _LOAD_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(8 << 10),
     # Validation generates long methods, and the JVM leaves those above this size uncompiled.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run fills a single partition of bronze, so the sort before a partitioned write would be wasted.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
 
@@ -71,16 +73,19 @@ def _load_run(
         return run.close(counted.withColumns({"rowcount_in": read, "rowcount_bronze": F.col("bronze_rows")}))
 
 
-def land_records(lake: Lake, files: CsvFiles, contract: ColumnContract, run: LoadRun) -> tuple[DataFrame, DataFrame]:
-    """Parse ``files`` once, append their records to bronze and rejects, and return both parts as stored."""
-    records = files.named_records(bronze.bind_header(contract))
-    landing = bronze.to_landing_rows(bronze.validate_records(records, contract), run.load_id, run.started_at)
-    landing.persist(StorageLevel.DISK_ONLY)
-    try:
-        accepted, rejected = bronze.route_rows(landing)
-        return lake.bronze.read(lake.bronze.append(accepted)), lake.rejects.read(lake.rejects.append(rejected))
-    finally:
-        landing.unpersist()
+def land_records(lake: Lake, files: CsvFiles, contract: ColumnContract, run: LoadRun) -> list[DataFrame]:
+    """Append the records of ``files`` to bronze and rejects, and return both parts as stored.
+
+    Each of the two writes reads the files itself. That is cheaper than keeping the parsed rows, which are
+    about three times the size.
+    """
+    validated = bronze.validate_records(files.named_records(bronze.bind_header(contract)), contract)
+    accepted, rejected = bronze.route_records(validated, run.load_id, run.started_at)
+
+    def store(table: Table, rows: DataFrame) -> DataFrame:
+        return table.read(table.append(rows))
+
+    return side_by_side(lake.spark, store, [lake.bronze, lake.rejects], [accepted, rejected])
 
 
 def refuse_empty_files(lake: Lake, source: Source) -> None:

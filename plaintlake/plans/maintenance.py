@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +64,7 @@ def clean_up_failed_loads(
     audit = lake.audit.read()
     failed = audit.where(F.col("status") == ERROR).select("load_id")
     before = load_counts(lake.bronze.read(), lake.rejects.read())
-    side_by_side(
-        lake.spark, lambda job: _drop_loads(*job, failed), [(lake.bronze, "row_num"), (lake.rejects, "raw_record")]
-    )
+    side_by_side(lake.spark, partial(_drop_loads, failed), [lake.bronze, lake.rejects], ["row_num", "raw_record"])
     after = load_counts(lake.bronze.read(), lake.rejects.read()).toDF("load_id", "bronze_kept", "rejects_kept")
     return (
         audit.select("load_id", "status", "error", "finished_at")
@@ -85,7 +83,7 @@ def clean_up_failed_loads(
     )
 
 
-def _drop_loads(table: Table, spread_by: str, loads: DataFrame) -> None:
+def _drop_loads(loads: DataFrame, table: Table, spread_by: str) -> None:
     folders = table.folders_holding(loads)
     if folders:
         table.rewrite(folders, join_lookup(table.read(folders), loads, ["load_id"], spread_by, "left_anti"))

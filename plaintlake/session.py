@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintlake.sources import filesystem
 
-T = TypeVar("T")
 R = TypeVar("R")
 
 # These settings help speed and housekeeping. No result depends on them, nor on the session's time zone.
@@ -73,8 +72,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run a few independent Spark actions at once, so that one's stragglers don't idle the cluster."""
+def side_by_side(spark: SparkSession, action: Callable[..., R], *arguments: Iterable) -> list[R]:
+    """Like ``map``, but runs a few independent Spark actions at once, so that stragglers don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action), *given) for given in zip(*arguments)]
         return [future.result() for future in running]

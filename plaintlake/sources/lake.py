@@ -8,9 +8,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from plaintlake import schemas
-from plaintlake.functions.text import sql_string
 from plaintlake.functions.times import utc_month_code
-from plaintlake.sources import filesystem
+from plaintlake.sources import catalog, filesystem
 from plaintlake.sources.table import Partitioning, Table
 
 LAYERS = ("util", "bronze", "silver", "gold")
@@ -73,8 +72,7 @@ class Lake:
 
     def create_namespace(self, layer: str) -> None:
         # The namespace gets a folder of its own, so that dropping it can't take table data along.
-        location = sql_string(f"{self.root}/_catalog/{layer}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+        catalog.create_namespace(self.spark, f"{self.prefix}{layer}", f"{self.root}/_catalog/{layer}")
 
     def create(self) -> None:
         """Create the namespaces and their tables. What exists already is left as it is."""

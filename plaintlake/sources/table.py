@@ -16,9 +16,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintlake.functions.text import sql_string
 from plaintlake.schemas import Schema
-from plaintlake.sources import filesystem
+from plaintlake.sources import catalog, filesystem
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,8 @@ class Table:
         folders = self.folders() if folders is None else folders
         types = {**self.schema.types, **self.hidden}
         if not folders:
-            return self.spark.sql(_no_rows({**types, "_folder": "string"}))
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return self.spark.sql(f"SELECT {nulls}, '' AS _folder WHERE false")
         reader = self.spark.read.schema(Schema(types).ddl)
         rows = reader.parquet(*[filesystem.escape_glob(f"{self.path}/{name}") for name in folders])
         folder = F.regexp_extract("_metadata.file_path", r"/(write-\w+(?:/\w+=-?\d+)?)/[^/]+$", 1)
@@ -107,7 +107,7 @@ class Table:
         if snapshot.version == 0:
             snapshot = self._commit([], [], {})
         if self.catalog_name:
-            self._point_catalog_at(snapshot.folders)
+            catalog.register(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
         return self.rewrite([], rows, notes)
@@ -119,9 +119,8 @@ class Table:
         """Put ``rows`` in the place of ``folders``, update the notes, and return the new folders."""
         added = self._write(rows)
         snapshot = self._commit(folders, added, notes or {})
-        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
-            if self.spark.catalog.getTable(self.catalog_name).description == self.path:
-                self._point_catalog_at(snapshot.folders)
+        if self.catalog_name and catalog.is_registered(self.spark, self.catalog_name, self.path):
+            catalog.switch(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, folders)
         return added
 
     def attach(self, rows: DataFrame) -> str:
@@ -159,16 +158,3 @@ class Table:
         draft, final = f"{versions}/{uuid.uuid4().hex}.draft", f"{versions}/{snapshot.version:010d}.json"
         filesystem.publish_text(self.spark, draft, final, json.dumps(asdict(snapshot)))
         return snapshot
-
-    def _point_catalog_at(self, folders: Sequence[str]) -> None:
-        if folders:
-            pattern = f"{filesystem.escape_glob(self.path)}/{{{','.join(folders)}}}".replace("`", "``")
-            query = f"SELECT {', '.join(self.schema.columns)} FROM parquet.`{pattern}`"
-        else:
-            query = _no_rows(self.schema.types)
-        # The comment says whose name this is, should another lake use the same namespaces.
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} COMMENT {sql_string(self.path)} AS {query}")
-
-
-def _no_rows(types: Mapping[str, str]) -> str:
-    return "SELECT " + ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items()) + " WHERE false"

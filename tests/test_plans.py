@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaintlake import ColumnContract
+from plaintlake.functions.times import utc_now
 from plaintlake.operators import bronze, profiling
 from plaintlake.plans import ingest, promote
 from plaintlake.queries import indexing, load_health, promotion, reporting, searching
@@ -23,10 +25,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_small_files_are_parsed_once_and_without_a_shuffle_or_python(spark, inbox, plan_of):
+def test_a_pass_over_small_files_parses_once_and_without_a_shuffle_or_python(spark, inbox, plan_of):
     files, contract = CsvFiles(spark, deliver(inbox)), ColumnContract.bundled("strict")
     validated = bronze.validate_records(files.named_records(bronze.bind_header(contract)), contract)
-    for plan in map(plan_of, [validated, profiling.explode_cells(files.named_records()).select("cell")]):
+    routed = bronze.route_records(validated, F.lit("load"), utc_now())
+    for plan in map(plan_of, [*routed, profiling.explode_cells(files.named_records()).select("cell")]):
         assert "Exchange" not in plan and "Python" not in plan
         assert plan.count("regexp_extract_all") == 3, "once each for records, header and cells"
 

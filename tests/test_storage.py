@@ -35,6 +35,15 @@ def test_views_follow_silver_under_an_awkward_root(spark, tmp_path):
     assert {row["feedback_total"] for row in fetch(publish.view_sizes(lake))} == {3}
 
 
+def test_a_replaced_table_shows_its_new_rows_by_name_and_keeps_its_old_files(spark, lake):
+    table = lake.silver["textual"]
+    lake.create()
+    old = table.append(narratives(spark, "2024-01-05"))
+    table.replace(narratives(spark, "2024-01-06"))
+    assert_same_rows(spark.table(table.catalog_name), narratives(spark, "2024-01-06"))
+    assert_same_rows(table.read(old), narratives(spark, "2024-01-05"))
+
+
 def test_a_lake_leaves_the_names_of_another_lake_alone(spark, lake, tmp_path):
     lake.create()
     Lake(spark, tmp_path / "other", lake.prefix).silver["textual"].append(narratives(spark, "2024-01-05"))
