@@ -65,12 +65,17 @@ def run(lake: Lake, options: Options) -> DataFrame:
 
 
 def index(lake: Lake, options: Options) -> DataFrame:
-    """Add silver's new narratives to the search index, or rebuild it."""
-    chunks = _chunk_index(lake, options)
-    if options.rebuild:
-        chunks.rebuild()
-    else:
-        chunks.extend()
+    """Add silver's new narratives to the search index."""
+    chunks = ChunkIndex.as_stored(lake)
+    chunks.extend()
+    return load_checks.table_counts({"chunk_index": chunks.read()})
+
+
+def reindex(lake: Lake, options: Options) -> DataFrame:
+    """Rebuild the search index, choosing its encoder and chunking. By default, words are hashed."""
+    encoder = OnnxSentenceEncoder(options.model, options.width) if options.model else HashingEncoder(options.width)
+    chunks = ChunkIndex(lake, encoder, Chunking(options.chunk_size, options.overlap), options.batch_size)
+    (chunks.with_learned_encoder() if options.learn else chunks).rebuild()
     return load_checks.table_counts({"chunk_index": chunks.read()})
 
 
@@ -78,7 +83,7 @@ def search(lake: Lake, options: Options) -> DataFrame:
     """Show the passages that best answer some questions."""
     rows = [(number, text, options.company, options.product) for number, text in enumerate(options.questions, 1)]
     requests = lake.spark.createDataFrame(rows, "request_id bigint, query_text string, company string, product string")
-    chunks = _chunk_index(lake, options)
+    chunks = ChunkIndex.as_stored(lake)
     hits = chunks.search(requests, options.hits, use_filters=True)
     passages = context_passages(hits, lake.silver[TEXTUAL].read(), chunks.chunking)
     shown = passages.select("request_id", "best_score", "feedback_id", "passage")
@@ -122,20 +127,10 @@ def _contract(options: Options) -> ColumnContract:
     return ColumnContract.from_file(options.contract) if is_file else ColumnContract.bundled(options.contract)
 
 
-def _chunk_index(lake: Lake, options: Options) -> ChunkIndex:
-    encoder = OnnxSentenceEncoder(options.model, options.width) if options.model else HashingEncoder(options.width)
-    return ChunkIndex(lake, encoder, Chunking(options.chunk_size, options.overlap), options.batch_size)
-
-
 def build_parser() -> argparse.ArgumentParser:
-    files, rules, encoding = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    files, rules = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
     files.add_argument("source", help="a CSV file, a folder or a glob")
     rules.add_argument("--contract", default="strict", help="strict, lenient, mixed_layouts or a .yml file")
-    encoding.add_argument("--model", help="folder of an ONNX sentence model; without it, words are hashed")
-    encoding.add_argument("--width", type=int, default=HashingEncoder.width)
-    encoding.add_argument("--chunk-size", type=int, default=Chunking.size)
-    encoding.add_argument("--overlap", type=int, default=Chunking.overlap)
-    encoding.add_argument("--batch-size", type=int, default=ChunkIndex.batch_size)
 
     parser = argparse.ArgumentParser(prog="plaintlake", description=__doc__)
     parser.add_argument("--root", required=True, help="the storage root of the lake")
@@ -158,8 +153,16 @@ def build_parser() -> argparse.ArgumentParser:
     which.add_argument("--load-id")
     which.add_argument("--backlog", action="store_true")
     command("run", run, files, rules)
-    command("index", index, encoding).add_argument("--rebuild", action="store_true")
-    asking = command("search", search, encoding)
+    command("index", index)
+    rebuilding = command("reindex", reindex)
+    encoders = rebuilding.add_mutually_exclusive_group()
+    encoders.add_argument("--model", help="the shared folder of an ONNX sentence model")
+    encoders.add_argument("--learn", action="store_true", help="train an encoder on the narratives")
+    rebuilding.add_argument("--width", type=int, default=HashingEncoder.width, help="of the hashed or ONNX vectors")
+    rebuilding.add_argument("--chunk-size", type=int, default=Chunking.size)
+    rebuilding.add_argument("--overlap", type=int, default=Chunking.overlap)
+    rebuilding.add_argument("--batch-size", type=int, default=ChunkIndex.batch_size)
+    asking = command("search", search)
     asking.add_argument("questions", nargs="+")
     asking.add_argument("--hits", type=int, default=10)
     asking.add_argument("--company")

@@ -12,10 +12,6 @@ from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_no
 from plaintlake.retrieval.vectors import map_vectors, sample_directions, sum_over_batches
 from plaintlake.schemas import Schema
 
-CENTRES = Schema(
-    {"cluster_id": "bigint", "cluster_size": "bigint", "anchor": "array<double>", "centre": "array<double>"}
-)
-
 _SEED_SAMPLE = 4096
 _POINTS_AT_ONCE = 2048
 # A squared distance below this is floating-point noise.
@@ -77,6 +73,10 @@ def _sums_by_label(points: np.ndarray, labels: np.ndarray, count: int) -> tuple[
 class Clusters:
     """A vector belongs to the cluster of its nearest anchor. ``centres`` are the exact means of the members."""
 
+    SCHEMA = Schema(
+        {"cluster_id": "bigint", "cluster_size": "bigint", "anchor": "array<double>", "centre": "array<double>"}
+    )
+
     anchors: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
@@ -110,7 +110,8 @@ class Clusters:
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         positions = [from_matrix(points, np.float64) for points in (self.anchors, self.centres)]
-        return spark.createDataFrame(pa.table([np.arange(len(self.sizes)), self.sizes, *positions], CENTRES.columns))
+        columns = [np.arange(len(self.sizes)), self.sizes, *positions]
+        return spark.createDataFrame(pa.table(columns, self.SCHEMA.columns))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> Clusters:

@@ -21,8 +21,6 @@ from plaintlake.retrieval.encoders import EncodeBatch, tokenize
 from plaintlake.retrieval.vectors import sum_over_batches
 from plaintlake.schemas import Schema
 
-WORD_VECTORS = Schema({"word": "string", "weight": "double", "vector": "array<float>"})
-
 _TEXTS_AT_ONCE = 256
 _SPARE_DIRECTIONS = 16
 
@@ -31,6 +29,9 @@ _SPARE_DIRECTIONS = 16
 class LatentEncoder:
     """Per known word, its inverse document frequency in ``weights`` and its row in ``vectors``."""
 
+    KIND = "latent-semantic"
+    SCHEMA = Schema({"word": "string", "weight": "double", "vector": "array<float>"})
+
     words: list[str]
     weights: np.ndarray
     vectors: np.ndarray
@@ -41,7 +42,7 @@ class LatentEncoder:
 
     @property
     def name(self) -> str:
-        return f"latent-semantic:{hashlib.sha256(self.vectors.tobytes()).hexdigest()[:12]}"
+        return f"{self.KIND}:{hashlib.sha256(self.vectors.tobytes()).hexdigest()[:12]}"
 
     @classmethod
     def fit(cls, texts: DataFrame, width: int = 64, vocabulary: int = 20_000, passes: int = 3) -> LatentEncoder:
@@ -71,7 +72,7 @@ class LatentEncoder:
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         columns = [pa.array(self.words, pa.string()), self.weights, from_matrix(self.vectors)]
-        return spark.createDataFrame(pa.table(columns, WORD_VECTORS.columns))
+        return spark.createDataFrame(pa.table(columns, self.SCHEMA.columns))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> LatentEncoder:

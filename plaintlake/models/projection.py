@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_norms
-from plaintlake.retrieval.vectors import map_vectors, matrix_from_rows, matrix_to_rows, sum_over_batches
+from plaintlake.retrieval.vectors import MATRIX, map_vectors, matrix_from_rows, matrix_to_rows, sum_over_batches
 
 
 @dataclass(frozen=True)
 class Projection:
     """The mean of the unit vectors, and orthonormal ``directions`` as rows."""
 
+    SCHEMA = MATRIX
+
     mean: np.ndarray
     directions: np.ndarray
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaintlake.models.latent_encoder import LatentEncoder
+from plaintlake.models.store import load_model, save_model
 from plaintlake.operators.gold import retrieval_source
 from plaintlake.operators.ordering import number_sorted, sort_in_slices
 from plaintlake.operators.skew import use_all_cores
 from plaintlake.retrieval.chunking import Chunking
-from plaintlake.retrieval.encoders import Encoder, HashingEncoder, embed
+from plaintlake.retrieval.encoders import Encoder, HashingEncoder, OnnxSentenceEncoder, embed
 from plaintlake.retrieval.search import HIT_METADATA, encode_questions, filtered_search, nearest_chunks
 from plaintlake.schemas import CHUNK_METADATA, TEXTUAL
 from plaintlake.sources.lake import Lake
@@ -32,6 +34,29 @@ class ChunkIndex:
     chunking: Chunking = Chunking()
     batch_size: int = 256
 
+    @classmethod
+    def as_stored(cls, lake: Lake) -> ChunkIndex:
+        """The lake's index with the encoder and chunking that built it; with the defaults if there is none yet."""
+        notes = lake.chunk_index.snapshot().notes
+        if "encoder" not in notes:
+            return cls(lake)
+        match notes["encoder"].split(":", 2):
+            case [HashingEncoder.name]:
+                encoder = HashingEncoder(notes["width"])
+            case [OnnxSentenceEncoder.KIND, max_tokens, folder]:
+                encoder = OnnxSentenceEncoder(folder, notes["width"], int(max_tokens))
+            case [LatentEncoder.KIND, digest]:
+                encoder = load_model(lake, f"{LatentEncoder.KIND}-{digest}", LatentEncoder)
+            case _:
+                raise ValueError(f"the index needs your own encoder {notes['encoder']}")
+        return cls(lake, encoder, Chunking(**notes["chunking"]))
+
+    def with_learned_encoder(self, textual: DataFrame | None = None) -> ChunkIndex:
+        """Train an encoder on the narratives and keep it in the lake. The returned index needs a ``rebuild``."""
+        encoder = LatentEncoder.fit(use_all_cores(self._narratives(textual).select("text")))
+        save_model(self.lake, encoder.name.replace(":", "-"), encoder)
+        return replace(self, encoder=encoder)
+
     def read(self) -> DataFrame:
         return self.lake.chunk_index.read()
 

@@ -6,6 +6,7 @@ crash costs only the last of them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
@@ -27,6 +28,8 @@ from plaintlake.sources.csv_files import EMPTY_CHECKSUM, CsvFiles, first_defect
 from plaintlake.sources.lake import Lake
 from plaintlake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 Source = str | CsvFiles
 NO_HEADER = "the file has no header record"
 
@@ -162,6 +165,8 @@ def stage_files(lake: Lake, source: Source) -> DataFrame:
     with session_settings(lake.spark, _LOAD_SETTINGS):
         checked = materialize(files.positional_check(len(STAGING_COLUMNS)))
         lake.staging.replace(_without_refused(files.positional_records(STAGING_COLUMNS), checked))
+    if refused_count := checked.where("error IS NOT NULL").count():
+        log.warning("%d file(s) refused, since they can't be read by position", refused_count)
     return checked
 
 

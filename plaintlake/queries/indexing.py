@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintlake.models.latent_encoder import WORD_VECTORS, LatentEncoder
 from plaintlake.operators import silver
 from plaintlake.operators.skew import use_all_cores
 from plaintlake.plans.index import ChunkIndex
@@ -44,14 +43,13 @@ def embed_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, textual = scratch_lake(spark), table(spark, data_dir, "feedback_textual")
     if folder := spark.conf.get(SENTENCE_MODEL_SETTING, None):
-        encoder = OnnxSentenceEncoder(folder, int(spark.conf.get(f"{SENTENCE_MODEL_SETTING}.width", "384")))
+        width = int(spark.conf.get(f"{SENTENCE_MODEL_SETTING}.width", "384"))
+        index = ChunkIndex(lake, OnnxSentenceEncoder(folder, width))
     else:
         log.warning("%s is not set; training an encoder on the narratives instead", SENTENCE_MODEL_SETTING)
-        encoder = LatentEncoder.fit(use_all_cores(textual.select("text")))
-        lake.artifact("narrative_encoder", WORD_VECTORS).replace(encoder.to_rows(spark))
-    index = ChunkIndex(lake, encoder)
+        index = ChunkIndex(lake).with_learned_encoder(textual)
     index.rebuild(textual)
-    return index.vectors().withColumn("encoder", F.lit(encoder.name.partition(":")[0]))
+    return index.vectors().withColumn("encoder", F.lit(index.encoder.KIND))
 
 
 def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:

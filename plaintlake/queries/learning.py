@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from plaintlake.functions.text import is_filled
 from plaintlake.functions.times import parse_timestamp
 from plaintlake.models import classifiers, themes
-from plaintlake.models.kmeans import CENTRES, Clusters
-from plaintlake.models.latent_encoder import WORD_VECTORS, LatentEncoder
+from plaintlake.models.kmeans import Clusters
+from plaintlake.models.latent_encoder import LatentEncoder
 from plaintlake.models.projection import Projection
+from plaintlake.models.store import save_model
 from plaintlake.operators.skew import use_all_cores
 from plaintlake.queries.inputs import scratch_lake, table, tables
 from plaintlake.retrieval.encoders import embed
-from plaintlake.retrieval.vectors import MATRIX
-from plaintlake.session import scratch_folder
 
 # Both classifiers learn from the past and are applied to what came after.
 PRODUCT_TRAINING_END = datetime(2024, 8, 1, tzinfo=timezone.utc)
@@ -28,7 +27,7 @@ def reduce_vector_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-zero chunk vector in the 32 directions that keep the most spread."""
     vectors = table(spark, data_dir, "chunk_vectors")
     projection = Projection.fit(vectors, 32)
-    scratch_lake(spark).artifact("projection", MATRIX).replace(projection.to_rows(spark))
+    save_model(scratch_lake(spark), "projection", projection)
     return projection.apply(vectors)
 
 
@@ -36,7 +35,7 @@ def cluster_chunk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-zero chunk vector's place among 20 clusters."""
     vectors = table(spark, data_dir, "chunk_vectors")
     clusters = Clusters.fit(vectors, 20)
-    scratch_lake(spark).artifact("cluster_centres", CENTRES).replace(clusters.to_rows(spark))
+    save_model(scratch_lake(spark), "clusters", clusters)
     return clusters.assign(vectors)
 
 
@@ -44,7 +43,7 @@ def fit_narrative_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every narrative as 64 values, from an encoder learned on the narratives alone."""
     texts = use_all_cores(table(spark, data_dir, "feedback_textual").select("feedback_key", "text"))
     encoder = LatentEncoder.fit(texts)
-    scratch_lake(spark).artifact("narrative_encoder", WORD_VECTORS).replace(encoder.to_rows(spark))
+    save_model(scratch_lake(spark), "narrative_encoder", encoder)
     return embed(texts, "text", encoder).drop("text")
 
 
@@ -59,7 +58,7 @@ def classify_product_from_narrative(spark: SparkSession, data_dir: str) -> DataF
     is_example = (F.col("created_at") < PRODUCT_TRAINING_END) & is_filled(F.col("product"))
     model = classifiers.fit_product_model(textual.where(is_example))
     if model:
-        model.save(f"{scratch_folder(spark, 'models')}/product")
+        save_model(scratch_lake(spark), "product_model", model)
     return classifiers.predict_products(model, textual.where(~is_example)).drop("created_at", "text")
 
 
@@ -70,6 +69,6 @@ def predict_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
     is_example = (F.col("consumer_disputed").isin("Yes", "No") & in_time).eqNullSafe(True)
     model = classifiers.fit_dispute_model(staged.where(is_example))
     if model:
-        model.save(f"{scratch_folder(spark, 'models')}/disputes")
+        save_model(scratch_lake(spark), "dispute_model", model)
     scored = classifiers.predict_disputes(model, staged.where(~is_example))
     return scored.select("complaint_id", "date_received", "consumer_disputed", "dispute_probability")

@@ -94,13 +94,15 @@ class OnnxSentenceEncoder:
     ``max_tokens`` tokens is run in several windows, so none of it is cut off.
     """
 
+    KIND = "onnx"
+
     folder: str
     width: int = 384
     max_tokens: int = 256
 
     @property
     def name(self) -> str:
-        return f"onnx:{self.folder.rstrip('/').rpartition('/')[2]}"
+        return f"{self.KIND}:{self.max_tokens}:{self.folder}"
 
     def load(self) -> EncodeBatch:
         import onnxruntime

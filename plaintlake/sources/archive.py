@@ -10,11 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaintlake.session import session_settings
 from plaintlake.sources import filesystem
 
 # A name that a file system would refuse, or Spark would hide or decompress, is stored as this mark plus hex.
 _ESCAPED = "escaped~"
 
+# A row is a whole file, so the usual batches of thousands of rows could outgrow a task's memory.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+}
+
 
 def restore_inbox(archive: DataFrame, folder: str) -> int:
     """Write each row's ``content`` into the empty ``folder`` under its ``file_name``, and count the files.
@@ -37,7 +44,8 @@ def restore_inbox(archive: DataFrame, folder: str) -> int:
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = archive.select("file_name", "content").mapInArrow(write, "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    with session_settings(archive.sparkSession, _SMALL_BATCHES):
+        return written.agg(F.sum("files")).first()[0] or 0
 
 
 def _stored_name(name: str) -> str:

@@ -20,6 +20,8 @@ from plaintlake.sources.lake import Lake
 from plaintlake.streaming.runner import Schedule
 
 _DELIVERY = ("ingested_at", "load_id", "row_num")
+# Each batch adds a folder of waiting rows. Beyond this many, all are taken up and so become one.
+_WAITING_FOLDERS = 32
 
 
 class StreamingPromotion:
@@ -40,7 +42,9 @@ class StreamingPromotion:
                 return
             schedule.append_once(self.undated, batch.where("created_at IS NULL"), batch_id)
             closed = self.lake.audit.read().where(F.col("status") != STARTED).select("load_id", "status")
-            released = self.waiting.folders_holding(closed.select("load_id"))
+            released = self.waiting.folders()
+            if len(released) <= _WAITING_FOLDERS:
+                released = self.waiting.folders_holding(closed.select("load_id"))
             rows = batch.where("created_at IS NOT NULL").unionByName(self.waiting.read(released))
             rows = join_lookup(rows, closed, ["load_id"], spread_by="row_num", how="left")
             incoming = _fold(_as_silver_rows(rows.where(F.col("status") == SUCCESS)))

@@ -26,6 +26,8 @@ def test_step_by_step(run, inbox):
     assert "write-" in run("tidy")
     found = run("search", "rate", "--company", "Bolt")
     assert "Rateraised" in found and "Chargedtwice" not in found
+    assert "|chunk_index|4|" in run("reindex", "--learn", "--chunk-size", "12", "--overlap", "2")
+    assert "|Chargedtwic|" in run("search", "charged", "--hits", "1")
     assert "|4|" in run("sql", "SELECT sum(feedback_count) FROM gold.daily_product_counts")
     assert "|silver.feedback_textual|2|" in run("status")
 

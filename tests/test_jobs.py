@@ -80,7 +80,7 @@ def test_a_contract_file_can_validate_columns_that_bronze_lacks(lake, inbox, tmp
 
 
 def test_a_load_that_raises_is_closed_as_failed(lake, inbox):
-    with failing_commit(3, OSError), pytest.raises(OSError):
+    with failing_commit(3, OSError, after=True), pytest.raises(OSError):
         ingest.load_with_contract(lake, deliver(inbox), STRICT)
     assert lake.audit.read().select("status", "error").collect() == [("error", "OSError: simulated failure")] * 2
     assert not lake.bronze.read().isEmpty() and promote.promote_backlog(lake).isEmpty()

@@ -5,17 +5,16 @@ The narratives are made up for the tests.
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from plaintlake import schemas
 from plaintlake.models import classifiers
-from plaintlake.models.kmeans import CENTRES, Clusters
-from plaintlake.models.latent_encoder import WORD_VECTORS, LatentEncoder
+from plaintlake.models.kmeans import Clusters
+from plaintlake.models.latent_encoder import LatentEncoder
 from plaintlake.models.projection import Projection
+from plaintlake.models.store import load_model, save_model
 from plaintlake.models.themes import describe_themes
 from plaintlake.queries.inputs import table
 from plaintlake.retrieval.encoders import embed
-from plaintlake.retrieval.vectors import MATRIX
 from tests.helpers import assert_same_rows, at, fetch, frame
 
 
@@ -24,17 +23,16 @@ def vector_rows(spark, vectors):
     return spark.createDataFrame(rows, "doc_id string, chunk_id bigint, embedding array<float>")
 
 
-def through_storage(lake, model, schema):
-    stored = lake.artifact("model", schema)
-    stored.replace(model.to_rows(lake.spark))
-    return type(model).from_rows(stored.read())
+def through_storage(lake, model):
+    save_model(lake, type(model).__name__, model)
+    return load_model(lake, type(model).__name__, type(model))
 
 
 def test_stored_clusters_and_projections_apply_alike(spark, lake, sample_dir):
     vectors = table(spark, sample_dir, "chunk_vectors")
     clusters, projection = Clusters.fit(vectors, 5), Projection.fit(vectors.repartition(40), 4)
-    assert_same_rows(through_storage(lake, clusters, CENTRES).assign(vectors), clusters.assign(vectors))
-    assert_same_rows(through_storage(lake, projection, MATRIX).apply(vectors), projection.apply(vectors))
+    assert_same_rows(through_storage(lake, clusters).assign(vectors), clusters.assign(vectors))
+    assert_same_rows(through_storage(lake, projection).apply(vectors), projection.apply(vectors))
     assert np.allclose(projection.mean, Projection.fit(vectors, 4).mean)
 
 
@@ -46,7 +44,7 @@ def test_there_is_one_cluster_per_direction_if_they_are_few(spark):
 def test_a_learned_encoder_relates_words_that_occur_together(spark, lake):
     texts = ["mortgage escrow", "escrow lender", "mortgage lender", "card limit", "limit swipe", "card swipe"]
     encoder = LatentEncoder.fit(spark.createDataFrame([(text,) for text in texts], "text string"), width=2)
-    stored = through_storage(lake, encoder, WORD_VECTORS)
+    stored = through_storage(lake, encoder)
     questions = spark.createDataFrame([("MORTGAGE",), ("escrow",), ("swipe",), ("unknown",), (None,)], "text string")
     encoded = fetch(embed(questions, "text", stored))
     mortgage, escrow, swipe, unknown, null = np.array([row["embedding"] for row in encoded])
@@ -54,11 +52,11 @@ def test_a_learned_encoder_relates_words_that_occur_together(spark, lake):
     assert mortgage @ escrow > 0.99 and abs(mortgage @ swipe) < 0.01 and not unknown.any() and not null.any()
 
 
-def test_a_saved_product_model_works_on_raw_rows(spark, tmp_path):
+def test_a_saved_product_model_works_on_raw_rows(spark, lake):
     examples = spark.createDataFrame([("late escrow", "Loan"), ("card limit", "Card"), ("", "")], ["text", "product"])
-    classifiers.fit_product_model(examples).save(str(tmp_path / "model"))
+    model = through_storage(lake, classifiers.fit_product_model(examples))
     rows = spark.createDataFrame([("my CARD",), ("escrow!",)], "text string")
-    predicted = fetch(classifiers.predict_products(PipelineModel.load(str(tmp_path / "model")), rows))
+    predicted = fetch(classifiers.predict_products(model, rows))
     assert [row["predicted_product"] for row in predicted] == ["Card", "Loan"]
 
 

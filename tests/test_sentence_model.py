@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from plaintlake.plans.index import ChunkIndex
 from plaintlake.queries.indexing import SENTENCE_MODEL_SETTING, embed_with_sentence_model
+from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import OnnxSentenceEncoder, embed
 from plaintlake.session import session_settings
 from tests.brute_force import unit
@@ -61,3 +63,9 @@ def test_the_configured_model_builds_the_index(spark, sample_dir, model_folder):
     with session_settings(spark, {SENTENCE_MODEL_SETTING: model_folder, f"{SENTENCE_MODEL_SETTING}.width": "4"}):
         rows = fetch(embed_with_sentence_model(spark, sample_dir))
     assert {(row["encoder"], len(row["embedding"])) for row in rows} == {("onnx", 4)}
+
+
+def test_a_stored_index_remembers_its_model(lake, model_folder):
+    index = ChunkIndex(lake, OnnxSentenceEncoder(f"file:{model_folder}", width=4, max_tokens=9), Chunking(50, 5))
+    index.rebuild()
+    assert ChunkIndex.as_stored(lake) == index
