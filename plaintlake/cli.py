@@ -22,6 +22,7 @@ from plaintlake.sources.csv_files import CsvFiles
 from plaintlake.sources.json_lines import export_json
 from plaintlake.sources.lake import Lake
 from plaintlake.streaming.loading import watch_inbox
+from plaintlake.streaming.promotion import StreamingPromotion
 from plaintlake.streaming.runner import Schedule
 
 Options = argparse.Namespace
@@ -46,7 +47,7 @@ def load_bulk(lake: Lake, options: Options) -> DataFrame:
 
 def watch(lake: Lake, options: Options) -> DataFrame:
     """Load files as they arrive in a folder."""
-    schedule = Schedule(f"{lake.root}/_streams/{options.name}", options.every)
+    schedule = Schedule(f"{lake.root}/_streams/watch-{options.name}", options.every)
     ingest.refuse_empty_files(lake, options.source)
     watch_inbox(lake, options.source, _contract(options), schedule).awaitTermination()
     return _outcomes(lake.audit.read())
@@ -59,6 +60,13 @@ def promote_loads(lake: Lake, options: Options) -> DataFrame:
     return promote.promote_load(lake, options.load_id)
 
 
+def follow(lake: Lake, options: Options) -> DataFrame:
+    """Merge rows into silver as they land in bronze."""
+    schedule = Schedule(f"{lake.root}/_streams/promotion", options.every)
+    StreamingPromotion(lake).start(lake.bronze.stream_appends(), schedule).awaitTermination()
+    return status(lake, options)
+
+
 def run(lake: Lake, options: Options) -> DataFrame:
     """Load, promote and publish, then show the newest daily product counts."""
     return gold.newest_counts(chains.files_to_gold(lake, options.source, _contract(options)))
@@ -128,9 +136,10 @@ def _contract(options: Options) -> ColumnContract:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    files, rules = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    files, rules, pace = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     files.add_argument("source", help="a CSV file, a folder or a glob")
     rules.add_argument("--contract", default="strict", help="strict, lenient, mixed_layouts or a .yml file")
+    pace.add_argument("--every", help="such as '1 minute'; without it, stop when the input is worked through")
 
     parser = argparse.ArgumentParser(prog="plaintlake", description=__doc__)
     parser.add_argument("--root", required=True, help="the storage root of the lake")
@@ -146,12 +155,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("preview", preview, files)
     command("load", load, files, rules)
     command("load-bulk", load_bulk, files)
-    watching = command("watch", watch, files, rules)
-    watching.add_argument("--every", help="such as '1 minute'; without it, stop when the folder is worked through")
+    watching = command("watch", watch, files, rules, pace)
     watching.add_argument("--name", default="inbox", help="keeps the progress of several watched folders apart")
     which = command("promote", promote_loads).add_mutually_exclusive_group()
     which.add_argument("--load-id")
     which.add_argument("--backlog", action="store_true")
+    command("follow", follow, pace)
     command("run", run, files, rules)
     command("index", index)
     rebuilding = command("reindex", reindex)

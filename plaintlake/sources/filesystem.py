@@ -8,6 +8,9 @@ from urllib.parse import quote, unquote, urlsplit
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# By default, a file stream ignores a file that is a week older than the newest it has seen.
+STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from plaintlake.schemas import Schema
 from plaintlake.sources import catalog, filesystem
 
+_APPENDED, _REWRITTEN = "write-append_", "write-swap_"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -75,6 +77,15 @@ class Table:
         folder = F.regexp_extract("_metadata.file_path", r"/(write-\w+(?:/\w+=-?\d+)?)/[^/]+$", 1)
         return rows.withColumn("_folder", folder)
 
+    def stream_appends(self, files_per_batch: int = 10_000) -> DataFrame:
+        """Appended rows as a stream, which compaction and other rewrites don't disturb.
+
+        It shows rows as soon as they are written, so also those of a load that then fails.
+        """
+        reader = self.spark.readStream.schema(self.schema.ddl)
+        reader = reader.options(**filesystem.STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
+        return reader.parquet(f"{filesystem.escape_glob(self.path)}/{_APPENDED}*")
+
     def folders_holding(self, keys: DataFrame, partitions: Collection[int] | None = None) -> list[str]:
         """The folders with a row that matches ``keys`` in all of its columns. Only those columns are read."""
         candidates = self.folders(partitions)
@@ -110,18 +121,16 @@ class Table:
             catalog.register(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
-        return self.rewrite([], rows, notes)
+        """Add ``rows``, update the notes, and return the new folders."""
+        return self._swap([], self._write(rows, _APPENDED), notes)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
+        """Put ``rows`` in the place of the whole table."""
         return self.rewrite(self.folders(), rows, notes)
 
     def rewrite(self, folders: Sequence[str], rows: DataFrame, notes: Mapping | None = None) -> list[str]:
         """Put ``rows`` in the place of ``folders``, update the notes, and return the new folders."""
-        added = self._write(rows)
-        snapshot = self._commit(folders, added, notes or {})
-        if self.catalog_name and catalog.is_registered(self.spark, self.catalog_name, self.path):
-            catalog.switch(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, folders)
-        return added
+        return self._swap(folders, self._write(rows, _REWRITTEN), notes)
 
     def attach(self, rows: DataFrame) -> str:
         """Store a small side table, such as a model. Put the returned name into the notes of the rows it belongs to."""
@@ -132,8 +141,8 @@ class Table:
     def attachment(self, name: str, schema: Schema) -> DataFrame:
         return self.spark.read.schema(schema.ddl).parquet(filesystem.escape_glob(f"{self.path}/{name}"))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write-{uuid.uuid4().hex[:16]}"
+    def _write(self, rows: DataFrame, prefix: str) -> list[str]:
+        folder = f"{prefix}{uuid.uuid4().hex[:16]}"
         absent = {name: F.lit(None) for name in self.hidden if name not in rows.columns}
         types = {**self.schema.types, **self.hidden}
         rows = rows.withColumns(absent).selectExpr(*[f"CAST(`{name}` AS {kind})" for name, kind in types.items()])
@@ -148,6 +157,12 @@ class Table:
         rows.write.partitionBy(layout.name).parquet(f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.path}/{folder}", "*=*")]
 
+    def _swap(self, removed: Sequence[str], added: list[str], notes: Mapping | None) -> list[str]:
+        snapshot = self._commit(removed, added, notes or {})
+        if self.catalog_name and catalog.is_registered(self.spark, self.catalog_name, self.path):
+            catalog.switch(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, removed)
+        return added
+
     def _commit(self, removed: Sequence[str], added: Sequence[str], notes: Mapping) -> Snapshot:
         current, gone = self.snapshot(), set(removed)
         if not gone <= set(current.folders):

@@ -9,12 +9,11 @@ from plaintlake.contract import ColumnContract
 from plaintlake.plans import ingest
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.sources.csv_files import CsvFiles, literal_paths
+from plaintlake.sources.filesystem import STREAM_OPTIONS
 from plaintlake.sources.lake import Lake
 from plaintlake.streaming.runner import Schedule
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default a file stream ignores a file that is a week older than the newest it has seen.
-_ANY_AGE = "36500d"
 
 
 def watch_inbox(
@@ -26,8 +25,8 @@ def watch_inbox(
     that is replayed after a crash loads just those of its files that hadn't succeeded. Spark's file
     stream passes over files of no bytes; ``ingest.refuse_empty_files`` audits those.
     """
-    reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFileAge", _ANY_AGE)
-    arrivals = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder)
+    reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    arrivals = reader.options(**STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         paths = literal_paths([row[0] for row in batch.collect()])

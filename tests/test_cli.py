@@ -37,3 +37,9 @@ def test_watching_then_running_the_chain(spark, run, inbox, tmp_path):
     assert "|success|2|6|5|" in run("watch", folder, "--contract", "lenient")
     exported = run("--json", str(tmp_path / "out"), "run", folder, "--contract", "lenient").strip()
     assert sum(row.feedback_count for row in spark.read.json(exported).collect()) == 4
+
+
+def test_following_bronze(run, inbox):
+    assert "|silver.feedback_textual|0|" in run("follow")
+    run("load", deliver(inbox))
+    assert "|silver.feedback_textual|2|" in run("follow")

@@ -10,6 +10,7 @@ from plaintlake.operators.silver import successful_loads
 from plaintlake.plans.chains import files_to_silver
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.plans.ingest import refuse_empty_files, resume
+from plaintlake.plans.maintenance import compact
 from plaintlake.plans.promote import read_silver
 from plaintlake.queries import indexing_sql, streams_sql
 from plaintlake.queries.inputs import table, tables
@@ -110,6 +111,15 @@ def test_complaint_status_with_compaction(spark, lake, folder, schedule):
     assert len(monitor.status.table.folders()) <= 2
 
 
+def test_a_stream_of_appends_ignores_compaction(spark, lake, folder, schedule):
+    monitor, bronze = monitors.ComplaintStatus(lake), table(spark, folder, "bronze_feedback")
+    for rows in (bronze.where("row_num < 100"), bronze.where("row_num >= 100")):
+        lake.bronze.append(rows)
+        compact(lake.bronze)
+        monitor.start(lake.bronze.stream_appends(), schedule).awaitTermination()
+    assert_same_rows(monitor.read(), run_sql(folder, streams_sql.COMPLAINT_STATUS).to_pylist())
+
+
 def test_reject_rates(spark, lake, folder, schedule):
     rates = monitors.RejectRates(lake)
     streams = [replay(table(spark, folder, name)) for name in ("bronze_feedback", "bronze_rejects")]
