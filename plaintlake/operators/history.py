@@ -25,7 +25,7 @@ def redelivery_changes(bronze: DataFrame, audit: DataFrame) -> DataFrame:
     deliveries = join_lookup(rows, successful_loads(audit).select("load_id"), ["load_id"], "row_num", "left_semi")
     previous = F.col("previous")
     return (
-        sequence_rows(deliveries, "feedback_id", order, "delivery_no", carry=["load_id", *compared])
+        sequence_rows(materialize(deliveries), "feedback_id", order, "delivery_no", carry=["load_id", *compared])
         .where("delivery_no > 1")
         .select(
             "feedback_id",

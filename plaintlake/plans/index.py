@@ -11,11 +11,12 @@ from plaintlake.models.latent_encoder import LatentEncoder
 from plaintlake.models.store import load_model, save_model
 from plaintlake.operators.gold import retrieval_source
 from plaintlake.operators.ordering import number_sorted, sort_in_slices
-from plaintlake.operators.skew import use_all_cores
+from plaintlake.operators.skew import broadcast_if_small, use_all_cores
 from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import Encoder, HashingEncoder, OnnxSentenceEncoder, embed
 from plaintlake.retrieval.search import HIT_METADATA, encode_questions, filtered_search, nearest_chunks
 from plaintlake.schemas import CHUNK_METADATA, TEXTUAL
+from plaintlake.session import materialize
 from plaintlake.sources.lake import Lake
 
 _FILTERS = {"company": "string", "product": "string", "created_from": "timestamp", "created_before": "timestamp"}
@@ -75,9 +76,15 @@ class ChunkIndex:
         self.lake.chunk_index.replace(rows, notes)
 
     def extend(self, textual: DataFrame | None = None) -> None:
-        """Encode and add only those narratives that the index lacks."""
+        """Encode and add those narratives that the index lacks: from a batch, or else from all of silver."""
         indexed = self.read().where("chunk_id = 0").select(F.col("doc_id").alias("feedback_key"))
-        self.append(self._narratives(textual).join(indexed, "feedback_key", "left_anti"))
+        narratives = self._narratives(textual)
+        if textual is None and self.size():
+            # Most of silver is indexed already. Finding the new keys first keeps its texts out of the shuffle.
+            new_keys = materialize(narratives.select("feedback_key").join(indexed, "feedback_key", "left_anti"))
+            self.append(narratives.join(broadcast_if_small(new_keys), "feedback_key", "left_semi"))
+        else:
+            self.append(narratives.join(indexed, "feedback_key", "left_anti"))
 
     def append(self, textual: DataFrame, notes: dict | None = None) -> None:
         """Encode and add narratives that are known to be new, storing ``notes`` in the same step."""

@@ -33,9 +33,9 @@ def read_silver(lake: Lake) -> DataFrame:
 
 
 def bronze_near(lake: Lake, loads: DataFrame) -> DataFrame:
-    """The part of bronze that can hold rows of ``loads``; other folders aren't even listed."""
-    buckets = loads.agg(F.collect_set(load_bucket())).first()[0]
-    return lake.bronze.read(lake.bronze.folders(buckets))
+    """The part of bronze that can hold rows of ``loads``: their folders, and in those their range of ids."""
+    buckets, least, greatest = loads.agg(F.collect_set(load_bucket()), F.min("load_id"), F.max("load_id")).first()
+    return lake.bronze.read(lake.bronze.folders(buckets)).where(F.col("load_id").between(least, greatest))
 
 
 def promote_load(
@@ -51,7 +51,7 @@ def promote_load(
     if load_id is not None and load.isEmpty():
         raise ValueError(f"{load_id} is not a successful load")
     load = load.select("load_id", F.lit(0).alias("turn"), F.lit(now or utc_now()).alias("seen_at"))
-    rows = bronze_near(lake, load).where(chosen)
+    rows = bronze_near(lake, load)
     if refuse_repeats:
         enforce(silver.split_and_key(rows), Schema({}, key=tuple(silver.KEY)))
     return promote(lake, load, rows)

@@ -6,6 +6,7 @@ therefore lives in RocksDB, where it can outgrow the executors' memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -116,7 +117,8 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Feed a whole table through a streaming job, as a backfill does, in about ``batches`` micro-batches."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'replay')}/rows"
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    rows_per_file = math.ceil(rows.count() / batches / max(rows.rdd.getNumPartitions(), 1))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = spark.read.format("binaryFile").load(filesystem.escape_glob(folder)).count()
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
     return reader.parquet(filesystem.escape_glob(folder))

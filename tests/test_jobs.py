@@ -102,6 +102,16 @@ def test_the_chain_to_search_survives_a_crash_at_any_step(spark, lake, inbox, co
     assert sorted((load["status"], load["rowcount_silver"]) for load in loads) == [("success", 2), ("success", 3)]
 
 
+def test_the_chain_to_search_indexes_only_what_a_new_file_adds(spark, lake, inbox):
+    index, question = ChunkIndex(lake), spark.sql("SELECT 1L AS request_id, 'fee' AS query_text")
+    chains.files_to_search(index, deliver(inbox), STRICT, question)
+    before = fetch(index.read())
+    deliver(inbox, {"third.csv": FILES["second.csv"] + "6,2024-05-01,Card,Acme,Web,Hidden fee\n"})
+    assert chains.files_to_search(index, str(inbox), STRICT, question, k=1).first().feedback_id == "6"
+    assert index.size() == index.read().count() == 3
+    assert_same_rows(index.read().where("vector_id < 2"), before)
+
+
 def test_the_chain_to_gold_takes_up_new_files_only(lake, inbox):
     def counts():
         rows = fetch(chains.files_to_gold(lake, str(inbox), LENIENT))

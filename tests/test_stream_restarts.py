@@ -128,6 +128,7 @@ def test_reject_rates(spark, lake, folder, schedule):
 
 
 def test_saved_search_alerts(spark, lake, folder, schedule):
-    alerts, vectors = monitors.SavedSearchAlerts(lake), replay(table(spark, folder, "chunk_vectors"))
+    alerts = monitors.SavedSearchAlerts(lake)
+    vectors = replay(table(spark, folder, "chunk_vectors").sortWithinPartitions("chunk_id"))
     run_with_a_crash(lambda: [alerts.start(vectors, table(spark, folder, "search_requests"), schedule)])
     assert_same_rows(alerts.read(), run_sql(folder, streams_sql.SAVED_SEARCH_ALERTS).to_pylist())
