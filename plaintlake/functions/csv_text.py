@@ -33,6 +33,7 @@ def decode(content: Column, starts_file: Column | bool = True) -> Column:
 
 
 def split_records(text: Column) -> Column:
+    """The text of every record, the header first."""
     return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
 
 

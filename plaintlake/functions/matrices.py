@@ -19,6 +19,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) ->
 
 
 def from_matrix(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:
+    """A matrix as a column of lists, one per row."""
     rows, width = matrix.shape
     offsets = pa.array(np.arange(rows + 1, dtype=np.int64) * width, pa.int32())
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype).ravel())

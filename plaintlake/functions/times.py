@@ -59,6 +59,7 @@ def utc_day_sql(column: str) -> str:
 
 
 def utc_day(column: str) -> Column:
+    """Midnight UTC of a timestamp column."""
     return F.expr(utc_day_sql(column))
 
 

@@ -24,6 +24,7 @@ def closeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per point, the number of its nearest centre."""
     starts = range(0, max(len(points), 1), _POINTS_AT_ONCE)
     return np.concatenate([closeness(points[at : at + _POINTS_AT_ONCE], centres).argmax(axis=1) for at in starts])
 

@@ -42,9 +42,11 @@ class Projection:
         return cls(mean, np.ascontiguousarray(axes.T[::-1][:width]))
 
     def coordinates(self, units: np.ndarray) -> np.ndarray:
+        """Unit vectors, of chunks or of questions, along the directions."""
         return (units - self.mean) @ self.directions.T
 
     def restore(self, coordinates: np.ndarray) -> np.ndarray:
+        """The vectors that ``coordinates`` stand for, less what the projection lost."""
         return coordinates @ self.directions + self.mean
 
     def apply(self, vectors: DataFrame) -> DataFrame:

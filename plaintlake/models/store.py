@@ -29,6 +29,7 @@ Model = TypeVar("Model", bound=TableModel | PipelineModel)
 
 
 def save_model(lake: Lake, name: str, model: TableModel | PipelineModel) -> None:
+    """Store a model of this library or of Spark ML."""
     if isinstance(model, PipelineModel):
         table, folder = lake.artifact(name, _SAVED_PIPELINE), f"model-{uuid.uuid4().hex[:16]}"
         model.save(f"{table.path}/{folder}")
@@ -38,6 +39,7 @@ def save_model(lake: Lake, name: str, model: TableModel | PipelineModel) -> None
 
 
 def load_model(lake: Lake, name: str, kind: type[Model]) -> Model:
+    """The model last saved under ``name``, which must be of the class ``kind``."""
     table = lake.artifact(name, _SAVED_PIPELINE if kind is PipelineModel else kind.SCHEMA)
     if not table.folders():
         raise FileNotFoundError(f"{lake.root} holds no model named {name}")

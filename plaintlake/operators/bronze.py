@@ -143,6 +143,7 @@ def route_records(validated: DataFrame, load_id: Column, now: datetime) -> tuple
 
 
 def stamp_lineage(rows: DataFrame, load_id: Column, now: datetime) -> DataFrame:
+    """Note which load brought each row, from which ``source_path``, and when."""
     return rows.withColumns({"load_id": load_id, "source_file": F.col("source_path"), "ingested_at": F.lit(now)})
 
 

@@ -31,6 +31,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 
 def sort_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """A global sort in which each task holds one range of ``order``."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

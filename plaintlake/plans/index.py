@@ -68,6 +68,7 @@ class ChunkIndex:
         return self.read().select(CHUNK_METADATA.columns)
 
     def size(self) -> int:
+        """The number of stored vectors, which is also the next ``vector_id``."""
         return self.lake.chunk_index.snapshot().notes.get("vectors", 0)
 
     def rebuild(self, textual: DataFrame | None = None) -> None:

@@ -38,6 +38,7 @@ def publish_views(lake: Lake) -> None:
 
 
 def read_view(lake: Lake, view: str) -> DataFrame:
+    """A published view, read through its catalog name."""
     return lake.spark.table(lake.name(VIEWS[view][0], view))
 
 

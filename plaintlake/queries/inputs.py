@@ -46,10 +46,12 @@ def silver_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both silver tables as one, told apart by ``kind``."""
     return all_feedback(*silver_tables(spark, data_dir))
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
+    """An empty lake with namespaces of its own. Its files last until the application ends."""
     return Lake(spark, scratch_folder(spark, "lake"), prefix=f"scratch_{uuid.uuid4().hex[:8]}_")
 
 

@@ -22,6 +22,7 @@ _UNRATED = [column for column in CANONICAL_TYPES if column != "rating"]
 
 
 def landed_records(lake: Lake, columns: list[str] = _UNRATED) -> DataFrame:
+    """Stored bronze rows by file name and place in the file."""
     return lake.bronze.read().select(file_name("source_file"), "row_num", *columns)
 
 

@@ -13,6 +13,7 @@ def stripped(column: str) -> str:
 
 
 def instant(column: str) -> str:
+    """The timestamp that a date cell names, or null."""
     value = stripped(column)
     plain = f"replace({value}, 'Z', '')"
     minute, second = r"([01]?\d|2[0-3]):[0-5]?\d", r":[0-5]?\d"

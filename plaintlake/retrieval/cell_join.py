@@ -125,5 +125,6 @@ def first_copies(documents: DataFrame, copies: int) -> DataFrame:
 
 
 def rank_related(pairs: DataFrame, k: int) -> DataFrame:
+    """Each document's ``k`` best partners with ``hit_rank``. Ties go to the least id."""
     ranked = top_per_group(pairs, ["doc_id"], [F.desc("score"), "related_doc_id"], k, "hit_rank")
     return ranked.select("doc_id", "hit_rank", "related_doc_id", "score")

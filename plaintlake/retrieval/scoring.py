@@ -85,10 +85,12 @@ class Scorer:
 
 
 def keep_best(k: int) -> Keep:
+    """Keep each request's ``k`` best chunks of a batch, which include all of its best overall."""
     return lambda requests, chunks, scores: best_per_row(scores, k)
 
 
 def keep_from(threshold: float) -> Keep:
+    """Keep every pair that scores at least ``threshold``."""
     return lambda requests, chunks, scores: scores >= threshold
 
 

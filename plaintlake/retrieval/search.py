@@ -27,6 +27,7 @@ HIT_METADATA = ("feedback_id", "created_at", "company", "product", "issue")
 
 
 def as_documents(silver_rows: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """Some columns of silver rows, under the ``doc_id`` that their chunks carry."""
     return silver_rows.select(F.col("feedback_key").alias("doc_id"), *columns)
 
 

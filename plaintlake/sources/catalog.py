@@ -19,6 +19,7 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 
 
 def register(spark: SparkSession, name: str, path: str, schema: Schema, live: Sequence[str]) -> None:
+    """Give the table at ``path`` the name ``name``. Safe to repeat."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name}_folders ({schema.ddl}, folder string) USING parquet "
         f"PARTITIONED BY (folder) LOCATION {_literal(path)}"

@@ -39,6 +39,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob, sorted."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return [match.getPath().getName() for match in system.globStatus(location) or ()]
 

@@ -37,6 +37,8 @@ class StreamingPromotion:
         self.waiting = lake.artifact("bronze_awaiting_audit", BRONZE)
 
     def start(self, bronze: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow a stream of bronze rows, such as ``lake.bronze.stream_appends()``."""
+
         def promote(batch: DataFrame, batch_id: int) -> None:
             if schedule.has_stored(self.waiting, batch_id):
                 return

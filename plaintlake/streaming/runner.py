@@ -49,6 +49,7 @@ class Schedule:
             return writer.start()
 
     def branch(self, name: str) -> Schedule:
+        """The schedule of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def mark(self, batch_id: int) -> dict:
@@ -56,7 +57,11 @@ class Schedule:
         return {self.checkpoint: batch_id}
 
     def has_stored(self, table: Table, batch_id: int) -> bool:
-        return batch_id <= table.snapshot().notes.get(self.checkpoint, -1)
+        """Whether this batch is a replay. Only the last one can be, so an older number means lost progress."""
+        last = table.snapshot().notes.get(self.checkpoint, -1)
+        if batch_id < last:
+            raise RuntimeError(f"{self.checkpoint} is at batch {batch_id}, but {table.path} has batch {last}")
+        return batch_id == last
 
     def append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch unless it is a replay."""

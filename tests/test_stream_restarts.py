@@ -14,12 +14,13 @@ from plaintlake.plans.maintenance import compact
 from plaintlake.plans.promote import read_silver
 from plaintlake.queries import indexing_sql, streams_sql
 from plaintlake.queries.inputs import table, tables
+from plaintlake.schemas import STAGING
 from plaintlake.streaming import loading, monitors
 from plaintlake.streaming.promotion import StreamingPromotion
 from plaintlake.streaming.runner import RunningTable, Schedule, await_all, replay
 from tests import awkward_tables
 from tests.deliveries import FILES, deliver
-from tests.helpers import assert_same_rows, failing_commit, fetch, run_sql
+from tests.helpers import assert_same_rows, failing_commit, fetch, frame, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,15 @@ def run_with_a_crash(start, commit=2):
     await_all(start())
 
 
+def test_a_checkpoint_that_was_reset_is_refused_rather_than_skipped(spark, lake, schedule):
+    rows = frame(spark, STAGING, [{}])
+    for batch_id in (0, 1, 1):
+        schedule.append_once(lake.staging, rows, batch_id)
+    assert lake.staging.read().count() == 2
+    with pytest.raises(RuntimeError, match="is at batch 0"):
+        schedule.append_once(lake.staging, rows, 0)
+
+
 def test_inbox(lake, inbox, schedule):
     def start():
         return [loading.watch_inbox(lake, str(inbox), ColumnContract.bundled("strict"), schedule, files_per_batch=1)]
