@@ -50,6 +50,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder inside the shared folder, which lasts until the block ends."""
+    with filesystem.folder_for_block(spark, shared_folder(spark), label) as folder:
+        yield folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)

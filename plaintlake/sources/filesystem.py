@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote, urlsplit
 
 from pyarrow import fs as arrow_fs
@@ -38,6 +41,17 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a new random name in ``parent``, and remove that folder when the block ends."""
+    made = make_temporary_folder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    system, location = _resolve(spark, made)
+    try:
+        yield made
+    finally:
+        system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in ``folder`` that match a glob, sorted."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
