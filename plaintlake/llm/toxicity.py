@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintlake.llm.batches import byte_view, eight_byte_grams, owners, split_words, text_function
+from plaintlake.llm.batches import (
+    bounded_slices,
+    byte_view,
+    eight_byte_grams,
+    owners,
+    sorted_set,
+    split_words,
+    text_function,
+)
 from plaintlake.llm.network import sigmoid
 from plaintlake.llm.tables import labelled_sample, workspace
 
@@ -24,7 +32,9 @@ GRAM_BYTES = (3, 4, 5)
 
 _TEXTS_PER_STEP = 32
 _MOST_EPOCHS = 20
-_EMBEDDING_RATE, _SOFTMAX_RATE = 1.0, 0.1
+_EMBEDDING_RATE, _SOFTMAX_RATE = 0.3, 1.0
+# A subword's leaning to a label is judged as if it had this many more uses that lean nowhere.
+_NEUTRAL_USES = 20
 
 
 class _Bags(NamedTuple):
@@ -76,7 +86,7 @@ class SubwordClassifier:
         labels: DataFrame,
         rows_per_label: int = 4000,
         sample_bytes: int = 64 << 20,
-        steps: int = 600,
+        steps: int = 400,
         bucket_bits: int = 19,
         width: int = 8,
     ) -> SubwordClassifier:
@@ -113,10 +123,15 @@ class SubwordClassifier:
         return (self.weights[:, 1] - self.weights[:, 0]).astype(np.float32)
 
     def _train(self, texts: pa.Array, labels: np.ndarray, steps: int, chance: np.random.Generator) -> None:
-        """Minimise the cross-entropy with AdaGrad, whose step per bucket lets rare subwords learn as fast as others."""
+        """Minimise the cross-entropy with AdaGrad.
+
+        A few words in a hundred make a text toxic. With equal rates, the thousands of other subwords would learn the
+        sample by heart first, so a bucket's rate rises steeply with its leaning to one label.
+        """
         buckets = len(self.embeddings)
         margins, bucket_history = np.zeros((2, buckets), np.float32)
         weight_history, bias_history = 0.0, 0.0
+        rates = _EMBEDDING_RATE * _leaning(texts, labels, self._bucket_bits) ** 4
         order = np.concatenate([chance.permutation(len(texts)) for _ in range(_MOST_EPOCHS)])
         for rows in np.array_split(order, -(-len(order) // _TEXTS_PER_STEP))[:steps]:
             bags = _Bags.of(texts.take(rows), self._bucket_bits)
@@ -127,7 +142,7 @@ class SubwordClassifier:
             pull = bags.spread(error, buckets)[used].astype(np.float32)
 
             bucket_history[used] += pull**2 * np.mean(direction**2)
-            stride = _EMBEDDING_RATE * pull / np.sqrt(bucket_history[used] + 1e-8)
+            stride = rates[used] * pull / np.sqrt(bucket_history[used] + 1e-8)
             self.embeddings[used] = vectors - np.outer(stride, direction)
             to_weights, to_bias = np.outer(pull @ vectors, [-1, 1]), error.sum() * np.array([-1, 1])
             weight_history, bias_history = weight_history + to_weights**2, bias_history + to_bias**2
@@ -135,6 +150,19 @@ class SubwordClassifier:
             self.bias[:] -= _SOFTMAX_RATE * to_bias / np.sqrt(bias_history + 1e-12)
 
 
+def _leaning(texts: pa.Array, labels: np.ndarray, bucket_bits: int) -> np.ndarray:
+    """Per bucket, how far its log odds between the labels are from those of all buckets. A text counts a word once."""
+    uses = np.zeros((2, 1 << bucket_bits))
+    for part in bounded_slices(texts):
+        bags = _Bags.of(texts[part], bucket_bits)
+        text, word = np.divmod(sorted_set(bags.text_of_word * bags.words + bags.word), max(bags.words, 1))
+        for label, own in enumerate(uses):
+            by_word = np.bincount(word[labels[part][text] == label], minlength=bags.words)
+            own += np.bincount(bags.subword, by_word[bags.word_of_subword], len(own))
+    shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    return np.abs(np.diff(np.log(uses / shares + _NEUTRAL_USES), axis=0)[0]).astype(np.float32)
+
+
 def _collect(sample: DataFrame, limit: int) -> pa.Table:
     """The first rows of the sample, in the order of the draw, whose texts fit into ``limit`` bytes."""
     with workspace(sample.sparkSession) as store:
