@@ -56,6 +56,7 @@ class BatchEncoder:
         if self._by_word and len(data):
             kinds = _KINDS.take(data)
             is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] >= _SOLID)
+            is_cut[bounds - 1] = False  # What follows there is another text.
             is_cut[1:-1] |= (kinds[:-1] == _SOLID | _LETTER) & (kinds[1:] == _SOLID | _MARK)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
