@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from array import array
-from itertools import batched
+from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,9 @@ MARKS = b"!#$%&()*,.:;?"
 
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 64
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
+# A call costs more than a word does, so words go to the library joined by this special token, a non-character.
+_JOINT = "\uffff"
 
 _LETTER, _MARK, _SPACE, _SOLID = 1, 2, 4, 8
 _KINDS = np.full(256, _SOLID, np.uint8)
@@ -43,10 +45,9 @@ class BatchEncoder:
     def __init__(self, definition: str, by_word: bool = True):
         # A task has one core, and the library would start a thread for every core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._definition, self._by_word = definition, by_word
+        self._joining = self._load()
+        self._joining.add_special_tokens([_JOINT])
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,10 +71,32 @@ class BatchEncoder:
             self._known.clear()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, words))
-        for new in batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast([words[place] for place in new], add_special_tokens=False)
-            for place, encoding in zip(new, encoded):
-                packed[place] = array("i", encoding.ids).tobytes()
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for new in batched(unknown, _WORDS_PER_CALL):
+            for place, ids in zip(new, self._encode_apart([words[place] for place in new]), strict=True):
+                packed[place] = ids
                 if len(words[place]) <= _LONGEST_REMEMBERED:
                     self._known[words[place]] = packed[place]
         return pa.array(packed, pa.large_binary())
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        joined = _JOINT.join(words)
+        if not self._by_word or joined.count(_JOINT) >= len(words):
+            return [_ids(self._plain, word).tobytes() for word in words]
+        ids = _ids(self._joining, joined)
+        joints, packed = 4 * np.flatnonzero(ids == self._joining.token_to_id(_JOINT)), ids.tobytes()
+        return [packed[start + 4 : end] for start, end in pairwise([-4, *joints.tolist(), len(packed)])]
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return self._load()
+
+    def _load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)

@@ -74,4 +74,5 @@ def jumbles(count):
     """Short texts full of the places where tokenizers split: white space of all kinds, marks and contractions."""
     draw = random.Random(count)
     parts = [*"   \n\n\t\r\x1c\x85\xa0 　.,!?'|<s1", "'ll", "the", "Σ", "é", "́", "İ", "語", "😀"]
-    return ["".join(draw.choices([*parts, "<|endoftext|>"], k=draw.randint(0, 14))) for _ in range(count)]
+    texts = ["".join(draw.choices([*parts, "<|endoftext|>"], k=draw.randint(0, 14))) for _ in range(count)]
+    return [*texts, "a non\uffffcharacter"]
