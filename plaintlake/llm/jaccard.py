@@ -44,7 +44,8 @@ class Similarity(NamedTuple):
 
     ``members`` has a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach),
     ``component_size``, whether it ``leads`` the component, ``set_id`` (shared by documents with equal sets) and the
-    row key. ``links`` has verified pairs ``set_a`` and ``set_b`` with their ``jaccard``: enough to connect each component.
+    row key. ``links`` has verified pairs ``set_a`` and ``set_b`` with their ``jaccard``: enough of them to connect
+    each component.
     """
 
     members: DataFrame

@@ -136,7 +136,8 @@ class HiddenMarkovLm:
             )
 
         met = blocks.drop("counts").groupBy("block").cogroup(answers.groupBy("block"))
-        return met.applyInArrow(score_block, "doc_id long, n_tokens long, n_known long, unigram_score double, score double")
+        schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+        return met.applyInArrow(score_block, schema)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ class NeighbourGraph:
 
         # Walks cost far more than their few bytes suggest, so their tasks must not be merged by size.
         asked, held = (side.repartition(self.shards * blocks, "task").groupBy("task") for side in (asked, held))
-        hits = asked.cogroup(held).applyInArrow(walk_shard, "query_id long, digest struct<a long, b long>, score double")
+        schema = "query_id long, digest struct<a long, b long>, score double"
+        hits = asked.cogroup(held).applyInArrow(walk_shard, schema)
         hits = hits.join(_first(self.rows, "digest", [F.col("vec_id")], wanted).drop("rank"), "digest")
         hits = hits.where("query_id != vec_id") if skip_own_id else hits
         best = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

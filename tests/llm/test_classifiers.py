@@ -60,7 +60,8 @@ def test_a_misspelling_that_training_never_saw_is_still_toxic(spark):
     model = SubwordClassifier.fit(corpora.frame(spark, list(enumerate(texts))), labels)
     plain = corpora.prose(draw, 20)
     unseen = [(f"{plain} {word}",) for word in ("grumbl3snork", "GRUMMBLESNORKS!", "")]
-    *hidden, clean = (row[0] for row in spark.createDataFrame(unseen, "text string").select(model.score("text")).collect())
+    scored = spark.createDataFrame(unseen, "text string").select(model.score("text"))
+    *hidden, clean = (row[0] for row in scored.collect())
     assert min(hidden) > 0.7 and clean < 0.2
 
 

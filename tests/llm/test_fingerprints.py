@@ -57,8 +57,9 @@ def test_features_are_the_windows_that_enough_neighbours_find_rarest(fingerprint
 
 
 def test_a_digest_depends_on_its_own_text_alone(spark, fingerprinter):
+    docs = corpora.frame(spark, corpora.awkward_rows())
     with many_small_tasks(spark):
-        rows = fetch(corpora.frame(spark, corpora.awkward_rows()).select("text", fingerprinter.digest("text").alias("d")))
+        rows = fetch(docs.select("text", fingerprinter.digest("text").alias("d")))
     assert all(row["d"] == fingerprinter._digests(pa.array([row["text"] or ""]))[0].as_py() for row in rows)
 
 

@@ -94,7 +94,8 @@ def test_states_learn_the_languages_of_a_corpus(spark):
         model = HiddenMarkovLm.fit(training, states, passes)
         totals.append(sum(row["score"] for row in fetch(model.score(corpora.frame(spark, unseen)))))
     assert totals[2] > max(totals[:2]) + 0.2 * 80 * 20
-    first, second, alternating = (row["score"] for row in fetch(model.score(corpora.frame(spark, mixed)).sort("doc_id")))
+    scored = model.score(corpora.frame(spark, mixed)).sort("doc_id")
+    first, second, alternating = (row["score"] for row in fetch(scored))
     assert alternating < min(first, second) - 10
 
 

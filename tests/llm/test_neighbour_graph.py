@@ -11,7 +11,7 @@ from tests.llm import corpora
 
 
 def every_row(rows, k=20):
-    vectors = {vec_id: np.array(vector or [], np.float32).astype(float) for vec_id, vector in rows if vec_id is not None}
+    vectors = {vec_id: np.array(own or [], np.float32).astype(float) for vec_id, own in rows if vec_id is not None}
     vectors = {vec_id: vector for vec_id, vector in vectors.items() if vector.any() and np.isfinite(vector).all()}
     for query_id, query in vectors.items():
         if query_id % 20 == 0:

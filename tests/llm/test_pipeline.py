@@ -44,7 +44,8 @@ def test_every_stage_catches_its_own_case_and_leaves_clean_documents_alone(spark
 def test_every_stage_takes_odd_rows_itself(spark, tmp_path, rows):
     folder = corpora.write(tmp_path, rows)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    unlabelled, distinct, cut, redacted, pieces = (fetch(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES)
+    results = [fetch(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES]
+    unlabelled, distinct, cut, redacted, pieces = results
     assert len(unlabelled) == len(redacted) == sum(row["piece"] == 0 for row in pieces) == len(rows)
     assert [row["text"] for row in distinct].count(None) == [text for _, text in rows].count(None)
     assert all(row["text"] and row["doc_id"] not in (None, -7) for row in cut)

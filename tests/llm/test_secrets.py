@@ -48,7 +48,8 @@ def test_the_query(spark, corpus_dir):
 
 def test_known_forms_that_touch_overlap_or_fall_short(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["token", "PassWD", "api_key", "ſecret", "toKen", "=", "=", ":", " ", '"', "AKIA", "Z9" * 4, "ab12" * 3, "😀"]
+    parts = ["token", "PassWD", "api_key", "\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"]
+    parts += ["=", "=", ":", " ", '"', "AKIA", "Z9" * 4, "ab12" * 3, "😀"]
     rows = [(doc_id, "".join(draw.choices(parts, k=60))) for doc_id in range(400)]
     assert_known_forms_are_found(spark, corpora.write(tmp_path, [*rows, (400, "secret=token: abcdefgh")]))
 
