@@ -27,19 +27,15 @@ DISPUTE_FEATURES = (
     "timely_response",
 )
 
-_MODEL_WEIGHTS = 1 << 23
-
 
 def fit_product_model(examples: DataFrame, features: int = 1 << 15) -> PipelineModel | None:
     """Naive Bayes from the words of ``text`` to ``product``. None without examples.
 
     The complement variant (Rennie et al., 2003) keeps the commonest product from swallowing the rare ones.
-    With very many products, fewer ``features`` are used, so that the model still fits into every task.
+    The model has ``features`` weights per product, and goes to every task.
     """
-    products = examples.select("product").distinct().count()
-    if not products:
+    if examples.isEmpty():
         return None
-    features = min(features, _MODEL_WEIGHTS // products)
     labels = StringIndexer(inputCol="product", outputCol="label").fit(examples)
     stages = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),

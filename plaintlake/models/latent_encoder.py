@@ -3,36 +3,40 @@
 This is latent semantic analysis (Deerwester et al., 1990): TF-IDF vectors projected on their leading
 singular directions, so that words which occur together point the same way. The directions come from
 randomised subspace iteration (Halko et al., 2011), each step of which is one pass over all texts.
+Every word is hashed to one of a fixed number of features, so none is left out however many there are.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plaintlake.functions.matrices import from_matrix, to_matrix, unit_rows
 from plaintlake.retrieval.encoders import EncodeBatch, tokenize
 from plaintlake.retrieval.vectors import sum_over_batches
 from plaintlake.schemas import Schema
 
+FEATURES = 1 << 16
+
 _TEXTS_AT_ONCE = 256
 _SPARE_DIRECTIONS = 16
+# Every feature keeps a trace of a random direction, so a word that no leading direction describes still counts.
+_TRACE = 1e-5
 
 
 @dataclass(frozen=True)
 class LatentEncoder:
-    """Per known word, its inverse document frequency in ``weights`` and its row in ``vectors``."""
+    """Per feature in use, in order: its inverse document frequency in ``weights`` and its row in ``vectors``."""
 
     KIND = "latent-semantic"
-    SCHEMA = Schema({"word": "string", "weight": "double", "vector": "array<float>"})
+    SCHEMA = Schema({"feature": "bigint", "weight": "double", "vector": "array<float>"})
 
-    words: list[str]
+    features: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
 
@@ -45,72 +49,66 @@ class LatentEncoder:
         return f"{self.KIND}:{hashlib.sha256(self.vectors.tobytes()).hexdigest()[:12]}"
 
     @classmethod
-    def fit(cls, texts: DataFrame, width: int = 64, vocabulary: int = 20_000, passes: int = 3) -> LatentEncoder:
-        """Learn from the column ``text``. The model's size is set by ``vocabulary`` and ``width`` alone."""
+    def fit(cls, texts: DataFrame, width: int = 64, passes: int = 3) -> LatentEncoder:
+        """Learn from the column ``text``. The model's size is bounded by ``FEATURES`` and ``width`` alone."""
         texts = texts.select("text").dropna()
-        words, frequencies = _commonest_words(texts, vocabulary)
-        weights = np.log((1 + texts.count()) / frequencies)
-        vectors = np.zeros((len(words), width), np.float32)
-        if words:
-            image = np.random.default_rng(0).standard_normal((len(words), width + _SPARE_DIRECTIONS))
+        frequencies = sum_over_batches(texts, _texts_per_feature)
+        features = np.flatnonzero(frequencies)
+        vectors, weights = np.zeros((len(features), width), np.float32), np.zeros(0)
+        if len(features):
+            weights = np.log((1 + texts.count()) / frequencies[features])
+            image = np.random.default_rng(0).standard_normal((len(features), width + _SPARE_DIRECTIONS))
+            vectors += _TRACE * image[:, :width]
             for _ in range(passes):
-                basis = np.linalg.qr(image)[0]
-                image = cls(words, weights, basis)._times_gram(texts)
+                image = cls(features, weights, np.linalg.qr(image)[0])._times_gram(texts)
             leading = np.linalg.svd(image, full_matrices=False)[0][:, :width]
-            vectors[:, : leading.shape[1]] = leading
-        return cls(words, weights, vectors)
+            vectors[:, : leading.shape[1]] += leading
+        return cls(features, weights, vectors)
 
     def load(self) -> EncodeBatch:
-        places = {word: place for place, word in enumerate(self.words)}
-
         def encode(texts: list[str]) -> np.ndarray:
-            used, matrix = self._tf_idf(texts, places)
+            used, matrix = self._tf_idf(texts)
             # Nine decimals hide the order of summation, so that equal texts get equal vectors in any batch.
             return (matrix @ self.vectors[used]).round(9)
 
         return encode
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
-        columns = [pa.array(self.words, pa.string()), self.weights, from_matrix(self.vectors)]
+        columns = [self.features, self.weights, from_matrix(self.vectors)]
         return spark.createDataFrame(pa.table(columns, self.SCHEMA.columns))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> LatentEncoder:
-        stored = rows.toArrow().sort_by("word")
-        return cls(stored["word"].to_pylist(), stored["weight"].to_numpy(), to_matrix(stored["vector"], np.float32))
-
-    def _tf_idf(self, texts: list[str], places: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The known words that these texts use, and the texts' unit TF-IDF rows over just those words."""
-        text_no, word_no, words = tokenize(texts)
-        place = np.array([places.get(word, -1) for word in words], int)[word_no]
-        used, column = np.unique(place[place >= 0], return_inverse=True)
-        counts = np.bincount(text_no[place >= 0] * len(used) + column, minlength=len(texts) * len(used))
+        stored = rows.toArrow().sort_by("feature")
+        return cls(stored["feature"].to_numpy(), stored["weight"].to_numpy(), to_matrix(stored["vector"], np.float32))
+
+    def _tf_idf(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known features that these texts use, and the texts' unit TF-IDF rows over just those."""
+        text_no, feature = _hashed_words(texts)
+        known = np.isin(feature, self.features)
+        used, column = np.unique(np.searchsorted(self.features, feature[known]), return_inverse=True)
+        counts = np.bincount(text_no[known] * len(used) + column, minlength=len(texts) * len(used))
         return used, unit_rows(np.sqrt(counts.reshape(len(texts), len(used))) * self.weights[used])
 
     def _times_gram(self, texts: DataFrame) -> np.ndarray:
         """XᵀX times ``vectors``, for the TF-IDF matrix X of all texts."""
-        places = {word: place for place, word in enumerate(self.words)}
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
             product = np.zeros(self.vectors.shape)
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                used, matrix = self._tf_idf(batch["text"][start : start + _TEXTS_AT_ONCE].to_pylist(), places)
+                used, matrix = self._tf_idf(batch["text"][start : start + _TEXTS_AT_ONCE].to_pylist())
                 product[used] += matrix.T @ (matrix @ self.vectors[used])
             return product.ravel()
 
         return sum_over_batches(texts, measure).reshape(self.vectors.shape)
 
 
-def _commonest_words(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray]:
-    """The ``size`` words that most texts use, in alphabetical order, and how many texts use each."""
+def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per occurrence of a word, the number of its text and its feature."""
+    text_no, word_no, words = tokenize(texts)
+    return text_no, np.array([zlib.crc32(word.encode()) % FEATURES for word in words], np.int64)[word_no]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text_no, word_no, words = tokenize(batch["text"].to_pylist())
-            if words:
-                uses = np.unique(text_no * len(words) + word_no) % len(words)
-                yield pa.record_batch({"word": words, "texts": np.bincount(uses, minlength=len(words))})
 
-    counts = texts.mapInArrow(count, "word string, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts"))
-    common = counts.orderBy(F.desc("texts"), "word").limit(size).toArrow().sort_by("word")
-    return common["word"].to_pylist(), common["texts"].to_numpy()
+def _texts_per_feature(batch: pa.RecordBatch) -> np.ndarray:
+    text_no, feature = _hashed_words(batch["text"].to_pylist())
+    return np.bincount(np.unique(text_no * FEATURES + feature) % FEATURES, minlength=FEATURES)

@@ -15,18 +15,22 @@ from plaintlake.retrieval.search import as_documents, look_up
 from plaintlake.retrieval.vectors import pool_documents
 from plaintlake.session import materialize
 
+UNASSIGNED = -1
+
 
 def describe_themes(
     textual: DataFrame, vectors: DataFrame, themes: int = 20, word_count: int = 8, example_count: int = 3
 ) -> DataFrame:
-    """Cluster the complaints that have vectors, and return one row per theme.
+    """Cluster the complaints by their vectors, and return one row per theme.
 
     A theme is described by its size, leading product, telling words, the complaints nearest to its
     centre, its monthly counts, and ``share_trend``: the change per month in its share of all complaints.
+    Complaints without a usable vector make up the theme ``UNASSIGNED``, so the sizes add up to ``textual``.
     """
     pooled = materialize(pool_documents(vectors).selectExpr("doc_id", "CAST(embedding AS array<float>)"))
     placed = Clusters.fit(pooled, themes).assign(pooled).selectExpr("doc_id", "cluster_id AS theme_id", "distance")
-    members = materialize(placed.join(as_documents(textual, ["created_at", "product"]), "doc_id"))
+    members = as_documents(textual, ["created_at", "product"]).join(placed, "doc_id", "left")
+    members = materialize(members.fillna(UNASSIGNED, ["theme_id"]))
     texts, total = as_documents(textual, ["text"]), members.count()
     trends = materialize(_trends(members))
     parts = [

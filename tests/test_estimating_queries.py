@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from plaintlake.models.themes import UNASSIGNED
 from plaintlake.queries import learning, reporting
 from plaintlake.queries.shared_sql import ALL_FEEDBACK, utc
 from tests import brute_force
@@ -151,9 +152,11 @@ def test_predict_disputes(spark, data_dir):
 
 def test_describe_complaint_themes(spark, data_dir, textual):
     pooled = brute_force.document_vectors(stored(data_dir, "chunk_vectors"))
-    texts = {row["feedback_key"]: row["text"] for row in textual if np.any(pooled.get(row["feedback_key"], 0))}
+    texts = {row["feedback_key"]: row["text"] for row in textual}
     themes = fetch(learning.describe_complaint_themes(spark, data_dir))
     assert sum(theme["complaint_count"] for theme in themes) == len(texts)
+    unassigned = sum(theme["complaint_count"] for theme in themes if theme["theme_id"] == UNASSIGNED)
+    assert unassigned == sum(not np.any(pooled.get(key, 0)) for key in texts)
     assert sum(theme["share_trend"] for theme in themes) == pytest.approx(0, abs=1e-9)
     for theme in themes:
         assert theme["typical_text"] == texts[theme["typical_doc_ids"].split(", ")[0]]

@@ -52,6 +52,17 @@ def test_a_learned_encoder_relates_words_that_occur_together(spark, lake):
     assert mortgage @ escrow > 0.99 and abs(mortgage @ swipe) < 0.01 and not unknown.any() and not null.any()
 
 
+def test_a_learned_encoder_leaves_no_word_out(spark):
+    texts = spark.range(25_000).selectExpr("concat('word', id) AS text")
+    encoded = embed(texts, "text", LatentEncoder.fit(texts.union(texts.selectExpr("'form letter'")), width=8))
+    assert encoded.where("exists(embedding, value -> value != 0)").count() == 25_000
+
+
+def test_the_product_model_keeps_its_features_however_many_products_there_are(spark):
+    examples = spark.range(300).selectExpr("'some text' AS text", "string(id) AS product")
+    assert classifiers.fit_product_model(examples).stages[2].numFeatures == 1 << 15
+
+
 def test_a_saved_product_model_works_on_raw_rows(spark, lake):
     examples = spark.createDataFrame([("late escrow", "Loan"), ("card limit", "Card"), ("", "")], ["text", "product"])
     model = through_storage(lake, classifiers.fit_product_model(examples))
