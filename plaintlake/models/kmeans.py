@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,8 @@ from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_no
 from plaintlake.retrieval.vectors import map_vectors, sample_directions, sum_over_batches
 from plaintlake.schemas import Schema
 
-_SEED_SAMPLE = 4096
+SEED_SAMPLE = 4096
+
 _POINTS_AT_ONCE = 2048
 # A squared distance below this is floating-point noise.
 _SAME_DIRECTION = 1e-13
@@ -29,21 +31,32 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([closeness(points[at : at + _POINTS_AT_ONCE], centres).argmax(axis=1) for at in starts])
 
 
-def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """Per point, the numbers of its ``count`` nearest centres (or of all), nearest first."""
-    count, found = min(count, len(centres)), []
-    for start in range(0, len(points), _POINTS_AT_ONCE):
-        farness = -closeness(points[start : start + _POINTS_AT_ONCE], centres)
-        nearest = np.argpartition(farness, count - 1, axis=1)[:, :count]
-        found.append(np.take_along_axis(nearest, np.take_along_axis(farness, nearest, 1).argsort(axis=1), 1))
-    return np.concatenate(found)
-
-
 def seed_centres(sample: np.ndarray, count: int, steps: int = 8) -> np.ndarray:
     """Up to ``count`` centres for a sample in random order, by a few Lloyd steps from its first points."""
     return _settle(sample, sample[:count], steps)
 
 
+def settle_codebooks(
+    vectors: DataFrame, codebooks: list[np.ndarray], views: Callable[[np.ndarray], list[np.ndarray]], passes: int = 2
+) -> list[np.ndarray]:
+    """Lloyd passes over all non-zero vectors. ``views`` turns unit vectors into the points of each codebook."""
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        units, totals = nonzero_unit_rows(batch["embedding"]), []
+        for book, points in zip(codebooks, views(units) if len(units) else [book[:0] for book in codebooks]):
+            totals += _sums_by_label(points, nearest_centre(points, book), len(book))
+        return np.column_stack(totals).ravel()
+
+    ends = np.cumsum([book.shape[1] + 1 for book in codebooks])
+    for _ in range(passes):
+        parts = np.hsplit(sum_over_batches(vectors.select("embedding"), measure).reshape(-1, ends[-1]), ends[:-1])
+        codebooks = [
+            np.where(part[:, -1:] > 0, part[:, :-1] / np.maximum(part[:, -1:], 1), book).astype(book.dtype)
+            for book, part in zip(codebooks, parts)
+        ]
+    return codebooks
+
+
 def _settle(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
     centres = centres.copy()
     for _ in range(steps if len(sample) > len(centres) else 0):
@@ -88,7 +101,7 @@ class Clusters:
 
         Passes go on until at most ``restless_share`` of the rows lie nearer to another cluster's centre.
         """
-        sample = sample_directions(vectors, max(_SEED_SAMPLE, 16 * count))
+        sample = sample_directions(vectors, max(SEED_SAMPLE, 16 * count))
         if not len(sample):
             return cls(sample, sample, np.zeros(0, np.int64))
         anchors = _settle(sample, _spread_out(sample, sample[:1], count), steps=20)

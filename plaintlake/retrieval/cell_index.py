@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaintlake.functions.matrices import best_per_row, from_matrix
-from plaintlake.models.kmeans import nearest_centre, nearest_centres, seed_centres
+from plaintlake.retrieval.cell_tree import FAN, CellTree
 from plaintlake.retrieval.scoring import Blocks, Scorer, keep_best, rank_hits
 from plaintlake.retrieval.search import nearest_chunks
 from plaintlake.retrieval.vectors import MATRIX, map_vectors, matrix_from_rows, matrix_to_rows, sample_directions
@@ -22,11 +22,6 @@ from plaintlake.sources.table import Partitioning
 
 CELL_VECTORS = Schema({"doc_id": "string", "chunk_id": "bigint", "embedding": "array<float>", "cell": "bigint"})
 
-# At 384 values, the centres that go to every task stay under 13 MB, and their training sample under 210 MB.
-MAX_CENTRES = 4096
-SAMPLE_PER_CENTRE = 16
-
-_LEAST_SAMPLE = 4096
 _CELLS_PER_FOLDER = 16
 _TRIAL_REQUESTS, _TRIAL_HITS = 256, 20
 
@@ -38,30 +33,23 @@ class CellIndex:
         by_cell = Partitioning("cells", lambda: F.expr(f"cell div {_CELLS_PER_FOLDER}"), sort_by=("cell",))
         self.vectors = lake.artifact(name, CELL_VECTORS, by_cell)
 
-    def build(self, vectors: DataFrame, recall: float = 0.98) -> None:
-        """Replace the index by one over all ``vectors``, tuned to find ``recall`` of the true neighbours."""
-        cells = min(math.isqrt(vectors.count()) + 1, MAX_CENTRES)
-        sample = sample_directions(vectors, max(_LEAST_SAMPLE, SAMPLE_PER_CENTRE * cells)).astype(np.float32)
-        trials = min(_TRIAL_REQUESTS, len(sample) // 4)
-        centres = seed_centres(sample[trials:], cells)
-        probes = _probes_for_recall(sample[:trials], sample[trials:], centres, recall) if trials else len(centres)
-
-        def home(units: np.ndarray) -> list:
-            return [nearest_centre(units.astype(np.float32), centres) if len(centres) else np.zeros(len(units), int)]
-
-        notes = {"probes": probes, "centres": self.vectors.attach(matrix_to_rows(vectors.sparkSession, centres))}
-        homed = map_vectors(vectors.select("doc_id", "chunk_id", "embedding"), home, "cell bigint", keep=True)
-        self.vectors.replace(homed, notes)
+    def build(self, vectors: DataFrame, recall: float = 0.98, fan: int = FAN) -> None:
+        """Replace the index by one over all ``vectors``, tuned on it to find ``recall`` of the true neighbours."""
+        tree = CellTree.fit(vectors, math.isqrt(vectors.count()) + 1, fan)
+        chunks = vectors.select("doc_id", "chunk_id", "embedding")
+        draft = self.vectors.draft(map_vectors(chunks, lambda units: [tree.home(units)], "cell bigint", keep=True))
+        codebooks = [self.vectors.attach(matrix_to_rows(vectors.sparkSession, book)) for book in tree.codebooks]
+        probes = _probes_for_recall(self.vectors.read(draft), tree, recall)
+        self.vectors.replace(draft, {"probes": probes, "codebooks": codebooks})
 
     def search(self, requests: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
         """Each request's ``k`` best chunks in its nearest cells; in all cells if those hold fewer than ``k``."""
         stored = self.vectors.snapshot()
-        centres = matrix_from_rows(self.vectors.attachment(stored.notes["centres"], MATRIX))
-        probes = probes or stored.notes["probes"]
+        codebooks = [self.vectors.attachment(name, MATRIX) for name in stored.notes["codebooks"]]
+        tree, probes = CellTree(tuple(map(matrix_from_rows, codebooks))), probes or stored.notes["probes"]
 
         def route(units: np.ndarray) -> list:
-            cells = nearest_centres(units, centres, probes) if len(centres) else np.zeros((len(units), 1))
-            return [from_matrix(cells, np.int64)]
+            return [from_matrix(tree.nearest(units, probes), np.int64)]
 
         asked = requests.select("request_id", "embedding").dropna()
         routed = materialize(map_vectors(asked, route, "cells array<bigint>", keep=True))
@@ -85,9 +73,14 @@ def _cell_blocks(requests: pa.Table, chunks: pa.RecordBatch) -> Blocks:
         yield askers[cells == cell], chunks.filter(pc.equal(chunks["cell"], cell))
 
 
-def _probes_for_recall(trials: np.ndarray, stored: np.ndarray, centres: np.ndarray, recall: float) -> int:
-    """How many cells the held-out vectors ``trials`` must read to meet ``recall`` of their true neighbours."""
-    asker, neighbour = np.nonzero(best_per_row(trials @ stored.T, _TRIAL_HITS))
-    turn_of_cell = nearest_centres(trials, centres, len(centres)).argsort(axis=1)
-    turns = turn_of_cell[asker, nearest_centre(stored[neighbour], centres)]
-    return int(np.quantile(turns, recall, method="higher")) + 1
+def _probes_for_recall(stored: DataFrame, tree: CellTree, recall: float) -> int:
+    """How many cells some stored vectors must read to meet ``recall`` of their true neighbours, copies aside."""
+    trials, probes = sample_directions(stored, _TRIAL_REQUESTS), 1
+    if len(trials):
+        others = Scorer(lambda asking, chunks, scores: best_per_row(np.where(scores < 1, scores, -np.inf), _TRIAL_HITS))
+        requests = matrix_to_rows(stored.sparkSession, trials).toDF("request_id", "embedding")
+        truth = rank_hits(others.pairs(stored, requests), _TRIAL_HITS).toArrow()
+        asker, cell = truth["request_id"].to_numpy(), truth["cell"].to_numpy()
+        while (tree.nearest(trials, probes)[asker] == cell[:, None]).sum() < recall * len(cell):
+            probes = math.ceil(1.25 * probes)
+    return probes

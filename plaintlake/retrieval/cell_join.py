@@ -2,9 +2,7 @@
 
 Every document *visits* its few nearest cells and *resides* in the nearest. Visitors and residents of a
 cell meet in one task; a crowded cell is cut into tiles, so no task grows with the data and no pair in
-the cell is skipped. The cells are k-means centres while those are few enough to send to every task.
-Beyond that, sampled documents serve as ever finer cells and are themselves found by the same join, which
-keeps the work per document logarithmic in the size of the table.
+the cell is skipped.
 
 ``documents`` has ``doc_id`` and a unit ``embedding``.
 """
@@ -12,7 +10,7 @@ keeps the work per document logarithmic in the size of the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaintlake.functions.matrices import best_per_row, from_matrix, six_decimals, to_matrix
-from plaintlake.models.kmeans import nearest_centres, seed_centres
+from plaintlake.functions.matrices import best_per_row, six_decimals, to_matrix
 from plaintlake.operators.ordering import top_per_group
 from plaintlake.operators.skew import join_lookup
-from plaintlake.retrieval.cell_index import MAX_CENTRES, SAMPLE_PER_CENTRE
-from plaintlake.retrieval.vectors import map_vectors, sample_directions
+from plaintlake.retrieval.cell_tree import FAN, CellTree
+from plaintlake.retrieval.vectors import map_vectors
 from plaintlake.session import materialize
 
 # From the ids of visitors and residents (in id order) and their cosines: the rows to emit.
@@ -39,50 +36,55 @@ class CellJoin:
 
     cell_rows: int = 512
     tile_rows: int = 2048
-    max_centres: int = MAX_CENTRES
-
-    def route(self, documents: DataFrame, count: int, probes: int) -> DataFrame:
-        """Add ``cells``: the ``probes`` cells nearest to each of the ``count`` documents, nearest first."""
-        wanted = math.ceil(count / self.cell_rows)
-        cells = min(wanted, self.max_centres)
-        sample = sample_directions(documents, max(self.tile_rows, SAMPLE_PER_CENTRE * cells))
-        centres = seed_centres(sample.astype(np.float32), cells)
-
-        def nearest(units: np.ndarray) -> list:
-            return [from_matrix(nearest_centres(units, centres, probes), np.int64)]
-
-        routed = materialize(map_vectors(documents, nearest, "cells array<bigint>", keep=True))
-        while cells < wanted:
-            cells = min(wanted, cells * self.cell_rows)
-            pivots = first_copies(routed.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < cells / count), 1)
-            finer = (
-                self.neighbours(routed, pivots, probes, skip_self=False)
-                .groupBy("doc_id")
-                .agg(F.sort_array(F.collect_list(F.struct("hit_rank", F.xxhash64("related_doc_id").alias("cell")))))
-                .toDF("doc_id", "finer")
-            )
-            refined = routed.join(finer, "doc_id", "left").withColumn("cells", F.coalesce("finer.cell", "cells"))
-            routed = materialize(refined.drop("finer"))
-        return routed
+    fan: int = FAN
+
+    def fit(self, documents: DataFrame) -> CellTree:
+        return CellTree.fit(documents, math.ceil(documents.count() / self.cell_rows), self.fan)
 
-    def neighbours(self, visitors: DataFrame, residents: DataFrame, k: int, skip_self: bool = True) -> DataFrame:
-        """For each routed visitor, the ``k`` nearest residents that it meets."""
+    def neighbours(self, visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
+        """For each visitor, the ``k`` nearest other residents of every tile that it meets."""
 
         def nearest(visiting: pa.Array, residing: pa.Array, scores: np.ndarray) -> pa.Table:
-            if skip_self:
-                own = pc.index_in(visiting, residing).fill_null(-1).to_numpy()
-                scores[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
+            own = pc.index_in(visiting, residing).fill_null(-1).to_numpy()
+            scores[np.flatnonzero(own >= 0), own[own >= 0]] = -np.inf
             rows, columns = np.nonzero(best_per_row(scores, k))
             found = [visiting.take(rows), residing.take(columns), scores[rows, columns]]
             return pa.table(found, ["doc_id", "related_doc_id", "score"])
 
-        pairs = self.meet(visitors, residents, nearest, "doc_id string, related_doc_id string, score double")
-        return rank_related(pairs, k)
+        return self.meet(visitors, residents, nearest, "doc_id string, related_doc_id string, score double")
+
+    def thin_out(self, residents: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+        """In crowded cells, let one resident stand for those of its tile that reach ``threshold`` with it.
+
+        Returns the residents that stay, and each other ``doc_id`` with its ``leader``.
+        """
+
+        def elect(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            units, leader = to_matrix(tile["embedding"]), np.arange(len(tile))
+            for place, close in enumerate(six_decimals(units @ units.T) >= threshold):
+                if leader[place] == place:
+                    leader[close & (leader > place)] = place
+            led = np.flatnonzero(leader != np.arange(len(tile)))
+            return pa.table({"doc_id": tile["doc_id"].take(led), "leader": tile["doc_id"].take(leader[led])})
+
+        followers, before = residents.selectExpr("doc_id", "doc_id AS leader").limit(0), math.inf
+        is_crowded = F.col("count") > self.tile_rows
+        cells = materialize(residents.groupBy("home").count().where(is_crowded))
+        # The leaders of a cell's tiles meet in turn, for as long as that halves their number.
+        while 0 < (crowd := cells.agg(F.sum("count")).first()[0] or 0) <= before / 2:
+            tile = F.pmod(F.hash("doc_id"), F.ceil(F.col("count") / self.tile_rows))
+            tiles = join_lookup(residents, cells, ["home"], spread_by="doc_id").groupBy("home", tile)
+            led = materialize(tiles.applyInArrow(elect, "doc_id string, leader string"))
+            residents = materialize(residents.join(led, "doc_id", "left_anti"))
+            cells = materialize(residents.groupBy("home").count().join(cells.where(is_crowded), "home", "left_semi"))
+            followers, before = followers.union(led), crowd
+        return residents, followers
 
     def meet(self, visitors: DataFrame, residents: DataFrame, meeting: Meeting, schema: str) -> DataFrame:
-        """Call ``meeting`` on every tile of every cell, for routed visitors and residents."""
+        """Call ``meeting`` on every tile of every cell, for visitors with ``cells`` and residents with a ``home``."""
         visits = visitors.select("doc_id", "embedding", F.explode("cells").alias("cell"), F.lit(True).alias("visits"))
-        rows = visits.union(residents.select("doc_id", "embedding", F.col("cells")[0], F.lit(False)))
+        rows = visits.union(residents.select("doc_id", "embedding", "home", F.lit(False)))
         visiting = F.col("visits")
         crowded = materialize(
             rows.groupBy("cell")
@@ -114,13 +116,34 @@ class CellJoin:
         )
 
 
+def with_home(documents: DataFrame, tree: CellTree) -> DataFrame:
+    return map_vectors(documents, lambda units: [tree.home(units)], "home bigint", keep=True)
+
+
+def with_next_cells(documents: DataFrame, tree: CellTree, rounds: Sequence[int]) -> DataFrame:
+    """Add the ``cells`` to visit in the last of ``rounds``, each of which covers so many nearest cells and the home."""
+
+    def route(units: np.ndarray) -> list:
+        rows = np.arange(len(units) + 1) * tree.size
+        home, *covered = [(rows[:-1, None] + tree.nearest(units, count)).ravel() for count in (1, *rounds)]
+        seen = np.concatenate([home, *covered[:-1]]) if len(rounds) > 1 else []
+        visits = np.setdiff1d(np.concatenate([home, covered[-1]]), seen)
+        return [pa.ListArray.from_arrays(np.searchsorted(visits, rows).astype(np.int32), visits % tree.size)]
+
+    return map_vectors(documents, route, "cells array<bigint>", keep=True)
+
+
+def content() -> Column:
+    """A digest that equal vectors share."""
+    return F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+
+
 def first_copies(documents: DataFrame, copies: int) -> DataFrame:
     """Of documents with equal vectors, the ``copies`` with the least ids.
 
     Ties between neighbours go to the least id, so further copies could never be chosen anyway.
     """
-    content = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
-    first = top_per_group(documents.withColumn("_content", content), ["_content"], ["doc_id"], copies, "_copy")
+    first = top_per_group(documents.withColumn("_content", content()), ["_content"], ["doc_id"], copies, "_copy")
     return materialize(first.select(documents.columns))
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plaintlake.models.kmeans import nearest_centre, seed_centres
+from plaintlake.models.kmeans import SEED_SAMPLE, nearest_centre, seed_centres, settle_codebooks
 from plaintlake.models.projection import Projection
 from plaintlake.retrieval.scoring import Scorer, keep_best, rank_hits
 from plaintlake.retrieval.vectors import MATRIX, map_vectors, matrix_from_rows, matrix_to_rows, sample_directions
@@ -21,7 +21,6 @@ from plaintlake.sources.lake import Lake
 
 CODES = Schema({"doc_id": "string", "chunk_id": "bigint", "code": "binary"})
 
-_TRAINING_SAMPLE = 4096
 _WORDS = 256
 
 
@@ -35,14 +34,20 @@ class Quantizer:
 
     @classmethod
     def fit(cls, vectors: DataFrame, code_bytes: int) -> Quantizer:
-        """Learn the rotation from all vectors, and the words from a sample."""
-        rotation, sample = Projection.fit(vectors), sample_directions(vectors, _TRAINING_SAMPLE)
+        """Learn the rotation and the words from all vectors. A sample only seeds the words."""
+        rotation, sample = Projection.fit(vectors), sample_directions(vectors, SEED_SAMPLE)
         width = len(rotation.mean)
         code_bytes = min(code_bytes, width)
-        rotated = rotation.coordinates(sample if len(sample) else np.zeros((1, width))).astype(np.float32)
-        codebook = rotated[:_WORDS].copy()
-        for byte in range(code_bytes):
-            codebook[:, byte::code_bytes] = seed_centres(rotated[:, byte::code_bytes].copy(), _WORDS, steps=5)
+
+        def by_byte(units: np.ndarray) -> list[np.ndarray]:
+            rotated = rotation.coordinates(units).astype(np.float32)
+            return [rotated[:, byte::code_bytes].copy() for byte in range(code_bytes)]
+
+        seeds = sample if len(sample) else np.zeros((1, width))
+        words = [seed_centres(part, _WORDS, steps=3) for part in by_byte(seeds)]
+        codebook = np.zeros((len(words[0]), width), np.float32)
+        for byte, own in enumerate(settle_codebooks(vectors, words, by_byte) if len(sample) else words):
+            codebook[:, byte::code_bytes] = own
         return cls(rotation, codebook, code_bytes)
 
     def encode(self, units: np.ndarray) -> pa.Array:

@@ -1,24 +1,30 @@
 """Comparing all complaints with each other: nearest neighbours, and groups of near copies.
 
-Both jobs are approximate and check themselves. A few hundred documents are searched exactly, and if the
-result for them falls short, the join is repeated with twice as many cells per document.
+Both jobs are approximate and check themselves against an exact search for a sample of documents. If the result falls
+short, every document visits as many further cells as it has seen so far; no cell is visited twice. The sample is
+large enough that a result beyond the tolerated error passes the check less than once in a thousand runs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaintlake.functions.matrices import six_decimals, to_matrix, unit_rows
 from plaintlake.operators.components import connected_components, smallest_linked
 from plaintlake.operators.skew import with_group_values
-from plaintlake.retrieval.cell_join import CellJoin, first_copies, rank_related
+from plaintlake.retrieval.cell_join import CellJoin, content, first_copies, rank_related, with_home, with_next_cells
+from plaintlake.retrieval.cell_tree import CellTree
 from plaintlake.retrieval.scoring import Scorer, keep_best
-from plaintlake.retrieval.vectors import pool_documents, without_zero_vectors
+from plaintlake.retrieval.vectors import pool_documents, sum_over_batches, without_zero_vectors
 from plaintlake.session import materialize
 
-_CHECKED_DOCUMENTS = 400
+_FALSE_PASS_CHANCE = 0.001
 
 
 def related_complaints(
@@ -26,20 +32,26 @@ def related_complaints(
 ) -> DataFrame:
     """For every document, about its ``k`` most similar others, with their true cosines.
 
-    At least ``recall`` of the checked hits are as good as the true ``k``-th neighbour.
+    At least ``recall`` of the checked hits are as good as the true ``k``-th neighbour; twice the remaining share is
+    the tolerated error. Documents that have met fewer than ``k`` others go on visiting cells by themselves.
     """
-    documents = _document_vectors(vectors)
-    count = documents.count()
-    truth = _exact_neighbours(_checked(documents), documents, k)
-    bars = materialize(truth.groupBy("doc_id").agg(F.min("score").alias("bar")))
+    asking = documents = _document_vectors(vectors)
+    tree, rounds, found = join.fit(documents), [probes], None
+    residents = with_home(first_copies(documents, k + 1), tree)
+    if probes < tree.size:
+        truth = _exact_neighbours(_sample(documents, sample_size(1 - recall, 2 - 2 * recall)), documents, k)
+        bars = materialize(truth.groupBy("doc_id").agg(F.min("score").alias("bar"), F.count("*").alias("due")))
     while True:
-        routed = join.route(documents, count, probes)
-        found = _fill_up(materialize(join.neighbours(routed, first_copies(routed, k + 1), k)), documents, k)
-        good = found.join(F.broadcast(bars), "doc_id").agg(F.avg((F.col("score") >= F.col("bar")).cast("int")))
-        share = good.first()[0]
-        if share is None or share >= recall:
+        met = join.neighbours(with_next_cells(asking, tree, rounds), residents, k)
+        found = materialize(rank_related(met if found is None else met.union(found.drop("hit_rank")), k))
+        if rounds[-1] >= tree.size:
             return found
-        probes *= 2
+        good = found.join(F.broadcast(bars), "doc_id").where("score >= bar").count()
+        if good >= recall * (bars.agg(F.sum("due")).first()[0] or 0):
+            asking = materialize(asking.join(found.where(F.col("hit_rank") == k), "doc_id", "left_anti"))
+            if asking.isEmpty():
+                return found
+        rounds.append(2 * rounds[-1])
 
 
 def similar_groups(
@@ -47,8 +59,10 @@ def similar_groups(
 ) -> DataFrame:
     """Group documents that chains of cosines of at least ``threshold`` join: ``group_key`` and ``group_size``.
 
-    A group may come out split but never too large, and equal vectors always share one. At most
-    ``cut_share`` of the checked links end up between two groups.
+    A group may come out split but never too large, and equal vectors always share one. At most ``cut_share`` of the
+    checked links end up between two groups; four times that is the tolerated error. A campaign of near copies is
+    first thinned to a few leaders, so it costs in proportion to its size. Only if the check still fails once all
+    cells have been visited do its other members receive visitors too.
     """
 
     def spanning_links(visiting: pa.Array, residing: pa.Array, scores: np.ndarray) -> pa.Table:
@@ -59,50 +73,87 @@ def similar_groups(
         return pa.table({"a": nodes.take(leaves), "b": nodes.take(root[leaves])})
 
     documents = _document_vectors(vectors)
-    count = documents.count()
+    distinct = first_copies(documents, 1)
+    contents = documents.select("doc_id", content().alias("content"))
+    copies = with_group_values(contents, ["content"], [F.min("doc_id").alias("first")], spread_by="doc_id")
+    tree, rounds = join.fit(distinct), [probes]
+    residents, followers = join.thin_out(with_home(distinct, tree), threshold)
+    links, spare = copies.select("doc_id", "first").union(followers).toDF("a", "b"), followers
     while True:
-        routed = join.route(documents, count, probes)
-        links = join.meet(routed, first_copies(routed, 1), spanning_links, "a string, b string")
-        labels = connected_components(links.distinct()).toDF("doc_id", "group_key")
-        grouped = documents.join(labels, "doc_id", "left").withColumn("group_key", F.coalesce("group_key", "doc_id"))
-        grouped = materialize(grouped)
-        if _share_of_cut_links(grouped, threshold) <= cut_share:
+        met = join.meet(with_next_cells(distinct, tree, rounds), residents, spanning_links, "a string, b string")
+        links = connected_components(links.union(met).distinct()).toDF("a", "b")
+        grouped = documents.join(links.toDF("doc_id", "group_key"), "doc_id", "left")
+        grouped = grouped.withColumn("group_key", F.coalesce("group_key", "doc_id"))
+        exhausted = rounds[-1] >= tree.size
+        is_exact = exhausted and spare.isEmpty()
+        if is_exact or _cut_share(grouped, distinct, threshold, cut_share, tree, rounds[-1]) <= cut_share:
             members = grouped.select("doc_id", "group_key")
             sized = with_group_values(members, ["group_key"], [F.count("*").alias("group_size")], spread_by="doc_id")
             return sized.select("doc_id", "group_key", "group_size")
-        probes *= 2
+        if exhausted:
+            residents, spare = with_home(distinct.join(spare, "doc_id", "left_semi"), tree), spare.limit(0)
+        rounds = [probes] if exhausted else [*rounds, 2 * rounds[-1]]
+
+
+def sample_size(accepted: float, tolerated: float) -> int:
+    """By Chernoff's bound: how many draws it takes for a share of ``tolerated`` to hardly ever look ``accepted``."""
+    if not 0 < accepted < tolerated < 1:
+        raise ValueError("the accepted and the tolerated share of errors must lie between 0 and 1")
+    shares = [(accepted, tolerated), (1 - accepted, 1 - tolerated)]
+    return math.ceil(-math.log(_FALSE_PASS_CHANCE) / sum(seen * math.log(seen / true) for seen, true in shares))
 
 
 def _document_vectors(vectors: DataFrame) -> DataFrame:
     return materialize(without_zero_vectors(pool_documents(vectors)).select("doc_id", "embedding"))
 
 
-def _checked(documents: DataFrame) -> DataFrame:
-    ids = documents.select("doc_id").orderBy(F.hash("doc_id"), "doc_id").limit(_CHECKED_DOCUMENTS)
+def _sample(documents: DataFrame, size: int, among: DataFrame | None = None) -> DataFrame:
+    ids = (documents if among is None else among).select("doc_id").orderBy(F.hash("doc_id"), "doc_id").limit(size)
     return documents.join(F.broadcast(ids), "doc_id", "left_semi")
 
 
-def _as_chunks(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("chunk_id", F.lit(0))
-
-
 def _exact_neighbours(asking: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    pairs = Scorer(keep_best(k + 1)).pairs(_as_chunks(documents), asking.withColumnRenamed("doc_id", "request_id"))
-    others = pairs.where("request_id != doc_id")
+    chunks = documents.withColumn("chunk_id", F.lit(0))
+    requests = asking.withColumnRenamed("doc_id", "request_id")
+    others = Scorer(keep_best(k + 1)).pairs(chunks, requests).where("request_id != doc_id")
     return rank_related(others.selectExpr("request_id AS doc_id", "doc_id AS related_doc_id", "score"), k)
 
 
-def _fill_up(found: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """Search exactly for the documents whose cells held fewer than ``k`` others."""
-    served = found.where(F.col("hit_rank") == k).select("doc_id")
-    short = documents.join(served, "doc_id", "left_anti")
-    if short.isEmpty():
-        return found
-    return materialize(found.join(served, "doc_id", "left_semi").unionByName(_exact_neighbours(short, documents, k)))
+def _cut_share(
+    grouped: DataFrame, distinct: DataFrame, threshold: float, accepted: float, tree: CellTree, probes: int
+) -> float:
+    """Estimate the share of links between non-copies whose ends lie in different groups.
 
-
-def _share_of_cut_links(grouped: DataFrame, threshold: float) -> float:
-    asking = _checked(grouped).selectExpr("group_key AS request_id", "embedding")
-    between_non_copies = Scorer(lambda requests, chunks, scores: (scores >= threshold) & (scores < 1))
-    links = between_non_copies.pairs(_as_chunks(grouped), asking)
-    return links.agg(F.avg((F.col("group_key") != F.col("request_id")).cast("int"))).first()[0] or 0.0
+    One sample is drawn from the documents that are known to have such a link, and one from the rest; each counts by
+    the size of its part. Where links are too scarce for the samples to speak for the rest, links are also made up at
+    the threshold, to see how many would be missed.
+    """
+    grouped, size = materialize(grouped), sample_size(accepted, 4 * accepted)
+    linked = materialize(distinct.select("doc_id").join(grouped.where("doc_id != group_key"), "doc_id", "left_semi"))
+    parts = [linked, grouped.select("doc_id").join(linked, "doc_id", "left_anti")]
+    samples = [_sample(grouped, size, part).toArrow() for part in parts]
+    weights = np.concatenate([np.full(len(own), part.count() / max(len(own), 1)) for own, part in zip(samples, parts)])
+    sample = pa.concat_tables(samples)
+    units, groups = to_matrix(sample["embedding"]), sample["group_key"].combine_chunks().dictionary_encode()
+
+    def count_links(batch: pa.RecordBatch) -> np.ndarray:
+        totals = np.zeros(2)
+        for some in pa.table(batch).to_batches(len(units)):
+            scores = six_decimals(to_matrix(some["embedding"]) @ units.T)
+            is_link = (scores >= threshold) & (scores < 1)
+            group = pc.index_in(some["group_key"], groups.dictionary).fill_null(-1).to_numpy()
+            totals += (is_link @ weights).sum(), ((is_link & (group[:, None] != groups.indices)) @ weights).sum()
+        return totals
+
+    links, cut = sum_over_batches(grouped.select("group_key", "embedding"), count_links)
+    scarce = weights.max() > 1 and links < size * weights.max()
+    return max(cut / max(links, 1), _missed_at_threshold(units, threshold, tree, probes) if scarce else 0)
+
+
+def _missed_at_threshold(units: np.ndarray, threshold: float, tree: CellTree, probes: int) -> float:
+    """Turn each vector towards another until their cosine is the threshold: the share of pairs that wouldn't meet."""
+    others = np.roll(units, 1, axis=0)
+    aside = unit_rows(others - units * np.einsum("ij,ij->i", units, others)[:, None])
+    pair = units, threshold * units + math.sqrt(1 - threshold**2) * aside
+    meets = [(tree.nearest(one, probes) == tree.home(other)[:, None]).any(axis=1) for one, other in (pair, pair[::-1])]
+    return 1 - np.logical_or(*meets).mean()
