@@ -21,7 +21,8 @@ from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import CsvFiles
 from plaintlake.sources.json_lines import export_json
 from plaintlake.sources.lake import Lake
-from plaintlake.streaming.loading import watch_inbox
+from plaintlake.sources.typed_tables import TypedTables
+from plaintlake.streaming.loading import inbox_to_index, index_silver, watch_inbox
 from plaintlake.streaming.promotion import StreamingPromotion
 from plaintlake.streaming.runner import Schedule
 
@@ -46,13 +47,24 @@ def load_bulk(lake: Lake, options: Options) -> DataFrame:
 
 
 def watch(lake: Lake, options: Options) -> DataFrame:
-    """Load files as they arrive in a folder."""
+    """Load files as they arrive in a folder, and if asked take them on to silver and the index."""
     schedule = Schedule(f"{lake.root}/_streams/watch-{options.name}", options.every)
-    ingest.refuse_empty_files(lake, options.source)
-    watch_inbox(lake, options.source, _contract(options), schedule).awaitTermination()
+    if options.index:
+        inbox_to_index(ChunkIndex.as_stored(lake), options.source, _contract(options), schedule).awaitTermination()
+    else:
+        watch_inbox(lake, options.source, _contract(options), schedule).awaitTermination()
     return _outcomes(lake.audit.read())
 
 
+def load_typed(lake: Lake, options: Options) -> DataFrame:
+    """Store files with inferred column types, and show the records of one or the columns of all."""
+    typed = TypedTables(lake)
+    typed.load(options.source)
+    if options.show:
+        return typed.read_file(options.show)
+    return typed.values().groupBy(file_name(), "header", "column_type").count()
+
+
 def promote_loads(lake: Lake, options: Options) -> DataFrame:
     """Merge the latest successful load, a given one or all waiting ones into silver."""
     if options.backlog:
@@ -72,16 +84,23 @@ def run(lake: Lake, options: Options) -> DataFrame:
     return gold.newest_counts(chains.files_to_gold(lake, options.source, _contract(options)))
 
 
+def update(lake: Lake, options: Options) -> DataFrame:
+    """Load new content, promote what waits, and bring the stored counts and the index up to date."""
+    return chains.update_store(lake, options.source, _contract(options))
+
+
 def index(lake: Lake, options: Options) -> DataFrame:
-    """Add silver's new narratives to the search index."""
+    """Add silver's new narratives to the search index, once or as they come."""
     chunks = ChunkIndex.as_stored(lake)
     chunks.extend()
+    if options.every:
+        index_silver(chunks, Schedule(f"{lake.root}/_streams/index", options.every)).awaitTermination()
     return load_checks.table_counts({"chunk_index": chunks.read()})
 
 
 def reindex(lake: Lake, options: Options) -> DataFrame:
     """Rebuild the search index, choosing its encoder and chunking. By default, words are hashed."""
-    encoder = OnnxSentenceEncoder(options.model, options.width) if options.model else HashingEncoder(options.width)
+    encoder = OnnxSentenceEncoder.open(lake.spark, options.model) if options.model else HashingEncoder(options.width)
     chunks = ChunkIndex(lake, encoder, Chunking(options.chunk_size, options.overlap), options.batch_size)
     (chunks.with_learned_encoder() if options.learn else chunks).rebuild()
     return load_checks.table_counts({"chunk_index": chunks.read()})
@@ -117,12 +136,12 @@ def replay(lake: Lake, options: Options) -> DataFrame:
 
 
 def tidy(lake: Lake, options: Options) -> DataFrame:
-    """Drop the rows of failed loads, compact the tables, and list the folders that may now be deleted."""
+    """Drop the rows of failed loads, compact the tables, and list the paths that may now be deleted."""
     maintenance.clean_up_failed_loads(lake)
     tables = [*lake.tables.values(), lake.chunk_index]
     for table in tables:
         maintenance.compact(table)
-    return lake.spark.createDataFrame([(path,) for table in tables for path in table.superseded()], "folder string")
+    return lake.spark.createDataFrame([(path,) for table in tables for path in table.superseded()], "path string")
 
 
 def _outcomes(loads: DataFrame) -> DataFrame:
@@ -155,19 +174,22 @@ def build_parser() -> argparse.ArgumentParser:
     command("preview", preview, files)
     command("load", load, files, rules)
     command("load-bulk", load_bulk, files)
+    command("load-typed", load_typed, files).add_argument("--show", metavar="FILE", help="the name of one file")
     watching = command("watch", watch, files, rules, pace)
     watching.add_argument("--name", default="inbox", help="keeps the progress of several watched folders apart")
+    watching.add_argument("--index", action="store_true", help="also promote and index each batch")
     which = command("promote", promote_loads).add_mutually_exclusive_group()
     which.add_argument("--load-id")
     which.add_argument("--backlog", action="store_true")
     command("follow", follow, pace)
     command("run", run, files, rules)
-    command("index", index)
+    command("update", update, files, rules)
+    command("index", index, pace)
     rebuilding = command("reindex", reindex)
     encoders = rebuilding.add_mutually_exclusive_group()
     encoders.add_argument("--model", help="the shared folder of an ONNX sentence model")
     encoders.add_argument("--learn", action="store_true", help="train an encoder on the narratives")
-    rebuilding.add_argument("--width", type=int, default=HashingEncoder.width, help="of the hashed or ONNX vectors")
+    rebuilding.add_argument("--width", type=int, default=HashingEncoder.width, help="of the hashed vectors")
     rebuilding.add_argument("--chunk-size", type=int, default=Chunking.size)
     rebuilding.add_argument("--overlap", type=int, default=Chunking.overlap)
     rebuilding.add_argument("--batch-size", type=int, default=ChunkIndex.batch_size)

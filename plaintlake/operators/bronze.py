@@ -118,11 +118,11 @@ def describe_narrative(rows: DataFrame, category: Callable[[str], Column] = _sta
     return flagged.withColumn("synthetic_summary", F.when(~F.col("has_text"), payload.summarize(category)))
 
 
-def route_records(validated: DataFrame, load_id: Column, now: datetime) -> tuple[DataFrame, DataFrame]:
-    """Split validated records into bronze rows and rejects, both with their payload and lineage.
+def route_records(validated: DataFrame, load_id: Column, now: datetime) -> DataFrame:
+    """Give validated records their payload and lineage, as rows of the table that ``accepted`` sends them to.
 
-    An accepted record without a date is dated ``now``. The quarantine has no column for the record's
-    place in its file, so a reject carries it in the payload.
+    The columns of the other table are null. An accepted record without a date is dated ``now``. The quarantine
+    has no column for the record's place in its file, so a reject carries it in the payload.
     """
     notes = {
         payload.HAS_TEXT: F.col("has_text"),
@@ -130,15 +130,20 @@ def route_records(validated: DataFrame, load_id: Column, now: datetime) -> tuple
         payload.SURPLUS: F.when(F.size("surplus") > 0, F.to_json("surplus")),
         payload.ROW_NUM: F.when(F.col("reason").isNotNull(), F.col("row_num")),
     }
-    # No filter is pushed through an explode. Pushed down, these two would parse a record once per rule.
-    settled = validated.withColumn("reason", F.explode(F.array("reason")))
-    packed = settled.withColumn("payload", payload.pack(F.map_from_arrays("payload_keys", "cells"), notes))
-    stamped = stamp_lineage(packed, load_id, now)
-    accepted = stamped.where("reason IS NULL").withColumn("created_at", F.coalesce("created_at", F.lit(now)))
-    rejected = stamped.where("reason IS NOT NULL")
-    return (
-        accepted.select(schemas.BRONZE.columns),
-        rejected.selectExpr("load_id", "payload AS raw_record", "reason", "ingested_at AS rejected_at"),
+    packed = validated.withColumn("payload", payload.pack(F.map_from_arrays("payload_keys", "cells"), notes))
+    stamped = stamp_lineage(packed, load_id, now).withColumn("created_at", F.coalesce("created_at", F.lit(now)))
+    accepted = F.isnull("reason")
+    of_rejects = {
+        "raw_record": F.col("payload"),
+        "reason": F.col("reason"),
+        "rejected_at": F.col("ingested_at"),
+        "reject_id": F.concat_ws(":", "load_id", "row_num"),
+    }
+    return stamped.select(
+        accepted.alias("accepted"),
+        "load_id",
+        *[F.when(accepted, F.col(name)).alias(name) for name in schemas.BRONZE.columns if name != "load_id"],
+        *[F.when(~accepted, value).alias(name) for name, value in of_rejects.items()],
     )
 
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +14,40 @@ from plaintlake.schemas import Schema
 
 
 class ConstraintViolation(ValueError):
-    """Rows that were about to be stored break a rule of their table."""
+    """Rows that were about to be stored break rules of their table. ``broken`` has the number of rows by rule."""
+
+    def __init__(self, broken: Mapping[str, int]) -> None:
+        super().__init__(f"rules broken, with their row counts: {dict(broken)}")
+        self.broken = dict(broken)
 
 
 def count_violations(rows: DataFrame, schema: Schema) -> DataFrame:
-    """One row per ``rule`` with its ``violations``. For the key, those are the rows beyond the first."""
-    counts = {f"not_null:{column}": F.count_if(F.isnull(column)) for column in schema.not_null}
-    for column, values in schema.allowed.items():
-        counts[f"allowed:{column}"] = F.count_if(~F.col(column).isin(*values))
-    if schema.key:
-        counts[f"unique:{','.join(schema.key)}"] = F.count("*") - F.count_distinct(F.struct(*schema.key))
-    rules = F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).cast("map<string,bigint>")
-    return rows.agg(rules.alias("rules")).select(F.explode("rules").alias("rule", "violations"))
-
-
-def enforce(rows: DataFrame, schema: Schema) -> None:
-    """Raise ``ConstraintViolation`` unless ``rows`` keep every rule."""
-    broken = dict(count_violations(rows, schema).where("violations > 0").collect())
+    """One row per ``rule`` with its ``violations``. For the key, those are the rows beyond the first.
+
+    Offending values are looked for by a filter, which Parquet mostly answers from its statistics alone.
+    """
+    breaks = {f"not_null:{column}": F.isnull(column) for column in schema.not_null}
+    breaks |= {f"allowed:{column}": ~F.col(column).isin(*values) for column, values in schema.allowed.items()}
+    counts = F.map_from_arrays(F.lit(list(breaks)), F.array(*map(F.count_if, breaks.values())))
+    offending = rows.where(reduce(or_, breaks.values(), F.lit(False)))
+    by_rule = offending.agg(counts.cast("map<string,bigint>").alias("rules"))
+    counted = by_rule.select(F.explode("rules").alias("rule", "violations"))
+    if not schema.key:
+        return counted
+    return counted.union(rows.agg(F.lit(_key_rule(schema)), F.count("*") - F.count_distinct(F.struct(*schema.key))))
+
+
+def enforce(rows: DataFrame, schema: Schema, stored: DataFrame | None = None) -> None:
+    """Raise ``ConstraintViolation`` unless ``rows`` keep every rule, also beside the rows that are ``stored``."""
+    counted, broken = count_violations(rows, schema), Counter()
+    if stored is not None:
+        taken = stored.join(rows.select(*schema.key), list(schema.key), "left_semi")
+        counted = counted.union(taken.agg(F.lit(_key_rule(schema)), F.count("*")))
+    for rule, violations in counted.where("violations > 0").collect():
+        broken[rule] += violations
     if broken:
-        raise ConstraintViolation(f"rules broken, with their row counts: {broken}")
+        raise ConstraintViolation(broken)
+
+
+def _key_rule(schema: Schema) -> str:
+    return f"unique:{','.join(schema.key)}"

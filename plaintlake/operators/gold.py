@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaintlake.functions.times import utc_day, utc_day_sql
+from plaintlake.functions.times import utc_day_sql
 
 FEEDBACK_VIEW = """
     SELECT feedback_key, feedback_id, created_at, user_id, channel, rating, text, first_seen_at, last_seen_at, load_id
@@ -64,10 +64,10 @@ def newest_counts(counts: DataFrame, rows: int = 10) -> DataFrame:
     return newest.select(place.cast("bigint").alias("place"), *counts.columns)
 
 
-def add_to_counts(counts: DataFrame, inserted: DataFrame) -> DataFrame:
-    """Daily product counts after adding the silver rows ``inserted``, with each count's old value and gain."""
+def add_to_counts(counts: DataFrame, gains: DataFrame) -> DataFrame:
+    """Daily product counts after adding each ``count`` of ``gains``, with each count's old value and gain."""
     before = counts.selectExpr("day", "product", "feedback_count AS before", "0 AS added")
-    added = inserted.select(utc_day("created_at"), "product", F.lit(0), F.lit(1))
+    added = gains.select("day", "product", F.lit(0), "count")
     return (
         before.union(added)
         .groupBy("day", "product")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,21 +97,16 @@ def collapse_keys(keyed: DataFrame, order: Column, seen_at: Column) -> DataFrame
     return merged.select("*", "first.*").select(*COLUMNS, "source_rows")
 
 
-def upsert(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a silver table after merging in ``batch``, which has one row per key. Nothing is deleted."""
-    values = [column for column in target.columns if column != "feedback_key"]
-    old, new = F.col("old"), F.col("new")
+def seen_again(old: Mapping[str, Column], new: Mapping[str, Column]) -> dict[str, Column]:
+    """The values that change when a stored row meets a new row with its key."""
+    return {name: F.coalesce(new[name], old[name]) for name in (*REFRESHED, "last_seen_at") if name in old}
 
-    def merged(column: str) -> Column:
-        if column in KEPT:
-            return F.when(old.isNotNull(), old[column]).otherwise(new[column]).alias(column)
-        return F.coalesce(new[column], old[column]).alias(column)
 
-    return (
-        target.select("feedback_key", F.struct(*values).alias("old"))
-        .join(batch.select("feedback_key", F.struct(*values).alias("new")), "feedback_key", "full")
-        .select("feedback_key", *map(merged, values))
-    )
+def has_own_key(kind: str) -> Column:
+    """Whether a silver row's key is the one that its values give. Its product may have stood in for a null one."""
+    company, products = F.col("company"), (F.col("product"), F.lit(None))
+    keys = [textual_key(company)] if kind == TEXTUAL else [nontextual_key(company, product) for product in products]
+    return F.col("feedback_key").isin(keys)
 
 
 def all_feedback(textual: DataFrame, nontextual: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ started again, and so can one whose inbox has grown.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from plaintlake.contract import ColumnContract
 from plaintlake.functions.times import utc_now
 from plaintlake.operators.silver import successful_loads
 from plaintlake.plans import ingest, promote, publish
+from plaintlake.plans.audit import abandon
 from plaintlake.plans.index import ChunkIndex
-from plaintlake.session import materialize
+from plaintlake.session import materialize, side_by_side
 from plaintlake.sources.lake import Lake
 
 
@@ -59,3 +62,28 @@ def files_to_search(
     files_to_silver(index.lake, source, contract, arrivals)
     index.extend()
     return index.search(requests, k)
+
+
+def update_store(
+    lake: Lake,
+    source: ingest.Source,
+    contract: ColumnContract,
+    arrivals: DataFrame | None = None,
+    skip_promoted: bool = True,
+) -> DataFrame:
+    """Load new content, promote, and bring the stored counts and the search index up to date.
+
+    Loads from elsewhere are promoted in the order they started, then those of ``source`` in order of arrival.
+    Without ``skip_promoted``, the audit's silver counts aren't trusted, and every successful load is merged.
+    Returns the promotion's report, which shows the refused loads.
+    """
+    files = ingest.open_source(lake, source)
+    abandon(lake, lake.audit.read().join(files.paths(), "source_path", "left_semi"), utc_now())
+    ingest.load_new_files(lake, files, contract, arrivals)
+    waiting = successful_loads(lake.audit.read()).where(F.isnull("rowcount_silver") | F.lit(not skip_promoted))
+    arrived = ingest.with_arrival_order(files.describe(), arrivals).select("source_path", "arrival")
+    turn, seen_at = F.struct("arrival", "started_at").alias("turn"), F.col("started_at").alias("seen_at")
+    loads = materialize(waiting.join(arrived, "source_path", "left").select("load_id", turn, seen_at))
+    report = promote.promote(lake, loads, promote.bronze_near(lake, loads))
+    side_by_side(lake.spark, call, [partial(publish.catch_up_counts, lake), ChunkIndex.as_stored(lake).extend])
+    return report

@@ -17,8 +17,10 @@ from plaintlake.retrieval.encoders import Encoder, HashingEncoder, OnnxSentenceE
 from plaintlake.retrieval.search import HIT_METADATA, encode_questions, filtered_search, nearest_chunks
 from plaintlake.schemas import CHUNK_METADATA, TEXTUAL
 from plaintlake.session import materialize
-from plaintlake.sources.lake import Lake
+from plaintlake.sources.filesystem import TaskAccess
+from plaintlake.sources.lake import REVISED_AT, Lake
 
+_REACHED = "silver_version"
 _FILTERS = {"company": "string", "product": "string", "created_from": "timestamp", "created_before": "timestamp"}
 
 
@@ -45,7 +47,7 @@ class ChunkIndex:
             case [HashingEncoder.name]:
                 encoder = HashingEncoder(notes["width"])
             case [OnnxSentenceEncoder.KIND, max_tokens, folder]:
-                encoder = OnnxSentenceEncoder(folder, notes["width"], int(max_tokens))
+                encoder = OnnxSentenceEncoder(folder, notes["width"], int(max_tokens), TaskAccess.of(lake.spark))
             case [LatentEncoder.KIND, digest]:
                 encoder = load_model(lake, f"{LatentEncoder.KIND}-{digest}", LatentEncoder)
             case _:
@@ -73,25 +75,40 @@ class ChunkIndex:
 
     def rebuild(self, textual: DataFrame | None = None) -> None:
         """Replace the index by one over ``textual``, by default the lake's own narratives."""
-        rows, notes = self._encode(self._narratives(textual), first_id=0)
-        self.lake.chunk_index.replace(rows, notes)
+        stored = self.lake.silver[TEXTUAL].snapshot()
+        rows, notes = self._encode(self._narratives(textual, stored.folders), first_id=0)
+        self.lake.chunk_index.replace(rows, {**notes, _REACHED: stored.version if textual is None else None})
 
-    def extend(self, textual: DataFrame | None = None) -> None:
-        """Encode and add those narratives that the index lacks: from a batch, or else from all of silver."""
+    def extend(self, textual: DataFrame | None = None, until: int | None = None) -> None:
+        """Encode and add those narratives that the index lacks: from a batch, or else from the lake's silver.
+
+        The index notes the version of silver that it has reached, and reads only the rows added since, up to the
+        version ``until``. Where these are no longer stored apart, it compares the keys of both tables instead.
+        In the rare case that a promotion has changed a stored text or its metadata, the index is rebuilt.
+        """
+        silver = self.lake.silver[TEXTUAL]
         indexed = self.read().where("chunk_id = 0").select(F.col("doc_id").alias("feedback_key"))
-        narratives = self._narratives(textual)
-        if textual is None and self.size():
+        if textual is not None:
+            return self._append(textual.join(indexed, "feedback_key", "left_anti"), None)
+        stored, reached = silver.snapshot(), self.lake.chunk_index.snapshot().notes.get(_REACHED)
+        if stored.notes.get(REVISED_AT, 0) > (reached or 0):
+            return self.rebuild()
+        if reached is None and not self.size():
+            reached = 0
+        until = until or stored.version
+        added = None if reached is None else silver.appended_between(reached, until)
+        if added is None:
             # Most of silver is indexed already. Finding the new keys first keeps its texts out of the shuffle.
+            narratives = silver.read(stored.folders)
             new_keys = materialize(narratives.select("feedback_key").join(indexed, "feedback_key", "left_anti"))
-            self.append(narratives.join(broadcast_if_small(new_keys), "feedback_key", "left_semi"))
-        else:
-            self.append(narratives.join(indexed, "feedback_key", "left_anti"))
+            self._append(narratives.join(broadcast_if_small(new_keys), "feedback_key", "left_semi"), stored.version)
+        elif until > reached:
+            self._append(added, until)
 
-    def append(self, textual: DataFrame, notes: dict | None = None) -> None:
-        """Encode and add narratives that are known to be new, storing ``notes`` in the same step."""
+    def _append(self, textual: DataFrame, reached: int | None) -> None:
         self._check_settings()
-        rows, own_notes = self._encode(textual, first_id=self.size())
-        self.lake.chunk_index.append(rows, {**own_notes, **(notes or {})})
+        rows, notes = self._encode(textual, first_id=self.size())
+        self.lake.chunk_index.append(rows, {**notes, _REACHED: reached})
 
     def search(self, requests: DataFrame, k: int = 10, use_filters: bool = False) -> DataFrame:
         """The ``k`` best chunks, with their metadata, for each ``request_id`` and ``query_text``.
@@ -108,8 +125,8 @@ class ChunkIndex:
         filters = requests.withColumns(unset).select("request_id", *_FILTERS)
         return filtered_search(chunks, questions.join(filters, "request_id"), k, already_unit=True)
 
-    def _narratives(self, textual: DataFrame | None) -> DataFrame:
-        return self.lake.silver[TEXTUAL].read() if textual is None else textual
+    def _narratives(self, textual: DataFrame | None, folders: list[str] | None = None) -> DataFrame:
+        return self.lake.silver[TEXTUAL].read(folders) if textual is None else textual
 
     def _encode(self, textual: DataFrame, first_id: int) -> tuple[DataFrame, dict]:
         """The index rows of some narratives, and the notes to store with them.

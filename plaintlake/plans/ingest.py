@@ -7,9 +7,10 @@ crash costs only the last of them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from plaintlake.operators.skew import join_lookup, with_group_values
 from plaintlake.plans.audit import LoadRun, abandon
 from plaintlake.schemas import STAGING_COLUMNS
 from plaintlake.session import materialize, session_settings, side_by_side
+from plaintlake.sources import filesystem
 from plaintlake.sources.archive import file_name
-from plaintlake.sources.csv_files import EMPTY_CHECKSUM, CsvFiles, first_defect
+from plaintlake.sources.csv_files import CsvFiles, first_defect
 from plaintlake.sources.lake import Lake
 from plaintlake.sources.table import Table
 
@@ -38,8 +40,8 @@ _LOAD_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(8 << 10),
     # Validation generates long methods, and the JVM leaves those above this size uncompiled.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A run fills a single partition of bronze, so the sort before a partitioned write would be wasted.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A run fills one partition of bronze and one of rejects, so the sort before a partitioned write would be wasted.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -69,6 +71,7 @@ def _load_runs(
 def _load_run(
     lake: Lake, files: CsvFiles, described: DataFrame, contract: ColumnContract, now: datetime | None
 ) -> DataFrame:
+    files.check_access()
     sources = described.withColumn("error", F.when(F.isnull("header"), NO_HEADER))
     with session_settings(lake.spark, _LOAD_SETTINGS), LoadRun(lake, sources, now) as run:
         counted = with_load_counts(run.loads, *land_records(lake, files, contract, run))
@@ -79,36 +82,36 @@ def _load_run(
 def land_records(lake: Lake, files: CsvFiles, contract: ColumnContract, run: LoadRun) -> list[DataFrame]:
     """Append the records of ``files`` to bronze and rejects, and return both parts as stored.
 
-    Each of the two writes reads the files itself. That is cheaper than keeping the parsed rows, which are
-    about three times the size.
+    The files are parsed once, into one write that is partitioned by outcome. Each table takes over its part.
     """
     validated = bronze.validate_records(files.named_records(bronze.bind_header(contract)), contract)
-    accepted, rejected = bronze.route_records(validated, run.load_id, run.started_at)
+    routed = bronze.route_records(validated, run.load_id, run.started_at)
+    bucket = lake.bronze.partitioning
+    routed = routed.withColumn(bucket.name, F.when(F.col("accepted"), bucket.value()).otherwise(0))
 
-    def store(table: Table, rows: DataFrame) -> DataFrame:
-        return table.read(table.append(rows))
+    def store(table: Table, part: str) -> DataFrame:
+        return table.read(table.append(table.take_over(part) if filesystem.exists(lake.spark, part) else []))
 
-    return side_by_side(lake.spark, store, [lake.bronze, lake.rejects], [accepted, rejected])
-
-
-def refuse_empty_files(lake: Lake, source: Source) -> None:
-    """Record a failed load for each file of no bytes that the audit doesn't know. No file is opened."""
-    empty = open_source(lake, source).describe().where("file_bytes = 0").select("source_path")
-    unseen = empty.join(lake.audit.read(), "source_path", "left_anti")
-    LoadRun(lake, unseen.withColumns({"checksum": F.lit(EMPTY_CHECKSUM), "error": F.lit(NO_HEADER)})).open()
+    with filesystem.folder_for_block(lake.spark, f"{lake.root}/bronze", "_landing") as landing:
+        routed.write.partitionBy("accepted", bucket.name).parquet(f"{landing}/rows")
+        parts = [f"{landing}/rows/accepted=true", f"{landing}/rows/accepted=false/{bucket.name}=0"]
+        return side_by_side(lake.spark, store, [lake.bronze, lake.rejects], parts)
 
 
 def resume(lake: Lake, source: Source, contract: ColumnContract, now: datetime | None = None) -> DataFrame:
     """Load the files of ``source`` that have no successful load yet, and return the new audit rows.
 
     Loads of these files that an earlier run left open are closed as failed first, which keeps their
-    partial rows from promotion. Only one run at a time may work on a source.
+    partial rows from promotion. A file that was refused for lack of a header is tried again only once it has
+    one. Only one run at a time may work on a source.
     """
     files = open_source(lake, source)
     earlier, unloaded = lake.audit.read().join(files.paths(), "source_path", "left_semi"), None
     if not earlier.isEmpty():
         abandon(lake, earlier, now or utc_now())
         unloaded = files.paths().join(successful_loads(earlier), "source_path", "left_anti")
+        for refused in files.in_runs(unloaded.join(earlier.where(F.col("error") == NO_HEADER), "source_path", "semi")):
+            unloaded = unloaded.join(refused.describe().where("header IS NULL"), "source_path", "left_anti")
     return _load_runs(lake, files.in_runs(unloaded), contract, now)
 
 
@@ -158,31 +161,33 @@ def load_new_files(
 def stage_files(lake: Lake, source: Source) -> DataFrame:
     """Replace the staging table with the files of ``source``, read by position as 18 text columns.
 
-    A file with a ragged record, an empty line or an open quote is refused whole. Returns, per file that
-    isn't empty, its ``record_count`` and the ``error`` for which it was refused, or null.
+    A file with a ragged record, an empty line or an open quote is refused whole. Returns, per file with
+    records, its ``record_count`` and the ``error`` for which it was refused, or null.
     """
     files = open_source(lake, source)
+    files.check_access()
     with session_settings(lake.spark, _LOAD_SETTINGS):
-        checked = materialize(files.positional_check(len(STAGING_COLUMNS)))
-        lake.staging.replace(_without_refused(files.positional_records(STAGING_COLUMNS), checked))
-    if refused_count := checked.where("error IS NOT NULL").count():
-        log.warning("%d file(s) refused, since they can't be read by position", refused_count)
-    return checked
+        drafts, checks = zip(*[_draft_staging(lake, run) for run in _at_least_one_run(files)])
+    lake.staging.replace(sum(drafts, []))
+    return reduce(DataFrame.union, checks).drop("bad_date")
 
 
 def load_bulk(lake: Lake, source: Source, now: datetime | None = None) -> DataFrame:
     """Load every file by position through staging, all or nothing, and return the audit rows of these loads.
 
     There is no quarantine: a file that staging refuses, or that has a bad date, lands no row at all.
+    The first run replaces staging, and the others add to it.
     """
-    files = open_source(lake, source)
+    runs = enumerate(_at_least_one_run(open_source(lake, source)))
+    return reduce(DataFrame.union, [_load_bulk_run(lake, files, number == 0, now) for number, files in runs])
+
+
+def _load_bulk_run(lake: Lake, files: CsvFiles, is_first: bool, now: datetime | None) -> DataFrame:
+    files.check_access()
     with session_settings(lake.spark, _LOAD_SETTINGS), LoadRun(lake, files.describe(), now) as run:
-        staged_files = stage_files(lake, files)
-        staged = lake.staging.scan()
-        dates = staged.groupBy("source_path").agg(first_defect(bronze.bad_staged_date()).alias("bad_date"))
-        checked = materialize(
-            staged_files.join(dates, "source_path", "left").withColumn("error", F.coalesce("error", "bad_date"))
-        )
+        draft, checked = _draft_staging(lake, files)
+        staged = lake.staging.scan(lake.staging.replace(draft) if is_first else lake.staging.append(draft))
+        checked = checked.withColumn("error", F.coalesce("error", "bad_date"))
         rows = bronze.project_staged(_without_refused(staged, checked))
         landed = lake.bronze.read(lake.bronze.append(bronze.stamp_lineage(rows, run.load_id, run.started_at)))
         loads = run.loads.drop("error").join(checked, "source_path", "left")
@@ -190,6 +195,28 @@ def load_bulk(lake: Lake, source: Source, now: datetime | None = None) -> DataFr
         return run.close(with_load_counts(loads, landed, lake.rejects.read([])).withColumns(counts))
 
 
+def _at_least_one_run(files: CsvFiles) -> Iterator[CsvFiles]:
+    runs = files.in_runs()
+    return chain([next(runs, files)], runs)
+
+
+def _draft_staging(lake: Lake, files: CsvFiles) -> tuple[list[str], DataFrame]:
+    """Parse ``files`` once. Returns a draft of the well-formed ones, and what is wrong with each file."""
+    draft = lake.staging.draft(files.positional_records(STAGING_COLUMNS))
+    parsed = lake.staging.scan(draft)
+    checked = materialize(
+        parsed.groupBy("source_path").agg(
+            F.max("row_num").alias("record_count"),
+            first_defect(F.col("defect")).alias("error"),
+            first_defect(bronze.bad_staged_date()).alias("bad_date"),
+        )
+    )
+    if refused_count := checked.where("error IS NOT NULL").count():
+        log.warning("%d file(s) refused, since they can't be read by position", refused_count)
+        draft = lake.staging.draft(_without_refused(parsed, checked))
+    return draft, checked
+
+
 def _without_refused(records: DataFrame, checked: DataFrame) -> DataFrame:
     refused = checked.where("error IS NOT NULL").select("source_path")
     return join_lookup(records, refused, ["source_path"], spread_by="row_num", how="left_anti")

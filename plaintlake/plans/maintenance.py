@@ -14,27 +14,34 @@ from plaintlake.functions.times import utc_now
 from plaintlake.operators import bronze
 from plaintlake.operators.constraints import enforce
 from plaintlake.operators.load_checks import load_counts
-from plaintlake.operators.silver import successful_loads
-from plaintlake.operators.skew import join_lookup
+from plaintlake.operators.silver import has_own_key, successful_loads
+from plaintlake.operators.skew import broadcast_if_small, join_lookup
 from plaintlake.plans.audit import LoadRun, abandon
 from plaintlake.schemas import ERROR
 from plaintlake.session import materialize, side_by_side
 from plaintlake.sources import filesystem
-from plaintlake.sources.lake import ADOPTED, Lake
+from plaintlake.sources.lake import FOREIGN_MONTHS, Lake, created_month
 from plaintlake.sources.table import Table
 
 
-def adopt_tables(lake: Lake, existing: Mapping[str, DataFrame], check: bool = True) -> None:
+def adopt_tables(lake: Lake, existing: Mapping[str, DataFrame], all_or_none: bool = True) -> None:
     """Fill the lake's tables from ``existing``, by table name.
 
-    With ``check``, all rows are held against their table's rules before any is written. A table that has
-    been written before is left alone, so running this again loses and doubles nothing.
+    With ``all_or_none``, all rows are held against their table's rules before any table is written. A table
+    that has been written before is left alone, so running this again loses and doubles nothing.
     """
     tables = {name: table for (_, name), table in lake.tables.items()}
     unfilled = [name for name in existing if not tables[name].folders()]
-    if check:
+    if all_or_none:
         side_by_side(lake.spark, lambda name: enforce(existing[name], tables[name].schema), unfilled)
-    side_by_side(lake.spark, lambda name: tables[name].append(existing[name], {ADOPTED: True}), unfilled)
+
+    def adopt(name: str) -> None:
+        rows, kind, notes = existing[name], name.removeprefix("feedback_"), {}
+        if kind in lake.silver:
+            notes[FOREIGN_MONTHS] = rows.where(~has_own_key(kind)).agg(F.collect_set(created_month())).first()[0]
+        tables[name].append(rows, notes)
+
+    side_by_side(lake.spark, adopt, unfilled)
 
 
 def describe_columns(lake: Lake) -> DataFrame:
@@ -92,26 +99,34 @@ def _drop_loads(loads: DataFrame, table: Table, spread_by: str) -> None:
 def replay_rejects(lake: Lake, contract: ColumnContract, now: datetime | None = None) -> DataFrame:
     """Validate the whole quarantine again under ``contract``, and move the records that now pass to bronze.
 
-    Each quarantine folder is the source of one new audited load, just as a file would be. If a replay
-    stops after that load succeeded, the next one sees it in the audit and only tidies the quarantine.
-    Returns every checked record, with ``recovered``.
+    Each quarantine folder is the source of one new audited load, just as a file would be. A record takes its
+    ``reject_id`` along into bronze, and leaves the quarantine only once a successful load holds that id. So
+    a replay that stops anywhere can be followed by compaction or by another contract without losing or
+    doubling a record. Returns every checked record, with ``recovered``.
     """
-    folders = lake.rejects.folders()
+    unnamed = lake.rejects.scan().where("reject_id IS NULL").agg(F.collect_set("_folder")).first()[0]
+    if unnamed:
+        named = lake.rejects.scan(unnamed).withColumn("reject_id", F.coalesce("reject_id", F.expr("uuid()")))
+        lake.rejects.rewrite(unnamed, named)
+
+    folders, origin = lake.rejects.folders(), f"{lake.rejects.path}/"
+    replays = successful_loads(lake.audit.read()).where(F.col("source_path").startswith(origin)).select("load_id")
+    replayed = join_lookup(lake.bronze.scan().dropna(subset="reject_id"), replays, ["load_id"], "row_num", "left_semi")
     checked = materialize(
-        bronze.revalidate_rejects(lake.rejects.scan(folders), contract).withColumns(
+        bronze.revalidate_rejects(lake.rejects.scan(folders), contract)
+        .join(broadcast_if_small(replayed.select("reject_id", F.lit(True).alias("landed"))), "reject_id", "left")
+        .withColumns(
             {
-                "source_path": F.concat(F.lit(f"{lake.rejects.path}/"), "_folder"),
+                "source_path": F.concat(F.lit(origin), "_folder"),
                 "row_num": F.monotonically_increasing_id() + 1,
-                "recovered": F.isnull("reason"),
+                "recovered": F.isnull("reason") | F.isnotnull("landed"),
             }
         )
     )
-    recovered = checked.where("recovered")
-    sources = recovered.select("source_path").distinct()
-    sources = materialize(sources.join(successful_loads(lake.audit.read()), "source_path", "left_anti"))
-    if not sources.isEmpty():
-        with LoadRun(lake, sources, now) as run:
-            rows = join_lookup(recovered, sources, ["source_path"], spread_by="row_num").withColumns(
+    due = checked.where("recovered AND landed IS NULL")
+    if not due.isEmpty():
+        with LoadRun(lake, due.select("source_path").distinct(), now) as run:
+            rows = due.withColumns(
                 {"payload": F.col("raw_record"), "created_at": F.coalesce("created_at", F.lit(run.started_at))}
             )
             landed = lake.bronze.read(lake.bronze.append(bronze.stamp_lineage(rows, run.load_id, run.started_at)))

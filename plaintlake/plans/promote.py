@@ -7,24 +7,30 @@ anywhere is repaired by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintlake.functions.times import utc_now
 from plaintlake.operators import silver
 from plaintlake.operators.constraints import enforce
-from plaintlake.operators.skew import join_lookup
+from plaintlake.operators.skew import broadcast_if_small, join_lookup
 from plaintlake.plans.audit import update_loads
 from plaintlake.schemas import NONTEXTUAL, TEXTUAL, Schema
 from plaintlake.session import materialize, side_by_side
-from plaintlake.sources.lake import ADOPTED, Lake, created_month, load_bucket
+from plaintlake.sources.lake import FOREIGN_MONTHS, REVISED_AT, Lake, created_month, load_bucket
 
 log = logging.getLogger(__name__)
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# From the columns of a stored row and of the new row with its key: the values that change.
+Merge = Callable[[Mapping[str, Column], Mapping[str, Column]], Mapping[str, Column]]
+
+# The silver columns that the stored counts and the search index are made from.
+_PASSED_ON = ("text", "feedback_id", "created_at", "company", "product", "issue")
 
 
 def read_silver(lake: Lake) -> DataFrame:
@@ -60,11 +66,11 @@ def promote_load(
 def promote_backlog(lake: Lake, skip_promoted: bool = False) -> DataFrame:
     """Merge all successful loads in the order they started, each as seen at its start, in a single pass.
 
-    ``skip_promoted`` leaves out loads whose audit row has a silver count. Returns the report of ``promote``.
+    ``skip_promoted`` leaves out loads whose audit row has a silver count or no rows. Returns ``promote``'s report.
     """
     loads = silver.successful_loads(lake.audit.read())
     if skip_promoted:
-        loads = loads.where("rowcount_silver IS NULL")
+        loads = loads.where("rowcount_silver IS NULL AND NOT rowcount_bronze <=> 0")
     loads = loads.selectExpr("load_id", "started_at AS turn", "started_at AS seen_at")
     return promote(lake, loads, bronze_near(lake, loads))
 
@@ -73,13 +79,17 @@ def promote(lake: Lake, loads: DataFrame, bronze: DataFrame) -> DataFrame:
     """Merge the ``bronze`` rows of ``loads`` (``load_id``, ``turn``, ``seen_at``) as if one by one in turn.
 
     Silver's rules are settled before anything is written: a load with an undated row is refused whole,
-    and repeated keys are merged. Returns ``bronze_rows``, ``undated_rows`` and ``promoted`` for each of
-    the loads that has rows, and notes the promoted rows in the audit.
+    and repeated keys are merged. Returns ``bronze_rows``, the ``silver_rows`` that these amount to,
+    ``undated_rows`` and ``promoted`` for each of the loads that has rows, and notes the silver rows in the audit.
     """
-    rows = join_lookup(bronze, loads, ["load_id"], spread_by="row_num")
+    rows = silver.split_and_key(join_lookup(bronze, loads, ["load_id"], spread_by="row_num"))
     report = materialize(
         rows.groupBy("load_id")
-        .agg(F.count("*").alias("bronze_rows"), F.count_if(F.isnull("created_at")).alias("undated_rows"))
+        .agg(
+            F.count("*").alias("bronze_rows"),
+            F.count_distinct(*silver.KEY).alias("silver_rows"),
+            F.count_if(F.isnull("created_at")).alias("undated_rows"),
+        )
         .withColumn("promoted", F.col("undated_rows") == 0)
     )
     refused = report.where("NOT promoted").select("load_id")
@@ -87,26 +97,63 @@ def promote(lake: Lake, loads: DataFrame, bronze: DataFrame) -> DataFrame:
         log.warning("%d load(s) refused, since they have rows without created_at", refused_count)
         rows = join_lookup(rows, refused, ["load_id"], spread_by="row_num", how="left_anti")
     order = F.struct("turn", "load_id", "row_num")
-    merge_into_silver(lake, materialize(silver.collapse_keys(silver.split_and_key(rows), order, F.col("seen_at"))))
-    update_loads(lake, report.where("promoted"), {"rowcount_silver": F.col("bronze_rows")})
+    merge_into_silver(lake, materialize(silver.collapse_keys(rows, order, F.col("seen_at"))))
+    update_loads(lake, report.where("promoted"), {"rowcount_silver": F.col("silver_rows")})
     return report
 
 
-def merge_into_silver(lake: Lake, batch: DataFrame, merge: Merge = silver.upsert) -> None:
-    """Merge ``batch``, which has one row per kind and key, into the stored tables with ``merge(stored, new)``.
+def merge_into_silver(lake: Lake, batch: DataFrame, merge: Merge = silver.seen_again) -> None:
+    """Merge ``batch``, which has one row per kind and key, into the stored tables.
 
-    Only folders with a matching key are rewritten, so a late complaint that is new costs an append, not a
-    rewrite of its month. Keys are looked up in the batch's months only, except in an adopted table, whose
-    keys were made elsewhere and so say nothing about the month.
+    New keys are appended. Only the files that hold a matching key are rewritten, and their rows stay where
+    they are read if the updates measure small enough to be broadcast. Keys are looked up in the batch's months,
+    and in those where the table has adopted keys that say nothing about their month.
     """
     months = dict(batch.groupBy("kind").agg(F.collect_set(created_month())).collect())
 
     def merge_kind(kind: str) -> None:
         table = lake.silver[kind]
         columns = [*table.schema.columns, *[column for column in table.hidden if column in batch.columns]]
-        rows = batch.where(F.col("kind") == kind).select(columns)
-        near = None if table.snapshot().notes.get(ADOPTED) else months[kind]
-        touched = table.folders_holding(rows.select("feedback_key"), near)
-        table.rewrite(touched, merge(table.scan(touched).select(columns), rows) if touched else rows)
+        rows, files = batch.where(F.col("kind") == kind).select(columns), []
+        if near := table.folders({*months[kind], *table.snapshot().notes.get(FOREIGN_MONTHS, ())}):
+            keys = broadcast_if_small(rows.select("feedback_key"))
+            held = materialize(table.scan(near).select("feedback_key", "_file").join(keys, "feedback_key", "semi"))
+            files = held.agg(F.collect_set("_file")).first()[0]
+        if files:
+            updates, inserts = (rows.join(held, "feedback_key", how) for how in ("semi", "anti"))
+            changes = materialize(merged_values(table.scan(files).select(columns), updates, merge))
+            notes = {} if changes.where("revised").isEmpty() else {REVISED_AT: table.snapshot().version + 1}
+            table.upsert(files, with_changes(table.scan(files), changes), inserts, notes)
+        else:
+            table.upsert([], table.read([]), rows)
 
     side_by_side(lake.spark, merge_kind, months)
+
+
+def merged_values(stored: DataFrame, updates: DataFrame, merge: Merge) -> DataFrame:
+    """Per key of ``updates``: the ``merged`` values, and whether any that other tables are made from is ``revised``.
+
+    Texts are compared by their digests. A key covers its text, so that nearly always stays, and is then left null.
+    """
+    text = F.col("text") if "text" in stored.columns else F.lit(None).cast("string")
+    narrow = F.struct(*[F.sha2(name, 256).alias(name) if name == "text" else name for name in stored.columns])
+    old, new = ({name: F.col(side)[name] for name in stored.columns} for side in ("old", "new"))
+    values = dict(merge(old, new))
+    same = [values[name].eqNullSafe(old[name]) for name in _PASSED_ON if name in values]
+    if "text" in values:
+        values["text"] = F.when(values["text"] != old["text"], text)
+    met = stored.select("feedback_key", narrow.alias("old")).join(
+        updates.select("feedback_key", narrow.alias("new"), text.alias("text")), "feedback_key"
+    )
+    merged = F.struct(*[value.alias(name) for name, value in values.items()]).alias("merged")
+    return met.select("feedback_key", merged, (~reduce(and_, same, F.lit(True))).alias("revised"))
+
+
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """All ``stored`` rows, with the ``merged_values`` of those that have any."""
+    merged = F.col("merged")
+    values = {
+        name: F.when(F.isnull(merged[name] if name == "text" else merged), F.col(name)).otherwise(merged[name])
+        for name in changes.schema["merged"].dataType.names
+    }
+    return stored.join(broadcast_if_small(changes), "feedback_key", "left").withColumns(values)

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaintlake.functions.times import utc_day
 from plaintlake.operators import gold, silver
-from plaintlake.schemas import NONTEXTUAL, TEXTUAL
-from plaintlake.sources.lake import Lake
+from plaintlake.schemas import NONTEXTUAL, TEXTUAL, Schema
+from plaintlake.session import materialize
+from plaintlake.sources.lake import REVISED_AT, Lake
 from plaintlake.sources.table import Table
 
 # Per view: its layer, its definition, and how many complaints one of its rows stands for.
@@ -21,6 +23,8 @@ VIEWS = {
     "rag_source_textual": ("gold", gold.RETRIEVAL_SOURCE_VIEW, "1"),
 }
 
+_SHARES = Schema({"load_id": "string", "day": "timestamp", "product": "string", "count": "bigint"})
+
 
 def publish_views(lake: Lake) -> None:
     """Create or replace the reporting views in the catalog, with the namespaces and tables they need."""
@@ -55,20 +59,51 @@ def view_sizes(lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
-def store_counts(counts: Table, textual: DataFrame, nontextual: DataFrame) -> None:
-    """Replace the stored daily product counts by a full recount of silver."""
-    recount = gold.daily_product_counts(textual, nontextual)
+def store_counts(counts: Table, feedback: DataFrame, silver_versions: list[int] | None = None) -> None:
+    """Replace the stored daily product counts by a full recount of silver, and note what each load gave to them."""
+    shares = counts.attach(_shares(feedback))
+    recount = gold.add_to_counts(counts.read([]), counts.attachment(shares, _SHARES))
     rows = recount.withColumns({"count_before": F.col("feedback_count"), "added_count": F.lit(0)})
-    counts.replace(rows, {"applied_loads": []})
+    counts.replace(rows, {"shares": shares, "applied_loads": [], "ahead_of": None, "silver_versions": silver_versions})
 
 
 def refresh_counts(counts: Table, bronze: DataFrame, load_id: str | None, feedback: DataFrame) -> None:
-    """Add what promoting a load will insert into ``feedback`` to the stored counts, late complaints included.
+    """Add what a load inserts into ``feedback`` to the stored counts, late complaints included.
 
-    Run it ahead of the promotion. The load's id is stored in the same step as the counts, so a load is
-    never added twice.
+    It may run before, after or in the middle of the load's promotion: what the last recount has of the load
+    isn't added again. The load's id is stored in the same step as the counts, so a load is never added twice.
+    Only one load at a time can be added ahead of its promotion, since two might bring the same key.
     """
-    applied = counts.snapshot().notes.get("applied_loads", [])
-    if load_id is not None and load_id not in applied:
-        inserted = silver.inserted_by(silver.promotable_rows(bronze, load_id), feedback)
-        counts.replace(gold.add_to_counts(counts.read(), inserted), {"applied_loads": [*applied, load_id]})
+    notes = counts.snapshot().notes
+    if not notes.get("shares"):
+        store_counts(counts, feedback)
+        notes = counts.snapshot().notes
+    if load_id is None or load_id in notes["applied_loads"]:
+        return
+    if notes["ahead_of"] and feedback.where(F.col("load_id") == notes["ahead_of"]).isEmpty():
+        raise ValueError(f"promote load {notes['ahead_of']} or recount before adding another load")
+    awaited = materialize(_shares(silver.inserted_by(silver.promotable_rows(bronze, load_id), feedback)))
+    counted = counts.attachment(notes["shares"], _SHARES).withColumn("count", -F.col("count"))
+    gains = awaited.union(_shares(feedback)).union(counted).where(F.col("load_id") == load_id)
+    progress = {"applied_loads": [*notes["applied_loads"], load_id], "ahead_of": None if awaited.isEmpty() else load_id}
+    counts.replace(gold.add_to_counts(counts.read(), gains), {**progress, "silver_versions": None})
+
+
+def catch_up_counts(lake: Lake) -> None:
+    """Bring the lake's stored counts up to its silver: by the rows added since, or else by a recount."""
+    counts, tables = lake.stored_counts, [lake.silver[kind] for kind in (TEXTUAL, NONTEXTUAL)]
+    reached, versions = counts.snapshot().notes.get("silver_versions"), [table.snapshot().version for table in tables]
+
+    def only_additions(table: Table, after: int, until: int) -> DataFrame | None:
+        return None if table.snapshot().notes.get(REVISED_AT, 0) > after else table.appended_between(after, until)
+
+    added = list(map(only_additions, tables, reached, versions)) if reached else [None]
+    if any(rows is None for rows in added):
+        store_counts(counts, silver.all_feedback(*[table.read() for table in tables]), versions)
+    elif reached != versions:
+        gains = _shares(silver.all_feedback(*added))
+        counts.replace(gold.add_to_counts(counts.read(), gains), {"shares": None, "silver_versions": versions})
+
+
+def _shares(feedback: DataFrame) -> DataFrame:
+    return feedback.groupBy("load_id", utc_day("created_at").alias("day"), "product").count()

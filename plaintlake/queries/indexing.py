@@ -38,13 +38,12 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the search index with vectors that capture meaning: every stored vector, and its ``encoder``.
 
-    The setting ``spark.plaintlake.sentenceModel`` names the folder of a pretrained ONNX model, and
-    ``.width`` after it the model's width. Without one, an encoder is first trained on the narratives.
+    The setting ``spark.plaintlake.sentenceModel`` names the folder of a pretrained ONNX model.
+    Without one, an encoder is first trained on the narratives.
     """
     lake, textual = scratch_lake(spark), table(spark, data_dir, "feedback_textual")
     if folder := spark.conf.get(SENTENCE_MODEL_SETTING, None):
-        width = int(spark.conf.get(f"{SENTENCE_MODEL_SETTING}.width", "384"))
-        index = ChunkIndex(lake, OnnxSentenceEncoder(folder, width))
+        index = ChunkIndex(lake, OnnxSentenceEncoder.open(spark, folder))
     else:
         log.warning("%s is not set; training an encoder on the narratives instead", SENTENCE_MODEL_SETTING)
         index = ChunkIndex(lake).with_learned_encoder(textual)

@@ -58,7 +58,7 @@ def scratch_lake(spark: SparkSession) -> Lake:
 def lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A scratch lake that starts with copies of the named tables."""
     lake = scratch_lake(spark)
-    adopt_tables(lake, dict(zip(names, tables(spark, data_dir, *names))), check=False)
+    adopt_tables(lake, dict(zip(names, tables(spark, data_dir, *names))), all_or_none=False)
     return lake
 
 

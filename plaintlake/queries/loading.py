@@ -9,6 +9,7 @@ from plaintlake.contract import CANONICAL_TYPES, ColumnContract
 from plaintlake.functions import payload
 from plaintlake.functions.times import parse_timestamp
 from plaintlake.operators import bronze, profiling
+from plaintlake.operators.skew import join_lookup
 from plaintlake.plans import ingest, maintenance
 from plaintlake.queries.inputs import AS_OF, inbox, scratch_lake, table
 from plaintlake.schemas import STAGING, STAGING_COLUMNS
@@ -17,6 +18,7 @@ from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import CsvFiles
 from plaintlake.sources.json_lines import export_json, read_export
 from plaintlake.sources.lake import Lake
+from plaintlake.sources.typed_tables import TypedTables
 
 _UNRATED = [column for column in CANONICAL_TYPES if column != "rating"]
 
@@ -35,7 +37,8 @@ def ingest_with_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     loads = ingest.load_with_contract(lake, inbox(spark, data_dir), ColumnContract.bundled("strict"))
     row_num = payload.unpack(F.col("raw_record"))[payload.ROW_NUM].cast("bigint")
-    rejected = lake.rejects.read().select("load_id", row_num.alias("row_num"), "reason").join(loads, "load_id")
+    rejected = lake.rejects.read().select("load_id", row_num.alias("row_num"), "reason")
+    rejected = join_lookup(rejected, loads.select("load_id", "source_path"), ["load_id"], spread_by="row_num")
     return rejected.select(file_name(), "row_num", "reason").unionByName(landed_records(lake), allowMissingColumns=True)
 
 
@@ -106,6 +109,13 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_file_name(profiling.infer_column_types(CsvFiles(spark, inbox(spark, data_dir)).named_records()))
 
 
+def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every delivery with its inferred column types: each stored value with its header and type."""
+    typed = TypedTables(scratch_lake(spark))
+    typed.load(inbox(spark, data_dir))
+    return _by_file_name(typed.values())
+
+
 def preview_files_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 records of every delivery as typed JSON."""
     files = CsvFiles(spark, inbox(spark, data_dir), missing_ok=True)

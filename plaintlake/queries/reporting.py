@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaintlake.contract import ColumnContract
+from plaintlake.functions.times import utc_day
 from plaintlake.operators import gold, reports, sketches
 from plaintlake.operators.silver import latest_successful_load
 from plaintlake.plans import chains, publish
+from plaintlake.plans.index import ChunkIndex
 from plaintlake.queries.inputs import feedback, inbox, lake_with, scratch_lake, silver_tables, table, tables
 
 
@@ -24,6 +27,25 @@ def run_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.files_to_gold(scratch_lake(spark), inbox(spark, data_dir), contract, arrivals)
 
 
+def run_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a running store up to date from the inbox: its counts and chunks per day and product, before and after."""
+    lake = lake_with(spark, data_dir, "load_audit", "bronze_feedback", "feedback_textual", "feedback_nontextual")
+
+    def stored_sizes(complaints: str, chunks: str) -> DataFrame:
+        counts = lake.stored_counts.read().select("day", "product", F.col("feedback_count").alias(complaints))
+        indexed = lake.chunk_index.read().select(utc_day("created_at").alias("day"), "product", F.lit(1).alias(chunks))
+        return counts.unionByName(indexed, allowMissingColumns=True)
+
+    publish.catch_up_counts(lake)
+    ChunkIndex(lake).rebuild()
+    before = stored_sizes("count_before", "chunks_before")
+    contract, arrivals = ColumnContract.bundled("strict"), table(spark, data_dir, "complaint_files")
+    chains.update_store(lake, inbox(spark, data_dir), contract, arrivals, skip_promoted=False)
+    sizes = before.unionByName(stored_sizes("feedback_count", "chunk_count"), allowMissingColumns=True).fillna(0)
+    columns = ["count_before", "feedback_count", "chunks_before", "chunk_count"]
+    return sizes.groupBy("day", "product").agg(*[F.sum(column).alias(column) for column in columns])
+
+
 def silver_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narratives without their categories, which the daily counts and the ratings are taken from."""
     return gold.silver_feedback(table(spark, data_dir, "feedback_textual"))
@@ -58,7 +80,7 @@ def refresh_gold_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily product counts, then add the latest load to them: the counts before and after."""
     counts = scratch_lake(spark).stored_counts
     audit, bronze = tables(spark, data_dir, "load_audit", "bronze_feedback")
-    publish.store_counts(counts, *silver_tables(spark, data_dir))
+    publish.store_counts(counts, feedback(spark, data_dir))
     publish.refresh_counts(counts, bronze, latest_successful_load(audit), feedback(spark, data_dir))
     return counts.read()
 

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintlake.contract import ColumnContract
-from plaintlake.operators.skew import use_all_cores
+from plaintlake.operators.skew import broadcast_if_small, use_all_cores
 from plaintlake.plans import chains
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.queries.inputs import inbox, scratch_lake, table, tables
 from plaintlake.retrieval import related, search
 from plaintlake.retrieval.cell_index import CellIndex
-from plaintlake.retrieval.encoders import HashingEncoder
+from plaintlake.retrieval.chunking import Chunking
+from plaintlake.retrieval.encoders import HashingEncoder, embed
+from plaintlake.retrieval.evaluation import judge_by_product
 from plaintlake.retrieval.quantized import QuantizedIndex
+from plaintlake.retrieval.vectors import without_zero_vectors
 from plaintlake.schemas import NONTEXTUAL, TEXTUAL
+from plaintlake.session import materialize
 
 
 def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +49,43 @@ def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest chunks within each request's company, product and period."""
+    """Store the vectors with their filter columns: the ten nearest chunks that pass each request's filters."""
     vectors, requests, textual = tables(spark, data_dir, "chunk_vectors", "search_requests", "feedback_textual")
-    documents = search.as_documents(textual, ["created_at", "company", "product"])
-    return search.filtered_search(vectors.join(documents, "doc_id"), requests)
+    stored = scratch_lake(spark).artifact("filterable_vectors", search.FILTERABLE_VECTORS)
+    stored.replace(search.filterable_vectors(vectors, textual))
+    return search.filtered_search(stored.read(), requests)
+
+
+def search_index_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index: its ten best chunks for each text question within the request's filters."""
+    lake = scratch_lake(spark)
+    ChunkIndex(lake).rebuild(table(spark, data_dir, "feedback_textual"))
+    return ChunkIndex.as_stored(lake).search(table(spark, data_dir, "search_requests"), use_filters=True)
+
+
+def evaluate_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request that names a product: how well the model's vectors and word hashing find complaints about it."""
+    vectors, requests, textual = tables(spark, data_dir, "chunk_vectors", "search_requests", "feedback_textual")
+    requests, encoder = requests.where("product != ''"), HashingEncoder()
+    documents = search.as_documents(textual.where("text != ''"), ["product", F.col("text").alias("body")])
+
+    def among(rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Few rows lack a partner, so finding their ids first keeps texts and vectors out of the shuffle."""
+        strays = materialize(rows.select("doc_id").subtract(others.select("doc_id")))
+        return rows.join(broadcast_if_small(strays), "doc_id", "left_anti")
+
+    vectors, documents = among(vectors, documents), among(documents, vectors)
+    hashed = embed(Chunking().split(use_all_cores(documents)), "chunk_text", encoder)
+    hits = {
+        "model": search.best_documents(vectors, without_zero_vectors(requests)),
+        "stand_in": search.best_documents(hashed, search.encode_questions(requests, encoder), already_unit=True),
+    }
+
+    def judged(name: str) -> DataFrame:
+        measures = judge_by_product(hits[name], requests, documents)
+        return measures.select("request_id", F.lit(name).alias("encoder"), *measures.columns[1:])
+
+    return judged("model").union(judged("stand_in"))
 
 
 def search_best_complaints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaintlake.contract import ColumnContract
 from plaintlake.plans.index import ChunkIndex
-from plaintlake.plans.ingest import refuse_empty_files
 from plaintlake.plans.promote import read_silver
 from plaintlake.queries.inputs import inbox, lake_with, scratch_lake, table, tables
 from plaintlake.queries.loading import landed_records
+from plaintlake.schemas import TEXTUAL
 from plaintlake.session import scratch_folder
 from plaintlake.streaming import loading, monitors
 from plaintlake.streaming.promotion import StreamingPromotion
@@ -24,15 +25,26 @@ def _backfill(spark: SparkSession) -> Schedule:
     return Schedule(scratch_folder(spark, "stream"), state_partitions=spark.sparkContext.defaultParallelism)
 
 
+def _files_per_batch(spark: SparkSession, data_dir: str) -> int:
+    files = table(spark, data_dir, "complaint_files").count()
+    return min(max(math.ceil(files / BATCHES), 1), loading.FILES_PER_BATCH)
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the inbox under the strict contract: the accepted records."""
     lake, folder, contract = scratch_lake(spark), inbox(spark, data_dir), ColumnContract.bundled("strict")
-    files_per_batch = max(math.ceil(table(spark, data_dir, "complaint_files").count() / BATCHES), 1)
-    loading.watch_inbox(lake, folder, contract, _backfill(spark), files_per_batch).awaitTermination()
-    refuse_empty_files(lake, folder)
+    loading.watch_inbox(lake, folder, contract, _backfill(spark), _files_per_batch(spark, data_dir)).awaitTermination()
     return landed_records(lake)
 
 
+def stream_files_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the inbox, and take each file through bronze and silver into the index: every stored chunk."""
+    index, folder, contract = ChunkIndex(scratch_lake(spark)), inbox(spark, data_dir), ColumnContract.bundled("strict")
+    stream = loading.inbox_to_index(index, folder, contract, _backfill(spark), _files_per_batch(spark, data_dir))
+    stream.awaitTermination()
+    return index.read().select("doc_id", "chunk_id", "chunk_chars", "feedback_id", "created_at", "embedding")
+
+
 def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into empty silver tables: both tables afterwards."""
     lake, bronze = lake_with(spark, data_dir, "load_audit"), table(spark, data_dir, "bronze_feedback")
@@ -41,9 +53,11 @@ def stream_promote_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_embed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the narratives into an empty index: every stored chunk."""
+    """Commit the narratives to silver in several parts, and let an empty index follow: every stored chunk."""
     index, textual = ChunkIndex(scratch_lake(spark)), table(spark, data_dir, "feedback_textual")
-    loading.index_stream(index, replay(textual, BATCHES), _backfill(spark)).awaitTermination()
+    for part in range(BATCHES):
+        index.lake.silver[TEXTUAL].append(textual.where(F.pmod(F.hash("feedback_key"), F.lit(BATCHES)) == part))
+    loading.index_silver(index, _backfill(spark), versions_per_batch=1).awaitTermination()
     return index.read().select("doc_id", "chunk_id", "chunk_chars", "created_at", "embedding")
 
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from itertools import batched
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.model_cache import ModelCache
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaintlake.functions.matrices import from_matrix, unit_rows
-from plaintlake.sources import filesystem
+from plaintlake.sources.filesystem import TaskAccess
 
 EncodeBatch = Callable[[list[str]], np.ndarray]
 
@@ -34,15 +37,18 @@ class Encoder(Protocol):
 
 
 def embed(rows: DataFrame, text: str, encoder: Encoder, batch_size: int = 256) -> DataFrame:
-    """Add ``embedding``: the unit vector of the column ``text``, or zeros where the encoder finds nothing."""
+    """Add ``embedding``: the unit vector of the column ``text``, or zeros where the encoder finds nothing.
+
+    Texts of like length are encoded together, so that a model pads them little.
+    """
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_batch = encoder.load()
         for batch in batches:
             texts = batch.fill_null("").to_pylist()
             vectors = np.empty((len(texts), encoder.width), np.float32)
-            for start in range(0, len(texts), batch_size):
-                vectors[start : start + batch_size] = unit_rows(encode_batch(texts[start : start + batch_size]))
+            for places in batched(sorted(range(len(texts)), key=lambda place: len(texts[place])), batch_size):
+                vectors[list(places)] = unit_rows(encode_batch([texts[place] for place in places]))
             yield from_matrix(vectors)
 
     return rows.withColumn("embedding", F.arrow_udf(encode, "array<float>")(text))
@@ -99,12 +105,26 @@ class OnnxSentenceEncoder:
     folder: str
     width: int = 384
     max_tokens: int = 256
+    access: TaskAccess = field(default_factory=TaskAccess, compare=False)
+    _cache_key: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False, compare=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, max_tokens: int = 256) -> OnnxSentenceEncoder:
+        """Try the model once, and take the width from what it returns."""
+        encoder = cls(folder, max_tokens=max_tokens, access=TaskAccess.of(spark))
+        return replace(encoder, width=encoder._start()(["width"]).shape[1])
 
     @property
     def name(self) -> str:
         return f"{self.KIND}:{self.max_tokens}:{self.folder}"
 
     def load(self) -> EncodeBatch:
+        """A Python worker keeps the model from task to task."""
+        if (encode := ModelCache.get(self._cache_key)) is None:
+            ModelCache.add(self._cache_key, encode := self._start())
+        return encode
+
+    def _start(self) -> EncodeBatch:
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -129,13 +149,13 @@ class OnnxSentenceEncoder:
             ids[mask] = np.concatenate(windows)
             inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
             per_token = model.run(None, {slot.name: inputs[slot.name] for slot in model.get_inputs()})[0]
-            sums = np.zeros((len(texts), self.width))
+            sums = np.zeros((len(texts), per_token.shape[2]))
             np.add.at(sums, list(owners), np.einsum("wtd,wt->wd", per_token, mask))
             return sums
 
         return encode
 
     def _read(self, name: str) -> bytes:
-        system, path = filesystem.in_task(f"{self.folder}/{name}")
+        system, path = self.access.locate(f"{self.folder}/{name}")
         with system.open_input_stream(path) as stream:
             return stream.read()

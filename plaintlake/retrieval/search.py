@@ -21,10 +21,22 @@ from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import Encoder, embed
 from plaintlake.retrieval.scoring import Scorer, keep_best, keep_from, rank_hits
 from plaintlake.retrieval.vectors import without_zero_vectors
+from plaintlake.schemas import Schema
 from plaintlake.session import materialize
 
 HIT_METADATA = ("feedback_id", "created_at", "company", "product", "issue")
 
+FILTERABLE_VECTORS = Schema(
+    {
+        "doc_id": "string",
+        "chunk_id": "bigint",
+        "embedding": "array<float>",
+        "created_at": "timestamp",
+        "company": "string",
+        "product": "string",
+    }
+)
+
 
 def as_documents(silver_rows: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Some columns of silver rows, under the ``doc_id`` that their chunks carry."""
@@ -64,6 +76,11 @@ def search_texts(
     return nearest_chunks(chunks.drop("chunk_text", "chunk_chars", "start_offset"), questions, k, already_unit=True)
 
 
+def filterable_vectors(vectors: DataFrame, textual: DataFrame) -> DataFrame:
+    """The chunks that silver knows, with the columns that filters ask about. Store them to join only once."""
+    return vectors.join(broadcast_if_small(as_documents(textual, ["created_at", "company", "product"])), "doc_id")
+
+
 def filtered_search(vectors: DataFrame, requests: DataFrame, k: int = 10, already_unit: bool = False) -> DataFrame:
     """The ``k`` nearest chunks among those that pass a request's filters, which apply before ranking.
 
@@ -91,7 +108,7 @@ def _passes_filters(requests: pa.Table, chunks: pa.RecordBatch) -> np.ndarray:
     return passes
 
 
-def best_documents(vectors: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+def best_documents(vectors: DataFrame, requests: DataFrame, k: int = 10, already_unit: bool = False) -> DataFrame:
     """The ``k`` best documents of each request, each by its best chunk, so that one can't fill the list.
 
     A document among the best overall is also among the best of the batch that holds its best chunk, so
@@ -107,7 +124,8 @@ def best_documents(vectors: DataFrame, requests: DataFrame, k: int = 10) -> Data
         np.put_along_axis(kept, first_best, best_per_row(best, k), axis=1)
         return kept
 
-    pairs = Scorer(best_of_best).pairs(_bare(vectors), requests.select("request_id", "embedding"))
+    scorer = Scorer(best_of_best, already_unit=already_unit)
+    pairs = scorer.pairs(_bare(vectors), requests.select("request_id", "embedding"))
     best = pairs.groupBy("request_id", "doc_id").agg(F.max("score").alias("score"), best_chunk("score", "chunk_id"))
     return rank_hits(best, k)
 

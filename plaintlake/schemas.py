@@ -70,8 +70,8 @@ AUDIT = Schema(
 
 STAGING = Schema(dict.fromkeys(STAGING_COLUMNS, "string"))
 
-# Stored beside the staging columns, so that a staged row can be traced to its file.
-STAGING_LINEAGE = {"source_path": "string", "row_num": "bigint"}
+# Stored beside the staging columns, so that a staged row can be traced to its file. Only drafts have defects.
+STAGING_LINEAGE = {"source_path": "string", "row_num": "bigint", "defect": "string"}
 
 BRONZE = Schema(
     {
@@ -96,6 +96,9 @@ REJECTS = Schema(
     not_null=("load_id", "raw_record", "reason", "rejected_at"),
 )
 
+# Stored beside a reject, and beside the bronze row that a replay makes of it.
+REJECT_ID = {"reject_id": "string"}
+
 SILVER = {
     TEXTUAL: Schema(
         {

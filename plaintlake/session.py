@@ -16,6 +16,9 @@ from plaintlake.sources import filesystem
 
 R = TypeVar("R")
 
+# The property of a thread that names the folder for its short-lived intermediate results.
+_INTERMEDIATES = "plaintlake.intermediates"
+
 # These settings help speed and housekeeping. No result depends on them, nor on the session's time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,10 +62,25 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
+    if folder := rows.sparkSession.sparkContext.getLocalProperty(_INTERMEDIATES):
+        rows.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized in a block when it ends, so that a stream leaves nothing behind batch after batch."""
+    with working_folder(spark, "batch") as folder:
+        outer = spark.sparkContext.getLocalProperty(_INTERMEDIATES)
+        spark.sparkContext.setLocalProperty(_INTERMEDIATES, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_INTERMEDIATES, outer)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""

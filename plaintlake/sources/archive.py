@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plaintlake.session import session_settings
 from plaintlake.sources import filesystem
 
-# A name that a file system would refuse, or Spark would hide or decompress, is stored as this mark plus hex.
+# A name that a file system would refuse, or Spark would decompress, is stored as this mark plus hex.
 _ESCAPED = "escaped~"
 
 # A row is a whole file, so the usual batches of thousands of rows could outgrow a task's memory.
@@ -32,8 +32,10 @@ def restore_inbox(archive: DataFrame, folder: str) -> int:
     if filesystem.list_names(archive.sparkSession, target, "*"):
         raise FileExistsError(f"{folder} is not empty")
 
+    access = filesystem.TaskAccess.of(archive.sparkSession)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = filesystem.in_task(target)
+        system, path = access.locate(target)
         system.create_dir(path)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -49,7 +51,7 @@ def restore_inbox(archive: DataFrame, folder: str) -> int:
 
 
 def _stored_name(name: str) -> str:
-    return name if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv", name) else _ESCAPED + name.encode().hex()
+    return name if re.fullmatch(r"[A-Za-z0-9_.-]+\.csv", name) else _ESCAPED + name.encode().hex()
 
 
 def file_name(uri_column: str = "source_path") -> Column:

@@ -8,6 +8,7 @@ entries are ever dropped, never files.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +19,15 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
-def register(spark: SparkSession, name: str, path: str, schema: Schema, live: Sequence[str]) -> None:
+def register(
+    spark: SparkSession, name: str, path: str, schema: Schema, live: Sequence[str], retired: Sequence[str]
+) -> None:
     """Give the table at ``path`` the name ``name``. Safe to repeat."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name}_folders ({schema.ddl}, folder string) USING parquet "
         f"PARTITIONED BY (folder) LOCATION {_literal(path)}"
     )
-    switch(spark, name, path, schema, live, retired=[])
+    switch(spark, name, path, schema, live, retired)
 
 
 def is_registered(spark: SparkSession, name: str, path: str) -> bool:
@@ -35,16 +38,21 @@ def is_registered(spark: SparkSession, name: str, path: str) -> bool:
 def switch(
     spark: SparkSession, name: str, path: str, schema: Schema, live: Sequence[str], retired: Sequence[str]
 ) -> None:
-    """Let ``name`` show the ``live`` folders under ``path``, and forget the ``retired`` ones."""
-    if live:
-        partitions = [f"PARTITION (folder = '{folder}') LOCATION {_literal(f'{path}/{folder}')}" for folder in live]
+    """Let ``name`` show the ``live`` folders under ``path`` without their ``retired`` files."""
+    listed = spark.sql(f"SHOW PARTITIONS {name}_folders").collect()
+    known = {unquote(row[0]).removeprefix("folder=") for row in listed}
+    if new := [folder for folder in live if folder not in known]:
+        partitions = [f"PARTITION (folder = '{folder}') LOCATION {_literal(f'{path}/{folder}')}" for folder in new]
         spark.sql(f"ALTER TABLE {name}_folders ADD IF NOT EXISTS {' '.join(partitions)}")
+    condition = f"folder IN ({', '.join(map(_literal, live)) or 'NULL'})"
+    if retired:
+        condition += f" AND concat(folder, '/', _metadata.file_name) NOT IN ({', '.join(map(_literal, retired))})"
     spark.sql(
         f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(path)} AS SELECT {', '.join(schema.columns)} "
-        f"FROM {name}_folders WHERE folder IN ({', '.join(map(_literal, live)) or 'NULL'})"
+        f"FROM {name}_folders WHERE {condition}"
     )
-    if retired:
-        partitions = [f"PARTITION (folder = '{folder}')" for folder in retired]
+    if gone := known.difference(live):
+        partitions = [f"PARTITION (folder = '{folder}')" for folder in gone]
         spark.sql(f"ALTER TABLE {name}_folders DROP IF EXISTS {', '.join(partitions)}")
 
 

@@ -7,6 +7,7 @@ task that reads the bytes also cuts them into records, so no content is shuffled
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import batched
@@ -21,6 +22,8 @@ from plaintlake.functions import csv_text
 from plaintlake.session import materialize, session_settings
 from plaintlake.sources import filesystem, large_files
 
+log = logging.getLogger(__name__)
+
 PIECE_BYTES = 4 << 20
 FILES_PER_RUN = 50_000
 EMPTY_CHECKSUM = hashlib.sha256().hexdigest()
@@ -31,14 +34,24 @@ class CsvFiles:
 
     Rows name their file by ``source_path``, its URI. With ``missing_ok``, a path that doesn't exist is
     an empty source rather than an error.
+
+    Spark hides names that start with ``_`` or ``.``. Such files are deliveries if their names end in ``.csv``,
+    and are then read as large ones are; the others are taken for markers and unfinished uploads, with a
+    warning. ``hidden`` spares the search for them where they are known.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str | Sequence[str], piece_bytes: int = PIECE_BYTES, missing_ok: bool = False
+        self,
+        spark: SparkSession,
+        source: str | Sequence[str],
+        piece_bytes: int = PIECE_BYTES,
+        missing_ok: bool = False,
+        hidden: Sequence[filesystem.Listed] | None = None,
     ) -> None:
-        self.spark, self.piece_bytes = spark, piece_bytes
+        self.spark, self.piece_bytes, self._known_hidden = spark, piece_bytes, hidden
+        self._sources = [source] if isinstance(source, str) else list(source)
         try:
-            self._files = self._list([source] if isinstance(source, str) else list(source))
+            self._files = self._list(self._sources)
         except AnalysisException as error:
             if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -53,7 +66,27 @@ class CsvFiles:
         """All files, or those that a ``source_path`` column names, as sources of up to ``FILES_PER_RUN`` files."""
         names = self._uris if wanted is None else (row[0] for row in wanted.select("source_path").toLocalIterator())
         for uris in batched(names, FILES_PER_RUN):
-            yield self if len(uris) == len(self._uris) else CsvFiles(self.spark, literal_paths(uris), self.piece_bytes)
+            if len(uris) == len(self._uris):
+                yield self
+            else:
+                shown = literal_paths([uri for uri in uris if uri not in self._hidden])
+                hidden = [self._hidden[uri] for uri in uris if uri in self._hidden]
+                yield CsvFiles(self.spark, shown, self.piece_bytes, hidden=hidden)
+
+    def unscanned(self) -> DataFrame:
+        """The ``source_path`` of the files that Spark's scans and streams pass over: empty and hidden ones."""
+        return self.paths().join(self._files.select("source_path"), "source_path", "left_anti")
+
+    def check_access(self) -> None:
+        """Try the way in which tasks open large files. If it fails, raise where it is needed, and else warn."""
+        try:
+            for uri in self._uris[:1]:
+                large_files.open_file(filesystem.TaskAccess.of(self.spark), uri).close()
+        except (OSError, pa.ArrowException) as error:
+            problem = f"files above {self.piece_bytes} bytes or with hidden names can't be opened here: {error}"
+            if self._large is not None:
+                raise OSError(problem) from error
+            log.warning(problem)
 
     def describe(self) -> DataFrame:
         """One row per file, empty ones too: ``source_path``, ``file_bytes``, ``modified_at``, the hex SHA-256
@@ -121,27 +154,23 @@ class CsvFiles:
         )
 
     def positional_records(self, columns: Sequence[str]) -> DataFrame:
-        """Data records with their cells in ``columns`` by position. Only an unquoted empty cell is null."""
-        values = F.transform(csv_text.raw_cells(F.col("record")), lambda raw: F.when(raw != "", csv_text.unquote(raw)))
-        records = self.raw_records().where("row_num > 0").withColumn("cells", values)
-        by_position = [f"get(cells, {place}) AS `{name}`" for place, name in enumerate(columns)]
-        return records.selectExpr("source_path", "row_num", *by_position)
+        """Data records with their cells in ``columns`` by position. Only an unquoted empty cell is null.
 
-    def positional_check(self, width: int) -> DataFrame:
-        """Per non-empty file, its ``record_count`` and the first ``error`` that forbids reading it by position."""
-        record, row_num, cell_count = F.col("record"), F.col("row_num"), F.col("cell_count")
+        ``defect`` says what in a record forbids reading its file by position. A header shows only if it has one.
+        """
+        record, cell_count, width = F.col("record"), F.size("cells"), len(columns)
+        values = F.transform(csv_text.raw_cells(record), lambda raw: F.when(raw != "", csv_text.unquote(raw)))
+        ragged = (F.col("row_num") > 0) & (cell_count != width)
         defect = (
             F.when(csv_text.ends_inside_quotes(record), "a quote is left open")
             .when(csv_text.touches_empty_line(record), "an empty line adjoins it")
-            .when((row_num > 0) & (cell_count != width), F.format_string(f"%d cells instead of {width}", cell_count))
-        )
-        return (
-            self.raw_records()
-            .withColumn("cell_count", F.size(csv_text.raw_cells(record)))
-            .withColumn("defect", defect)
-            .groupBy("source_path")
-            .agg(F.max(row_num).alias("record_count"), first_defect(F.col("defect")).alias("error"))
+            .when(ragged, F.format_string(f"%d cells instead of {width}", cell_count))
         )
+        # No filter is pushed through an explode. Pushed down, this one would cut each record again.
+        records = self.raw_records().withColumn("cells", values).withColumn("defect", F.explode(F.array(defect)))
+        by_position = [f"get(cells, {place}) AS `{name}`" for place, name in enumerate(columns)]
+        records = records.where("row_num > 0 OR defect IS NOT NULL")
+        return records.selectExpr("source_path", "row_num", *by_position, "defect")
 
     def _list(self, paths: list[str]) -> DataFrame:
         # Spark would otherwise start one task per path to look up a long list of files.
@@ -156,13 +185,31 @@ class CsvFiles:
         )
 
     @cached_property
-    def _uris(self) -> list[str]:
+    def _shown(self) -> list[str]:
         return [uri.replace(":///", ":/", 1) for uri in self._files.inputFiles()]
 
+    @cached_property
+    def _hidden(self) -> dict[str, filesystem.Listed]:
+        found = self._known_hidden
+        if found is None:
+            found = [file for source in self._sources for file in filesystem.hidden_files(self.spark, source)]
+        deliveries = {file.uri: file for file in found if file.uri.lower().endswith(".csv")}
+        if passed_over := [file.uri for file in found if file.uri not in deliveries]:
+            log.warning("%d hidden file(s) not named *.csv are skipped, such as %s", len(passed_over), passed_over[0])
+        # Spark does show a few such names, for instance those with an equals sign.
+        return {uri: deliveries[uri] for uri in deliveries.keys() - self._shown}
+
+    @cached_property
+    def _uris(self) -> list[str]:
+        return [*self._shown, *sorted(self._hidden)]
+
     @cached_property
     def _large(self) -> DataFrame | None:
-        """Name, size and time of the large files, if any. Their scan would have a task per 128 MB, even for names."""
+        """Name, size and time of the large and hidden files, if any. A scan has a task per 128 MB, even for names."""
         large = self._files.where(F.col("file_bytes") > self.piece_bytes).drop("content")
+        if hidden := [file for file in self._hidden.values() if file.file_bytes]:
+            listed = self.spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in hidden]))
+            large = large.union(listed.select("uri", "file_bytes", F.timestamp_millis("modified_millis")))
         return None if large.isEmpty() else materialize(large.coalesce(self.spark.sparkContext.defaultParallelism))
 
     @cached_property

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import quote, unquote, urlsplit
 
 from pyarrow import fs as arrow_fs
@@ -14,6 +16,19 @@ from pyspark.sql import SparkSession
 # By default, a file stream ignores a file that is a week older than the newest it has seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+# Hadoop's S3 settings, and what Arrow calls them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_PASSED_ON = (
+    rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join(_S3_OPTIONS)})$|^fs\.viewfs\.mounttable\."
+    r"|^dfs\.(nameservices|ha\.namenodes|namenode\.rpc-address|client\.failover\.proxy)"
+)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,6 +73,46 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in system.globStatus(location) or ()]
 
 
+class Listed(NamedTuple):
+    uri: str
+    file_bytes: int
+    modified_millis: int
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[Listed]:
+    """The files at or under a path or glob that Spark's readers hide, since their names start with ``_`` or ``.``.
+
+    Hidden folders hold other jobs' unfinished work, and aren't entered.
+    """
+
+    def matches(glob: str):
+        system, location = _resolve(spark, glob)
+        return system.globStatus(location) or ()
+
+    level = qualify(spark, pattern)
+    parent, name = level.rsplit("/", 1)
+    named = spark._jvm.org.apache.hadoop.fs.GlobPattern(name)
+    found = [match for match in matches(f"{parent}/[_.]*") if named.matches(match.getPath().getName())]
+    while len(matches(level)):
+        found += matches(f"{level}/[_.]*")
+        level += "/[^_.]*"
+    files = [match for match in found if match.isFile()]
+    return [Listed(file.getPath().toUri().toString(), file.getLen(), file.getModificationTime()) for file in files]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(f"another writer has published {new_path}")
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()
@@ -84,14 +139,38 @@ def publish_text(spark: SparkSession, draft: str, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    _, location = _resolve(spark, path)
-    if system.exists(location) or not system.rename(draft_location, location):
-        raise FileExistsError(f"another writer has published {path}")
-
-
-def in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Arrow's handle on an absolute Hadoop path, for Python tasks, which have no JVM to ask."""
-    uri = urlsplit(quote(path, safe="/:@"))
-    if uri.scheme in ("", "file"):
-        return arrow_fs.LocalFileSystem(), unquote(uri.path)
-    return arrow_fs.FileSystem.from_uri(uri._replace(scheme=re.sub("^s3[an]$", "s3", uri.scheme)).geturl())
+    rename(spark, draft, path)
+
+
+@dataclass(frozen=True)
+class TaskAccess:
+    """The session's storage settings for Python tasks, which have no JVM to ask and open files through Arrow."""
+
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> TaskAccess:
+        configuration = spark._jsc.hadoopConfiguration()
+        found = configuration.getValByRegex(_PASSED_ON)
+        return cls({name: configuration.get(name) for name in found.keySet().toArray()})
+
+    def locate(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
+        """Arrow's handle on an absolute Hadoop path."""
+        uri = urlsplit(quote(path, safe="/:@"))
+        if uri.scheme in ("", "file"):
+            return arrow_fs.LocalFileSystem(), unquote(uri.path)
+        if uri.scheme in ("s3", "s3a", "s3n"):
+            return arrow_fs.S3FileSystem(**self.s3_options(uri.netloc)), uri.netloc + unquote(uri.path)
+        if uri.scheme in ("hdfs", "viewfs"):
+            cluster = arrow_fs.HadoopFileSystem(f"{uri.scheme}://{uri.netloc}", 0, extra_conf=dict(self.settings))
+            return cluster, unquote(uri.path)
+        return arrow_fs.FileSystem.from_uri(uri.geturl())
+
+    def s3_options(self, bucket: str) -> dict[str, str]:
+        """Arrow's options for a bucket. Its own settings come before the general ones."""
+        return {
+            option: value
+            for prefix in ("fs.s3a.", f"fs.s3a.bucket.{bucket}.")
+            for name, option in _S3_OPTIONS.items()
+            if (value := self.settings.get(prefix + name))
+        }

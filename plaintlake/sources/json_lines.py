@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaintlake.sources import filesystem
 
+_EXPORT = "export-" + "[0-9]" * 6
+
 
 def export_json(rows: DataFrame, folder: str) -> str:
     """Write one JSON object per row, with nulls as keys, and return the subfolder that holds them.
 
-    Each export gets the next numbered subfolder and replaces the earlier ones for readers once it is
-    complete. So a failed export leaves the last good one in place, and nothing in ``folder`` is deleted.
+    Once the export is complete, the one before is retired by putting an underscore before its name, which
+    readers of folders pass over. So a failed export leaves the last good one in place, a reader never sees
+    two, and nothing else in ``folder`` is touched. Retired exports are left for the site to delete.
     """
-    earlier = filesystem.list_names(rows.sparkSession, folder, "export-" + "[0-9]" * 6)
-    number = max((int(name.removeprefix("export-")) for name in earlier), default=0) + 1
-    target = f"{folder}/export-{number:06d}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").json(
-        target, ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )
+    spark = rows.sparkSession
+    with filesystem.folder_for_block(spark, folder, "_draft") as draft:
+        rows.write.json(f"{draft}/rows", ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        for name in filesystem.list_names(spark, folder, _EXPORT):
+            filesystem.rename(spark, f"{folder}/{name}", f"{folder}/_{name}")
+        number = max((int(name[-6:]) for name in filesystem.list_names(spark, folder, f"_{_EXPORT}")), default=0) + 1
+        filesystem.rename(spark, f"{draft}/rows", target := f"{folder}/export-{number:06d}")
     return target
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The latest complete export in ``folder``. A line that doesn't fit ``schema`` is an error."""
-    for name in reversed(filesystem.list_names(spark, folder, "export-*")):
-        if filesystem.list_names(spark, f"{folder}/{name}", "_SUCCESS"):
-            return spark.read.json(filesystem.escape_glob(f"{folder}/{name}"), schema, mode="FAILFAST")
-    raise FileNotFoundError(f"{folder} holds no complete export")
+    """The current export in ``folder``. A line that doesn't fit ``schema`` is an error."""
+    return spark.read.json(f"{filesystem.escape_glob(folder)}/{_EXPORT}", schema, mode="FAILFAST")

@@ -15,8 +15,10 @@ from plaintlake.sources.table import Partitioning, Table
 LAYERS = ("util", "bronze", "silver", "gold")
 LOAD_BUCKETS = 16
 
-# The note that marks a table whose first rows came from another system.
-ADOPTED = "adopted"
+# The note with the months in which a silver table holds keys that another system made.
+FOREIGN_MONTHS = "foreign_months"
+# The note with the last version of a silver table that changed stored values which counts or the index are made from.
+REVISED_AT = "revised_at"
 
 
 def load_bucket() -> Column:
@@ -41,8 +43,8 @@ class Lake:
         by_month = Partitioning("month", created_month, sort_by=("created_at",))
         self.audit = self._declare("util", "load_audit", schemas.AUDIT)
         self.staging = self._declare("bronze", "staged_complaints", schemas.STAGING, hidden=schemas.STAGING_LINEAGE)
-        self.bronze = self._declare("bronze", "bronze_feedback", schemas.BRONZE, by_load)
-        self.rejects = self._declare("bronze", "bronze_rejects", schemas.REJECTS)
+        self.bronze = self._declare("bronze", "bronze_feedback", schemas.BRONZE, by_load, schemas.REJECT_ID)
+        self.rejects = self._declare("bronze", "bronze_rejects", schemas.REJECTS, hidden=schemas.REJECT_ID)
         self.silver = {
             kind: self._declare("silver", f"feedback_{kind}", schema, by_month, schemas.SILVER_ORIGINS)
             for kind, schema in schemas.SILVER.items()

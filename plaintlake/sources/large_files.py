@@ -12,6 +12,7 @@ import hashlib
 import io
 import re
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import unquote
 
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from plaintlake.functions import csv_text
 from plaintlake.session import materialize
-from plaintlake.sources import filesystem
+from plaintlake.sources.filesystem import TaskAccess
 
 _RECORD = re.compile(csv_text.RECORD_PATTERN.encode())
 _OPEN_QUOTE = re.compile(csv_text.OPEN_QUOTE_PATTERN.encode())
@@ -37,12 +38,13 @@ def with_checksum_and_head(files: DataFrame) -> DataFrame:
     SHA-256 can't be split, so a file streams through one task, in constant memory. Spark drops that step
     if the column isn't used.
     """
+    access = TaskAccess.of(files.sparkSession)
 
     def checksums(uris: pd.Series) -> pd.Series:
-        return uris.map(_checksum)
+        return uris.map(partial(_checksum, access))
 
     def heads(uris: pd.Series) -> pd.Series:
-        return uris.map(_head)
+        return uris.map(partial(_head, access))
 
     return files.withColumns(
         {name: F.pandas_udf(read, "string")("source_path") for name, read in [("checksum", checksums), ("head", heads)]}
@@ -51,17 +53,19 @@ def with_checksum_and_head(files: DataFrame) -> DataFrame:
 
 def read_in_pieces(files: DataFrame, block_bytes: int) -> DataFrame:
     """Per piece of about ``block_bytes``: ``source_path``, the file's ``head``, ``first_row_num`` and ``content``."""
+    access = TaskAccess.of(files.sparkSession)
     block_count = files.agg(F.sum(F.ceil(F.col("file_bytes") / block_bytes))).first()[0]
     tasks = max(block_count // _BLOCKS_PER_TASK, min(block_count, files.sparkSession.sparkContext.defaultParallelism))
     offsets = F.sequence(F.lit(0), F.col("file_bytes") - 1, F.lit(block_bytes))
     blocks = files.select("source_path", "file_bytes", F.explode(offsets).alias("offset"))
 
     def scan(uris: pa.Array, starts: pa.Array) -> pa.Array:
-        return pa.array([_scan_block(uri.as_py(), start.as_py(), block_bytes) for uri, start in zip(uris, starts)])
+        places = zip(uris.to_pylist(), starts.to_pylist())
+        return pa.array([_scan_block(access, uri, start, block_bytes) for uri, start in places])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            with _open(piece["source_path"]) as file:
+            with open_file(access, piece["source_path"]) as file:
                 file.seek(piece.pop("first_byte"))
                 piece["content"] = file.read(piece.pop("piece_bytes"))
             yield pa.RecordBatch.from_pylist([piece])
@@ -93,8 +97,8 @@ def _settle(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _open(uri: str) -> io.BufferedReader:
-    system, path = filesystem.in_task(unquote(uri))
+def open_file(access: TaskAccess, uri: str) -> io.BufferedReader:
+    system, path = access.locate(unquote(uri))
     return io.BufferedReader(system.open_input_file(path), 1 << 16)
 
 
@@ -103,16 +107,16 @@ def _skip_byte_order_mark(file: io.BufferedReader) -> None:
         file.seek(0)
 
 
-def _checksum(uri: str) -> str:
+def _checksum(access: TaskAccess, uri: str) -> str:
     digest = hashlib.sha256()
-    with _open(uri) as file:
+    with open_file(access, uri) as file:
         while block := file.read(8 << 20):
             digest.update(block)
     return digest.hexdigest()
 
 
-def _head(uri: str) -> str:
-    with _open(uri) as file:
+def _head(access: TaskAccess, uri: str) -> str:
+    with open_file(access, uri) as file:
         _skip_byte_order_mark(file)
         data = b""
         while more := file.read(max(len(data), 1 << 16)):
@@ -122,10 +126,10 @@ def _head(uri: str) -> str:
     return _RECORD.match(data).group().decode(errors="replace") if data else ""
 
 
-def _scan_block(uri: str, offset: int, size: int) -> dict:
+def _scan_block(access: TaskAccess, uri: str, offset: int, size: int) -> dict:
     """For the lines that begin in a block, under each start state: where their first record begins, how
     many begin, and whether a quote is left open."""
-    with _open(uri) as file:
+    with open_file(access, uri) as file:
         if offset:
             file.seek(offset - 1)
             file.readline(size + 1)

@@ -1,8 +1,8 @@
-"""A Parquet table whose changes become visible all at once.
+"""A Parquet table whose changes are checked against its rules, and become visible all at once.
 
 Every write goes to a new folder, and a small numbered JSON file then names the folders that are live.
 A job that stops before that step has changed nothing, so it can simply be run again. Nothing is ever
-deleted here: ``superseded`` lists the folders that the site's retention job may remove.
+deleted here: ``superseded`` lists what the site's retention job may remove.
 A table has one writer at a time.
 """
 
@@ -16,7 +16,9 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaintlake.operators.constraints import enforce
 from plaintlake.schemas import Schema
+from plaintlake.session import side_by_side
 from plaintlake.sources import catalog, filesystem
 
 _APPENDED, _REWRITTEN = "write-append_", "write-swap_"
@@ -24,11 +26,16 @@ _APPENDED, _REWRITTEN = "write-append_", "write-swap_"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The live folders of a table, and notes that change together with them."""
+    """The live folders of a table, the files in them that are ``retired``, and notes that change together with them.
+
+    ``appended`` has the folders with the rows that this version added, or None if it replaced the table.
+    """
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    retired: list[str] = field(default_factory=list)
+    appended: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,10 @@ class Partitioning:
 
 @dataclass
 class Table:
-    """Rows of a declared schema under ``path``. With ``catalog_name``, SQL can read them once published."""
+    """Rows of a declared schema under ``path``. With ``catalog_name``, SQL can read them once published.
+
+    A write that would break one of the schema's rules raises ``ConstraintViolation`` and changes nothing.
+    """
 
     spark: SparkSession
     path: str
@@ -51,125 +61,210 @@ class Table:
     partitioning: Partitioning | None = None
     catalog_name: str | None = None
     hidden: Mapping[str, str] = field(default_factory=dict)
+    _known: Snapshot = field(default_factory=Snapshot, init=False, repr=False, compare=False)
 
     def snapshot(self) -> Snapshot:
-        text = filesystem.read_last(self.spark, f"{self.path}/_versions", "*.json")
-        return Snapshot(**json.loads(text)) if text else Snapshot()
+        """The current version. The versions are listed only if the one last seen is no longer the newest."""
+        known = self._known
+        last, following = (filesystem.exists(self.spark, self._version_file(known.version + step)) for step in (0, 1))
+        if following or not last:
+            text = filesystem.read_last(self.spark, f"{self.path}/_versions", "*.json")
+            self._known = known = Snapshot(**json.loads(text)) if text else Snapshot()
+        return known
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The live folders: all, or those of some partition values."""
         live = self.snapshot().folders
-        return live if partitions is None else [name for name in live if int(name.split("=")[1]) in partitions]
+        return [name for name in live if partitions is None or int(name.split("=")[1]) in partitions]
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The declared columns of the whole table, or of some of its folders."""
-        return self.scan(folders).select(self.schema.columns)
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The declared columns of the whole table, or of some of its folders or files."""
+        return self.scan(parts).select(self.schema.columns)
 
-    def scan(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """As ``read``, plus the hidden columns and each row's ``_folder``."""
-        folders = self.folders() if folders is None else folders
+    def scan(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """As ``read``, plus the hidden columns and each row's ``_folder`` and ``_file``."""
+        snapshot = self.snapshot()
+        parts = snapshot.folders if parts is None else parts
         types = {**self.schema.types, **self.hidden}
-        if not folders:
+        if not parts:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
-            return self.spark.sql(f"SELECT {nulls}, '' AS _folder WHERE false")
+            return self.spark.sql(f"SELECT {nulls}, '' AS _folder, '' AS _file WHERE false")
         reader = self.spark.read.schema(Schema(types).ddl)
-        rows = reader.parquet(*[filesystem.escape_glob(f"{self.path}/{name}") for name in folders])
-        folder = F.regexp_extract("_metadata.file_path", r"/(write-\w+(?:/\w+=-?\d+)?)/[^/]+$", 1)
-        return rows.withColumn("_folder", folder)
+        rows = reader.parquet(*[filesystem.escape_glob(f"{self.path}/{name}") for name in parts])
+        depth = 2 if self.partitioning else 1
+        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        rows = rows.where(~file.isin(snapshot.retired)) if snapshot.retired else rows
+        return rows.withColumns({"_folder": F.substring_index(file, "/", depth), "_file": file})
+
+    def appended_between(self, after: int, until: int) -> DataFrame | None:
+        """The rows that were added after one version until another. None if they are no longer stored apart."""
+        snapshot, folders = self.snapshot(), []
+        whole = set(snapshot.folders) - set(map(_folder_of, snapshot.retired))
+        for version in range(after + 1, until + 1):
+            text = filesystem.read_last(self.spark, *self._version_file(version).rsplit("/", 1))
+            appended = json.loads(text).get("appended") if text else None
+            if appended is None or not whole.issuperset(appended):
+                return None
+            folders += appended
+        return self.read(folders)
+
+    def stream_versions(self, versions_per_batch: int = 100) -> DataFrame:
+        """The number of each committed ``version``, as a stream."""
+        reader = self.spark.readStream.schema("version bigint")
+        reader = reader.options(**filesystem.STREAM_OPTIONS, maxFilesPerTrigger=versions_per_batch)
+        return reader.json(f"{filesystem.escape_glob(self.path)}/_versions/*.json")
 
     def stream_appends(self, files_per_batch: int = 10_000) -> DataFrame:
         """Appended rows as a stream, which compaction and other rewrites don't disturb.
 
-        It shows rows as soon as they are written, so also those of a load that then fails.
+        It shows rows as soon as they are written, so also those of a write that is then not committed.
         """
         reader = self.spark.readStream.schema(self.schema.ddl)
         reader = reader.options(**filesystem.STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch)
         return reader.parquet(f"{filesystem.escape_glob(self.path)}/{_APPENDED}*")
 
-    def folders_holding(self, keys: DataFrame, partitions: Collection[int] | None = None) -> list[str]:
+    def folders_holding(self, keys: DataFrame) -> list[str]:
         """The folders with a row that matches ``keys`` in all of its columns. Only those columns are read."""
-        candidates = self.folders(partitions)
-        if not candidates:
+        if not self.folders():
             return []
-        held = self.scan(candidates).select("_folder", *keys.columns)
+        held = self.scan().select("_folder", *keys.columns)
         if set(keys.columns) != set(self.schema.key):
             held = held.distinct()
         matches = held.join(keys, keys.columns, "left_semi").select("_folder").distinct()
         return [row[0] for row in matches.collect()]
 
     def superseded(self) -> list[str]:
-        """Paths of data folders that aren't live.
+        """Paths of data folders and files that aren't live.
 
         They can go, with all version files but the last, once no job or reader is at work on the table.
         """
-        live, stale = set(self.folders()), []
+        snapshot = self.snapshot()
+        live, stale = set(snapshot.folders), list(snapshot.retired)
         live_writes = {name.partition("/")[0] for name in live}
         for write in filesystem.list_names(self.spark, self.path, "write-*"):
-            if write in live_writes:
-                parts = filesystem.list_names(self.spark, f"{self.path}/{write}", "*=*")
-                stale += [f"{write}/{part}" for part in parts if f"{write}/{part}" not in live]
-            else:
+            if write not in live_writes:
                 stale.append(write)
+            elif self.partitioning:
+                stale += [folder for folder in self._folders_in(write) if folder not in live]
         return [f"{self.path}/{name}" for name in stale]
 
     def create(self) -> None:
         """Store an empty table unless there is one, and make it readable by its catalog name."""
         snapshot = self.snapshot()
         if snapshot.version == 0:
-            snapshot = self._commit([], [], {})
+            snapshot = self._commit([], [], {}, [])
         if self.catalog_name:
-            catalog.register(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders)
-
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
-        """Add ``rows``, update the notes, and return the new folders."""
-        return self._swap([], self._write(rows, _APPENDED), notes)
-
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> list[str]:
-        """Put ``rows`` in the place of the whole table."""
-        return self.rewrite(self.folders(), rows, notes)
+            catalog.register(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, snapshot.retired)
+
+    def draft(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` without adding them yet. The returned folders can be read, and given to ``append``."""
+        return self._write(rows, _APPENDED)
+
+    def take_over(self, path: str) -> list[str]:
+        """As ``draft``, for a folder that the caller has just written in this table's layout."""
+        write = f"{_APPENDED}{uuid.uuid4().hex[:16]}"
+        filesystem.rename(self.spark, path, f"{self.path}/{write}")
+        return self._folders_in(write)
+
+    def append(self, rows: DataFrame | list[str], notes: Mapping | None = None) -> list[str]:
+        """Add ``rows`` or a draft, update the notes, and return the new folders."""
+        added = rows if isinstance(rows, list) else self.draft(rows)
+        self._check(added, beside=self.folders())
+        return self._swap([], added, notes, added)
+
+    def replace(self, rows: DataFrame | list[str], notes: Mapping | None = None) -> list[str]:
+        """Put ``rows`` or a draft in the place of the whole table."""
+        removed = self.folders()
+        added = rows if isinstance(rows, list) else self._write(rows, _REWRITTEN)
+        self._check(added, beside=[])
+        return self._swap(removed, added, notes, None)
 
     def rewrite(self, folders: Sequence[str], rows: DataFrame, notes: Mapping | None = None) -> list[str]:
         """Put ``rows`` in the place of ``folders``, update the notes, and return the new folders."""
-        return self._swap(folders, self._write(rows, _REWRITTEN), notes)
+        added = self._write(rows, _REWRITTEN)
+        self._check(added, beside=sorted(set(self.folders()) - set(folders)))
+        return self._swap(folders, added, notes, [])
+
+    def upsert(
+        self, files: Sequence[str], updated: DataFrame, inserted: DataFrame, notes: Mapping | None = None
+    ) -> None:
+        """In one step, put ``updated`` in the place of ``files`` without shuffling it, and add ``inserted``.
+
+        The caller has told the two apart by looking their keys up, so that isn't done a second time.
+        """
+        writes = [(inserted, _APPENDED, True), (updated, _REWRITTEN, False)][: 2 if files else 1]
+        written = side_by_side(self.spark, self._write, *zip(*writes))
+        self._check(sum(written, []), beside=[])
+        self._swap(files, sum(written, []), notes, written[0])
 
     def attach(self, rows: DataFrame) -> str:
-        """Store a small side table, such as a model. Put the returned name into the notes of the rows it belongs to."""
+        """Store a side table, such as a model. Put the returned name into the notes of the rows it belongs to."""
         name = f"attachment-{uuid.uuid4().hex[:16]}"
-        rows.coalesce(1).write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}")
         return name
 
     def attachment(self, name: str, schema: Schema) -> DataFrame:
         return self.spark.read.schema(schema.ddl).parquet(filesystem.escape_glob(f"{self.path}/{name}"))
 
-    def _write(self, rows: DataFrame, prefix: str) -> list[str]:
-        folder = f"{prefix}{uuid.uuid4().hex[:16]}"
+    def _write(self, rows: DataFrame, prefix: str, scattered: bool = True) -> list[str]:
+        write = f"{prefix}{uuid.uuid4().hex[:16]}"
         absent = {name: F.lit(None) for name in self.hidden if name not in rows.columns}
         types = {**self.schema.types, **self.hidden}
         rows = rows.withColumns(absent).selectExpr(*[f"CAST(`{name}` AS {kind})" for name, kind in types.items()])
-        layout = self.partitioning
-        if layout is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        rows = rows.withColumn(layout.name, layout.value())
-        if layout.shuffle:
-            # Unlike a repartition, a rebalance splits a partition value that holds much of the data.
-            rows = rows.hint("rebalance", layout.name).sortWithinPartitions(layout.name, *layout.sort_by)
-        rows.write.partitionBy(layout.name).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in filesystem.list_names(self.spark, f"{self.path}/{folder}", "*=*")]
-
-    def _swap(self, removed: Sequence[str], added: list[str], notes: Mapping | None) -> list[str]:
-        snapshot = self._commit(removed, added, notes or {})
+        if layout := self.partitioning:
+            rows = rows.withColumn(layout.name, layout.value())
+            if layout.shuffle:
+                # Unlike a repartition, a rebalance splits a partition value that holds much of the data.
+                rows = rows.hint("rebalance", layout.name) if scattered else rows
+                rows = rows.sortWithinPartitions(layout.name, *layout.sort_by)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=layout and layout.name)
+        return self._folders_in(write)
+
+    def _folders_in(self, write: str) -> list[str]:
+        if self.partitioning is None:
+            return [write]
+        return [f"{write}/{name}" for name in filesystem.list_names(self.spark, f"{self.path}/{write}", "*=*")]
+
+    def _check(self, added: Sequence[str], beside: Sequence[str]) -> None:
+        """Hold written folders against the rules, and their keys against those of the folders ``beside`` them."""
+        schema, stored = self.schema, None
+        if added and (schema.not_null or schema.key or schema.allowed):
+            rows = self.read(added)
+            if schema.key and beside:
+                least, greatest = rows.agg(F.min(schema.key[0]), F.max(schema.key[0])).first()
+                stored = self.read(beside).where(F.col(schema.key[0]).between(least, greatest))
+            enforce(rows, schema, stored)
+
+    def _swap(
+        self, removed: Sequence[str], added: list[str], notes: Mapping | None, appended: list[str] | None
+    ) -> list[str]:
+        snapshot = self._commit(removed, added, notes or {}, appended)
         if self.catalog_name and catalog.is_registered(self.spark, self.catalog_name, self.path):
-            catalog.switch(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, removed)
+            catalog.switch(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, snapshot.retired)
         return added
 
-    def _commit(self, removed: Sequence[str], added: Sequence[str], notes: Mapping) -> Snapshot:
-        current, gone = self.snapshot(), set(removed)
-        if not gone <= set(current.folders):
+    def _commit(
+        self, removed: Sequence[str], added: Sequence[str], notes: Mapping, appended: list[str] | None
+    ) -> Snapshot:
+        current, files = self.snapshot(), {name for name in removed if name.endswith(".parquet")}
+        gone, thinned = set(removed) - files, set(map(_folder_of, files))
+        if not gone | thinned <= set(current.folders) or files.intersection(current.retired):
             raise RuntimeError(f"{self.path} was changed by another writer")
-        kept = [name for name in current.folders if name not in gone]
-        snapshot = Snapshot(current.version + 1, [*kept, *added], {**current.notes, **notes})
-        versions = f"{self.path}/_versions"
-        draft, final = f"{versions}/{uuid.uuid4().hex}.draft", f"{versions}/{snapshot.version:010d}.json"
-        filesystem.publish_text(self.spark, draft, final, json.dumps(asdict(snapshot)))
+        files.update(current.retired)
+        for folder in thinned:
+            names = filesystem.list_names(self.spark, f"{self.path}/{folder}", "*.parquet")
+            gone |= {folder} if files.issuperset(f"{folder}/{name}" for name in names) else set()
+        live = [*(name for name in current.folders if name not in gone), *added]
+        retired = sorted(name for name in files if _folder_of(name) not in gone)
+        snapshot = Snapshot(current.version + 1, live, {**current.notes, **notes}, retired, appended)
+        draft = f"{self.path}/_versions/{uuid.uuid4().hex}.draft"
+        filesystem.publish_text(self.spark, draft, self._version_file(snapshot.version), json.dumps(asdict(snapshot)))
+        self._known = snapshot
         return snapshot
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

@@ -2,48 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaintlake.contract import ColumnContract
-from plaintlake.plans import ingest
+from plaintlake.plans import ingest, promote
 from plaintlake.plans.index import ChunkIndex
+from plaintlake.schemas import TEXTUAL
 from plaintlake.sources.csv_files import CsvFiles, literal_paths
 from plaintlake.sources.filesystem import STREAM_OPTIONS
 from plaintlake.sources.lake import Lake
-from plaintlake.streaming.runner import Schedule
+from plaintlake.streaming.runner import Schedule, with_heartbeat
+
+FILES_PER_BATCH = 10_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_inbox(
-    lake: Lake, folder: str, contract: ColumnContract, schedule: Schedule, files_per_batch: int = 10_000
+    lake: Lake,
+    folder: str,
+    contract: ColumnContract,
+    schedule: Schedule,
+    files_per_batch: int = FILES_PER_BATCH,
+    afterwards: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Load each file that arrives in ``folder`` as one audited load, exactly once.
+    """Load each file that arrives in ``folder`` as one audited load, exactly once, and then call ``afterwards``.
 
     The stream carries only file names. Each batch goes through the restartable batch loader, so a batch
     that is replayed after a crash loads just those of its files that hadn't succeeded. Spark's file
-    stream passes over files of no bytes; ``ingest.refuse_empty_files`` audits those.
+    stream passes over files of no bytes and over hidden names; each heartbeat looks for those.
     """
     reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = reader.options(**STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = literal_paths([row[0] for row in batch.collect()])
-        ingest.resume(lake, CsvFiles(lake.spark, paths), contract)
+        uris = [row[0] for row in batch.collect()]
+        if arrived := literal_paths([uri for uri in uris if uri]):
+            ingest.resume(lake, CsvFiles(lake.spark, arrived, hidden=[]), contract)
+        if None in uris:
+            inbox = CsvFiles(lake.spark, folder)
+            for overlooked in inbox.in_runs(inbox.unscanned()):
+                ingest.resume(lake, overlooked, contract)
+        afterwards()
+
+    return schedule.start(with_heartbeat(arrivals.select("_metadata.file_path")), load)
 
-    return schedule.start(arrivals.select("_metadata.file_path"), load)
 
+def index_silver(index: ChunkIndex, schedule: Schedule, versions_per_batch: int = 100) -> StreamingQuery:
+    """Chunk, encode and index narratives as they are committed to the lake's silver table.
+
+    The index notes the version that it has reached in the same step as its rows, so a replay adds nothing.
+    """
 
-def index_stream(index: ChunkIndex, textual: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Chunk, encode and index narratives as they arrive.
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        index.extend(until=batch.agg(F.max("version")).first()[0])
+
+    return schedule.start(index.lake.silver[TEXTUAL].stream_versions(versions_per_batch), extend)
+
+
+def inbox_to_index(
+    index: ChunkIndex, folder: str, contract: ColumnContract, schedule: Schedule, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    """Take each batch of arriving files through bronze and silver into the index.
 
-    The stream must carry silver's inserts, each key once: to keep a batch's cost apart from the size of
-    the index, keys aren't looked up in it as ``ChunkIndex.extend`` does.
+    Every stage finds its unfinished work in the stored tables, so a replayed batch ends what a crash cut short.
     """
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if not schedule.has_stored(index.lake.chunk_index, batch_id):
-            index.append(batch, schedule.mark(batch_id))
+    def pass_on() -> None:
+        promote.promote_backlog(index.lake, skip_promoted=True)
+        index.extend()
 
-    return schedule.start(textual, append)
+    return watch_inbox(index.lake, folder, contract, schedule, files_per_batch, pass_on)

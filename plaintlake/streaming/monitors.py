@@ -5,6 +5,8 @@ No row is dropped for being late, and no result depends on batch boundaries, arr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,25 +19,27 @@ from plaintlake.schemas import STAGING, Schema
 from plaintlake.sources.lake import Lake
 from plaintlake.streaming.runner import RunningTable, Schedule
 
+_SALTS = 64
+
 
-def _running_schema(keys: dict[str, str], values: dict[str, str]) -> Schema:
-    return Schema({**keys, **values, "batch_id": "bigint"}, key=tuple(keys))
+def _running_table(
+    lake: Lake, name: str, key: dict[str, str], values: dict[str, str], merge: Callable[[], list[Column]] | None = None
+) -> RunningTable:
+    return RunningTable(lake.artifact(name, Schema({**key, **values, "batch_id": "bigint"})), list(key), merge)
 
 
 class DailyProductCounts:
     """Staged rows and distinct complaints per UTC day and product. Rows without a valid date are set aside.
 
     A row without a complaint number counts as a complaint of its own. The state has one entry per complaint
-    rather than one set per day, so a busy day spreads out, and copies of a row combine before the shuffle.
+    rather than one set per day, so a busy day spreads out. Copies of a row are thinned under a salt first.
     """
 
-    SCHEMA = _running_schema(
-        {"day": "timestamp", "product": "string"},
-        {"row_count": "bigint", "unnumbered_rows": "bigint", "numbers": "bigint"},
-    )
+    KEY = {"day": "timestamp", "product": "string"}
+    VALUES = {"row_count": "bigint", "unnumbered_rows": "bigint", "numbers": "bigint"}
 
     def __init__(self, lake: Lake) -> None:
-        self.counts = RunningTable(lake.artifact("running_daily_product_counts", self.SCHEMA), self._merge)
+        self.counts = _running_table(lake, "running_daily_product_counts", self.KEY, self.VALUES, self._merge)
         self.undated = lake.artifact("undated_complaints", STAGING)
 
     def start(self, staged: DataFrame, schedule: Schedule) -> list[StreamingQuery]:
@@ -49,7 +53,7 @@ class DailyProductCounts:
             quarantine.append_once(self.undated, rows, batch_id)
 
         return [
-            counting.start(self._entries(parsed.where("created_at IS NOT NULL")), store_counts, "update"),
+            counting.start(self._entries(parsed.where("created_at IS NOT NULL")), store_counts),
             quarantine.start(parsed.where("created_at IS NULL"), store_undated),
         ]
 
@@ -59,50 +63,35 @@ class DailyProductCounts:
 
     @staticmethod
     def _entries(dated: DataFrame) -> DataFrame:
-        """Each row feeds the running totals of its day and product (number null), and the entry of its number.
-
-        An entry counts as one of the ``numbers`` only in the batch that first sees it.
-        """
-        number = empty_to_null(F.col("complaint_id"))
-        entries = dated.select(
-            utc_day("created_at").alias("day"),
-            "product",
-            F.explode(F.array_distinct(F.array(F.lit(None), number))).alias("number"),
-            number.isNull().alias("unnumbered"),
-            F.current_timestamp().alias("batch_time"),
-        )
-        is_new = F.isnotnull("number") & (F.min("batch_time") == F.max("batch_time"))
-        return entries.groupBy("day", "product", "number").agg(
-            F.count("*").alias("row_count"),
-            F.count_if("unnumbered").alias("unnumbered_rows"),
-            is_new.cast("bigint").alias("numbers"),
-        )
+        """One entry for every row, and one more for a complaint number when its day and product first see it."""
+        key, number = ["day", "product", "number"], empty_to_null(F.col("complaint_id")).alias("number")
+        rows = dated.select(utc_day("created_at").alias("day"), "product", number)
+        salted = rows.dropna(subset="number").withColumn("salt", F.floor(F.rand() * _SALTS))
+        firsts = salted.dropDuplicates([*key, "salt"]).dropDuplicates(key)
+        counts = ["1L AS row_count", "bigint(number IS NULL) AS unnumbered_rows", "0L AS numbers"]
+        return rows.selectExpr("day", "product", *counts).union(firsts.selectExpr("day", "product", "0L", "0L", "1L"))
 
     @staticmethod
     def _merge() -> list[Column]:
-        """Running totals only grow and cover every entry, so the greatest is the current one."""
-        totals = [F.max(column).alias(column) for column in ("row_count", "unnumbered_rows")]
-        return [*totals, F.sum("numbers").alias("numbers")]
+        return [F.sum(column).alias(column) for column in ("row_count", "unnumbered_rows", "numbers")]
 
 
 class ComplaintStatus:
     """The current state of every complaint, folded from all of its deliveries to bronze."""
 
-    SCHEMA = _running_schema(
-        {"feedback_id": "string"},
-        {
-            "deliveries": "bigint",
-            "first_ingested_at": "timestamp",
-            "last_ingested_at": "timestamp",
-            "last_load_id": "string",
-            "channel": "string",
-            "rating": "double",
-            "narrative_since": "timestamp",
-        },
-    )
+    KEY = {"feedback_id": "string"}
+    VALUES = {
+        "deliveries": "bigint",
+        "first_ingested_at": "timestamp",
+        "last_ingested_at": "timestamp",
+        "last_load_id": "string",
+        "channel": "string",
+        "rating": "double",
+        "narrative_since": "timestamp",
+    }
 
     def __init__(self, lake: Lake) -> None:
-        self.status = RunningTable(lake.artifact("complaint_status", self.SCHEMA))
+        self.status = _running_table(lake, "complaint_status", self.KEY, self.VALUES)
 
     def start(self, bronze: DataFrame, schedule: Schedule) -> StreamingQuery:
         order = F.struct("ingested_at", "load_id", "row_num")
@@ -129,10 +118,11 @@ class ComplaintStatus:
 class RejectRates:
     """Accepted and rejected records in sliding windows that are aligned to midnight UTC."""
 
-    SCHEMA = _running_schema({"window_start": "timestamp"}, {"accepted_rows": "bigint", "rejected_rows": "bigint"})
+    KEY = {"window_start": "timestamp"}
+    VALUES = {"accepted_rows": "bigint", "rejected_rows": "bigint"}
 
     def __init__(self, lake: Lake, length: str = "24 hours", slide: str = "6 hours") -> None:
-        self.windows = RunningTable(lake.artifact("reject_rates", self.SCHEMA))
+        self.windows = _running_table(lake, "reject_rates", self.KEY, self.VALUES)
         self.length, self.slide = length, slide
 
     def start(self, bronze: DataFrame, rejects: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -151,13 +141,11 @@ class RejectRates:
 class SavedSearchAlerts:
     """One alert per saved search and document that has chunks scoring at least ``threshold`` against it."""
 
-    SCHEMA = _running_schema(
-        {"request_id": "bigint", "doc_id": "string"},
-        {"matching_chunks": "bigint", "best_score": "double", "best_chunk_id": "bigint"},
-    )
+    KEY = {"request_id": "bigint", "doc_id": "string"}
+    VALUES = {"matching_chunks": "bigint", "best_score": "double", "best_chunk_id": "bigint"}
 
     def __init__(self, lake: Lake, threshold: float = 0.8) -> None:
-        self.alerts = RunningTable(lake.artifact("saved_search_alerts", self.SCHEMA), self._merge)
+        self.alerts = _running_table(lake, "saved_search_alerts", self.KEY, self.VALUES, self._merge)
         self.threshold = threshold
 
     def start(self, vectors: DataFrame, searches: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -7,6 +7,8 @@ is applied. So the stored tables are the only state, and a replayed batch does n
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from plaintlake.operators.silver import KEPT, KEY, REFRESHED, split_and_key
 from plaintlake.operators.skew import join_lookup
 from plaintlake.plans.promote import merge_into_silver
-from plaintlake.schemas import BRONZE, STARTED, SUCCESS
+from plaintlake.schemas import BRONZE, STARTED, SUCCESS, Schema
 from plaintlake.session import materialize
 from plaintlake.sources.lake import Lake
-from plaintlake.streaming.runner import Schedule
+from plaintlake.streaming.runner import Schedule, with_heartbeat
 
 _DELIVERY = ("ingested_at", "load_id", "row_num")
 # Each batch adds a folder of waiting rows. Beyond this many, all are taken up and so become one.
@@ -28,13 +30,14 @@ class StreamingPromotion:
     """Merges the rows of loads that the lake's audit shows as successful, in the order they were ingested.
 
     Rows without a date are set aside in ``undated``. Rows land before their load is closed, so those of
-    open or unknown loads are kept in ``waiting`` and taken up by the first batch after it is.
+    open or unknown loads are kept in ``waiting`` and taken up by the first trigger after it is, whether
+    or not more rows have come.
     """
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
-        self.undated = lake.artifact("undated_bronze", BRONZE)
-        self.waiting = lake.artifact("bronze_awaiting_audit", BRONZE)
+        self.undated = lake.artifact("undated_bronze", Schema(BRONZE.types))
+        self.waiting = lake.artifact("bronze_awaiting_audit", Schema(BRONZE.types))
 
     def start(self, bronze: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of bronze rows, such as ``lake.bronze.stream_appends()``."""
@@ -42,43 +45,53 @@ class StreamingPromotion:
         def promote(batch: DataFrame, batch_id: int) -> None:
             if schedule.has_stored(self.waiting, batch_id):
                 return
-            schedule.append_once(self.undated, batch.where("created_at IS NULL"), batch_id)
+            batch = batch.where("load_id IS NOT NULL")
             closed = self.lake.audit.read().where(F.col("status") != STARTED).select("load_id", "status")
             released = self.waiting.folders()
             if len(released) <= _WAITING_FOLDERS:
                 released = self.waiting.folders_holding(closed.select("load_id"))
+            if not released and batch.isEmpty():
+                return
+            schedule.append_once(self.undated, batch.where("created_at IS NULL"), batch_id)
             rows = batch.where("created_at IS NOT NULL").unionByName(self.waiting.read(released))
             rows = join_lookup(rows, closed, ["load_id"], spread_by="row_num", how="left")
             incoming = _fold(_as_silver_rows(rows.where(F.col("status") == SUCCESS)))
             merge_into_silver(self.lake, materialize(incoming), _merge)
             self.waiting.rewrite(released, rows.where("status IS NULL"), schedule.mark(batch_id))
 
-        return schedule.start(bronze.select(BRONZE.columns), promote)
+        return schedule.start(with_heartbeat(bronze.select(BRONZE.columns)), promote)
 
 
-def _origins(delivery: Column, columns: list[str]) -> Column:
-    filled = [F.col(column).isNotNull() if column in columns else F.lit(False) for column in REFRESHED]
+def _origins(delivery: Column, values: Mapping[str, Column]) -> Column:
+    filled = [values[name].isNotNull() if name in values else F.lit(False) for name in REFRESHED]
     return F.array(delivery, *[F.when(has_value, delivery) for has_value in filled])
 
 
 def _as_silver_rows(bronze: DataFrame) -> DataFrame:
     keyed, seen_at = split_and_key(bronze), F.col("ingested_at")
-    origins = _origins(F.struct(*_DELIVERY), keyed.columns)
+    origins = _origins(F.struct(*_DELIVERY), {name: F.col(name) for name in REFRESHED})
     return keyed.withColumns({"first_seen_at": seen_at, "last_seen_at": seen_at, "origins": origins})
 
 
-def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _merge(old: Mapping[str, Column], new: Mapping[str, Column]) -> dict[str, Column]:
     """A row that a batch promotion stored has no origins, and counts as older than any delivery."""
     earliest = F.struct(*[F.lit(None).cast(BRONZE.types[name]).alias(name) for name in _DELIVERY])
-    stored = stored.withColumn("origins", F.coalesce("origins", _origins(earliest, stored.columns)))
-    return _fold(stored.unionByName(incoming))
+    ours, theirs = F.coalesce(old["origins"], _origins(earliest, old)), new["origins"]
+    places = dict(enumerate(REFRESHED, 1))
+    takes_new = dict.fromkeys(KEPT, theirs[0] < ours[0])
+    takes_new |= {name: F.isnull(ours[at]) | (theirs[at] > ours[at]) for at, name in places.items() if name in old}
+    return {
+        **{name: F.when(wins, new[name]).otherwise(old[name]) for name, wins in takes_new.items()},
+        "last_seen_at": F.greatest(old["last_seen_at"], new["last_seen_at"]),
+        "origins": F.array(F.least(ours[0], theirs[0]), *[F.greatest(ours[at], theirs[at]) for at in places]),
+    }
 
 
 def _fold(rows: DataFrame) -> DataFrame:
     inserted_by, *refreshed_by = [F.col("origins")[place] for place in range(1 + len(REFRESHED))]
     origin_of = dict(zip(REFRESHED, refreshed_by))
-    newest = [F.max_by(column, origin_of[column]).alias(column) for column in REFRESHED if column in rows.columns]
-    folded = rows.groupBy(*[column for column in KEY if column in rows.columns]).agg(
+    newest = [F.max_by(column, origin_of[column]).alias(column) for column in REFRESHED]
+    folded = rows.groupBy(*KEY).agg(
         F.min_by(F.struct(*KEPT), inserted_by).alias("first"),
         *newest,
         F.max("last_seen_at").alias("last_seen_at"),

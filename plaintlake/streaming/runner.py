@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaintlake.session import scratch_folder, session_settings
+from plaintlake.session import scratch_folder, session_settings, short_lived_intermediates
 from plaintlake.sources import filesystem
 from plaintlake.sources.table import Table
 
@@ -42,7 +42,11 @@ class Schedule:
     state_partitions: int | None = None
 
     def start(self, stream: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).foreachBatch(sink)
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_intermediates(stream.sparkSession):
+                sink(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).foreachBatch(run)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         sized = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         with session_settings(stream.sparkSession, {**_STATE_SETTINGS, **sized}):
@@ -82,6 +86,7 @@ class RunningTable:
     """
 
     table: Table
+    key: Sequence[str]
     merge: Callable[[], Sequence[Column]] | None = None
     compact_every: int = 32
 
@@ -102,10 +107,15 @@ class RunningTable:
         self.table.rewrite(folders, self._folded(folders))
 
     def _folded(self, folders: Sequence[str]) -> DataFrame:
-        schema = self.table.schema
-        values = [column for column in schema.columns if column not in (*schema.key, "batch_id")]
+        values = [column for column in self.table.schema.columns if column not in (*self.key, "batch_id")]
         merged = self.merge() if self.merge else [F.max_by(column, "batch_id").alias(column) for column in values]
-        return self.table.read(folders).groupBy(*schema.key).agg(*merged, F.max("batch_id").alias("batch_id"))
+        return self.table.read(folders).groupBy(*self.key).agg(*merged, F.max("batch_id").alias("batch_id"))
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add one row of nulls to every trigger, so that the sink also runs when nothing has arrived."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.union(beats.select(*[F.lit(None).cast(column.dataType) for column in stream.schema]))
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

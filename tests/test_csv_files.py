@@ -11,6 +11,7 @@ from plaintlake.operators.profiling import as_table, preview_as_json
 from plaintlake.sources import csv_files
 from plaintlake.sources.archive import file_name
 from plaintlake.sources.csv_files import CsvFiles
+from plaintlake.sources.typed_tables import TypedTables
 from tests.brute_force import parse_csv
 from tests.helpers import assert_same_rows, fetch
 
@@ -63,7 +64,7 @@ def test_checksums_and_headers(files, garbled):
 
 
 def test_fitness_for_reading_by_position(files, garbled):
-    refused = files.positional_check(2).where("error IS NOT NULL").select(file_name())
+    refused = files.positional_records("ab").where("defect IS NOT NULL").select(file_name()).distinct()
     assert_same_rows(refused, [{"file_name": name} for name, text in garbled[1].items() if not parse_csv(text).fits(2)])
 
 
@@ -91,6 +92,18 @@ def test_files_of_different_layouts_as_one_table(spark, inbox):
     assert typed.dtypes[1:] == [("n", "bigint"), ("word", "string"), ("x.y", "double")]
 
 
+def test_each_file_is_stored_with_its_own_types_and_a_rerun_replaces_all(lake, inbox):
+    (inbox / "a.csv").write_text("n,N,x.y\n+01, 2.5 ,\n 7,1e3, N/A\n")
+    (inbox / "b.csv").write_text("n\nseven\n")
+    typed = TypedTables(lake)
+    typed.load(str(inbox))
+    assert typed.read_file("a.csv").dtypes[1:] == [("N", "double"), ("n", "bigint"), ("x.y", "string")]
+    assert sorted(typed.read_file("a.csv").collect()) == [(1, 2.5, 1, None), (2, 1000.0, 7, " N/A")]
+    assert typed.read_file("b.csv").collect() == [(1, "seven")]
+    typed.load(f"{inbox}/gone")
+    assert typed.values().isEmpty()
+
+
 def test_a_missing_path_previews_as_empty_only_on_request(spark, inbox):
     assert preview_as_json(CsvFiles(spark, f"{inbox}/gone", missing_ok=True).named_records()).isEmpty()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

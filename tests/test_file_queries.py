@@ -4,18 +4,18 @@ import hashlib
 import json
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, time, timezone
 
 import pytest
 
 from plaintlake import ColumnContract
-from plaintlake.queries import loading, reporting, searching, streams
+from plaintlake.queries import loading, promotion_sql, reporting, searching, streams
 from plaintlake.queries.inputs import AS_OF
 from plaintlake.schemas import STAGING_COLUMNS
 from tests import brute_force
 from tests.brute_force import parse_csv, parse_instant, pick
-from tests.helpers import assert_same_rows, fetch, stored
+from tests.helpers import assert_same_rows, fetch, run_sql, stored
 
 STRICT = ColumnContract.bundled("strict")
 VALUES = "feedback_id created_at user_id channel text"
@@ -123,6 +123,19 @@ def test_infer_csv_column_types(spark, data_dir, files):
     assert_same_rows(loading.infer_csv_column_types(spark, data_dir), expected)
 
 
+def test_load_typed_tables(spark, data_dir, files):
+    expected, readers = [], {"bigint": int, "double": float, "string": str}
+    for file in files:
+        parsed = parse_csv(file["content"])
+        kinds = {name: kind for name, kind, _, _ in column_types(parsed)}
+        for row_num, fields, _ in parsed.named():
+            for name, cell in fields.items():
+                value = {f"{kinds[name]}_value": readers[kinds[name]](cell) if cell else None}
+                expected.append({**file, "row_num": row_num, "header": name, "column_type": kinds[name], **value})
+    columns = "file_name row_num header column_type bigint_value double_value string_value"
+    assert_same_rows(loading.load_typed_tables(spark, data_dir), pick(expected, columns))
+
+
 def test_preview_files_as_json(spark, data_dir, files):
     expected, readers = {}, {"bigint": int, "double": float, "string": str}
     for file in files:
@@ -230,3 +243,28 @@ def test_run_files_to_search(spark, data_dir, files):
     hits = brute_force.text_hits(stored(data_dir, "search_requests"), brute_force.encoded_chunks(documents), 10)
     expected = pick(hits, "request_id hit_rank doc_id chunk_id score feedback_id created_at")
     assert_same_rows(searching.run_files_to_search(spark, data_dir), expected)
+
+
+def test_stream_files_to_index(spark, data_dir, files):
+    documents = [record for record in first_per_key(accepted(files)) if record["kind"] == "textual"]
+    columns = "doc_id chunk_id chunk_chars feedback_id created_at embedding"
+    expected = pick(brute_force.encoded_chunks(documents), columns)
+    assert_same_rows(streams.stream_files_to_index(spark, data_dir), expected)
+
+
+def test_run_incremental_update(spark, data_dir, files):
+    loaded = {row["checksum"] for row in stored(data_dir, "load_audit") if row["status"] == "success"}
+    promoted = run_sql(data_dir, promotion_sql.SILVER_AFTER_BACKLOG).to_pylist()
+    after = {(row["kind"], row["feedback_key"]): row for row in promoted}
+    for record in first_per_key(accepted([file for file in files if checksum(file) not in loaded])):
+        product = brute_force.first_present(record["fields"], "Product", "product", "Sub-product", "sub_product")
+        text = record["text"] if record["kind"] == "textual" else None
+        after.setdefault((record["kind"], record["feedback_key"]), {**record, "product": product, "text": text})
+    before = stored(data_dir, "feedback_textual") + stored(data_dir, "feedback_nontextual")
+    sizes = defaultdict(lambda: Counter(count_before=0, feedback_count=0, chunks_before=0, chunk_count=0))
+    for rows, *names in [(before, "count_before", "chunks_before"), (after.values(), "feedback_count", "chunk_count")]:
+        for row in rows:
+            day = datetime.combine(row["created_at"].astimezone(timezone.utc), time(), timezone.utc)
+            sizes[day, row["product"]].update(dict(zip(names, [1, len(brute_force.chunks(row.get("text")))])))
+    expected = [{"day": day, "product": product, **counts} for (day, product), counts in sizes.items()]
+    assert_same_rows(reporting.run_incremental_update(spark, data_dir), expected)

@@ -7,8 +7,9 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from plaintlake import ColumnContract, schemas
+from plaintlake import ColumnContract, Lake, schemas
 from plaintlake.operators import gold, load_checks, silver
 from plaintlake.operators.bronze import STAGING_SOURCES
 from plaintlake.operators.constraints import ConstraintViolation
@@ -16,7 +17,10 @@ from plaintlake.plans import chains, ingest, maintenance, promote, publish
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.retrieval.chunking import Chunking
 from plaintlake.retrieval.encoders import HashingEncoder
+from plaintlake.session import session_settings
 from plaintlake.sources import csv_files
+from plaintlake.sources.archive import file_name
+from plaintlake.sources.filesystem import TaskAccess
 from tests.brute_force import pick
 from tests.deliveries import FILES, HEADER, deliver
 from tests.helpers import Crash, assert_same_rows, at, failing_commit, fetch, frame
@@ -36,6 +40,7 @@ def counted_rows(lake):
 def add_load(lake, load_id, started_at, rows, status="success"):
     """Store a load of narratives, each given as text, channel, rating and issue."""
     shared = {"load_id": load_id, "ingested_at": started_at, "created_at": at("2024-03-05")}
+    shared |= dict.fromkeys(["source_file", "source_path"], f"{load_id}.csv")
     bronze = [
         dict(shared, row_num=no, text=text, channel=channel, rating=rating, payload=json.dumps({"Issue": issue}))
         for no, (text, channel, rating, issue) in enumerate(rows)
@@ -192,9 +197,10 @@ def test_new_keys_are_appended_without_rewriting_their_month(lake):
 def test_a_load_with_an_undated_row_is_refused_and_reported(spark, lake):
     add_load(lake, "good", FIRST, [("a", "Web", None, None), ("a", "Fax", None, None)])
     add_load(lake, "bad", SECOND, [("b", "Web", None, None)])
-    lake.bronze.append(frame(spark, schemas.BRONZE, [{"load_id": "bad", "row_num": 9, "payload": "{}"}]))
+    undated = {"load_id": "bad", "row_num": 9, "source_file": "bad.csv", "ingested_at": SECOND, "payload": "{}"}
+    lake.bronze.append(frame(spark, schemas.BRONZE, [undated]))
     report = fetch(promote.promote_load(lake))
-    assert report == [{"load_id": "bad", "bronze_rows": 2, "undated_rows": 1, "promoted": False}]
+    assert report == [{"load_id": "bad", "bronze_rows": 2, "silver_rows": 2, "undated_rows": 1, "promoted": False}]
     with pytest.raises(ConstraintViolation):
         promote.promote_load(lake, "good", refuse_repeats=True)
     assert promote.read_silver(lake).isEmpty()
@@ -202,34 +208,150 @@ def test_a_load_with_an_undated_row_is_refused_and_reported(spark, lake):
     once = fetch(promote.read_silver(lake))
     promote.promote_backlog(lake)
     assert fetch(promote.read_silver(lake)) == once and pick(once, "text channel") == [{"text": "a", "channel": "Fax"}]
-    assert {row["load_id"]: row["rowcount_silver"] for row in fetch(lake.audit.read())} == {"good": 2, "bad": None}
+    assert {row["load_id"]: row["rowcount_silver"] for row in fetch(lake.audit.read())} == {"good": 1, "bad": None}
 
 
-def test_refreshed_counts_equal_a_recount_and_take_a_load_once(lake):
+def assert_counts_equal_a_recount(lake):
+    recount = gold.daily_product_counts(*[table.read() for table in lake.silver.values()])
+    columns = ["day", "product", "feedback_count"]
+    assert_same_rows(lake.stored_counts.read().select(columns), recount.select(columns))
+
+
+@pytest.mark.parametrize("order", ["store refresh promote", "store promote refresh", "promote store refresh"])
+def test_refreshed_counts_equal_a_recount_and_take_a_load_once(lake, order):
     add_load(lake, "L1", FIRST, [("a", "Web", None, None)])
     promote.promote_load(lake)
-    publish.store_counts(lake.stored_counts, *[table.read() for table in lake.silver.values()])
     add_load(lake, "L2", SECOND, [(text, "Web", None, None) for text in ("a", "b", "b", "")])
-    for _ in range(2):
+    counts = lake.stored_counts
+    steps = {
+        "store": lambda: publish.store_counts(counts, promote.read_silver(lake)),
+        "refresh": lambda: publish.refresh_counts(counts, lake.bronze.read(), "L2", promote.read_silver(lake)),
+        "promote": lambda: promote.promote_load(lake),
+    }
+    for step in [*order.split(), "refresh"]:
+        steps[step]()
+    assert_counts_equal_a_recount(lake)
+
+
+def test_only_one_load_is_counted_ahead_of_its_promotion(lake):
+    for load_id in ("L1", "L2"):
+        add_load(lake, load_id, FIRST, [("a", "Web", None, None)])
+    publish.refresh_counts(lake.stored_counts, lake.bronze.read(), "L1", promote.read_silver(lake))
+    with pytest.raises(ValueError, match="promote load L1"):
         publish.refresh_counts(lake.stored_counts, lake.bronze.read(), "L2", promote.read_silver(lake))
+
+
+@pytest.mark.parametrize("commit, recounted", [(4, False), (6, True), (9, False)])
+def test_an_update_survives_a_crash_and_then_adds_nothing(lake, inbox, commit, recounted):
+    add_load(lake, "L1", FIRST, [("a", "Web", None, None)])
+    chains.update_store(lake, str(inbox), STRICT)
+    with failing_commit(commit), pytest.raises(Crash):
+        chains.update_store(lake, deliver(inbox), STRICT)
+    chains.update_store(lake, str(inbox), STRICT)
+    tables = [lake.bronze, lake.stored_counts, lake.chunk_index]
+    versions = [table.snapshot().version for table in tables]
+    assert chains.update_store(lake, str(inbox), STRICT).isEmpty()
+    assert [table.snapshot().version for table in tables] == versions
+    assert_counts_equal_a_recount(lake)
+    assert lake.stored_counts.read().groupBy().sum("added_count").first()[0] == (0 if recounted else 3)
+    assert sorted(row["vector_id"] for row in fetch(lake.chunk_index.read())) == [0, 1, 2]
+
+
+def test_an_update_of_one_key_rewrites_one_file_of_its_month(spark, lake):
+    table = lake.silver["textual"]
+    lake.create()
+    add_load(lake, "L1", FIRST, [(f"text {number}", "Web", None, None) for number in range(40)])
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        promote.promote_load(lake)
+    add_load(lake, "L2", SECOND, [("text 7", "Fax", None, None)])
+    before = set(table.scan().select("feedback_key", "_file").collect())
     promote.promote_load(lake)
-    recount = gold.daily_product_counts(*[table.read() for table in lake.silver.values()])
-    columns = ["day", "product", "feedback_count"]
-    assert_same_rows(lake.stored_counts.read().select(columns), recount.select(columns))
+    assert len(before - set(table.scan().select("feedback_key", "_file").collect())) == 10
+    assert sum(path.endswith(".parquet") for path in table.superseded()) == 1
+    for _ in range(2):
+        for rows in (table.read(), spark.table(table.catalog_name)):
+            assert dict(rows.groupBy("channel").count().collect()) == {"Web": 39, "Fax": 1}
+        maintenance.compact(table)
 
 
-@pytest.mark.parametrize("commit", [3, 4])
-def test_a_replay_recovers_each_record_once_even_after_a_crash(lake, inbox, commit):
+def test_only_months_with_foreign_keys_are_always_searched(lake, tmp_path):
+    add_load(lake, "L1", FIRST, [("a", "Web", None, None), ("b", "Web", None, None), ("", "Web", None, None)])
+    promote.promote_load(lake)
+    moved = F.when(F.col("text") == "b", F.lit(at("2020-01-01"))).otherwise(F.col("created_at"))
+    existing = {f"feedback_{kind}": table.read() for kind, table in lake.silver.items()}
+    existing["feedback_textual"] = existing["feedback_textual"].withColumn("created_at", moved)
+    heir = Lake(lake.spark, tmp_path / "heir")
+    maintenance.adopt_tables(heir, existing)
+    assert [len(table.snapshot().notes["foreign_months"]) for table in heir.silver.values()] == [1, 0]
+    add_load(heir, "L2", SECOND, [("b", "Fax", None, None)])
+    promote.promote_load(heir)
+    assert sorted(heir.silver["textual"].read().select("text", "channel").collect()) == [("a", "Web"), ("b", "Fax")]
+
+
+@pytest.mark.parametrize("commit, compacted", [(3, False), (4, False), (4, True)])
+def test_a_replay_recovers_each_record_once_even_after_a_crash(lake, inbox, commit, compacted):
     ingest.load_with_contract(lake, deliver(inbox), STRICT)
+    ingest.resume(lake, deliver(inbox, {"third.csv": HEADER + "6,2024-05-01,Card,Acme,Web,\n"}), STRICT)
     with failing_commit(commit), pytest.raises(Crash):
         maintenance.replay_rejects(lake, LENIENT)
+    if compacted:
+        for table in (lake.rejects, lake.bronze, lake.audit):
+            maintenance.compact(table)
     for _ in range(2):
         maintenance.replay_rejects(lake, LENIENT)
-        assert numbers(counted_rows(lake)) == ["1", "1", "3", "4", "5"]
+        assert numbers(counted_rows(lake)) == ["1", "1", "3", "4", "5", "6"]
         reasons = [row["reason"] for row in fetch(lake.rejects.read())]
         assert reasons == ["created_at_parse_fail,required_missing:created_at"]
 
 
+@pytest.mark.parametrize("contract, left", [(ColumnContract({"feedback_id": ("Complaint ID",)}), 0), (STRICT, 1)])
+def test_a_crashed_replay_can_be_followed_by_one_under_another_contract(lake, inbox, contract, left):
+    ingest.load_with_contract(lake, deliver(inbox), STRICT)
+    with failing_commit(4), pytest.raises(Crash):
+        maintenance.replay_rejects(lake, LENIENT)
+    maintenance.replay_rejects(lake, contract)
+    assert numbers(counted_rows(lake)) == ["1", "1", *["2"] * (1 - left), "3", "4", "5"]
+    assert lake.rejects.read().count() == left
+
+
+def test_deliveries_with_hidden_names_are_loaded_but_markers_and_drafts_are_not(lake, inbox):
+    for folder in ("may", "_temporary"):
+        (inbox / folder).mkdir()
+    names = ["a.csv", "_b.csv", "may/.c.CSV", "_d=1.csv", "_SUCCESS", ".a.csv.part", "_temporary/e.csv"]
+    folder = deliver(inbox, dict.fromkeys(names, FILES["second.csv"]) | {"_empty.csv": ""})
+    loads = ingest.resume(lake, folder, STRICT).select(file_name(), "rowcount_bronze")
+    assert dict(loads.collect()) == {"a.csv": 2, "_b.csv": 2, ".c.CSV": 2, "_d=1.csv": 2, "_empty.csv": None}
+    for source, count in [(f"{folder}/*.csv", 4), (f"{folder}/_b.csv", 1)]:
+        assert csv_files.CsvFiles(lake.spark, source).paths().count() == count
+
+
+def test_a_file_without_a_header_is_tried_again_only_once_it_has_one(lake, inbox):
+    for content in ("", "\n", FILES["second.csv"]):
+        ingest.resume(lake, deliver(inbox, {"late.csv": content}), STRICT)
+    assert sorted(row["status"] for row in fetch(lake.audit.read())) == ["error", "success"]
+
+
+def test_storage_that_tasks_cannot_open_is_noticed_before_a_load_begins(lake, inbox, monkeypatch, caplog):
+    def refuse(access, path):
+        raise OSError("no credentials")
+
+    monkeypatch.setattr(TaskAccess, "locate", refuse)
+    with pytest.raises(OSError, match="can't be opened here: no credentials"):
+        ingest.load_with_contract(lake, csv_files.CsvFiles(lake.spark, deliver(inbox), piece_bytes=50), STRICT)
+    assert lake.audit.read().isEmpty()
+    assert ingest.load_with_contract(lake, str(inbox), STRICT).count() == 2 and "no credentials" in caplog.text
+
+
+def test_a_bulk_load_goes_in_runs_and_stages_all_of_them(lake, inbox, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_PER_RUN", 1)
+    folder = deliver(inbox, {f"{number}.csv": f"header\n2024-03-05{',' * 17}{number}\n" for number in range(2)})
+    with failing_commit(6), pytest.raises(Crash):
+        ingest.load_bulk(lake, folder)
+    assert counted_rows(lake).count() == 1
+    ingest.load_bulk(lake, folder)
+    assert sorted(row["complaint_id"] for row in fetch(lake.staging.read())) == ["0", "1"]
+
+
 def test_the_index_grows_only_by_new_documents_and_guards_its_settings(spark, lake):
     index = ChunkIndex(lake, HashingEncoder(16), Chunking(5, 1))
     rows = [{"feedback_key": key, "created_at": FIRST, "text": "one two 3"} for key in "ab"]

@@ -1,19 +1,22 @@
 """The physical plans keep the properties that the jobs' scaling rests on."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from plaintlake import ColumnContract
 from plaintlake.functions.times import utc_now
-from plaintlake.operators import bronze, profiling
+from plaintlake.operators import bronze, profiling, silver
 from plaintlake.plans import ingest, promote
 from plaintlake.queries import indexing, load_health, promotion, reporting, searching
 from plaintlake.queries.inputs import tables
 from plaintlake.retrieval.search import nearest_chunks
+from plaintlake.session import materialize
 from plaintlake.sources.csv_files import CsvFiles
 from tests.deliveries import deliver
+from tests.helpers import many_small_tasks
 
 
 @pytest.fixture
@@ -29,16 +32,49 @@ def test_a_pass_over_small_files_parses_once_and_without_a_shuffle_or_python(spa
     files, contract = CsvFiles(spark, deliver(inbox)), ColumnContract.bundled("strict")
     validated = bronze.validate_records(files.named_records(bronze.bind_header(contract)), contract)
     routed = bronze.route_records(validated, F.lit("load"), utc_now())
-    for plan in map(plan_of, [*routed, profiling.explode_cells(files.named_records()).select("cell")]):
+    cells = profiling.explode_cells(files.named_records()).select("cell")
+    for rows, cuts in [(routed, 3), (cells, 3), (files.positional_records("ab"), 2)]:
+        plan = plan_of(rows)
         assert "Exchange" not in plan and "Python" not in plan
-        assert plan.count("regexp_extract_all") == 3, "once each for records, header and cells"
+        assert plan.count("regexp_extract_all") == cuts, "once each for records, cells and, if it is used, the header"
+
+
+@pytest.mark.parametrize("load", [partial(ingest.load_with_contract, contract=ColumnContract({})), ingest.load_bulk])
+def test_a_loader_cuts_its_files_into_records_in_one_action(spark, lake, inbox, load):
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(place) for place in range(max(listed.size() - 60, 0), listed.size())]
+
+    before = max((execution.executionId() for execution in executions()), default=-1)
+    load(lake, deliver(inbox))
+    plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
+    assert sum("posexplode(records" in plan for plan in plans) == 1
+
+
+def test_a_rewrite_leaves_stored_texts_where_they_are(spark, sample_dir, plan_of):
+    (stored,) = tables(spark, sample_dir, "feedback_textual")
+    with many_small_tasks(spark):
+        changes = promote.merged_values(stored, materialize(stored), silver.seen_again)
+        compared = plan_of(changes)
+        rewritten = plan_of(promote.with_changes(stored, materialize(changes)))
+    of_stored, of_updates = re.findall(r"\) Exchange\nInput .*", compared)
+    assert "text#" not in of_stored and "text#" in of_updates
+    assert "BroadcastHashJoin" in rewritten and not re.search(r"\) Exchange", rewritten)
+
+
+def test_a_filtered_search_shuffles_no_vector_even_without_automatic_broadcasts(spark, sample_dir, plan_of):
+    with many_small_tasks(spark):
+        plan = plan_of(searching.filtered_similarity_search(spark, sample_dir))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+    assert "embedding" not in shuffled and "Join" not in plan
 
 
 def test_a_run_fills_one_bronze_folder_and_other_buckets_are_not_read(spark, lake, inbox):
     loads = ingest.load_with_contract(lake, deliver(inbox), ColumnContract.bundled("strict"))
     assert len(lake.bronze.folders()) == 1
-    others = lake.bronze.read().drop("load_id").selectExpr("*", "explode(split('a b c d e f', ' ')) AS load_id")
-    lake.bronze.append(others)
+    others = lake.bronze.read().drop("load_id").dropDuplicates(["row_num"])
+    lake.bronze.append(others.selectExpr("*", "explode(split('a b c d e f', ' ')) AS load_id"))
     assert len({re.search(r"load_bucket=\d+", file)[0] for file in promote.bronze_near(lake, loads).inputFiles()}) == 1
 
 

@@ -1,5 +1,7 @@
 """The ONNX encoder, on a made-up model that only looks up one vector per token."""
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -60,11 +62,28 @@ def test_long_texts_are_read_to_the_end_and_padding_is_ignored(spark, model_fold
 
 
 def test_the_configured_model_builds_the_index(spark, sample_dir, model_folder):
-    with session_settings(spark, {SENTENCE_MODEL_SETTING: model_folder, f"{SENTENCE_MODEL_SETTING}.width": "4"}):
+    with session_settings(spark, {SENTENCE_MODEL_SETTING: model_folder}):
         rows = fetch(embed_with_sentence_model(spark, sample_dir))
     assert {(row["encoder"], len(row["embedding"])) for row in rows} == {("onnx", 4)}
 
 
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark, model_folder):
+    shipped = pickle.dumps(OnnxSentenceEncoder.open(spark, model_folder))
+    assert pickle.loads(shipped).load() is pickle.loads(shipped).load()
+
+
+def test_texts_of_like_length_share_a_batch(spark):
+    class LongestInBatch:
+        name, width = "longest in batch", 2
+
+        def load(self):
+            return lambda texts: np.array([[len(text), max(map(len, texts))] for text in texts], float)
+
+    texts = spark.createDataFrame([("x" * length,) for length in (1, 90, 1, 90)], "text string").coalesce(1)
+    rows = fetch(embed(texts, "text", LongestInBatch(), batch_size=2))
+    assert np.allclose([row["embedding"] for row in rows], unit([1, 1]))
+
+
 def test_a_stored_index_remembers_its_model(lake, model_folder):
     index = ChunkIndex(lake, OnnxSentenceEncoder(f"file:{model_folder}", width=4, max_tokens=9), Chunking(50, 5))
     index.rebuild()

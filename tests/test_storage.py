@@ -7,12 +7,14 @@ from plaintlake import Lake, schemas
 from plaintlake.operators.constraints import ConstraintViolation, count_violations
 from plaintlake.plans import maintenance, publish
 from plaintlake.queries import load_health
+from plaintlake.sources.filesystem import TaskAccess
 from plaintlake.sources.json_lines import export_json, read_export
 from tests.helpers import Crash, assert_same_rows, at, failing_commit, fetch, frame
 
 
 def narratives(spark, *days):
-    rows = [{"feedback_key": day, "created_at": at(day), "text": "x", "product": "Card"} for day in days]
+    times = ("created_at", "first_seen_at", "last_seen_at")
+    rows = [{"feedback_key": day, **dict.fromkeys(times, at(day)), "text": "x", "load_id": "L"} for day in days]
     return frame(spark, schemas.SILVER["textual"], rows)
 
 
@@ -87,6 +89,48 @@ def test_rows_that_break_a_rule_are_counted_and_not_adopted(spark, lake):
     assert lake.staging.read().isEmpty()
 
 
+def test_every_kind_of_write_is_refused_whole_if_it_breaks_a_rule(spark, lake):
+    table = lake.silver["textual"]
+    table.append(narratives(spark, "2024-01-05"))
+    february = table.append(narratives(spark, "2024-02-05"))
+    fresh, before = narratives(spark, "2024-03-05"), table.snapshot()
+    keyless, elsewhen = (fresh.withColumn("feedback_key", F.lit(key)) for key in (None, "2024-01-05"))
+    writes = [
+        (lambda: table.append(fresh.union(keyless)), {"not_null:feedback_key": 1}),
+        (lambda: table.append(elsewhen.union(elsewhen)), {"unique:feedback_key": 2}),
+        (lambda: table.replace(fresh.union(fresh)), {"unique:feedback_key": 1}),
+        (lambda: table.rewrite(february, elsewhen), {"unique:feedback_key": 1}),
+        (lambda: table.upsert([], fresh, fresh.withColumn("text", F.lit(None))), {"not_null:text": 1}),
+    ]
+    for write, broken in writes:
+        with pytest.raises(ConstraintViolation) as refusal:
+            write()
+        assert refusal.value.broken == broken and table.snapshot() == before
+
+
+def test_a_handle_sees_what_another_commits(spark, lake):
+    ours, theirs = lake.silver["textual"], Lake(spark, lake.root).silver["textual"]
+    for number, table in enumerate([ours, theirs, theirs, ours], 1):
+        table.append(narratives(spark, f"2024-01-0{number}"))
+    assert ours.read().count() == theirs.read().count() == 4
+    assert_same_rows(theirs.appended_between(1, 3), narratives(spark, "2024-01-02", "2024-01-03"))
+    maintenance.compact(ours)
+    assert theirs.appended_between(1, 3) is None and theirs.appended_between(4, 5).isEmpty()
+
+
+def test_tasks_get_the_storage_settings_of_the_session(spark):
+    # The addresses and keys are made up.
+    settings = {"endpoint": "store.invalid", "access.key": "general", "bucket.inbox.access.key": "own"}
+    configuration = spark._jsc.hadoopConfiguration()
+    for name, value in settings.items():
+        configuration.set(f"fs.s3a.{name}", value)
+    access = TaskAccess.of(spark)
+    for name in settings:
+        configuration.unset(f"fs.s3a.{name}")
+    assert access.s3_options("inbox") == {"endpoint_override": "store.invalid", "access_key": "own"}
+    assert access.s3_options("other")["access_key"] == "general" and "general" not in repr(access)
+
+
 def test_the_sample_tables_keep_their_rules(spark, data_dir):
     rules = fetch(load_health.check_table_rules(spark, data_dir))
     assert len(rules) == 29 and not any(rule["violations"] for rule in rules)
@@ -99,7 +143,8 @@ def test_a_later_export_replaces_an_earlier_one_only_when_complete(spark, tmp_pa
     with pytest.raises(Exception, match="stopped"):
         export_json(spark.range(9).select(F.raise_error("stopped").cast("bigint").alias("id")), str(tmp_path))
     assert read_export(spark, str(tmp_path), "id bigint").count() == 2
-    assert (tmp_path / "keep.txt").exists()
+    assert spark.read.json(str(tmp_path), recursiveFileLookup=True, pathGlobFilter="*.json").count() == 2
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_export-000001", "export-000002", "keep.txt"]
 
 
 def test_an_export_keeps_null_fields_as_keys(spark, tmp_path):

@@ -1,6 +1,7 @@
 """A stream that dies just after storing a batch replays that batch, and must still end with the same tables."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,17 +10,19 @@ from plaintlake import ColumnContract
 from plaintlake.operators.silver import successful_loads
 from plaintlake.plans.chains import files_to_silver
 from plaintlake.plans.index import ChunkIndex
-from plaintlake.plans.ingest import refuse_empty_files, resume
+from plaintlake.plans.ingest import resume
 from plaintlake.plans.maintenance import compact
 from plaintlake.plans.promote import read_silver
 from plaintlake.queries import indexing_sql, streams_sql
 from plaintlake.queries.inputs import table, tables
 from plaintlake.schemas import STAGING
+from plaintlake.session import shared_folder
+from plaintlake.sources.filesystem import list_names
 from plaintlake.streaming import loading, monitors
 from plaintlake.streaming.promotion import StreamingPromotion
-from plaintlake.streaming.runner import RunningTable, Schedule, await_all, replay
+from plaintlake.streaming.runner import Schedule, await_all, replay
 from tests import awkward_tables
-from tests.deliveries import FILES, deliver
+from tests.deliveries import FILES, HEADER, deliver
 from tests.helpers import assert_same_rows, failing_commit, fetch, frame, run_sql
 
 
@@ -54,13 +57,14 @@ def test_inbox(lake, inbox, schedule):
 
     deliver(inbox, {**FILES, "empty.csv": ""})
     run_with_a_crash(start)
+    deliver(inbox, {"_hidden.csv": HEADER + "6,2024-05-01,Card,Acme,Web,Hidden fee\n"})
+    await_all(start())
+    assert lake.bronze.read().where("feedback_id = '6'").count() == 1
     deliver(inbox, {"again.csv": FILES["second.csv"]})
     os.utime(inbox / "again.csv", (1e9, 1e9))
     await_all(start())
-    for _ in range(2):
-        refuse_empty_files(lake, str(inbox))
     landed = lake.bronze.read().join(successful_loads(lake.audit.read()), "load_id", "left_semi")
-    assert sorted(row["feedback_id"] for row in fetch(landed)) == ["1", "1", "1", "4", "5", "5"]
+    assert sorted(row["feedback_id"] for row in fetch(landed)) == ["1", "1", "1", "4", "5", "5", "6"]
     errors = sorted(row["error"] for row in fetch(lake.audit.read()) if row["error"])
     assert errors == ["OSError: simulated failure", "the file has no header record"]
 
@@ -98,13 +102,49 @@ def test_streaming_promotion_builds_on_a_batch_promotion(lake, inbox, schedule):
 
 
 def test_index(spark, lake, folder, schedule):
-    index, textual = ChunkIndex(lake), replay(table(spark, folder, "feedback_textual"))
-    run_with_a_crash(lambda: [loading.index_stream(index, textual, schedule)])
+    index = ChunkIndex(lake)
+    for part in table(spark, folder, "feedback_textual").randomSplit([1.0] * 3, seed=1):
+        lake.silver["textual"].append(part)
+    run_with_a_crash(lambda: [loading.index_silver(index, schedule, versions_per_batch=1)])
+    assert len(lake.chunk_index.folders()) == 3
     expected = run_sql(folder, f"SELECT doc_id, chunk_id FROM ({indexing_sql.NARRATIVE_CHUNKS})").to_pylist()
     assert_same_rows(index.read().select("doc_id", "chunk_id"), expected)
     assert sorted(row["vector_id"] for row in fetch(index.vectors())) == list(range(len(expected)))
 
 
+def test_one_file_passes_three_streams_although_its_load_closes_late_and_a_write_is_lost(lake, inbox, schedule):
+    index, promotion = ChunkIndex(lake), StreamingPromotion(lake)
+
+    def follow():
+        promotion.start(lake.bronze.stream_appends(), schedule.branch("silver")).awaitTermination()
+
+    def indexed():
+        loading.index_silver(index, schedule.branch("index")).awaitTermination()
+        return sorted(row["feedback_id"] for row in fetch(index.read()))
+
+    folder = deliver(inbox, {"first.csv": FILES["first.csv"]})
+    loading.watch_inbox(lake, folder, ColumnContract.bundled("strict"), schedule.branch("inbox")).awaitTermination()
+    closed = lake.audit.read()
+    lake.audit.replace(closed.replace("success", "started", "status"))
+    follow()
+    assert indexed() == [] and promotion.waiting.read().count() == 2
+    lake.audit.replace(closed)
+    with failing_commit(2, OSError), pytest.raises(StreamingQueryException):
+        follow()
+    assert indexed() == [] and lake.silver["textual"].superseded()
+    follow()
+    assert indexed() == ["1", "4"] and promotion.waiting.read().isEmpty()
+
+
+@pytest.mark.parametrize("commit", [3, 5, 6, 7])
+def test_inbox_to_index(spark, lake, inbox, schedule, commit):
+    index, folder = ChunkIndex(lake), deliver(inbox, dict.fromkeys(["first.csv", "again.csv"], FILES["first.csv"]))
+    strict = ColumnContract.bundled("strict")
+    run_with_a_crash(lambda: [loading.inbox_to_index(index, folder, strict, schedule, files_per_batch=1)], commit)
+    assert sorted(row["feedback_id"] for row in fetch(index.read())) == ["1", "4"]
+    assert not list_names(spark, shared_folder(spark), "batch-*")
+
+
 def test_daily_counts(spark, lake, folder, schedule):
     counts, staged = monitors.DailyProductCounts(lake), table(spark, folder, "staged_complaints")
     stream = replay(staged)
@@ -115,7 +155,7 @@ def test_daily_counts(spark, lake, folder, schedule):
 
 def test_complaint_status_with_compaction(spark, lake, folder, schedule):
     monitor, bronze = monitors.ComplaintStatus(lake), replay(table(spark, folder, "bronze_feedback"), batches=5)
-    monitor.status = RunningTable(monitor.status.table, compact_every=2)
+    monitor.status = replace(monitor.status, compact_every=2)
     run_with_a_crash(lambda: [monitor.start(bronze, schedule)], commit=4)
     assert_same_rows(monitor.read(), run_sql(folder, streams_sql.COMPLAINT_STATUS).to_pylist())
     assert len(monitor.status.table.folders()) <= 2

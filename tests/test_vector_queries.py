@@ -95,6 +95,42 @@ def test_search_by_text(spark, data_dir):
     assert_same_rows(searching.search_by_text(spark, data_dir), pick(expected, columns))
 
 
+def test_search_index_with_filters(spark, data_dir, indexed):
+    expected = []
+    for request in stored(data_dir, "search_requests"):
+        passing = [
+            chunk
+            for chunk in indexed
+            if all(request[name] in (None, chunk[name]) for name in ("company", "product"))
+            if request["created_from"] is None or request["created_from"] <= chunk["created_at"]
+            if request["created_before"] is None or chunk["created_at"] < request["created_before"]
+        ]
+        expected += brute_force.text_hits([request], passing, 10)
+    columns = "request_id hit_rank doc_id chunk_id score feedback_id created_at company product issue"
+    assert_same_rows(searching.search_index_with_filters(spark, data_dir), pick(expected, columns))
+
+
+def test_evaluate_search_quality(spark, data_dir, vectors, cosines, indexed):
+    embedded = {row["doc_id"] for row in vectors}
+    chunks = [chunk for chunk in indexed if chunk["doc_id"] in embedded]
+    product, gains, expected = {chunk["doc_id"]: chunk["product"] for chunk in chunks}, 1 / np.log2(range(2, 12)), []
+    for request in filter(lambda request: request["product"], stored(data_dir, "search_requests")):
+        scores = cosines[request["request_id"]] if any(request["embedding"] or []) else {}
+        rankings = {
+            "model": [key[0] for key in sorted(scores, key=lambda key: (-scores[key], key)) if key[0] in product],
+            "stand_in": [hit["doc_id"] for hit in brute_force.text_hits([request], chunks, len(chunks))],
+        }
+        total = list(product.values()).count(request["product"])
+        for encoder, ranking in rankings.items():
+            hits = list(dict.fromkeys(ranking))[:10]
+            places = [place for place, doc_id in enumerate(hits) if product[doc_id] == request["product"]]
+            reciprocal_rank = 1 / (places[0] + 1) if places else 0.0
+            ndcg = gains[places].sum() / gains[:total].sum() if total else None
+            expected.append([request["request_id"], encoder, total, len(hits), len(places), reciprocal_rank, ndcg])
+    columns = "request_id encoder relevant_documents hit_count relevant_hits reciprocal_rank ndcg".split()
+    assert_same_rows(searching.evaluate_search_quality(spark, data_dir), [dict(zip(columns, row)) for row in expected])
+
+
 def test_diversified_search(spark, data_dir, vectors, cosines):
     direction = {(row["doc_id"], row["chunk_id"]): unit(row["embedding"]) for row in vectors}
     expected = []
