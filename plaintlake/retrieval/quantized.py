@@ -45,7 +45,7 @@ class Quantizer:
 
         seeds = sample if len(sample) else np.zeros((1, width))
         words = [seed_centres(part, _WORDS, steps=3) for part in by_byte(seeds)]
-        codebook = np.zeros((len(words[0]), width), np.float32)
+        codebook = np.zeros((min(len(seeds), _WORDS), width), np.float32)
         for byte, own in enumerate(settle_codebooks(vectors, words, by_byte) if len(sample) else words):
             codebook[:, byte::code_bytes] = own
         return cls(rotation, codebook, code_bytes)
