@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaintlake.contract import ColumnContract
@@ -66,34 +66,32 @@ def as_table(records: DataFrame, infer_types: bool = False, max_columns: int = 1
 
 
 def preview_as_json(records: DataFrame, rows_per_file: int = 20) -> DataFrame:
-    """The first records of every file as JSON objects, typed by all of the file's records."""
-    numeric_columns = (
-        infer_column_types(records)
-        .where("inferred_type != 'string'")
-        .groupBy("source_path")
-        .agg(F.collect_list("header").alias("numeric"))
-    )
-    fields = F.col("fields")
-    numbers = F.map_filter(fields, lambda name, cell: cell.isNotNull() & F.array_contains("numeric", name))
-    others = F.map_filter(fields, lambda name, _: ~F.map_contains_key("numbers", name))
-    number_members = F.transform(F.map_entries("numbers"), _number_member)
-    members = F.concat_ws(",", empty_to_null(F.btrim(F.to_json(others), F.lit("{}"))), number_members)
+    """The first records of every file as JSON objects, typed by all of the file's records.
+
+    The files are parsed once: one aggregation keeps the cells to show, and folds all others into a type per column.
+    """
+    cell, is_shown = F.col("cell"), F.col("row_num") <= rows_per_file
+    shown = [F.when(is_shown, F.col("row_num")).alias("row_num"), F.when(is_shown, empty_to_null(cell)).alias("cell")]
+    is_number = cell.isNotNull() & (F.col("rank") < CELL_TYPES.index("string"))
+    member = F.concat(_json(F.col("header")), F.lit(":"), F.when(is_number, json_number(cell)).otherwise(_json(cell)))
+    members = F.array_join(F.sort_array(F.collect_list(member)), ",")
     return (
-        records.where(F.col("row_num") <= rows_per_file)
-        .withColumn("fields", F.map_from_arrays("names", F.transform("cells", empty_to_null)))
-        .join(numeric_columns, "source_path", "left")
-        .withColumn("numbers", numbers)
-        .select(
-            "source_path",
-            "row_num",
+        explode_cells(records)
+        .select("source_path", "header", *shown, cell_type_rank(cell).alias("rank"))
+        .groupBy("source_path", "header", "row_num", "cell")
+        .agg(F.max("rank").alias("rank"))
+        .repartition("source_path")
+        .withColumn("rank", F.max("rank").over(Window.partitionBy("source_path", "header")))
+        .where("row_num IS NOT NULL")
+        .groupBy("source_path", "row_num")
+        .agg(
             F.concat(F.lit("{"), members, F.lit("}")).alias("record_json"),
-            F.size(fields).cast("bigint").alias("field_count"),
-            F.size("numbers").cast("bigint").alias("number_count"),
-            (F.size(fields) - F.size(F.array_compact(F.map_values(fields)))).cast("bigint").alias("null_count"),
+            F.count("*").alias("field_count"),
+            F.count_if(is_number).alias("number_count"),
+            F.count_if(cell.isNull()).alias("null_count"),
         )
     )
 
 
-def _number_member(entry: Column) -> Column:
-    quoted_key = F.btrim(F.to_json(F.array(entry.key)), F.lit("[]"))
-    return F.concat(quoted_key, F.lit(":"), json_number(entry.value))
+def _json(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

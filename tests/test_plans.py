@@ -59,7 +59,7 @@ def test_a_rewrite_leaves_stored_texts_where_they_are(spark, sample_dir, plan_of
         compared = plan_of(changes)
         rewritten = plan_of(promote.with_changes(stored, materialize(changes)))
     of_stored, of_updates = re.findall(r"\) Exchange\nInput .*", compared)
-    assert "text#" not in of_stored and "text#" in of_updates
+    assert not re.search(r"\btext#", of_stored) and re.search(r"\btext#", of_updates)
     assert "BroadcastHashJoin" in rewritten and not re.search(r"\) Exchange", rewritten)
 
 
