@@ -38,8 +38,10 @@ COLUMNS = [
 ]
 
 
-def successful_loads(audit: DataFrame) -> DataFrame:
-    return audit.where(F.col("status") == schemas.SUCCESS)
+def successful_loads(audit: DataFrame, skip_promoted: bool = False) -> DataFrame:
+    """With ``skip_promoted``, only those that have no silver count yet and aren't known to be empty."""
+    loads = audit.where(F.col("status") == schemas.SUCCESS)
+    return loads.where("rowcount_silver IS NULL AND NOT rowcount_bronze <=> 0") if skip_promoted else loads
 
 
 def latest_successful_load(audit: DataFrame) -> str | None:

@@ -33,7 +33,7 @@ def files_to_silver(
     """Load the files that aren't loaded, and promote the loads that aren't promoted, in order of arrival."""
     files = ingest.open_source(lake, source)
     ingest.resume(lake, files, contract, now)
-    waiting = successful_loads(lake.audit.read()).where("rowcount_silver IS NULL AND rowcount_bronze > 0")
+    waiting = successful_loads(lake.audit.read(), skip_promoted=True)
     turns = ingest.with_arrival_order(files.describe(), arrivals).selectExpr("source_path", "arrival AS turn")
     seen_at = F.lit(now or utc_now()).alias("seen_at")
     loads = materialize(waiting.join(turns, "source_path").select("load_id", "turn", seen_at))
@@ -80,7 +80,7 @@ def update_store(
     files = ingest.open_source(lake, source)
     abandon(lake, lake.audit.read().join(files.paths(), "source_path", "left_semi"), utc_now())
     ingest.load_new_files(lake, files, contract, arrivals)
-    waiting = successful_loads(lake.audit.read()).where(F.isnull("rowcount_silver") | F.lit(not skip_promoted))
+    waiting = successful_loads(lake.audit.read(), skip_promoted)
     arrived = ingest.with_arrival_order(files.describe(), arrivals).select("source_path", "arrival")
     turn, seen_at = F.struct("arrival", "started_at").alias("turn"), F.col("started_at").alias("seen_at")
     loads = materialize(waiting.join(arrived, "source_path", "left").select("load_id", turn, seen_at))

@@ -68,9 +68,7 @@ def promote_backlog(lake: Lake, skip_promoted: bool = False) -> DataFrame:
 
     ``skip_promoted`` leaves out loads whose audit row has a silver count or no rows. Returns ``promote``'s report.
     """
-    loads = silver.successful_loads(lake.audit.read())
-    if skip_promoted:
-        loads = loads.where("rowcount_silver IS NULL AND NOT rowcount_bronze <=> 0")
+    loads = silver.successful_loads(lake.audit.read(), skip_promoted)
     loads = loads.selectExpr("load_id", "started_at AS turn", "started_at AS seen_at")
     return promote(lake, loads, bronze_near(lake, loads))
 
@@ -117,11 +115,11 @@ def merge_into_silver(lake: Lake, batch: DataFrame, merge: Merge = silver.seen_a
         rows, files = batch.where(F.col("kind") == kind).select(columns), []
         if near := table.folders({*months[kind], *table.snapshot().notes.get(FOREIGN_MONTHS, ())}):
             keys = broadcast_if_small(rows.select("feedback_key"))
-            held = materialize(table.scan(near).select("feedback_key", "_file").join(keys, "feedback_key", "semi"))
+            held = table.scan(near).select("feedback_key", "_file").join(keys, "feedback_key", "semi")
             files = held.agg(F.collect_set("_file")).first()[0]
         if files:
-            updates, inserts = (rows.join(held, "feedback_key", how) for how in ("semi", "anti"))
-            changes = materialize(merged_values(table.scan(files).select(columns), updates, merge))
+            changes = materialize(merged_values(table.scan(files).select(columns), rows, merge))
+            inserts = rows.join(changes, "feedback_key", "anti")
             notes = {} if changes.where("revised").isEmpty() else {REVISED_AT: table.snapshot().version + 1}
             table.upsert(files, with_changes(table.scan(files), changes), inserts, notes)
         else:
@@ -131,7 +129,7 @@ def merge_into_silver(lake: Lake, batch: DataFrame, merge: Merge = silver.seen_a
 
 
 def merged_values(stored: DataFrame, updates: DataFrame, merge: Merge) -> DataFrame:
-    """Per key of ``updates``: the ``merged`` values, and whether any that other tables are made from is ``revised``.
+    """Per key of both tables: the ``merged`` values, and whether any that other tables are made from is ``revised``.
 
     Texts are compared by their digests. A key covers its text, so that nearly always stays, and is then left null.
     """

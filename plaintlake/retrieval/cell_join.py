@@ -120,13 +120,13 @@ def with_home(documents: DataFrame, tree: CellTree) -> DataFrame:
     return map_vectors(documents, lambda units: [tree.home(units)], "home bigint", keep=True)
 
 
-def with_next_cells(documents: DataFrame, tree: CellTree, rounds: Sequence[int]) -> DataFrame:
-    """Add the ``cells`` to visit in the last of ``rounds``, each of which covers so many nearest cells and the home."""
+def with_next_cells(documents: DataFrame, tree: CellTree, sweeps: Sequence[int]) -> DataFrame:
+    """Add the ``cells`` to visit in the last of ``sweeps``, each of which covers so many nearest cells and the home."""
 
     def route(units: np.ndarray) -> list:
         rows = np.arange(len(units) + 1) * tree.size
-        home, *covered = [(rows[:-1, None] + tree.nearest(units, count)).ravel() for count in (1, *rounds)]
-        seen = np.concatenate([home, *covered[:-1]]) if len(rounds) > 1 else []
+        home, *covered = [(rows[:-1, None] + tree.nearest(units, count)).ravel() for count in (1, *sweeps)]
+        seen = np.concatenate([home, *covered[:-1]]) if len(sweeps) > 1 else []
         visits = np.setdiff1d(np.concatenate([home, covered[-1]]), seen)
         return [pa.ListArray.from_arrays(np.searchsorted(visits, rows).astype(np.int32), visits % tree.size)]
 

@@ -36,22 +36,22 @@ def related_complaints(
     the tolerated error. Documents that have met fewer than ``k`` others go on visiting cells by themselves.
     """
     asking = documents = _document_vectors(vectors)
-    tree, rounds, found = join.fit(documents), [probes], None
+    tree, sweeps, found = join.fit(documents), [probes], None
     residents = with_home(first_copies(documents, k + 1), tree)
     if probes < tree.size:
         truth = _exact_neighbours(_sample(documents, sample_size(1 - recall, 2 - 2 * recall)), documents, k)
         bars = materialize(truth.groupBy("doc_id").agg(F.min("score").alias("bar"), F.count("*").alias("due")))
     while True:
-        met = join.neighbours(with_next_cells(asking, tree, rounds), residents, k)
+        met = join.neighbours(with_next_cells(asking, tree, sweeps), residents, k)
         found = materialize(rank_related(met if found is None else met.union(found.drop("hit_rank")), k))
-        if rounds[-1] >= tree.size:
+        if sweeps[-1] >= tree.size:
             return found
         good = found.join(F.broadcast(bars), "doc_id").where("score >= bar").count()
         if good >= recall * (bars.agg(F.sum("due")).first()[0] or 0):
             asking = materialize(asking.join(found.where(F.col("hit_rank") == k), "doc_id", "left_anti"))
             if asking.isEmpty():
                 return found
-        rounds.append(2 * rounds[-1])
+        sweeps.append(2 * sweeps[-1])
 
 
 def similar_groups(
@@ -76,23 +76,23 @@ def similar_groups(
     distinct = first_copies(documents, 1)
     contents = documents.select("doc_id", content().alias("content"))
     copies = with_group_values(contents, ["content"], [F.min("doc_id").alias("first")], spread_by="doc_id")
-    tree, rounds = join.fit(distinct), [probes]
+    tree, sweeps = join.fit(distinct), [probes]
     residents, followers = join.thin_out(with_home(distinct, tree), threshold)
     links, spare = copies.select("doc_id", "first").union(followers).toDF("a", "b"), followers
     while True:
-        met = join.meet(with_next_cells(distinct, tree, rounds), residents, spanning_links, "a string, b string")
+        met = join.meet(with_next_cells(distinct, tree, sweeps), residents, spanning_links, "a string, b string")
         links = connected_components(links.union(met).distinct()).toDF("a", "b")
         grouped = documents.join(links.toDF("doc_id", "group_key"), "doc_id", "left")
         grouped = grouped.withColumn("group_key", F.coalesce("group_key", "doc_id"))
-        exhausted = rounds[-1] >= tree.size
+        exhausted = sweeps[-1] >= tree.size
         is_exact = exhausted and spare.isEmpty()
-        if is_exact or _cut_share(grouped, distinct, threshold, cut_share, tree, rounds[-1]) <= cut_share:
+        if is_exact or _cut_share(grouped, distinct, threshold, cut_share, tree, sweeps[-1]) <= cut_share:
             members = grouped.select("doc_id", "group_key")
             sized = with_group_values(members, ["group_key"], [F.count("*").alias("group_size")], spread_by="doc_id")
             return sized.select("doc_id", "group_key", "group_size")
         if exhausted:
             residents, spare = with_home(distinct.join(spare, "doc_id", "left_semi"), tree), spare.limit(0)
-        rounds = [probes] if exhausted else [*rounds, 2 * rounds[-1]]
+        sweeps = [probes] if exhausted else [*sweeps, 2 * sweeps[-1]]
 
 
 def sample_size(accepted: float, tolerated: float) -> int:

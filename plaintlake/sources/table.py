@@ -157,18 +157,18 @@ class Table:
             catalog.register(self.spark, self.catalog_name, self.path, self.schema, snapshot.folders, snapshot.retired)
 
     def draft(self, rows: DataFrame) -> list[str]:
-        """Write ``rows`` without adding them yet. The returned folders can be read, and given to ``append``."""
-        return self._write(rows, _APPENDED)
+        """Write ``rows`` without adding them yet. The returned folders can be read, but no stream sees them."""
+        return self._write(rows, _REWRITTEN)
 
     def take_over(self, path: str) -> list[str]:
-        """As ``draft``, for a folder that the caller has just written in this table's layout."""
+        """Move in a folder that the caller has just written in this table's layout, ready for ``append``."""
         write = f"{_APPENDED}{uuid.uuid4().hex[:16]}"
         filesystem.rename(self.spark, path, f"{self.path}/{write}")
         return self._folders_in(write)
 
     def append(self, rows: DataFrame | list[str], notes: Mapping | None = None) -> list[str]:
         """Add ``rows`` or a draft, update the notes, and return the new folders."""
-        added = rows if isinstance(rows, list) else self.draft(rows)
+        added = rows if isinstance(rows, list) else self._write(rows, _APPENDED)
         self._check(added, beside=self.folders())
         return self._swap([], added, notes, added)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plaintlake import ColumnContract
+from plaintlake.functions import csv_text
 from plaintlake.functions.times import utc_now
 from plaintlake.operators import bronze, profiling, silver
 from plaintlake.plans import ingest, promote
@@ -15,7 +16,7 @@ from plaintlake.queries.inputs import tables
 from plaintlake.retrieval.search import nearest_chunks
 from plaintlake.session import materialize
 from plaintlake.sources.csv_files import CsvFiles
-from tests.deliveries import deliver
+from tests.deliveries import FILES, deliver
 from tests.helpers import many_small_tasks
 
 
@@ -40,16 +41,12 @@ def test_a_pass_over_small_files_parses_once_and_without_a_shuffle_or_python(spa
 
 
 @pytest.mark.parametrize("load", [partial(ingest.load_with_contract, contract=ColumnContract({})), ingest.load_bulk])
-def test_a_loader_cuts_its_files_into_records_in_one_action(spark, lake, inbox, load):
-    def executions():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
-        return [listed.apply(place) for place in range(max(listed.size() - 60, 0), listed.size())]
-
-    before = max((execution.executionId() for execution in executions()), default=-1)
+def test_a_loader_cuts_each_file_into_records_once(spark, lake, inbox, monkeypatch, load):
+    cuts, split_records = spark.sparkContext.accumulator(0), csv_text.split_records
+    counted = F.udf(lambda text: cuts.add(1) or text, "string")
+    monkeypatch.setattr(csv_text, "split_records", lambda text: split_records(counted(text)))
     load(lake, deliver(inbox))
-    plans = [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
-    assert sum("posexplode(records" in plan for plan in plans) == 1
+    assert cuts.value == len(FILES)
 
 
 def test_a_rewrite_leaves_stored_texts_where_they_are(spark, sample_dir, plan_of):
