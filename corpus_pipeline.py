@@ -15,35 +15,34 @@ from plaintlake.llm.jaccard import JaccardJoin
 from plaintlake.llm.quality import QualityClassifier
 from plaintlake.llm.repeats import remove_repeats
 from plaintlake.llm.secrets import SecretScanner
-from plaintlake.llm.tables import stored, workspace
-from plaintlake.operators.skew import use_all_cores
+from plaintlake.llm.tables import prepared, stored, workspace
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the quality labels, and drop what the classifier rejects. Without labels, everything stays."""
-    docs = use_all_cores(docs)
+    docs = prepared(docs)
     model = QualityClassifier.fit(docs, queries.labels(spark, sf_dir, "quality"))
     return docs.where(model.score("text") >= queries.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that five-word shingles link at 0.8 or more. Blank texts form no group."""
-    return JaccardJoin(words=5, threshold=0.8).keep_one_per_group(use_all_cores(docs))
+    return JaccardJoin(words=5, threshold=0.8).keep_one_per_group(prepared(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every string of 200 bytes that occurs twice, and drop the documents that are then null or empty."""
-    return _recounted(remove_repeats(use_all_cores(docs), length=200).where(F.col("text") != ""))
+    return _recounted(remove_repeats(prepared(docs), length=200).where(F.col("text") != ""))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of every credential. All rows stay, and a null text becomes empty."""
-    return _recounted(use_all_cores(docs).withColumn("text", SecretScanner().redact("text")))
+    return _recounted(prepared(docs).withColumn("text", SecretScanner().redact("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2,048 tokens."""
-    return queries.packing_plan(use_all_cores(docs))
+    return queries.packing_plan(prepared(docs))
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # NumPy's working arrays are tens of times larger than the text that they describe, so tasks take it in slices.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def as_text(text: Column | str) -> Column:
@@ -36,6 +36,9 @@ def text_function(text: Column | str, returns: str, prepare: Callable[[], Callab
 
 def bounded_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Ranges of whole texts. All but the last text of a range fit into ``limit`` bytes."""
+    # Workers are reused, and their allocators would hold on to the peak of every earlier batch and operator.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return even_ranges(pc.binary_length(texts).to_numpy(), limit)
 
 

@@ -7,7 +7,6 @@ reverses that table. A character may be split over several tokens, so bytes are
 from __future__ import annotations
 
 import base64
-import json
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -27,7 +26,7 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_TO_CHARACTER = {byte: byte for byte in _PRINTABLE} | {byte: 256 + n for n, byte in enumerate(_UNPRINTABLE)}
 CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.items()}
 
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -50,6 +49,7 @@ class ByteLevelBpe:
         tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self._definition = spark.sparkContext.broadcast(tokenizer.to_str())
+        self._tokens = spark.sparkContext.broadcast(_token_bytes(vocabulary))
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str | Path) -> ByteLevelBpe:
@@ -72,11 +72,11 @@ class ByteLevelBpe:
 
         Tokens that share the bytes of one character all cover that character.
         """
-        definition = self._definition
+        definition, tokens = self._definition, self._tokens
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
             encoder = BatchEncoder(definition.value)
-            sizes = pc.binary_length(_token_bytes(definition.value)).to_numpy()
+            sizes = pc.binary_length(tokens.value).to_numpy()
 
             def encode(texts: pa.Array) -> pa.Array:
                 (ids, bounds), (data, byte_bounds) = encoder.encode(texts), byte_view(texts)
@@ -92,11 +92,11 @@ class ByteLevelBpe:
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The exact bytes of a list of ids. A null list gives none; a null or unknown id gives those of U+FFFD."""
-        definition = self._definition
+        shared = self._tokens
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _token_bytes(definition.value)
+            tokens = shared.value
             unknown = len(tokens) - 1
             for lists in batches:
                 counts = lists.value_lengths().fill_null(0).to_numpy()
@@ -114,9 +114,8 @@ class ByteLevelBpe:
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
 
-def _token_bytes(definition: str) -> pa.Array:
+def _token_bytes(vocabulary: dict[str, int]) -> pa.Array:
     """The bytes of every id, followed by the stand-in for unknown ids."""
-    vocabulary = json.loads(definition)["model"]["vocab"]
     tokens = [_REPLACEMENT] * (max(vocabulary.values()) + 2)
     for token, rank in vocabulary.items():
         tokens[rank] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")

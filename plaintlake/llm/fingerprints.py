@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from plaintlake.llm.batches import (
     as_text,
+    bounded_slices,
     bounds_of,
     byte_view,
     eight_byte_grams,
     hash_strings,
     place_in_run,
     scramble,
-    text_function,
 )
 from plaintlake.llm.tables import array_total
 from plaintlake.llm.windows import least_gram_runs, window_entropy
@@ -70,7 +70,13 @@ class Fingerprinter:
 
         A text too short to elect a feature is its own single feature. A null text counts as empty.
         """
-        return text_function(text, "string", lambda: self._digests)
+
+        # Unlike functions over iterators, several calls of this one share a Python worker.
+        @F.arrow_udf("string")
+        def make_digests(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._digests(texts[part]) for part in bounded_slices(texts)])
+
+        return make_digests.asNondeterministic()(as_text(text))
 
     def _features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The text and the hash of each feature, in order, and once per text."""

@@ -75,8 +75,14 @@ class JaccardJoin:
 
     def run(self, docs: DataFrame) -> Similarity:
         texts = docs.select(F.col("doc_id").cast("long"), *row_key(docs), as_text("text").alias("text"))
-        with workspace(docs.sparkSession) as store:
-            signed = store(self._sign(texts).withColumn("row", F.monotonically_increasing_id()))
+        files = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // 4)
+        with workspace(docs.sparkSession) as write:
+
+            def store(rows: DataFrame) -> DataFrame:
+                """These tables are small beside the texts, and would else be a tiny file per shuffle partition."""
+                return write(rows.repartition(files))
+
+            signed = write(self._sign(texts).withColumn("row", F.monotonically_increasing_id()))
             equal = signed.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
             equal = broadcast_if_small(store(equal.where("n > 1").drop("n")))
             rows = signed.join(equal, "digest", "left").withColumn("node", F.coalesce("node", "row"))
@@ -105,7 +111,7 @@ class JaccardJoin:
                 F.col("node").alias("set_id"),
                 *ROW_KEY,
             )
-            return Similarity(stored(members), stored(links.toDF("set_a", "set_b", "jaccard")))
+            return Similarity(stored(members.repartition(files)), stored(links.toDF("set_a", "set_b", "jaccard")))
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all columns, that have the least id of their component; of repeated rows, one."""

@@ -16,9 +16,9 @@ from plaintlake.llm.neighbour_graph import NeighbourGraph
 from plaintlake.llm.quality import QualityClassifier
 from plaintlake.llm.repeats import find_repeats
 from plaintlake.llm.secrets import KNOWN_FORMS, SecretScanner
+from plaintlake.llm.tables import prepared
 from plaintlake.llm.tokenizing import vocabulary_file
 from plaintlake.llm.toxicity import SubwordClassifier
-from plaintlake.operators.skew import use_all_cores
 
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return prepared(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from plaintlake.llm.batches import byte_view
@@ -21,6 +23,7 @@ _LONGEST_REMEMBERED = 64
 _WORDS_PER_CALL = 128
 # A call costs more than a word does, so words go to the library joined by this special token, a non-character.
 _JOINT = "\uffff"
+_NO_WORDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
 _LETTER, _MARK, _SPACE, _SOLID = 1, 2, 4, 8
 _KINDS = np.full(256, _SOLID, np.uint8)
@@ -48,7 +51,10 @@ class BatchEncoder:
         self._definition, self._by_word = definition, by_word
         self._joining = self._load()
         self._joining.add_special_tokens([_JOINT])
-        self._known: dict[str, bytes] = {}
+        self._ends_word = np.zeros(self._joining.get_vocab_size(), bool)
+        if suffix := getattr(self._joining.model, "end_of_word_suffix", None):
+            self._ends_word[[own for token, own in self._joining.get_vocab().items() if token.endswith(suffix)]] = True
+        self._known = _NO_WORDS
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them. No special tokens are added."""
@@ -67,22 +73,29 @@ class BatchEncoder:
         return packed.view(np.int32), ends[np.searchsorted(cuts, bounds)] // 4
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for new in batched(unknown, _WORDS_PER_CALL):
-            for place, ids in zip(new, self._encode_apart([words[place] for place in new]), strict=True):
-                packed[place] = ids
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = packed[place]
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        known = self._known if len(self._known) <= _REMEMBERED_WORDS else _NO_WORDS
+        place = pc.index_in(known["word"], distinct)
+        met = known.filter(place.is_valid())
+        is_new = np.ones(len(distinct), bool)
+        is_new[place.drop_null().to_numpy()] = False
+        words = sorted(distinct.filter(is_new).to_numpy(zero_copy_only=False), key=_only_letters)
+        ids = [packed for some in batched(words, _WORDS_PER_CALL) for packed in self._encode_apart(some)]
+        new = pa.table([words, ids], schema=known.schema)
+        is_short = pc.less_equal(pc.binary_length(new["word"]), _LONGEST_REMEMBERED)
+        self._known = pa.concat_tables([known, new.filter(is_short)])
+        both = pa.concat_tables([met, new]).combine_chunks()
+        return both["ids"].take(pc.index_in(distinct, both["word"])).combine_chunks()
+
+    def _encode_apart(self, words: Sequence[str]) -> list[bytes]:
         joined = _JOINT.join(words)
         if not self._by_word or joined.count(_JOINT) >= len(words):
             return [_ids(self._plain, word).tobytes() for word in words]
+        if self._ends_word.any() and all(map(_only_letters, words)):
+            # Tokens that end a word make even the joint unnecessary, if there is just one for each.
+            ids = _ids(self._joining, " ".join(words))
+            ends, packed = 4 * np.flatnonzero(self._ends_word[ids]) + 4, ids.tobytes()
+            if len(ends) == len(words):
+                return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
         ids = _ids(self._joining, joined)
         joints, packed = 4 * np.flatnonzero(ids == self._joining.token_to_id(_JOINT)), ids.tobytes()
         return [packed[start + 4 : end] for start, end in pairwise([-4, *joints.tolist(), len(packed)])]
@@ -98,5 +111,9 @@ class BatchEncoder:
         return tokenizer
 
 
+def _only_letters(word: str) -> bool:
+    return word.lstrip(" \n").isalpha()
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
