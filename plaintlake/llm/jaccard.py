@@ -45,7 +45,7 @@ class Similarity(NamedTuple):
     ``members`` has a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach),
     ``component_size``, whether it ``leads`` the component, ``set_id`` (shared by documents with equal sets) and the
     row key. ``links`` has verified pairs ``set_a`` and ``set_b`` with their ``jaccard``: enough of them to connect
-    each component.
+    each component, or on request all that exist between different sets.
     """
 
     members: DataFrame
@@ -73,7 +73,12 @@ class JaccardJoin:
         if self.words < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
             raise ValueError("words and orders must be positive, and threshold above 0 and at most 1")
 
-    def run(self, docs: DataFrame) -> Similarity:
+    def run(self, docs: DataFrame, all_links: bool = False) -> Similarity:
+        """Join ``docs`` with itself.
+
+        ``all_links`` also verifies the candidates whose ends are already connected. The components stay the same,
+        and equal sets stay one node, but the links of a group of near copies grow with the square of its size.
+        """
         texts = docs.select(F.col("doc_id").cast("long"), *row_key(docs), as_text("text").alias("text"))
         files = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // 4)
         with workspace(docs.sparkSession) as write:
@@ -95,7 +100,8 @@ class JaccardJoin:
             tried = store(self._leader_pairs(postings, store))
             links = store(self._verify(tried, sets, texts, store))
             components = store(_components(links))
-            rest = self._unconnected_pairs(_with_component(postings, components), store).subtract(tried)
+            settled = components.limit(0) if all_links else components
+            rest = self._unconnected_pairs(_with_component(postings, settled), store).subtract(tried)
             more = store(self._verify(store(rest), sets, texts, store))
             if not more.isEmpty():
                 links = links.union(more)

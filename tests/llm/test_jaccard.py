@@ -57,6 +57,23 @@ def test_crowded_sets_near_the_threshold(spark, orders, counter_bits):
         assert similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
 
 
+def test_all_links_between_different_sets_on_request(spark):
+    draw = random.Random(5)
+    rows = [(doc_id, " ".join(draw.sample("abcdefghijkl", draw.randint(7, 11)))) for doc_id in range(120)]
+    rows += [(120, rows[0][1]), (121, None), (122, "")]
+    found = JaccardJoin(1, 0.8).run(corpora.frame(spark, rows), all_links=True)
+    sets = {row["set_id"]: shingles(rows[row["doc_id"]][1], 1) for row in fetch(found.members)}
+    expected = [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(sorted(sets.items()), 2)
+        if one and 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    assert len(expected) > 2 * len(sets) and all(similarity < 1 for *_, similarity in expected)
+    assert sorted(found.links.collect()) == expected
+    members = every_pair(rows, 1, Fraction(4, 5))
+    assert_same_rows(found.members.select(*members[0]), members)
+
+
 def test_a_large_group_of_near_copies_costs_few_pairs_each(spark, monkeypatch):
     draw, candidates, verify = random.Random(2), [], JaccardJoin._verify
     letter = corpora.prose(draw, 300)
