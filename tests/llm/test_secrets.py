@@ -20,7 +20,7 @@ RANDOM_TOKEN, RANDOM_HEX = "q7Zp2Lx9Vd4Kc8Rm1Tn6Bw3Y", "9F3C71E0B84D26A5F1C7"
 
 def plain_findings(doc_id, text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(FORMS)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= shortest
@@ -54,6 +54,13 @@ def test_known_forms_that_touch_overlap_or_fall_short(spark, tmp_path):
     assert_known_forms_are_found(spark, corpora.write(tmp_path, [*rows, (400, "secret=token: abcdefgh")]))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    folder = corpora.write(tmp_path, [(0, f'é😀 Token = "{"a" * 24}" passwd: short')])
+    (row,) = fetch(queries.secret_findings(spark, folder))
+    assert (row["n_assign"], row["n_access"], row["n_hex"], row["spans"]) == (1, 0, 1, "assign:3:36,hex:12:36")
+    assert row["base_sha256"] == hashlib.sha256(b"assign:3:36,hex:12:36").hexdigest()
+
+
 def test_entropy_finds_what_no_form_describes_even_inside_padding(spark):
     padded = "x" * 80 + RANDOM_TOKEN + "y" * 80
     assert scan(spark, [f"é😀 {RANDOM_TOKEN}.", f"id {RANDOM_HEX}", padded, "A1" * 20, RANDOM_TOKEN[:19], None]) == [
