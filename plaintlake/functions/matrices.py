@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+
+# About 3 MB of doubles at 384 values each.
+SLICE_ROWS = 1024
+
+
+def in_slices(batches: Iterable[Batch], rows: int = SLICE_ROWS) -> Iterator[Batch]:
+    """Cut batches short without copying them. The matrices made from a batch take many times its own memory."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plaintlake.llm.batches import as_text
 from plaintlake.operators.skew import use_all_cores
-from plaintlake.session import scratch_folder, session_settings, working_folder
+from plaintlake.session import scratch_folder, session_settings, small_batches, working_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -24,19 +24,13 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 # Some rows hold megabytes, so the writer has to look at its buffers from the first row on.
 _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _SEGMENT_VALUES = 1 << 15
 _FAN_IN = 128
 
 
 def prepared(docs: DataFrame) -> DataFrame:
-    """Spread documents over all cores, and limit the session's Arrow batches unless that has been set.
-
-    By default a batch of texts takes up to 64 MB, and both the JVM and Python keep the memory that they used for it.
-    """
-    settings = docs.sparkSession.conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
-    return use_all_cores(docs)
+    """Spread documents over all cores, and limit the session's Arrow batches unless that has been set."""
+    return use_all_cores(small_batches(docs))
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaintlake.functions.matrices import best_per_row, six_decimals, to_matrix, unit_rows
+from plaintlake.functions.matrices import best_per_row, in_slices, six_decimals, to_matrix, unit_rows
 from plaintlake.operators.ordering import number_rows, top_per_group
-from plaintlake.session import materialize
+from plaintlake.session import materialize, small_batches
 
 # About 30 MB of requests at 384 floats each. More than this are answered page by page.
 REQUEST_PAGE = 20_000
 _REQUESTS_AT_ONCE = 128
+_CHUNKS_AT_ONCE = 2048
 
 Keep = Callable[[pa.Table, pa.RecordBatch, np.ndarray], np.ndarray]
 Blocks = Iterator[tuple[np.ndarray, pa.RecordBatch]]
@@ -56,7 +57,7 @@ class Scorer:
 
         def against(page: pa.Table) -> DataFrame:
             shared = vectors.sparkSession.sparkContext.broadcast(page.combine_chunks())
-            return vectors.mapInArrow(lambda batches: self._score(shared.value, batches), schema)
+            return small_batches(vectors).mapInArrow(lambda batches: self._score(shared.value, batches), schema)
 
         first_page = requests.limit(REQUEST_PAGE + 1).toArrow()
         if first_page.num_rows <= REQUEST_PAGE:
@@ -71,7 +72,7 @@ class Scorer:
     def _score(self, requests: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale = np.asarray if self.already_unit else unit_rows
         questions, requests = scale(to_matrix(requests["embedding"])), requests.drop_columns("embedding")
-        for batch in batches:
+        for batch in in_slices(batches, _CHUNKS_AT_ONCE):
             in_key_order = batch.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])
             for asking, block in self.blocks(requests, in_key_order):
                 answers, chunks = scale(self.decode(block["embedding"])), block.drop_columns("embedding")

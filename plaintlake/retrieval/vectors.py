@@ -11,9 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plaintlake.functions.matrices import from_matrix, nonzero_unit_rows, row_norms, run_starts, to_matrix, unit_rows
+from plaintlake.functions.matrices import (
+    from_matrix,
+    in_slices,
+    nonzero_unit_rows,
+    row_norms,
+    run_starts,
+    to_matrix,
+    unit_rows,
+)
 from plaintlake.retrieval.chunking import Chunking
 from plaintlake.schemas import Schema
+from plaintlake.session import small_batches
 
 UNIT_VECTORS = Schema({"doc_id": "string", "chunk_id": "bigint", "norm": "double", "embedding": "array<float>"})
 MATRIX = Schema({"row_no": "bigint", "vector": "array<double>"})
@@ -42,7 +51,7 @@ def map_vectors(
     names, kept = schema.names, passed.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             units, rest = unit_rows(to_matrix(batch["embedding"])), batch.select(kept)
             if skip_zero:
                 taken = units.any(axis=1)
@@ -50,7 +59,7 @@ def map_vectors(
             if len(units):
                 yield pa.record_batch([*rest.columns, *compute(units)], names)
 
-    return vectors.mapInArrow(apply, schema)
+    return small_batches(vectors).mapInArrow(apply, schema)
 
 
 def normalize(vectors: DataFrame) -> DataFrame:
@@ -137,7 +146,7 @@ def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.nda
             yield pa.record_batch({"start": list(segments), "values": [part.tobytes() for part in segments.values()]})
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.asarray(sum(map(measure, batches)), np.float64)
+        total = np.asarray(sum(map(measure, in_slices(batches))), np.float64)
         starts = range(0, len(total) if total.ndim else 0, _SEGMENT_VALUES)
         return as_rows({start: total[start : start + _SEGMENT_VALUES] for start in starts})
 
@@ -149,7 +158,8 @@ def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.nda
         return as_rows(totals)
 
     schema = "start bigint, values binary"
-    merged = rows.mapInArrow(per_task, schema).repartition("start").mapInArrow(per_segment, schema).toArrow()
+    partial = small_batches(rows).mapInArrow(per_task, schema)
+    merged = partial.repartition("start").mapInArrow(per_segment, schema).toArrow()
     return np.frombuffer(b"".join(merged.sort_by("start")["values"].to_pylist())) if merged.num_rows else None
 
 

@@ -19,6 +19,8 @@ R = TypeVar("R")
 # The property of a thread that names the folder for its short-lived intermediate results.
 _INTERMEDIATES = "plaintlake.intermediates"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 # These settings help speed and housekeeping. No result depends on them, nor on the session's time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -97,6 +99,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the Arrow batches of the session of ``rows``, unless that has been set, and return ``rows``.
+
+    By default a batch takes up to 64 MB, and both the JVM and Python keep the memory that they used for it.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    return rows
+
+
 def side_by_side(spark: SparkSession, action: Callable[..., R], *arguments: Iterable) -> list[R]:
     """Like ``map``, but runs a few independent Spark actions at once, so that stragglers don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
