@@ -17,11 +17,13 @@ from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaintlake.functions.matrices import from_matrix, unit_rows
+from plaintlake.functions.matrices import SLICE_ROWS, from_matrix, in_slices, unit_rows
+from plaintlake.session import small_batches
 from plaintlake.sources.filesystem import TaskAccess
 
 EncodeBatch = Callable[[list[str]], np.ndarray]
 
+_BATCHES_SORTED = 4
 _WORD = re.compile(r"[^\W_]+")
 _ASCII_WORD_BYTES = bytes(code if code < 128 and chr(code).isalnum() else 32 for code in range(256))
 
@@ -44,14 +46,14 @@ def embed(rows: DataFrame, text: str, encoder: Encoder, batch_size: int = 256) -
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_batch = encoder.load()
-        for batch in batches:
+        for batch in in_slices(batches, max(SLICE_ROWS, _BATCHES_SORTED * batch_size)):
             texts = batch.fill_null("").to_pylist()
             vectors = np.empty((len(texts), encoder.width), np.float32)
             for places in batched(sorted(range(len(texts)), key=lambda place: len(texts[place])), batch_size):
                 vectors[list(places)] = unit_rows(encode_batch([texts[place] for place in places]))
             yield from_matrix(vectors)
 
-    return rows.withColumn("embedding", F.arrow_udf(encode, "array<float>")(text))
+    return small_batches(rows).withColumn("embedding", F.arrow_udf(encode, "array<float>")(text))
 
 
 def tokenize(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
