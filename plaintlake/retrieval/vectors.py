@@ -66,12 +66,12 @@ def normalize(vectors: DataFrame) -> DataFrame:
     """Scale chunk vectors to length 1, so that inner products are cosines, and note their former ``norm``."""
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             matrix = to_matrix(batch["embedding"])
             scaled = [batch["doc_id"], batch["chunk_id"], row_norms(matrix), from_matrix(unit_rows(matrix))]
             yield pa.record_batch(scaled, UNIT_VECTORS.columns)
 
-    return vectors.select("doc_id", "chunk_id", "embedding").mapInArrow(scale, UNIT_VECTORS.ddl)
+    return small_batches(vectors).select("doc_id", "chunk_id", "embedding").mapInArrow(scale, UNIT_VECTORS.ddl)
 
 
 def pool_documents(vectors: DataFrame) -> DataFrame:
