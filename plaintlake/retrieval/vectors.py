@@ -146,7 +146,9 @@ def sum_over_batches(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.nda
             yield pa.record_batch({"start": list(segments), "values": [part.tobytes() for part in segments.values()]})
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.asarray(sum(map(measure, in_slices(batches))), np.float64)
+        total = np.float64(0)
+        for batch in in_slices(batches):
+            total += measure(batch)
         starts = range(0, len(total) if total.ndim else 0, _SEGMENT_VALUES)
         return as_rows({start: total[start : start + _SEGMENT_VALUES] for start in starts})
 
