@@ -89,7 +89,7 @@ def pool_documents(vectors: DataFrame) -> DataFrame:
 
     schema = "doc_id string, chunk_count bigint, embedding array<double>"
     chunks = vectors.sortWithinPartitions("doc_id", "chunk_id").selectExpr("doc_id", "1L AS chunk_count", "embedding")
-    partial = chunks.mapInArrow(per_task, schema)
+    partial = small_batches(chunks).mapInArrow(per_task, schema)
     return partial.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(across_tasks, schema)
 
 
@@ -101,7 +101,7 @@ def _sum_runs(batches: Iterator[pa.RecordBatch], before: Callable, after: Callab
         return pa.record_batch({"doc_id": ids, "chunk_count": counts, "embedding": embeddings})
 
     waiting = None
-    for batch in batches:
+    for batch in in_slices(batches):
         ids, counts, sums = batch["doc_id"], batch["chunk_count"].to_numpy(), before(to_matrix(batch["embedding"]))
         if waiting:
             ids, counts, sums = pa.concat_arrays([waiting[0], ids]), np.r_[waiting[1], counts], np.r_[waiting[2], sums]
