@@ -34,15 +34,19 @@ def related_complaints(
 
     At least ``recall`` of the checked hits are as good as the true ``k``-th neighbour; twice the remaining share is
     the tolerated error. Documents that have met fewer than ``k`` others go on visiting cells by themselves.
+    The sweeps that the sample turns out to need are made together, so that the vectors are shuffled once for all.
     """
     asking = documents = _document_vectors(vectors)
     tree, sweeps, found = join.fit(documents), [probes], None
     residents = with_home(first_copies(documents, k + 1), tree)
     if probes < tree.size:
-        truth = _exact_neighbours(_sample(documents, sample_size(1 - recall, 2 - 2 * recall)), documents, k)
+        sample = _sample(documents, sample_size(1 - recall, 2 - 2 * recall))
+        truth = materialize(_exact_neighbours(sample, documents, k))
+        sweeps = _sweeps_for_recall(truth, documents, tree, probes, recall)
         bars = materialize(truth.groupBy("doc_id").agg(F.min("score").alias("bar"), F.count("*").alias("due")))
     while True:
-        met = join.neighbours(with_next_cells(asking, tree, sweeps), residents, k)
+        visitors = with_next_cells(asking, tree, sweeps, len(sweeps) if found is None else 1)
+        met = join.neighbours(visitors, residents, tree, k)
         found = materialize(rank_related(met if found is None else met.union(found.drop("hit_rank")), k))
         if sweeps[-1] >= tree.size:
             return found
@@ -80,7 +84,7 @@ def similar_groups(
     residents, followers = join.thin_out(with_home(distinct, tree), threshold)
     links, spare = copies.select("doc_id", "first").union(followers).toDF("a", "b"), followers
     while True:
-        met = join.meet(with_next_cells(distinct, tree, sweeps), residents, spanning_links, "a string, b string")
+        met = join.meet(with_next_cells(distinct, tree, sweeps), residents, tree, spanning_links, "a string, b string")
         links = connected_components(links.union(met).distinct()).toDF("a", "b")
         grouped = documents.join(links.toDF("doc_id", "group_key"), "doc_id", "left")
         grouped = grouped.withColumn("group_key", F.coalesce("group_key", "doc_id"))
@@ -119,6 +123,24 @@ def _exact_neighbours(asking: DataFrame, documents: DataFrame, k: int) -> DataFr
     return rank_related(others.selectExpr("request_id AS doc_id", "doc_id AS related_doc_id", "score"), k)
 
 
+def _sweeps_for_recall(truth: DataFrame, documents: DataFrame, tree: CellTree, probes: int, recall: float) -> list[int]:
+    """Double ``probes`` until the sample's documents would meet ``recall`` of their true neighbours."""
+    ends, sweeps, pairs = ("doc_id", "related_doc_id"), [probes], truth.toArrow()
+    ids = truth.select(F.explode(F.array(*ends)).alias("doc_id"))
+    known = documents.join(F.broadcast(ids), "doc_id", "left_semi").toArrow()
+    units = unit_rows(to_matrix(known["embedding"]))
+    asking, near = (units[pc.index_in(pairs[end], known["doc_id"]).to_numpy()] for end in ends)
+    if len(near):
+        homes = tree.home(near)
+        met = tree.home(asking) == homes
+        while sweeps[-1] < tree.size:
+            met |= (tree.nearest(asking, sweeps[-1]) == homes[:, None]).any(axis=1)
+            if met.sum() >= recall * len(met):
+                break
+            sweeps.append(2 * sweeps[-1])
+    return sweeps
+
+
 def _cut_share(
     grouped: DataFrame, distinct: DataFrame, threshold: float, accepted: float, tree: CellTree, probes: int
 ) -> float:
