@@ -173,9 +173,8 @@ class CsvFiles:
         return records.selectExpr("source_path", "row_num", *by_position, "defect")
 
     def _list(self, paths: list[str]) -> DataFrame:
-        # Spark would otherwise start one task per path to look up a long list of files.
         tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        with session_settings(self.spark, {filesystem.LISTING_TASKS: tasks}):
             files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup="true")
         return files.selectExpr(
             "_metadata.file_path AS source_path",

@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 # By default, a file stream ignores a file that is a week older than the newest it has seen.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+# By default, Spark starts one task per path to look up a long list of files.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Hadoop's S3 settings, and what Arrow calls them.
 _S3_OPTIONS = {
     "access.key": "access_key",

@@ -13,7 +13,7 @@ from plaintlake.plans import ingest, promote
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.schemas import TEXTUAL
 from plaintlake.sources.csv_files import CsvFiles, literal_paths
-from plaintlake.sources.filesystem import STREAM_OPTIONS
+from plaintlake.sources.filesystem import LISTING_TASKS, STREAM_OPTIONS
 from plaintlake.sources.lake import Lake
 from plaintlake.streaming.runner import Schedule, with_heartbeat
 
@@ -35,7 +35,12 @@ def watch_inbox(
     The stream carries only file names. Each batch goes through the restartable batch loader, so a batch
     that is replayed after a crash loads just those of its files that hadn't succeeded. Spark's file
     stream passes over files of no bytes and over hidden names; each heartbeat looks for those.
+
+    The stream looks each batch's files up under the session's settings of that moment. So the session is left
+    with one listing task per core, unless their number has been set.
     """
+    settings = lake.spark.conf
+    settings.set(LISTING_TASKS, settings.get(LISTING_TASKS, str(lake.spark.sparkContext.defaultParallelism)))
     reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = reader.options(**STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder)
 

@@ -182,3 +182,16 @@ def test_saved_search_alerts(spark, lake, folder, schedule):
     vectors = replay(table(spark, folder, "chunk_vectors").sortWithinPartitions("chunk_id"))
     run_with_a_crash(lambda: [alerts.start(vectors, table(spark, folder, "search_requests"), schedule)])
     assert_same_rows(alerts.read(), run_sql(folder, streams_sql.SAVED_SEARCH_ALERTS).to_pylist())
+
+
+def test_a_batch_of_many_files_does_not_start_a_task_for_each(spark, lake, inbox, schedule):
+    count = 40 + 8 * spark.sparkContext.defaultParallelism
+    # The complaints are made up for the test.
+    files = {f"é {number}.csv": f"{HEADER}{number},2024-03-05,Card,Acme,Web,Charged twice\n" for number in range(count)}
+    index = ChunkIndex(lake)
+    stream = loading.inbox_to_index(index, deliver(inbox, files), ColumnContract.bundled("strict"), schedule)
+    stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < count == index.size()
