@@ -22,6 +22,10 @@ from plaintlake.session import small_batches
 from plaintlake.sources.filesystem import TaskAccess
 
 EncodeBatch = Callable[[list[str]], np.ndarray]
+ToVectors = Callable[[pa.Array], pa.Array]
+
+# The attribute in which a result of ``embed`` keeps what ``defer_encoding`` returns for it.
+_DEFERRED = "_plaintlake_deferred_encoding"
 
 _BATCHES_SORTED = 4
 _WORD = re.compile(r"[^\W_]+")
@@ -41,19 +45,41 @@ class Encoder(Protocol):
 def embed(rows: DataFrame, text: str, encoder: Encoder, batch_size: int = 256) -> DataFrame:
     """Add ``embedding``: the unit vector of the column ``text``, or zeros where the encoder finds nothing.
 
-    Texts of like length are encoded together, so that a model pads them little.
+    Texts of like length are encoded together, so that a model pads them little. A search that is given the result
+    as it is encodes and scores in one Python worker; see ``defer_encoding``.
     """
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def load() -> ToVectors:
         encode_batch = encoder.load()
-        for batch in in_slices(batches, max(SLICE_ROWS, _BATCHES_SORTED * batch_size)):
+
+        def to_vectors(batch: pa.Array) -> pa.Array:
             texts = batch.fill_null("").to_pylist()
             vectors = np.empty((len(texts), encoder.width), np.float32)
             for places in batched(sorted(range(len(texts)), key=lambda place: len(texts[place])), batch_size):
                 vectors[list(places)] = unit_rows(encode_batch([texts[place] for place in places]))
-            yield from_matrix(vectors)
+            return from_matrix(vectors)
+
+        return to_vectors
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(load(), in_slices(batches, max(SLICE_ROWS, _BATCHES_SORTED * batch_size)))
+
+    embedded = small_batches(rows).withColumn("embedding", F.arrow_udf(encode, "array<float>")(text))
+    setattr(embedded, _DEFERRED, (rows.withColumn("embedding", F.col(text)), load))
+    return embedded
+
 
-    return small_batches(rows).withColumn("embedding", F.arrow_udf(encode, "array<float>")(text))
+def defer_encoding(vectors: DataFrame) -> tuple[DataFrame, Callable[[], ToVectors]]:
+    """Hand the work of ``embed`` to the Python step that reads its vectors.
+
+    Spark would give each of the two a worker of its own, and pass every vector between them through the JVM.
+    Returns the rows with their text as ``embedding``, and a loader, to call once per task, of the function that
+    turns this column into vectors. Rows that are cached, or don't come straight from ``embed``, keep their vectors,
+    and the function leaves these as they are.
+    """
+    if hasattr(vectors, _DEFERRED) and not vectors.is_cached:
+        return getattr(vectors, _DEFERRED)
+    return vectors, lambda: lambda column: column
 
 
 def tokenize(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:

@@ -6,7 +6,7 @@ task scores its own rows with matrix products, and only the pairs worth keeping
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from plaintlake.functions.matrices import best_per_row, in_slices, six_decimals, to_matrix, unit_rows
 from plaintlake.operators.ordering import number_rows, top_per_group
+from plaintlake.retrieval.encoders import ToVectors, defer_encoding
 from plaintlake.session import materialize, small_batches
 
 # About 30 MB of requests at 384 floats each. More than this are answered page by page.
@@ -47,17 +48,18 @@ class Scorer:
     decode: Callable[[pa.Array], np.ndarray] = to_matrix
     already_unit: bool = False
 
-    def pairs(self, vectors: DataFrame, requests: DataFrame) -> DataFrame:
-        """The kept pairs: the columns of ``vectors`` but ``embedding``, then ``request_id`` and ``score``.
+    def pairs(self, vectors: DataFrame, requests: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The kept pairs: the ``columns`` of ``vectors`` but ``embedding``, then ``request_id`` and ``score``.
 
         Requests without an embedding are skipped.
         """
-        requests = requests.where("embedding IS NOT NULL")
+        vectors, load = defer_encoding(vectors)
+        vectors, requests = vectors.select(*columns), requests.where("embedding IS NOT NULL")
         schema = StructType([*vectors.drop("embedding").schema, requests.schema["request_id"]]).add("score", "double")
 
         def against(page: pa.Table) -> DataFrame:
             shared = vectors.sparkSession.sparkContext.broadcast(page.combine_chunks())
-            return small_batches(vectors).mapInArrow(lambda batches: self._score(shared.value, batches), schema)
+            return small_batches(vectors).mapInArrow(lambda batches: self._score(shared.value, batches, load()), schema)
 
         first_page = requests.limit(REQUEST_PAGE + 1).toArrow()
         if first_page.num_rows <= REQUEST_PAGE:
@@ -69,13 +71,15 @@ class Scorer:
         )
         return reduce(DataFrame.union, [materialize(against(page)) for page in pages])
 
-    def _score(self, requests: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _score(
+        self, requests: pa.Table, batches: Iterator[pa.RecordBatch], to_vectors: ToVectors
+    ) -> Iterator[pa.RecordBatch]:
         scale = np.asarray if self.already_unit else unit_rows
         questions, requests = scale(to_matrix(requests["embedding"])), requests.drop_columns("embedding")
         for batch in in_slices(batches, _CHUNKS_AT_ONCE):
             in_key_order = batch.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])
             for asking, block in self.blocks(requests, in_key_order):
-                answers, chunks = scale(self.decode(block["embedding"])), block.drop_columns("embedding")
+                answers, chunks = scale(self.decode(to_vectors(block["embedding"]))), block.drop_columns("embedding")
                 for start in range(0, len(asking), _REQUESTS_AT_ONCE):
                     some = asking[start : start + _REQUESTS_AT_ONCE]
                     scores = six_decimals(questions[some] @ answers.T)

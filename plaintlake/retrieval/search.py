@@ -37,16 +37,23 @@ FILTERABLE_VECTORS = Schema(
     }
 )
 
+_BARE = ("doc_id", "chunk_id", "embedding")
+
 
 def as_documents(silver_rows: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Some columns of silver rows, under the ``doc_id`` that their chunks carry."""
     return silver_rows.select(F.col("feedback_key").alias("doc_id"), *columns)
 
 
-def nearest_chunks(vectors: DataFrame, requests: DataFrame, k: int = 10, already_unit: bool = False) -> DataFrame:
-    """The exact ``k`` nearest chunks of each request by cosine, or by inner product if ``already_unit``."""
+def nearest_chunks(
+    vectors: DataFrame, requests: DataFrame, k: int = 10, already_unit: bool = False, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The exact ``k`` nearest chunks of each request by cosine, or by inner product if ``already_unit``.
+
+    Only the given ``columns`` of ``vectors`` are read.
+    """
     scorer = Scorer(keep_best(k), already_unit=already_unit)
-    return rank_hits(scorer.pairs(vectors, requests.select("request_id", "embedding")), k)
+    return rank_hits(scorer.pairs(vectors, requests.select("request_id", "embedding"), columns), k)
 
 
 def look_up(hits: DataFrame, table: DataFrame, on: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -73,7 +80,8 @@ def search_texts(
 ) -> DataFrame:
     """``nearest_chunks`` straight from each document's ``body``, for a search that isn't worth an index."""
     chunks = embed(chunking.split(documents), "chunk_text", encoder)
-    return nearest_chunks(chunks.drop("chunk_text", "chunk_chars", "start_offset"), questions, k, already_unit=True)
+    columns = chunks.drop("chunk_text", "chunk_chars", "start_offset").columns
+    return nearest_chunks(chunks, questions, k, already_unit=True, columns=columns)
 
 
 def filterable_vectors(vectors: DataFrame, textual: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def best_documents(vectors: DataFrame, requests: DataFrame, k: int = 10, already
         return kept
 
     scorer = Scorer(best_of_best, already_unit=already_unit)
-    pairs = scorer.pairs(_bare(vectors), requests.select("request_id", "embedding"))
+    pairs = scorer.pairs(vectors, requests.select("request_id", "embedding"), _BARE)
     best = pairs.groupBy("request_id", "doc_id").agg(F.max("score").alias("score"), best_chunk("score", "chunk_id"))
     return rank_hits(best, k)
 
@@ -213,4 +221,4 @@ def diversified_search(vectors: DataFrame, requests: DataFrame, k: int = 10, can
 
 
 def _bare(vectors: DataFrame) -> DataFrame:
-    return vectors.select("doc_id", "chunk_id", "embedding")
+    return vectors.select(*_BARE)

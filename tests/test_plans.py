@@ -95,6 +95,28 @@ def test_search_trims_hits_before_its_only_shuffle_and_never_shuffles_vectors(sp
     assert "embedding" not in shuffled and re.search(r"row_number\(\), 10, Partial", plan)
 
 
+def python_steps(plan):
+    """Each of these holds a Python worker of its own for as long as its task runs."""
+    return re.findall(r"\) (ArrowEvalPython|MapInArrow)\n", plan)
+
+
+def test_comparing_encoders_takes_one_python_worker_per_task(spark, sample_dir, plan_of, monkeypatch):
+    plans, judge = [], searching.judge_by_product
+
+    def judge_and_note_plan(hits, requests, documents):
+        plans.append(plan_of(hits))
+        return judge(hits, requests, documents)
+
+    monkeypatch.setattr(searching, "judge_by_product", judge_and_note_plan)
+    searching.evaluate_search_quality(spark, sample_dir)
+    assert [python_steps(plan) for plan in plans] == [["MapInArrow"], ["MapInArrow"]]
+
+
+def test_a_search_by_text_takes_one_python_worker_per_task(spark, sample_dir, plan_of):
+    plan = plan_of(searching.search_by_text(spark, sample_dir))
+    assert python_steps(plan) == ["MapInArrow", "MapInArrow"], "one for the narratives and one for the summaries"
+
+
 @pytest.mark.parametrize(
     "query",
     [
