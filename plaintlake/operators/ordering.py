@@ -27,7 +27,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Number all rows in ``order`` from ``start``, without gaps."""
-    return number_sorted(sort_in_slices(rows, order), name, start)
+    numbered, _ = number_sorted(sort_in_slices(rows, order), name, start)
+    return numbered
 
 
 def sort_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -35,8 +36,8 @@ def sort_in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def number_sorted(in_order: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Number rows that come from ``sort_in_slices`` with no shuffle in between.
+def number_sorted(in_order: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Number rows that come from ``sort_in_slices`` with no shuffle in between. Returns them and their count.
 
     Each slice is numbered by its own task, then shifted by the sizes of the slices before it. Only those
     sizes leave the executors.
@@ -46,7 +47,7 @@ def number_sorted(in_order: DataFrame, name: str, start: int = 0) -> DataFrame:
     sizes = dict(placed.groupBy(slice_no).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[slice_no]
-    return placed.withColumn(name, first + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+    return placed.withColumn(name, first + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)), sum(sizes.values())
 
 
 def sequence_rows(rows: DataFrame, key: str, order: Sequence[str], number: str, carry: Sequence[str]) -> DataFrame:

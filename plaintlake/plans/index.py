@@ -136,9 +136,9 @@ class ChunkIndex:
         """
         sections = self.chunking.sections(retrieval_source(textual).withColumnRenamed("feedback_key", "doc_id"))
         in_order = sort_in_slices(sections, [F.desc("created_at"), "doc_id", "first_chunk_id"])
-        numbered = number_sorted(self.chunking.chunks_of(in_order), "vector_id", first_id)
+        numbered, chunks = number_sorted(self.chunking.chunks_of(in_order), "vector_id", first_id)
         rows = embed(use_all_cores(numbered), "chunk_text", self.encoder, self.batch_size)
-        return rows, {**self._settings, "vectors": first_id + numbered.count()}
+        return rows, {**self._settings, "vectors": first_id + chunks}
 
     @property
     def _settings(self) -> dict:

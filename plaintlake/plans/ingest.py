@@ -36,8 +36,7 @@ Source = str | CsvFiles
 NO_HEADER = "the file has no header record"
 
 _LOAD_SETTINGS = {
-    # At the default of 4 MB, every few dozen small files would get a task and an output file of their own.
-    "spark.sql.files.openCostInBytes": str(8 << 10),
+    **filesystem.SMALL_FILE_SETTINGS,
     # Validation generates long methods, and the JVM leaves those above this size uncompiled.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run fills one partition of bronze and one of rejects, so the sort before a partitioned write would be wasted.

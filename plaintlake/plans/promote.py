@@ -95,7 +95,7 @@ def promote(lake: Lake, loads: DataFrame, bronze: DataFrame) -> DataFrame:
         log.warning("%d load(s) refused, since they have rows without created_at", refused_count)
         rows = join_lookup(rows, refused, ["load_id"], spread_by="row_num", how="left_anti")
     order = F.struct("turn", "load_id", "row_num")
-    merge_into_silver(lake, materialize(silver.collapse_keys(rows, order, F.col("seen_at"))))
+    merge_into_silver(lake, materialize(silver.collapse_keys(rows, order, F.col("seen_at")), split_by="kind"))
     update_loads(lake, report.where("promoted"), {"rowcount_silver": F.col("silver_rows")})
     return report
 

@@ -62,11 +62,14 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor.
+
+    Short-lived results get a folder per value of the text column ``split_by``, so a filter on it reads only its part.
+    """
     if folder := rows.sparkSession.sparkContext.getLocalProperty(_INTERMEDIATES):
-        rows.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+        rows.write.parquet(path := f"{folder}/{uuid.uuid4().hex}", partitionBy=split_by)
+        return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path)).select(rows.columns)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -19,6 +19,9 @@ STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 # By default, Spark starts one task per path to look up a long list of files.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# At the default of 4 MB, every few dozen small files would get a task and an output file of their own.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(8 << 10)}
+
 # Hadoop's S3 settings, and what Arrow calls them.
 _S3_OPTIONS = {
     "access.key": "access_key",

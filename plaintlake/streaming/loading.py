@@ -12,8 +12,9 @@ from plaintlake.contract import ColumnContract
 from plaintlake.plans import ingest, promote
 from plaintlake.plans.index import ChunkIndex
 from plaintlake.schemas import TEXTUAL
+from plaintlake.session import session_settings
 from plaintlake.sources.csv_files import CsvFiles, literal_paths
-from plaintlake.sources.filesystem import LISTING_TASKS, STREAM_OPTIONS
+from plaintlake.sources.filesystem import LISTING_TASKS, SMALL_FILE_SETTINGS, STREAM_OPTIONS
 from plaintlake.sources.lake import Lake
 from plaintlake.streaming.runner import Schedule, with_heartbeat
 
@@ -39,19 +40,20 @@ def watch_inbox(
     The stream looks each batch's files up under the session's settings of that moment. So the session is left
     with one listing task per core, unless their number has been set.
     """
-    settings = lake.spark.conf
-    settings.set(LISTING_TASKS, settings.get(LISTING_TASKS, str(lake.spark.sparkContext.defaultParallelism)))
+    settings, cores = lake.spark.conf, lake.spark.sparkContext.defaultParallelism
+    settings.set(LISTING_TASKS, settings.get(LISTING_TASKS, str(cores)))
     reader = lake.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = reader.options(**STREAM_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        uris = [row[0] for row in batch.collect()]
+        uris = [row[0] for row in batch.coalesce(cores).collect()]
         if arrived := literal_paths([uri for uri in uris if uri]):
             ingest.resume(lake, CsvFiles(lake.spark, arrived, hidden=[]), contract)
         if None in uris:
             inbox = CsvFiles(lake.spark, folder)
-            for overlooked in inbox.in_runs(inbox.unscanned()):
-                ingest.resume(lake, overlooked, contract)
+            with session_settings(lake.spark, SMALL_FILE_SETTINGS):
+                for overlooked in inbox.in_runs(inbox.unscanned()):
+                    ingest.resume(lake, overlooked, contract)
         afterwards()
 
     return schedule.start(with_heartbeat(arrivals.select("_metadata.file_path")), load)
