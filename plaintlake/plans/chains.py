@@ -79,9 +79,8 @@ def update_store(
     """
     files = ingest.open_source(lake, source)
     abandon(lake, lake.audit.read().join(files.paths(), "source_path", "left_semi"), utc_now())
-    ingest.load_new_files(lake, files, contract, arrivals)
+    arrived = ingest.load_new_files(lake, files, contract, arrivals).select("source_path", "arrival")
     waiting = successful_loads(lake.audit.read(), skip_promoted)
-    arrived = ingest.with_arrival_order(files.describe(), arrivals).select("source_path", "arrival")
     turn, seen_at = F.struct("arrival", "started_at").alias("turn"), F.col("started_at").alias("seen_at")
     loads = materialize(waiting.join(arrived, "source_path", "left").select("load_id", turn, seen_at))
     report = promote.promote(lake, loads, promote.bronze_near(lake, loads))

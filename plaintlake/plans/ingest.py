@@ -133,11 +133,12 @@ def load_new_files(
 ) -> DataFrame:
     """Load only content that no successful load has had, and of equal files only the first to arrive.
 
-    Returns each file's ``checksum``, ``decision`` (new, duplicate or already_loaded) and ``bronze_rows``.
+    Returns each file's ``checksum``, ``arrival``, ``decision`` (new, duplicate or already_loaded) and ``bronze_rows``.
     """
     files = open_source(lake, source)
     described = with_arrival_order(files.describe(), arrivals)
-    described = materialize(described.select("source_path", "file_name", "checksum", "header", "arrival"))
+    with session_settings(lake.spark, filesystem.SMALL_FILE_SETTINGS):
+        described = materialize(described.select("source_path", "file_name", "checksum", "header", "arrival"))
     known = successful_loads(lake.audit.read()).select("checksum").dropna()
     decision = (
         F.when(F.col("known"), "already_loaded").when(F.col("arrival") != F.col("first"), "duplicate").otherwise("new")
@@ -146,7 +147,7 @@ def load_new_files(
     decided = materialize(
         with_group_values(described.unionByName(known, True), ["checksum"], per_content, spread_by="source_path")
         .where("source_path IS NOT NULL")
-        .select("source_path", "file_name", "checksum", "header", decision.alias("decision"))
+        .select("source_path", "file_name", "checksum", "header", "arrival", decision.alias("decision"))
     )
 
     def already_described(run: CsvFiles) -> DataFrame:

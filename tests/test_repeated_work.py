@@ -3,12 +3,17 @@
 The complaints are made up for the tests.
 """
 
+import os
+import uuid
+from contextlib import contextmanager
+
 import pytest
 
 from plaintlake import ColumnContract, schemas
 from plaintlake.operators.ordering import number_sorted, sort_in_slices
-from plaintlake.plans import promote
+from plaintlake.plans import chains, ingest, promote
 from plaintlake.session import short_lived_intermediates
+from plaintlake.sources.csv_files import CsvFiles
 from plaintlake.streaming import loading
 from plaintlake.streaming.runner import Schedule
 from tests.deliveries import HEADER, deliver
@@ -24,6 +29,15 @@ def many_files(spark):
     return {f"{number}.csv": f"{HEADER}{number},2024-03-05,Card,Acme,Web,Charged twice\n" for number in range(count)}
 
 
+@contextmanager
+def own_job_group(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        yield group
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def most_tasks(spark, job_group):
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
@@ -79,3 +93,23 @@ def test_an_inbox_stream_reads_file_names_with_few_tasks(spark, lake, inbox, man
     stream.awaitTermination()
     assert lake.audit.read().count() == len(many_files) + 1
     assert most_tasks(spark, stream.runId) <= few_tasks(spark)
+
+
+def test_an_update_describes_its_inbox_once_and_promotes_in_order_of_arrival(lake, inbox, monkeypatch):
+    early, late = (f"{HEADER},2024-03-05,Card,Acme,{channel},Charged twice\n" for channel in ("Web", "Fax"))
+    files = {"z.csv": early, "b.csv": late, "a.csv": early, "empty.csv": ""}
+    folder = deliver(inbox, files)
+    for moment, name in enumerate(files, 1_000_000_000):
+        os.utime(inbox / name, (moment, moment))
+    described, describe = [], CsvFiles.describe
+    monkeypatch.setattr(CsvFiles, "describe", lambda files: described.append(files) or describe(files))
+    assert chains.update_store(lake, folder, STRICT).count() == 2
+    assert promote.read_silver(lake).select("feedback_id", "channel").collect() == [(None, "Fax")]
+    assert len(described) == 1
+
+
+def test_new_content_is_told_from_old_with_few_tasks(spark, lake, inbox, many_files):
+    with own_job_group(spark) as group:
+        decided = ingest.load_new_files(lake, deliver(inbox, many_files), STRICT)
+    assert decided.where("decision = 'new' AND bronze_rows = 1").count() == len(many_files)
+    assert most_tasks(spark, group) <= few_tasks(spark)
