Read landed rows back fewer times, and from fewer files

Symptom: resume_interrupted_ingest read each write back up to four times to check its rules, and a run that was landed step by step left a file for every four deliveries.
Evidence: on 4,000 files it read 743,130 rows in 69 scans; checking 41,181 new bronze rows read 164,724, and landing 1,330 files took 333 tasks.
Fix: one pass finds repeated keys, broken rules and the key range, and rows are joined only if a stored key lies in that range. Opening and landing a run pack small files whoever calls them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 584 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2613 -> 2017 s, shuffle 0.44 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 16.44 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 711 -> 580 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaintlake.schemas import Schema
@@ -21,33 +20,67 @@ class ConstraintViolation(ValueError):
         self.broken = dict(broken)
 
 
-def count_violations(rows: DataFrame, schema: Schema) -> DataFrame:
+def count_violations(rows: DataFrame, schema: Schema, key_range: bool = False) -> DataFrame:
     """One row per ``rule`` with its ``violations``. For the key, those are the rows beyond the first.
 
-    Offending values are looked for by a filter, which Parquet mostly answers from its statistics alone.
+    The pass that groups the keys also checks the other columns. Only bulky ones, and those of a table without a key,
+    are left to a filter, which Parquet mostly answers from its statistics alone.
+    With ``key_range``, the key's row has the ``least`` and ``greatest`` value of its first column.
     """
-    breaks = {f"not_null:{column}": F.isnull(column) for column in schema.not_null}
-    breaks |= {f"allowed:{column}": ~F.col(column).isin(*values) for column, values in schema.allowed.items()}
-    counts = F.map_from_arrays(F.lit(list(breaks)), F.array(*map(F.count_if, breaks.values())))
-    offending = rows.where(reduce(or_, breaks.values(), F.lit(False)))
-    by_rule = offending.agg(counts.cast("map<string,bigint>").alias("rules"))
-    counted = by_rule.select(F.explode("rules").alias("rule", "violations"))
+    ruled = list(dict.fromkeys([*schema.not_null, *schema.allowed]))
     if not schema.key:
-        return counted
-    return counted.union(rows.agg(F.lit(_key_rule(schema)), F.count("*") - F.count_distinct(F.struct(*schema.key))))
+        return _count_filtered(rows, _breaks(schema, ruled))
+    counted = _count_by_key(rows, schema, [column for column in ruled if column not in schema.bulky])
+    if schema.bulky:
+        counted = counted.unionByName(_count_filtered(rows, _breaks(schema, schema.bulky)), allowMissingColumns=True)
+    return counted if key_range else counted.select("rule", "violations")
 
 
 def enforce(rows: DataFrame, schema: Schema, stored: DataFrame | None = None) -> None:
-    """Raise ``ConstraintViolation`` unless ``rows`` keep every rule, also beside the rows that are ``stored``."""
-    counted, broken = count_violations(rows, schema), Counter()
+    """Raise ``ConstraintViolation`` unless ``rows`` keep every rule, also beside the rows that are ``stored``.
+
+    ``rows`` are read a second time only if a stored key lies within the range of theirs.
+    """
+    counted = {row["rule"]: row for row in count_violations(rows, schema, key_range=stored is not None).collect()}
+    violations = {rule: row["violations"] for rule, row in counted.items()}
     if stored is not None:
-        taken = stored.join(rows.select(*schema.key), list(schema.key), "left_semi")
-        counted = counted.union(taken.agg(F.lit(_key_rule(schema)), F.count("*")))
-    for rule, violations in counted.where("violations > 0").collect():
-        broken[rule] += violations
-    if broken:
+        keys = counted[_key_rule(schema)]
+        near = stored.select(*schema.key).where(F.col(schema.key[0]).between(keys["least"], keys["greatest"]))
+        # Mostly there is none, and then ``isEmpty`` would go through the files in several jobs.
+        if near.limit(1).count():
+            violations[_key_rule(schema)] += near.join(rows.select(*schema.key), list(schema.key), "left_semi").count()
+    if broken := {rule: count for rule, count in violations.items() if count}:
         raise ConstraintViolation(broken)
 
 
+def _breaks(schema: Schema, columns: Sequence[str]) -> dict[str, Column]:
+    """For each not-null and allowed-value rule on ``columns``, whether a row breaks it."""
+    nulls = {f"not_null:{name}": F.isnull(name) for name in schema.not_null if name in columns}
+    allowed = {name: values for name, values in schema.allowed.items() if name in columns}
+    return nulls | {f"allowed:{name}": ~F.col(name).isin(*values) for name, values in allowed.items()}
+
+
+def _count_filtered(rows: DataFrame, breaks: Mapping[str, Column]) -> DataFrame:
+    offending = rows.where(reduce(or_, breaks.values(), F.lit(False)))
+    return _by_rule(offending, {rule: F.count_if(broken) for rule, broken in breaks.items()})
+
+
+def _count_by_key(rows: DataFrame, schema: Schema, columns: Sequence[str]) -> DataFrame:
+    of_values, copies = _breaks(schema, [name for name in columns if name not in schema.key]), F.col("_copies")
+    per_key = rows.groupBy(*schema.key).agg(
+        F.count("*").alias("_copies"), *[F.count_if(broken).alias(rule) for rule, broken in of_values.items()]
+    )
+    counts = {rule: F.sum(F.when(broken, copies)) for rule, broken in _breaks(schema, schema.key).items()}
+    counts |= {rule: F.sum(rule) for rule in of_values} | {_key_rule(schema): F.sum(copies - 1)}
+    return _by_rule(per_key, counts, F.min(schema.key[0]).alias("least"), F.max(schema.key[0]).alias("greatest"))
+
+
+def _by_rule(rows: DataFrame, counts: Mapping[str, Column], *others: Column) -> DataFrame:
+    """Aggregate ``rows`` into one row per rule of ``counts``, each with the aggregates ``others``."""
+    rules = F.map_from_arrays(F.lit(list(counts)), F.array(*[F.coalesce(count, F.lit(0)) for count in counts.values()]))
+    totals = rows.agg(rules.cast("map<string,bigint>").alias("rules"), *others)
+    return totals.select(F.explode("rules").alias("rule", "violations"), "*").drop("rules")
+
+
 def _key_rule(schema: Schema) -> str:
     return f"unique:{','.join(schema.key)}"

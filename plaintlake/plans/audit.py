@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from plaintlake.functions.times import utc_now
 from plaintlake.schemas import AUDIT, ERROR, STARTED, SUCCESS
+from plaintlake.session import session_settings
+from plaintlake.sources.filesystem import SMALL_FILE_SETTINGS
 from plaintlake.sources.lake import Lake
 
 ABANDONED = "abandoned"
@@ -50,7 +52,8 @@ class LoadRun:
             "finished_at": F.when(refused, F.lit(self.started_at)),
             "status": F.when(refused, ERROR).otherwise(STARTED),
         }
-        self._folders = self._audit.append(self._sources.withColumns(unset).withColumns(opened))
+        with session_settings(self._audit.spark, SMALL_FILE_SETTINGS):
+            self._folders = self._audit.append(self._sources.withColumns(unset).withColumns(opened))
         return self
 
     def close(self, loads: DataFrame) -> DataFrame:

@@ -91,7 +91,10 @@ def land_records(lake: Lake, files: CsvFiles, contract: ColumnContract, run: Loa
     def store(table: Table, part: str) -> DataFrame:
         return table.read(table.append(table.take_over(part) if filesystem.exists(lake.spark, part) else []))
 
-    with filesystem.folder_for_block(lake.spark, f"{lake.root}/bronze", "_landing") as landing:
+    with (
+        session_settings(lake.spark, _LOAD_SETTINGS),
+        filesystem.folder_for_block(lake.spark, f"{lake.root}/bronze", "_landing") as landing,
+    ):
         routed.write.partitionBy("accepted", bucket.name).parquet(f"{landing}/rows")
         parts = [f"{landing}/rows/accepted=true", f"{landing}/rows/accepted=false/{bucket.name}=0"]
         return side_by_side(lake.spark, store, [lake.bronze, lake.rejects], parts)

@@ -34,12 +34,16 @@ STAGING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Schema:
-    """Column types in order, with the rules that Parquet can't enforce by itself."""
+    """Column types in order, with the rules that Parquet can't enforce by itself.
+
+    ``bulky`` names the ruled columns that are too large to read along with the key.
+    """
 
     types: Mapping[str, str]
     not_null: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    bulky: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -89,6 +93,7 @@ BRONZE = Schema(
     },
     not_null=("load_id", "row_num", "source_file", "ingested_at", "payload"),
     key=("load_id", "row_num"),
+    bulky=("payload",),
 )
 
 REJECTS = Schema(
@@ -118,6 +123,7 @@ SILVER = {
         },
         not_null=("feedback_key", "created_at", "text", "first_seen_at", "last_seen_at", "load_id"),
         key=("feedback_key",),
+        bulky=("text",),
     ),
     NONTEXTUAL: Schema(
         {

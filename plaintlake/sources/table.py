@@ -227,13 +227,9 @@ class Table:
 
     def _check(self, added: Sequence[str], beside: Sequence[str]) -> None:
         """Hold written folders against the rules, and their keys against those of the folders ``beside`` them."""
-        schema, stored = self.schema, None
+        schema = self.schema
         if added and (schema.not_null or schema.key or schema.allowed):
-            rows = self.read(added)
-            if schema.key and beside:
-                least, greatest = rows.agg(F.min(schema.key[0]), F.max(schema.key[0])).first()
-                stored = self.read(beside).where(F.col(schema.key[0]).between(least, greatest))
-            enforce(rows, schema, stored)
+            enforce(self.read(added), schema, self.read(beside) if schema.key and beside else None)
 
     def _swap(
         self, removed: Sequence[str], added: list[str], notes: Mapping | None, appended: list[str] | None

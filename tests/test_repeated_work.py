@@ -8,10 +8,13 @@ import uuid
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from plaintlake import ColumnContract, schemas
+from plaintlake.operators.constraints import ConstraintViolation, count_violations, enforce
 from plaintlake.operators.ordering import number_sorted, sort_in_slices
 from plaintlake.plans import chains, ingest, promote
+from plaintlake.plans.audit import LoadRun
 from plaintlake.session import short_lived_intermediates
 from plaintlake.sources.csv_files import CsvFiles
 from plaintlake.streaming import loading
@@ -113,3 +116,32 @@ def test_new_content_is_told_from_old_with_few_tasks(spark, lake, inbox, many_fi
         decided = ingest.load_new_files(lake, deliver(inbox, many_files), STRICT)
     assert decided.where("decision = 'new' AND bronze_rows = 1").count() == len(many_files)
     assert most_tasks(spark, group) <= few_tasks(spark)
+
+
+def test_a_write_is_checked_in_one_pass_if_no_stored_key_is_near(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string")
+    rows = audit_rows(spark, "b", "c", "d").withColumn("load_id", counted("load_id"))
+    enforce(rows, schemas.AUDIT, stored=audit_rows(spark, "a", "e"))
+    assert reads.value == 3
+
+
+def test_rules_count_null_repeated_and_taken_keys(spark):
+    keyless, twice = {"load_id": None, "row_num": 0}, {"row_num": 7}
+    rows = bronze_rows(spark, [keyless, {**keyless, "payload": None}, twice, {**twice, "ingested_at": None}, {}])
+    stored = bronze_rows(spark, [keyless, twice, {"row_num": 8}])
+    with pytest.raises(ConstraintViolation) as refusal:
+        enforce(rows, schemas.BRONZE, stored)
+    nulls = {"not_null:load_id": 2, "not_null:payload": 1, "not_null:ingested_at": 1}
+    assert refusal.value.broken == {**nulls, "unique:load_id,row_num": 3}
+    enforce(bronze_rows(spark, [{"row_num": 9}]), schemas.BRONZE, stored)
+    enforce(rows.limit(0), schemas.BRONZE, stored)
+    assert [violations for _, violations in count_violations(rows.limit(0), schemas.BRONZE).collect()] == [0] * 6
+
+
+def test_a_run_that_is_opened_and_landed_step_by_step_packs_small_files(spark, lake, inbox, many_files):
+    files = CsvFiles(spark, deliver(inbox, many_files))
+    with own_job_group(spark) as group:
+        accepted, _ = ingest.land_records(lake, files, STRICT, LoadRun(lake, files.describe()).open())
+    assert accepted.count() == len(many_files)
+    assert max(most_tasks(spark, group), len(accepted.inputFiles())) <= few_tasks(spark)
